@@ -28,6 +28,7 @@ _OPCODE_NAMES = {
     0xB1: "CHECKLOCKTIMEVERIFY",
     0xB2: "CHECKSEQUENCEVERIFY",
 }
+_RETURN = 0x6A
 _SMALL_NUMBERS = range(0x51, 0x61)
 _LAST_DIRECT_PUSH = 0x4B
 # These opcodes push data whose length stands in the next 1, 2 or 4 bytes.
@@ -52,17 +53,18 @@ def script_form(script: Column) -> Column:
         def add(word: Column, next_at: Column, in_text: bool = False) -> Column:
             return state(next_at, in_text, F.concat_ws(" ", so_far["words"], word))
 
-        def push(data_at: Column, size: Column) -> Column:
-            whole = add(F.format_string("<%d>", size), data_at + size)
-            return F.when(data_at + size <= length + 1, whole).otherwise(add(F.lit("<cut>"), length + 1))
-
         def by_opcode(code: Column) -> Column:
             width = F.coalesce(*(F.when(code == opcode, size) for opcode, size in _LENGTH_WIDTHS.items()))
+            pushed = F.when(code.between(1, _LAST_DIRECT_PUSH), code).otherwise(little_endian(script, at + 1, width))
+            after_push = at + 1 + F.zeroifnull(width) + pushed
+            # RETURN and the bytes that announce a push are printable too, but text pushed properly is data.
+            is_structure = ((at == 1) & (code == _RETURN)) | after_push.eqNullSafe(length + 1)
+            starts_text = F.hex(F.substring(script, at, _TEXT_BYTES)).rlike(_TEXT_HEX) & ~is_structure
             return (
                 F.when(so_far["in_text"] & code.between(0x20, 0x7E), state(at + 1, True, so_far["words"]))
-                .when(F.hex(F.substring(script, at, _TEXT_BYTES)).rlike(_TEXT_HEX), add(F.lit("<text>"), at + 1, True))
-                .when(code.between(1, _LAST_DIRECT_PUSH), push(at + 1, code))
-                .when(width.isNotNull(), push(at + 1 + width, little_endian(script, at + 1, width)))
+                .when(starts_text, add(F.lit("<text>"), at + 1, in_text=True))
+                .when(after_push <= length + 1, add(F.format_string("<%d>", pushed), after_push))
+                .when(code.between(1, max(_LENGTH_WIDTHS)), add(F.lit("<cut>"), length + 1))
                 .otherwise(add(F.get(names, code), at + 1))
             )
 

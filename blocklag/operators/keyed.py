@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocklag.functions.arithmetic import total
 from blocklag.functions.clock import from_micros
 
 # Up to this many keys are broadcast. The widest, a display id, has 64 bytes.
@@ -22,10 +23,10 @@ class Extent(NamedTuple):
     last: datetime | None
 
 
-def extent_of(rows: DataFrame, time_column: str) -> Extent:
+def extent_of(rows: DataFrame, time_column: str, counts_as: Column | None = None) -> Extent:
     """Measure a batch, to choose how to join it and which days of history it can concern."""
     at = F.unix_micros(time_column)
-    count, first, last = rows.agg(F.count("*"), F.min(at), F.max(at)).first()
+    count, first, last = rows.agg(total(F.lit(1) if counts_as is None else counts_as), F.min(at), F.max(at)).first()
     return Extent(count, *(None if value is None else from_micros(value) for value in (first, last)))
 
 

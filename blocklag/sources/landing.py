@@ -11,7 +11,7 @@ from blocklag.sources.schemas import Table
 FORMATS = ("parquet", "json")
 
 # Spark's default JSON timestamps stop at milliseconds. Bytes are written as base64.
-_JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _JSON_READ_OPTIONS = {"columnNameOfCorruptRecord": "unreadable", "timeZone": "UTC"}
 
 
@@ -33,7 +33,7 @@ class Landing:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Land more rows of `table`."""
-        options = _JSON_WRITE_OPTIONS if self.format == "json" else {}
+        options = JSON_WRITE_OPTIONS if self.format == "json" else {}
         table.conform(rows).write.format(self.format).options(**options).mode("append").save(self.path(table))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:

@@ -20,7 +20,7 @@ from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS, TX_OBSERVATIONS, Table
 from blocklag.sources.tableset import TableSet, Write
 from blocklag.streaming.batches import TableSink, landed, rows_of, start, versioned
-from blocklag.streaming.polls import POLL_LISTINGS, look_up_fees
+from blocklag.streaming.polls import POLL_LISTINGS, extent_of_polls, look_up_fees
 
 _KEY = ("seq", "seen_at")
 _COLUMNS = {
@@ -62,8 +62,9 @@ def read_enriched(spark: SparkSession, location: str) -> DataFrame:
 def _enrich_batch(tables: TableSet, batch: DataFrame) -> None:
     loose = sightings.loose(rows_of(batch, TX_OBSERVATIONS))
     candidates = stacked(loose, tables.read(WAITING).select(loose.columns)).distinct()
-    with cached(candidates), cached(fees.listings(rows_of(batch, MEMPOOL_SNAPSHOTS))) as listings:
-        asked, polled = extent_of(candidates, "seen_at"), extent_of(listings, "polled_at")
+    snapshots = rows_of(batch, MEMPOOL_SNAPSHOTS)
+    with cached(candidates), cached(fees.listings(snapshots)) as listings:
+        asked, polled = extent_of(candidates, "seen_at"), extent_of_polls(snapshots)
         latest_poll = max(tables.marks.get(_LATEST_POLL, _NO_POLL), micros(polled.last) if polled.rows else _NO_POLL)
         decided_at = F.coalesce(F.unix_micros("polled_at"), F.unix_micros("seen_at") + micros(FEE_LOOKUP_TIMEOUT))
 

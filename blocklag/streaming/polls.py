@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blocklag.functions.hashes import display_id
 from blocklag.operators import fees
-from blocklag.operators.keyed import Extent, narrowed_to, stacked
+from blocklag.operators.keyed import Extent, extent_of, narrowed_to, stacked
 from blocklag.rules import FEE_LOOKUP_TIMEOUT
 from blocklag.sources.schemas import Table
 from blocklag.sources.tableset import TableSet
@@ -22,6 +22,11 @@ POLL_LISTINGS = Table(
 )
 
 
+def extent_of_polls(snapshots: DataFrame) -> Extent:
+    """The times that a batch of polls spans, empty polls included, and at most how many listings it has."""
+    return extent_of(snapshots, "polled_at", counts_as=F.greatest(F.size("entries"), F.lit(1)))
+
+
 def look_up_fees(
     tables: TableSet, asking: DataFrame, asked: Extent, answered: Table, listings: DataFrame, polled: Extent
 ) -> DataFrame:
