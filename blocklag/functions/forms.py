@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blocklag.functions.wire import byte_at, let, little_endian
+from blocklag.functions.hashes import reverse_bytes
 
 # The names of the opcodes that output scripts commonly use.
 _OPCODE_NAMES = {
@@ -55,7 +55,7 @@ def script_form(script: Column) -> Column:
 
         def by_opcode(code: Column) -> Column:
             width = F.coalesce(*(F.when(code == opcode, size) for opcode, size in _LENGTH_WIDTHS.items()))
-            pushed = F.when(code.between(1, _LAST_DIRECT_PUSH), code).otherwise(little_endian(script, at + 1, width))
+            pushed = F.when(code.between(1, _LAST_DIRECT_PUSH), code).otherwise(_number_at(script, at + 1, width))
             after_push = at + 1 + F.zeroifnull(width) + pushed
             # RETURN and the bytes that announce a push are printable too, but text pushed properly is data.
             is_structure = ((at == 1) & (code == _RETURN)) | after_push.eqNullSafe(length + 1)
@@ -68,7 +68,9 @@ def script_form(script: Column) -> Column:
                 .otherwise(add(F.get(names, code), at + 1))
             )
 
-        return F.when(at < so_far["next"], so_far).otherwise(let(byte_at(script, at), by_opcode))
+        # Spark shares no subexpressions inside a lambda; a list of one item reads the opcode just once.
+        opcode = F.array(_number_at(script, at, 1).cast("int"))
+        return F.when(at < so_far["next"], so_far).otherwise(F.transform(opcode, by_opcode)[0])
 
     start = state(F.lit(1), False, F.lit(None).cast("string"))
     words = F.aggregate(F.sequence(F.lit(1), length), start, read)["words"]
@@ -79,3 +81,8 @@ def script_family(form: Column) -> Column:
     """A form without the lengths of its pushes, and with each run of one word written once."""
     unsized = F.regexp_replace(form, r"<\d+>", "<data>")
     return F.regexp_replace(unsized, r"(?<!\S)(\S+)(?: \1(?!\S))++", "$1")
+
+
+def _number_at(script: Column, at: Column, width: Column | int) -> Column:
+    """The little-endian number in `width` bytes from a position."""
+    return F.conv(F.hex(reverse_bytes(F.substring(script, at, width))), 16, 10).cast("long")

@@ -25,3 +25,8 @@ def reverse_bytes(data: Column | str) -> Column:
 def display_id(digest: Column | str) -> Column:
     """A hash as nodes and explorers print it: bytes reversed, in lower-case hex."""
     return to_hex(reverse_bytes(digest))
+
+
+def from_display_id(text: Column) -> Column:
+    """The hash whose display id is exactly `text`; null if there is none, as for upper case or stray spaces."""
+    return F.when(to_hex(F.unhex(text)) == text, reverse_bytes(F.unhex(text)))

@@ -1,6 +1,6 @@
 """Fees and priorities, taken from polls of the node's mempool.
 
-A listing is what one poll says about one transaction: `display_id`, `polled_at`, `coins` and `priority`.
+A listing is what one poll says about one transaction: `txid`, `polled_at`, `coins` and `priority`.
 Among rival listings the earliest wins, then the lowest fee, then the lowest priority. Missing numbers read as 0.
 """
 
@@ -13,32 +13,24 @@ from pyspark.sql import functions as F
 from blocklag.functions.amounts import satoshis
 from blocklag.functions.arithmetic import floor_div
 from blocklag.functions.clock import SECOND_US, elapsed_us, micros
-from blocklag.functions.hashes import display_id
-from blocklag.operators.keyed import stacked
+from blocklag.functions.hashes import from_display_id
+from blocklag.operators.keyed import stacked, with_costly_column
 from blocklag.rules import FEE_LOOKUP_TIMEOUT
 
 FEE_COLUMNS = ("extra", "fee", "priority")
 _PREFERENCE = ("polled_at", "coins", "priority")
 
 
-def entries(snapshots: DataFrame) -> DataFrame:
-    """Every entry of every page of every poll, as a listing."""
-    return snapshots.select("polled_at", F.explode("entries").alias("display_id", "entry")).selectExpr(
-        "display_id",
-        "polled_at",
-        "coalesce(entry.fee, 0D) AS coins",
-        "coalesce(entry.startingpriority, 0D) AS priority",
+def flattened(snapshots: DataFrame) -> DataFrame:
+    """Per poll and key as the node sent it, the winning `fee` in satoshis and `priority`, and among how many."""
+    return _best_per_poll(_entries(snapshots), "display_id").select(
+        "polled_at", "display_id", satoshis(F.col("coins")).alias("fee"), "priority", "listings"
     )
 
 
 def listings(snapshots: DataFrame) -> DataFrame:
-    """The winning listing per poll and transaction, with the number of `listings` it won against or repeats."""
-    return (
-        entries(snapshots)
-        .groupBy("polled_at", "display_id")
-        .agg(F.min(F.struct("coins", "priority")).alias("best"), F.count("*").alias("listings"))
-        .select("polled_at", "display_id", "best.*", "listings")
-    )
+    """The winning listing per poll and transaction."""
+    return _best_per_poll(_entries_by_txid(snapshots), "txid").drop("listings")
 
 
 def with_first_listing(
@@ -53,18 +45,15 @@ def with_first_listing(
     timeout_us = micros(timeout)
     cell_us = max(4 * timeout_us, SECOND_US)
     polled_us, seen_us = F.unix_micros("polled_at"), F.unix_micros("seen_at")
-    carried = [name for name in poll_listings.columns if name not in ("display_id", "listings", *_PREFERENCE)]
+    carried = [name for name in poll_listings.columns if name not in ("txid", *_PREFERENCE)]
 
-    asks = sightings.withColumns(
-        {"display_id": display_id("txid"), "at_us": seen_us, "cell": floor_div(seen_us, cell_us)}
-    )
+    asks = sightings.withColumn("cell", floor_div(seen_us, cell_us))
     answers = poll_listings.select(
-        "display_id",
-        polled_us.alias("at_us"),
+        "txid",
         F.explode(F.sequence(floor_div(polled_us - timeout_us, cell_us), floor_div(polled_us, cell_us))).alias("cell"),
         F.struct(*_PREFERENCE, *carried).alias("listing"),
     )
-    from_then_on = Window.partitionBy("cell", "display_id").orderBy(F.desc("at_us"))
+    from_then_on = Window.partitionBy("txid", "cell").orderBy(F.coalesce("seen_at", "listing.polled_at").desc())
     in_time = elapsed_us("seen_at", "listing.polled_at") <= timeout_us
     return (
         stacked(asks, answers)
@@ -88,9 +77,9 @@ def with_fee(matched: DataFrame) -> DataFrame:
 
 def missed_fees(txs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each stored transaction without a fee that any poll lists, the fee columns from its winning listing."""
-    earliest = entries(snapshots).groupBy("display_id").agg(F.min(F.struct(*_PREFERENCE)).alias("listing"))
-    lacking = txs.where("extra IS NOT TRUE").select("txid", display_id("txid").alias("display_id"))
-    return with_fee(lacking.join(earliest, "display_id")).select("txid", *FEE_COLUMNS)
+    earliest = _entries_by_txid(snapshots).groupBy("txid").agg(F.min(F.struct(*_PREFERENCE)).alias("listing"))
+    lacking = txs.where("extra IS NOT TRUE").select("txid")
+    return with_fee(lacking.join(earliest, "txid")).select("txid", *FEE_COLUMNS)
 
 
 def with_fees_replaced(rows: DataFrame, new_fees: DataFrame, keys: Sequence[str] = ("txid",)) -> DataFrame:
@@ -101,3 +90,26 @@ def with_fees_replaced(rows: DataFrame, new_fees: DataFrame, keys: Sequence[str]
         .withColumns({name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in FEE_COLUMNS})
         .drop("new")
     )
+
+
+def _entries(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select("polled_at", F.explode("entries").alias("display_id", "entry")).selectExpr(
+        "display_id",
+        "polled_at",
+        "coalesce(entry.fee, 0D) AS coins",
+        "coalesce(entry.startingpriority, 0D) AS priority",
+    )
+
+
+def _entries_by_txid(snapshots: DataFrame) -> DataFrame:
+    """A txid is half as long as its display id. Keys that are no display id can match nothing."""
+    identified = with_costly_column(_entries(snapshots), "txid", from_display_id(F.col("display_id")))
+    return identified.where("txid IS NOT NULL").drop("display_id")
+
+
+def _best_per_poll(entries: DataFrame, key: str) -> DataFrame:
+    return (
+        entries.groupBy("polled_at", key)
+        .agg(F.min(F.struct("coins", "priority")).alias("best"), F.count("*").alias("listings"))
+        .select("polled_at", key, "best.*", "listings")
+    )

@@ -80,19 +80,3 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     renamed = {key: f"right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
-def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: str, at_least: int = 1) -> DataFrame:
-    """Add to each row the size of its group, keeping the groups of `at_least` rows.
-
-    A window would sort a whole group in one task. Here a group is counted in slices picked by `spread_by`,
-    and its size is joined back slice by slice. Only slices that hold rows exist, so nothing is replicated.
-    """
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(spread_by), F.lit(4096)))
-    sizes = (
-        sliced.groupBy(*keys, "slice")
-        .count()
-        .select(*keys, "slice", F.expr(f"sum(count) OVER (PARTITION BY {', '.join(keys)})").alias(name))
-        .where(F.col(name) >= at_least)
-    )
-    return sliced.join(sizes, [*keys, "slice"]).drop("slice")

@@ -19,18 +19,19 @@ _MAX_PASSES = 24
 def climb(links: DataFrame) -> list[DataFrame]:
     """Follow a forest, given as one link per non-root node, to its roots by pointer jumping.
 
-    Returns the links after each pass. In the last of them every `top` is a root.
+    Returns `links` followed by the links after each pass; in the last of them every `top` is a root. `links` is
+    read several times, so it should be a cheap view of a written table.
     """
-    passes = [materialize(links, "links").withColumn("rooted", F.lit(False))]
-    while not passes[-1].where("NOT rooted").isEmpty():
-        if len(passes) > _MAX_PASSES:
-            raise ValueError("the links contain a cycle")
+    passes = [links.withColumn("rooted", F.lit(False))]
+    for _ in range(_MAX_PASSES):
         current = passes[-1]
         climbing = current.where("NOT rooted")
         for _ in range(_STRIDE - 1):
             climbing = _hop(climbing, current)
         passes.append(materialize(stacked(current.where("rooted"), climbing).hint("rebalance"), "links"))
-    return [links_so_far.drop("rooted") for links_so_far in passes]
+        if passes[-1].where("NOT rooted").isEmpty():
+            return [links_so_far.drop("rooted") for links_so_far in passes]
+    raise ValueError("the links contain a cycle")
 
 
 def with_ancestors(nodes: DataFrame, passes: list[DataFrame]) -> DataFrame:

@@ -1,12 +1,12 @@
 """Who spends whose outputs, decoded from the stored bytes, and why that keeps transactions waiting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocklag.functions.hashes import double_sha256
 from blocklag.functions.wire import spent_outputs
 from blocklag.operators import lifecycle, paths
-from blocklag.operators.keyed import stacked, with_group_size
+from blocklag.operators.keyed import stacked
 from blocklag.runtime import materialize
 
 _OUTPOINT = ["spent_txid", "spent_vout"]
@@ -14,19 +14,19 @@ _OUTPOINT = ["spent_txid", "spent_vout"]
 
 def decoded(txs: DataFrame) -> DataFrame:
     """Each txid with the distinct outputs it `spends`; null where its bytes cannot be decoded."""
-    return txs.select("txid", F.array_distinct(spent_outputs(F.col("raw"))).alias("spends"))
+    return txs.select("txid", spent_outputs(F.col("raw")).alias("spends"))
 
 
 def conflicts(spenders: DataFrame, relations: DataFrame) -> DataFrame:
     """One row per output that several `decoded` transactions spend and per such spender."""
     inputs = spenders.select("txid", F.inline("spends"))
-    contested = with_group_size(inputs, _OUTPOINT, "spenders", spread_by="txid", at_least=2)
+    contested = inputs.join(_outputs_where(inputs, F.count("*") > 1), _OUTPOINT)
     return lifecycle.with_linked(contested, relations).select(*_OUTPOINT, "txid", "spenders", "linked")
 
 
 def ancestor_depths(txs: DataFrame, relations: DataFrame) -> DataFrame:
     """For each unlinked transaction, its unlinked `parents` and the `depth` of its longest such ancestry."""
-    pending = materialize(decoded(_authentic(lifecycle.unlinked(txs, relations))), "pending")
+    pending = materialize(_trusted_spenders(txs, relations).where("NOT linked"), "pending")
     edges = _edges(pending, pending.select("txid"))
     deepest = paths.best_paths(edges, rank=-F.col("steps"))
     return (
@@ -42,7 +42,7 @@ def doomed(txs: DataFrame, relations: DataFrame) -> DataFrame:
 
     `distance` is the fewest spending steps from a loser and `loser_txid` the lowest loser at that distance.
     """
-    spenders = materialize(lifecycle.with_linked(decoded(_authentic(txs)), relations), "spenders")
+    spenders = materialize(_trusted_spenders(txs, relations), "spenders")
     losers = materialize(_losers(spenders), "losers")
     pending = spenders.where("NOT linked").join(losers.withColumn("lost", F.lit(True)), "txid", "left")
     pending = pending.fillna({"lost": False})
@@ -58,16 +58,28 @@ def doomed(txs: DataFrame, relations: DataFrame) -> DataFrame:
     )
 
 
-def _authentic(txs: DataFrame) -> DataFrame:
-    """Drop bytes that do not hash to their txid. What remains is linked by hashes and so has no cycles."""
-    return txs.select("txid", F.when(double_sha256("raw") == F.col("txid"), F.col("raw")).alias("raw"))
+def _trusted_spenders(txs: DataFrame, relations: DataFrame) -> DataFrame:
+    """`decoded` with `linked`, ignoring bytes that do not hash to their txid. Links by hash cannot form a cycle.
+
+    Decoding comes before the join, so that the bytes are never shuffled.
+    """
+    authentic = F.when(double_sha256("raw") == F.col("txid"), F.col("raw"))
+    return lifecycle.with_linked(decoded(txs.withColumn("raw", authentic)), relations)
+
+
+def _outputs_where(inputs: DataFrame, condition: Column) -> DataFrame:
+    """The outputs whose `inputs` meet an aggregate condition, with their number of `spenders`.
+
+    They are written out so that the join back is planned on their true size: a broadcast while they are few,
+    and otherwise a join of two plain scans, in which adaptive execution splits a much-spent output.
+    """
+    outputs = inputs.groupBy(*_OUTPOINT).agg(F.count("*").alias("spenders"), condition.alias("wanted"))
+    return materialize(outputs.where("wanted").drop("wanted"), "outputs")
 
 
 def _losers(spenders: DataFrame) -> DataFrame:
     inputs = spenders.select("txid", "linked", F.inline("spends"))
-    raced = inputs.groupBy(*_OUTPOINT).agg((F.bool_or("linked") & ~F.bool_and("linked")).alias("raced"))
-    # Written out, the few raced outputs can be broadcast, and a much-spent one split between tasks.
-    raced = materialize(raced.where("raced"), "raced")
+    raced = _outputs_where(inputs, F.bool_or("linked") & ~F.bool_and("linked"))
     return inputs.where("NOT linked").join(raced, _OUTPOINT, "left_semi").select("txid").distinct()
 
 

@@ -4,7 +4,7 @@ Stored rows never change, and each table only gains the rows that it lacks. Link
 also notes which sightings it has linked. Loading the same input again, or an overlapping one, is therefore safe.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blocklag.operators import fees, sightings
 from blocklag.operators.keyed import absent_from, extent_of, stacked
 from blocklag.runtime import cached
-from blocklag.sources.landing import Landing, unreadable_lines
+from blocklag.sources.landing import Landing, readable, unreadable_lines
 from blocklag.sources.schemas import (
     BLOCK_OBSERVATIONS,
     BLOCKS,
@@ -107,24 +107,17 @@ def unreadable_writes(store: TableSet, lines: DataFrame) -> list[Write]:
     return [_adding_absent(store, UNREADABLE_LINES, lines.distinct())]
 
 
-def landed_unreadable_writes(store: TableSet, landing: Landing, tables: Collection[Table]) -> list[Write]:
-    """`unreadable_writes` for the landed `tables`, if their format can have such lines."""
-    if landing.format != "json":
-        return []
-    lines = stacked(*(unreadable_lines(landing.scan(store.spark, table), table) for table in tables))
-    return unreadable_writes(store, lines)
-
-
 def ingest_sightings(spark: SparkSession, landing: Landing, location: str, detect_bulletins: bool = False) -> TableSet:
     """Merge the three raw inputs in `landing` into the store at `location`, all tables in one commit."""
     store = open_store(spark, location)
-    merge = Merge(store, landing.read(spark, TX_OBSERVATIONS), detect_bulletins)
-    listings = fees.listings(landing.read(spark, MEMPOOL_SNAPSHOTS))
+    loaded = landing.load(spark, OBSERVED)
+    merge = Merge(store, readable(loaded[TX_OBSERVATIONS]), detect_bulletins)
+    listings = fees.listings(readable(loaded[MEMPOOL_SNAPSHOTS]))
     with merge.sharing_work():
         return store.commit(
             *merge.everything(fees.with_fee(fees.with_first_listing(merge.loose_winners(), listings))),
-            *block_writes(store, landing.read(spark, BLOCK_OBSERVATIONS)),
-            *landed_unreadable_writes(store, landing, OBSERVED),
+            *block_writes(store, readable(loaded[BLOCK_OBSERVATIONS])),
+            *(unreadable_writes(store, unreadable_lines(loaded)) if landing.has_lines else ()),
         )
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocklag.functions.wire import SPENDS_TYPE
 from blocklag.operators import spending
 from blocklag.sources.schemas import Table
 from blocklag.sources.tableset import write_afresh
 
-SPENDS = Table("spends", {"txid": "binary", "spends": "array<struct<spent_txid:binary, spent_vout:bigint>>"})
+SPENDS = Table("spends", {"txid": "binary", "spends": SPENDS_TYPE})
 UNDECODABLE = Table("undecodable_txs", {"txid": "binary"})
 
 

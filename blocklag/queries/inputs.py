@@ -5,14 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocklag.functions.amounts import satoshis
 from blocklag.operators import audits, feed, fees, outputs, sightings
 from blocklag.operators.keyed import stacked
 from blocklag.plans import routing
-from blocklag.plans.ingest import landed_unreadable_writes
+from blocklag.plans.ingest import unreadable_writes
 from blocklag.queries.common import in_hex
 from blocklag.runtime import concurrently, materialize, scratch_folder
-from blocklag.sources.landing import Landing, read_table, read_tables
+from blocklag.sources.landing import Landing, read_table, read_tables, readable, unreadable_lines
 from blocklag.sources.schemas import BLOCK_OBSERVATIONS, LIVE_FEED, MEMPOOL_SNAPSHOTS, OBSERVED, TX_OBSERVATIONS
 from blocklag.sources.tableset import TableSet
 
@@ -21,9 +20,10 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three raw inputs as JSON lines, read them back, and digest each row to show that nothing changed."""
     landing = Landing(scratch_folder(spark, "landing"), "json")
     concurrently(spark, [partial(landing.write, table, read_table(spark, data_dir, table)) for table in OBSERVED])
+    loaded = landing.load(spark, OBSERVED)
     set_aside = TableSet.open(spark, scratch_folder(spark, "quarantine"))
-    set_aside.commit(*landed_unreadable_writes(set_aside, landing, OBSERVED))
-    return audits.delivery_digests(*(landing.read(spark, table) for table in OBSERVED))
+    set_aside.commit(*unreadable_writes(set_aside, unreadable_lines(loaded)))
+    return audits.delivery_digests(*map(readable, loaded.values()))
 
 
 def validate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,7 @@ def cluster_nonstandard_scripts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def flatten_mempool_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per poll and pending transaction, with its fee in satoshis."""
-    listings = fees.listings(read_table(spark, data_dir, MEMPOOL_SNAPSHOTS))
-    return listings.select("polled_at", "display_id", satoshis(F.col("coins")).alias("fee"), "priority", "listings")
+    return fees.flattened(read_table(spark, data_dir, MEMPOOL_SNAPSHOTS))
 
 
 def enrich_fees(spark: SparkSession, data_dir: str) -> DataFrame:

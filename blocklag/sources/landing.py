@@ -1,11 +1,14 @@
 """Tables landed as files: `<folder>/<table>.parquet` or `<folder>/<table>.json`, a file or a folder each."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from blocklag.runtime import concurrently, materialize
 from blocklag.sources.schemas import Table
 
 FORMATS = ("parquet", "json")
@@ -27,25 +30,36 @@ class Landing:
         if self.format not in FORMATS:
             raise ValueError(f"format must be one of {FORMATS}, not {self.format!r}")
 
+    @property
+    def has_lines(self) -> bool:
+        """Whether the files are text, in which a single line can be unreadable."""
+        return self.format == "json"
+
     def path(self, table: Table) -> str:
         """Where `table` lies."""
         return f"{self.folder.rstrip('/')}/{table.name}.{self.format}"
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Land more rows of `table`."""
-        options = JSON_WRITE_OPTIONS if self.format == "json" else {}
+        options = JSON_WRITE_OPTIONS if self.has_lines else {}
         table.conform(rows).write.format(self.format).options(**options).mode("append").save(self.path(table))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The readable rows of `table`."""
-        return readable(self.scan(spark, table))
+        return readable(self._load(spark.read, table))
+
+    def load(self, spark: SparkSession, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+        """All rows of each table, with an `unreadable` column holding the text of any line that is no such row.
 
-    def scan(self, spark: SparkSession, table: Table) -> DataFrame:
-        """All rows of `table`, with an `unreadable` column holding the text of any line that is no such row."""
-        return self._load(spark.read, table)
+        The rows are cheap to scan again: JSON is parsed once and kept as Parquet in shared scratch space.
+        """
+        scans = [self._load(spark.read, table) for table in tables]
+        if self.has_lines:
+            scans = concurrently(spark, [partial(materialize, rows, "parsed") for rows in scans])
+        return dict(zip(tables, scans))
 
     def stream(self, spark: SparkSession, table: Table) -> DataFrame:
-        """What `scan` gives, as a stream that picks up files as they land."""
+        """The rows that `load` gives, as a stream that picks up files as they land."""
         reader = spark.readStream
         if self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
@@ -53,7 +67,7 @@ class Landing:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
-        if self.format == "parquet":
+        if not self.has_lines:
             rows = reader.schema(table.ddl).parquet(self.path(table))
             return rows.selectExpr("*", "CAST(NULL AS string) AS unreadable")
 
@@ -68,15 +82,14 @@ class Landing:
 
 
 def readable(rows: DataFrame) -> DataFrame:
-    """The scanned or streamed rows that were read in full."""
+    """The loaded or streamed rows that were read in full."""
     return rows.where("unreadable IS NULL").drop("unreadable")
 
 
-def unreadable_lines(rows: DataFrame, table: Table) -> DataFrame:
+def unreadable_lines(loaded: Mapping[Table, DataFrame]) -> DataFrame:
     """The `source` and text of each `line` that `readable` leaves out."""
-    return rows.where("unreadable IS NOT NULL").select(
-        F.lit(table.name).alias("source"), F.col("unreadable").alias("line")
-    )
+    lines = (rows.selectExpr(f"'{table.name}' AS source", "unreadable AS line") for table, rows in loaded.items())
+    return reduce(DataFrame.union, lines).where("line IS NOT NULL")
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -1,6 +1,7 @@
 """Applies each micro-batch to a set of tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -49,7 +50,8 @@ class TableSink:
                 batch.write.format("noop").mode("append").save()
                 return
             try:
-                self.step(self._tidied(tables).marked(writer, batch_id), batch)
+                with _adaptive_execution(spark):
+                    self.step(self._tidied(tables).marked(writer, batch_id), batch)
                 return
             except ConcurrentCommit:
                 if not attempts_left:
@@ -64,6 +66,18 @@ class TableSink:
         return tables.commit(*merges) if merges else tables
 
 
+@contextmanager
+def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Spark turns it off for a stateful stream. The batch jobs of a step still need it to split hot keys."""
+    setting = "spark.sql.adaptive.enabled"
+    in_stream = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.getConf().get(setting, "true"))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, in_stream)
+
+
 def start(
     stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:

@@ -32,7 +32,7 @@ from blocklag.sources.schemas import (
 from blocklag.sources.store import open_store
 from blocklag.sources.tableset import TableSet, Write
 from blocklag.streaming.batches import TableSink, landed, rows_of, start
-from blocklag.streaming.polls import POLL_LISTINGS, look_up_fees
+from blocklag.streaming.polls import POLL_LISTINGS, extent_of_polls, look_up_fees
 
 # The transactions that this stream stored from a loose sighting. Only their fees are ever set afterwards.
 FEE_LOOKUPS = Table("fee_lookups", {"txid": "binary", "seen_at": "timestamp"}, dated_by="seen_at")
@@ -50,13 +50,14 @@ def start_ingest(
 ) -> StreamingQuery:
     """Merge whatever lands into the store, all tables in one commit per batch."""
     open_store(spark, store_location)
-    step = partial(_merge_batch, has_lines=landing.format == "json", detect_bulletins=detect_bulletins)
+    step = partial(_merge_batch, has_lines=landing.has_lines, detect_bulletins=detect_bulletins)
     return start(landed(spark, landing, *OBSERVED), TableSink(store_location, step, _GROWING), checkpoint, every)
 
 
 def _merge_batch(store: TableSet, batch: DataFrame, has_lines: bool, detect_bulletins: bool) -> None:
-    with cached(batch), cached(fees.listings(rows_of(batch, MEMPOOL_SNAPSHOTS))) as listings:
-        polled = extent_of(listings, "polled_at")
+    snapshots = rows_of(batch, MEMPOOL_SNAPSHOTS)
+    with cached(batch), cached(fees.listings(snapshots)) as listings:
+        polled = extent_of_polls(snapshots)
         merge = Merge(store, rows_of(batch, TX_OBSERVATIONS), detect_bulletins)
         asking = merge.loose_winners()
         lookup = look_up_fees(store, asking, merge.extent, FEE_LOOKUPS, listings, polled)

@@ -8,7 +8,6 @@ span of time that it touches.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocklag.functions.hashes import display_id
 from blocklag.operators import fees
 from blocklag.operators.keyed import Extent, extent_of, narrowed_to, stacked
 from blocklag.rules import FEE_LOOKUP_TIMEOUT
@@ -17,7 +16,7 @@ from blocklag.sources.tableset import TableSet
 
 POLL_LISTINGS = Table(
     "poll_listings",
-    {"display_id": "string", "polled_at": "timestamp", "coins": "double", "priority": "double"},
+    {"txid": "binary", "polled_at": "timestamp", "coins": "double", "priority": "double"},
     dated_by="polled_at",
 )
 
@@ -38,19 +37,16 @@ def look_up_fees(
     spans = [(asked.first, asked.last)] if asked.rows else []
     if polled.rows:
         spans.append((polled.first - FEE_LOOKUP_TIMEOUT, polled.last))
-        earlier = tables.read(answered, *spans[-1]).withColumn("display_id", display_id("txid"))
-        exposed = narrowed_to(earlier, listings, "display_id", polled.rows)
+        exposed = narrowed_to(tables.read(answered, *spans[-1]), listings, "txid", polled.rows)
         asks.append(exposed.select(*asking.columns, F.lit(True).alias("is_correction")))
-    sightings = stacked(*asks)
 
     # On a tie the remembered listing sorts first, so a repeated poll corrects nothing.
     candidates = [listings.withColumn("is_new", F.lit(True))]
     if spans:
         starts, ends = zip(*spans)
         remembered = tables.read(POLL_LISTINGS, min(starts), max(ends) + FEE_LOOKUP_TIMEOUT)
-        wanted = sightings.select(display_id("txid").alias("display_id"))
-        remembered = narrowed_to(remembered, wanted, "display_id", asked.rows + polled.rows)
+        remembered = narrowed_to(remembered, stacked(asking, listings), "txid", asked.rows + polled.rows)
         candidates.append(remembered.withColumn("is_new", F.lit(False)))
 
-    matched = fees.with_first_listing(sightings, stacked(*candidates))
+    matched = fees.with_first_listing(stacked(*asks), stacked(*candidates))
     return fees.with_fee(matched.where("NOT is_correction OR listing.is_new"))

@@ -53,12 +53,6 @@ def test_ranks_are_exact_among_ties_and_near_ties(spark):
     )
 
 
-def test_group_sizes_add_up_over_slices(spark):
-    rows = spark.range(9000).selectExpr("if(id < 8997, 0, id div 2) AS key", "id")
-    sized = keyed.with_group_size(rows, ["key"], "size", spread_by="id", at_least=2)
-    assert tuples(sized.groupBy("key", "size").count()) == [(0, 8997, 8997), (4499, 2, 2)]
-
-
 @pytest.mark.parametrize("claimed_rows", [4, keyed.BROADCAST_KEYS + 1])
 def test_absent_rows_are_the_same_with_and_without_broadcast(spark, claimed_rows):
     rows = frame(spark, "txid int, vout int", [(1, 0), (1, 1), (2, 0), (3, 0)])
