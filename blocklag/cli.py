@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -16,6 +17,7 @@ from blocklag.rules import REFRESH_PERIOD
 from blocklag.runtime import build_session
 from blocklag.sources.landing import FORMATS, JSON_WRITE_OPTIONS, Landing
 from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS
+from blocklag.sources.store import open_store
 from blocklag.streaming.alerts import start_overdue_alerts
 from blocklag.streaming.confirmations import start_confirmation_waits
 from blocklag.streaming.enrichment import start_enrichment
@@ -92,6 +94,12 @@ def compact_command(spark: SparkSession, args: Arguments) -> None:
     maintain.compact_store(spark, args.store)
 
 
+def retired_command(spark: SparkSession, args: Arguments) -> None:
+    """Print the current version and the folders that it no longer needs. Nothing is deleted."""
+    tables = open_store(spark, args.store)
+    print(json.dumps({"version": tables.version, "retired": tables.retired_since(args.since_version)}))
+
+
 def sql_command(spark: SparkSession, args: Arguments) -> None:
     """Run SQL over the store's tables, views and functions."""
     catalog.register_store(spark, args.store, args.as_of)
@@ -133,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--as-of": {"type": _moment, "default": utc_now(), "help": "the moment to report on, in ISO 8601 (UTC)"},
         "--detect-bulletins": {"action": "store_true", "help": "recognise unlabelled bulletins by their outputs"},
         "--cascade": {"action": "store_true", "help": "delete the transactions too"},
+        "--since-version": {"type": int, "default": 1, "help": "the version printed by the last clean-up"},
         "--out": {"help": "a new folder to write the rows to"},
         "--every": {"type": float, "default": REFRESH_PERIOD.total_seconds(), "help": "seconds between batches"},
         "--once": {"action": "store_true", "help": "handle what has landed, then stop"},
@@ -140,7 +149,8 @@ def build_parser() -> argparse.ArgumentParser:
     }
 
     def command(run: Callable[[SparkSession, Arguments], None], *names: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(run.__name__.removesuffix("_command"), help=run.__doc__, description=run.__doc__)
+        title = run.__name__.removesuffix("_command")
+        subparser = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         for name in names:
             subparser.add_argument(name, **options[name])
         subparser.set_defaults(run=run)
@@ -155,9 +165,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(purge_command, "store", "--as-of", "--cascade")
     command(backfill_command, "landing", "store", "--format")
     command(compact_command, "store")
+    command(retired_command, "store", "--since-version")
     command(sql_command, "store", "statement", "--as-of", "--out")
     command(query_command, "name", "tables", "--as-of", "--out").set_defaults(as_of=None)
-    command(stream_command, "job", "landing", "location", "checkpoint", "--format", "--every", "--once", "--bytes-per-batch")
+    command(
+        stream_command, "job", "landing", "location", "checkpoint", "--format", "--every", "--once", "--bytes-per-batch"
+    )
     return parser
 
 

@@ -29,4 +29,4 @@ def display_id(digest: Column | str) -> Column:
 
 def from_display_id(text: Column) -> Column:
     """The hash whose display id is exactly `text`; null if there is none, as for upper case or stray spaces."""
-    return F.when(to_hex(F.unhex(text)) == text, reverse_bytes(F.unhex(text)))
+    return F.when((F.lower(text) == text) & (F.octet_length(text) % 2 == 0), reverse_bytes(F.unhex(text)))

@@ -52,8 +52,8 @@ def heights(block_observations: DataFrame) -> DataFrame:
     A block whose parent was never sighted is a root. Under each root the best chain ends in the highest
     block; among equals, the one that arrived first.
     """
-    headers = sightings.first_blocks(block_observations)
-    blocks = materialize(headers.select("hash", F.substring("header", *_PARENT_HASH).alias("prevhash"), "seq"), "blocks")
+    headers = sightings.first_blocks(block_observations).withColumn("prevhash", F.substring("header", *_PARENT_HASH))
+    blocks = materialize(headers.select("hash", "prevhash", "seq"), "blocks")
     to_parents = blocks.join(blocks.selectExpr("hash AS prevhash"), "prevhash", "left_semi")
     passes = paths.climb(to_parents.selectExpr("hash AS node", "prevhash AS top", "1L AS steps"))
 
@@ -65,3 +65,22 @@ def heights(block_observations: DataFrame) -> DataFrame:
     return placed.join(best_chain, F.col("hash") == F.col("node"), "left").selectExpr(
         "hash", "prevhash", "root", "height", "node IS NOT NULL AS on_best_chain"
     )
+
+
+def stale_confirmations(links: DataFrame, placed_blocks: DataFrame) -> DataFrame:
+    """The transactions linked to a block that lost a fork, and the lowest best-chain block, if any, that has them.
+
+    `placed_blocks` comes from `heights`. Links to other blocks say nothing either way.
+    """
+    on_best_chain = F.col("on_best_chain")
+    return (
+        links.selectExpr("txid", "block AS hash")
+        .distinct()
+        .join(placed_blocks, "hash")
+        .groupBy("txid")
+        .agg(
+            F.count_if(~on_best_chain).alias("stale_blocks"),
+            F.min(F.when(on_best_chain, F.struct("height", "hash")))["hash"].alias("confirmed_in"),
+        )
+        .where("stale_blocks > 0")
+    )

@@ -70,7 +70,7 @@ def size_profile(announced: DataFrame) -> DataFrame:
 def live_pane(announced: DataFrame, at: datetime, span: timedelta = LIVE_WINDOW) -> DataFrame:
     """Each announcement that arrived in the `span` up to and including `at`, once."""
     arrived = (F.col("received_at") > instant(at - span)) & (F.col("received_at") <= instant(at))
-    return with_size_band(announced.where(arrived).select("seq", "received_at", "type", "id", "kind", "size").distinct())
+    return with_size_band(announced.where(arrived).drop("sent_at").distinct())
 
 
 def activity(announced: DataFrame, span: timedelta = LIVE_WINDOW, step: timedelta = timedelta(seconds=15)) -> DataFrame:

@@ -7,11 +7,11 @@ Among rival listings the earliest wins, then the lowest fee, then the lowest pri
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocklag.functions.amounts import satoshis
-from blocklag.functions.arithmetic import floor_div
+from blocklag.functions.arithmetic import exact_mean, floor_div
 from blocklag.functions.clock import SECOND_US, elapsed_us, micros
 from blocklag.functions.hashes import from_display_id
 from blocklag.operators.keyed import stacked, with_costly_column
@@ -75,6 +75,27 @@ def with_fee(matched: DataFrame) -> DataFrame:
     ).drop("listing")
 
 
+def hits_by_timeout(sightings: DataFrame, poll_listings: DataFrame, timeouts: Sequence[timedelta]) -> DataFrame:
+    """For each of `timeouts`, how many of `sightings` a lookup would have answered, and how soon on average.
+
+    One match with the longest timeout serves them all, because the earliest listing is the same for each.
+    """
+    delay_us = elapsed_us("seen_at", "listing.polled_at")
+
+    def outcome(timeout: timedelta) -> Column:
+        in_time = F.when(delay_us <= micros(timeout), delay_us)
+        return F.struct(
+            F.lit(micros(timeout) // 1000).cast("long").alias("timeout_ms"),
+            F.count("*").alias("lookups"),
+            F.count(in_time).alias("answered"),
+            F.try_divide(F.count(in_time), F.count("*")).alias("hit_rate"),
+            (exact_mean(in_time) / 1000).alias("avg_delay_ms"),
+        )
+
+    matched = with_first_listing(sightings, poll_listings, max(timeouts))
+    return matched.agg(F.array(*map(outcome, timeouts)).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def missed_fees(txs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each stored transaction without a fee that any poll lists, the fee columns from its winning listing."""
     earliest = _entries_by_txid(snapshots).groupBy("txid").agg(F.min(F.struct(*_PREFERENCE)).alias("listing"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from blocklag.functions.arithmetic import total
 from blocklag.functions.clock import from_micros
 
-# Up to this many keys are broadcast. The widest, a display id, has 64 bytes.
-BROADCAST_KEYS = 500_000
+# Up to this many keys are broadcast, as txids or as 8-byte hashes: about 100 MB at the very most.
+BROADCAST_KEYS = 1_000_000
+_COPIES_PER_CHUNK = 10_000
 
 
 class Extent(NamedTuple):
@@ -50,6 +51,30 @@ def first_by_seq(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.min_by(name, "seq").alias(name) for name in others))
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of `copies`.
+
+    Do this before a join in which one row may repeat without limit. Adaptive execution measures skew in
+    compressed bytes, and so overlooks a partition full of identical rows.
+    """
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def uncounted(rows: DataFrame) -> DataFrame:
+    """Undo `counted`. A row with many copies is first cut into chunks, which are dealt out to all tasks."""
+    copies = F.col("copies")
+    chunk_starts = F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(_COPIES_PER_CHUNK))
+    chunks = (
+        rows.where(copies > _COPIES_PER_CHUNK)
+        .withColumn("start", F.explode(chunk_starts))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .withColumn("copies", F.least(copies - F.col("start"), F.lit(_COPIES_PER_CHUNK)))
+    )
+    each_copy = F.explode(F.array_repeat(F.lit(True), copies.cast("int")))
+    pieces = stacked(rows.where(copies <= _COPIES_PER_CHUNK), chunks.drop("start"))
+    return pieces.withColumn("copies", each_copy).drop("copies")
+
+
 def latest_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row with the highest `version` for each key of a table that records changes by appending."""
     others = [name for name in log.columns if name not in keys]
@@ -57,14 +82,15 @@ def latest_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def narrowed_to(stored: DataFrame, probes: DataFrame, key: str, probe_count: int) -> DataFrame:
-    """Drop rows of `stored` whose `key` is not among the at most `probe_count` in `probes`, if that is cheap.
+    """Thin out `stored` ahead of a join, keeping all rows whose `key` is among the at most `probe_count` in `probes`.
 
-    Few enough keys are broadcast, so that a small batch scans a large table but never shuffles it. With more,
-    `stored` comes back whole and the join that follows does the work.
+    The hashes of few enough keys are broadcast, so that a small batch scans a large table but never shuffles it.
+    With more, `stored` comes back whole and the join that follows does all the work.
     """
     if probe_count > BROADCAST_KEYS:
         return stored
-    return stored.join(F.broadcast(probes.select(key).distinct()), key, "left_semi")
+    wanted = probes.select(F.xxhash64(key).alias("wanted_hash")).distinct()
+    return stored.join(F.broadcast(wanted), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocklag.functions.clock import elapsed_us, instant
+from blocklag.operators.keyed import counted, uncounted
 from blocklag.rules import PENDING_HORIZON, REPORT_WINDOW, UNSEEN_WAIT_US
 from blocklag.sources.store import History
 
@@ -58,16 +59,13 @@ def forgotten(txs: DataFrame, relations: DataFrame, as_of: datetime) -> DataFram
 
 
 def inclusions(history: History) -> DataFrame:
-    """One row per link between a known transaction and a known block, with its `block` and wait `conf_us`.
-
-    Repeated links must come out as repeated rows, so they cannot be counted first. Both joins are inner
-    joins of plain scans, the form in which adaptive execution splits a hot key across tasks.
-    """
+    """One row per link between a known transaction and a known block, with its `block` and wait `conf_us`."""
     block_times = history.blocks.select(F.col("hash").alias("block"), F.col("firstseen").alias("block_seen"))
-    return (
-        history.txs.join(history.relations, "txid")
+    return uncounted(
+        counted(history.relations)
         .join(block_times, "block")
-        .select(*history.txs.columns, "block", elapsed_us("firstseen", "block_seen").alias("conf_us"))
+        .join(history.txs, "txid")
+        .select(*history.txs.columns, "block", elapsed_us("firstseen", "block_seen").alias("conf_us"), "copies")
     )
 
 
@@ -82,7 +80,7 @@ def counted_links(history: History) -> DataFrame:
 
     Counting comes before any join on txid, so a transaction delivered a billion times is one row.
     """
-    return _timed_links(history).groupBy("txid", "known", "block_seen").agg(F.count("*").alias("copies"))
+    return counted(_timed_links(history))
 
 
 def week_outcomes(history: History, as_of: datetime) -> DataFrame:

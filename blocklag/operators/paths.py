@@ -4,7 +4,7 @@ Both operators work on links: rows saying that `top` lies `steps` above `node`.
 `top` and travel with it. Every pass is written to shared scratch space, so a lost executor costs one pass.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocklag.operators.keyed import stacked
@@ -62,18 +62,22 @@ def best_paths(edges: DataFrame, rank: Column) -> DataFrame:
     columns = edges.columns
     counted = materialize(edges.selectExpr("*", "count(*) OVER (PARTITION BY node) AS parents"), "edges")
     runs = climb(counted.where("parents = 1").select(columns))[-1]
-    options = materialize(_extend(counted.where("parents > 1").select(columns), runs), "options")
-    link = F.struct(*columns)
-
-    picks = options.groupBy("node").agg(F.min_by(link, F.struct(rank, link)).alias("pick"))
-    while True:
-        settled = climb(picks.select("pick.*"))[-1]
-        offers = _extend(options.withColumn("pick", link), settled)
-        best = offers.groupBy("node").agg(F.min(F.struct(rank.alias("rank"), "pick")).alias("best"))
-        revised = best.join(settled, "node").select("best.pick", (F.col("best.rank") < rank).alias("improves"))
-        picks = materialize(revised, "picks")
-        if picks.where("improves").isEmpty():
-            return stacked(_extend(runs, settled), settled)
+    forks = _extend(counted.where("parents > 1").select(columns), runs)
+
+    options = _choose(forks.withColumns({"option": F.struct(*columns), "chosen": F.lit(False)}), rank)
+    settled = runs.limit(0)
+    while not options.where("switched").isEmpty():
+        settled = climb(options.where("chosen").select("option.*"))[-1]
+        options = _choose(_extend(options.select("option.*", "option", "chosen"), settled), rank)
+    return stacked(_extend(runs, settled), settled)
+
+
+def _choose(offers: DataFrame, rank: Column) -> DataFrame:
+    """Mark each node's best option. A tie keeps the present choice; switching on ties can take a pass per step."""
+    preference = Window.partitionBy("node").orderBy(rank, F.desc("chosen"), "option")
+    ranked = offers.withColumn("is_best", F.row_number().over(preference) == 1)
+    revised = ranked.selectExpr("option", "is_best AND NOT chosen AS switched", "is_best AS chosen")
+    return materialize(revised, "options")
 
 
 def _extend(links: DataFrame, above: DataFrame) -> DataFrame:

@@ -107,9 +107,8 @@ def well_paid_forgotten(txs: DataFrame, relations: DataFrame, as_of: datetime) -
         .join(F.broadcast(medians), "kind")
         .where("rate >= median_rate")
         .join(cheaper, ["kind", "rate"])
-        .select(
-            "suspect.txid", "kind", "suspect.firstseen", "rate", "median_rate", F.zeroifnull("num_before").alias("outbid")
-        )
+        .withColumn("outbid", F.zeroifnull("num_before"))
+        .select("suspect.txid", "kind", "suspect.firstseen", "rate", "median_rate", "outbid")
     )
 
 

@@ -91,8 +91,8 @@ def described(observations: DataFrame, detect_bulletins: bool = False) -> DataFr
 
 def first_sightings(deliveries: DataFrame, *kept: str) -> DataFrame:
     """Per txid, the `seq`, `firstseen`, `in_block` and any `kept` columns of its first sighting."""
-    candidates = deliveries.selectExpr("txid", "seq", "seen_at AS firstseen", "block_hash IS NOT NULL AS in_block", *kept)
-    return first_by_seq(candidates, ["txid"])
+    columns = ("txid", "seq", "seen_at AS firstseen", "block_hash IS NOT NULL AS in_block", *kept)
+    return first_by_seq(deliveries.selectExpr(*columns), ["txid"])
 
 
 def first_features(deliveries: DataFrame) -> DataFrame:

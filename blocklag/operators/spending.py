@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocklag.functions.arithmetic import exact_mean
+from blocklag.functions.clock import elapsed_us, seconds
 from blocklag.functions.hashes import double_sha256
 from blocklag.functions.wire import spent_outputs
 from blocklag.operators import lifecycle, paths
 from blocklag.operators.keyed import stacked
 from blocklag.runtime import materialize
+from blocklag.sources.store import History
 
 _OUTPOINT = ["spent_txid", "spent_vout"]
 
@@ -58,6 +61,34 @@ def doomed(txs: DataFrame, relations: DataFrame) -> DataFrame:
     )
 
 
+def waits_behind_parents(history: History) -> DataFrame:
+    """Per kind: its confirmed transactions, how many arrived before a parent's block, and the wait that took up.
+
+    A transaction is held from its arrival until the last of its stored parents has a block, or it has one itself.
+    """
+    with_spends = history._replace(txs=history.txs.withColumn("spends", spent_outputs(F.col("raw"))))
+    mined = lifecycle.first_waits(with_spends).select("txid", "kind", "firstseen", "block_seen", "wait_us", "spends")
+    mined = materialize(mined.where("block_seen IS NOT NULL"), "mined")
+
+    wait_us, held_us = F.col("wait_us"), F.col("held_us")
+    until_last_parent = F.greatest(elapsed_us("firstseen", F.max("parent_mined")), F.lit(0))
+    return (
+        mined.where(lifecycle.is_confirmed(wait_us))
+        .withColumn("parent", F.explode_outer("spends.spent_txid"))
+        .join(mined.selectExpr("txid AS parent", "block_seen AS parent_mined"), "parent", "left")
+        .groupBy("txid", "kind", "firstseen", "wait_us")
+        .agg(F.least(until_last_parent, wait_us).alias("held_us"))
+        .groupBy("kind")
+        .agg(
+            F.count("*").alias("confirmed"),
+            F.count_if(held_us > 0).alias("held"),
+            seconds(exact_mean(F.when(held_us > 0, wait_us))).alias("avg_wait_held"),
+            seconds(exact_mean(F.when(held_us == 0, wait_us))).alias("avg_wait_free"),
+            (exact_mean(held_us) / exact_mean(wait_us)).alias("held_share"),
+        )
+    )
+
+
 def _trusted_spenders(txs: DataFrame, relations: DataFrame) -> DataFrame:
     """`decoded` with `linked`, ignoring bytes that do not hash to their txid. Links by hash cannot form a cycle.
 

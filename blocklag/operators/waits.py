@@ -52,8 +52,12 @@ def in_blocks(history: History) -> DataFrame:
     """
     waits = lifecycle.confirmed_waits(history).selectExpr("txid", "kind", "wait_us", "unix_micros(firstseen) AS start")
     waits = materialize(waits, "waits")
-    block_instants = history.blocks.where("firstseen IS NOT NULL").selectExpr("unix_micros(firstseen) AS at", "1 AS block")
-    instants = stacked(block_instants, waits.selectExpr("start AS at")).groupBy("at").agg(F.count("block").alias("blocks"))
+    instants = (
+        stacked(history.blocks.selectExpr("unix_micros(firstseen) AS at", "hash"), waits.selectExpr("start AS at"))
+        .where("at IS NOT NULL")
+        .groupBy("at")
+        .agg(F.count("hash").alias("blocks"))
+    )
     counted = with_preceding(instants, [], "at", {"blocks": F.sum})
     so_far = F.zeroifnull("blocks_before") + F.col("blocks")
     return (

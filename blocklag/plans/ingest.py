@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.operators import fees, sightings
-from blocklag.operators.keyed import absent_from, extent_of, stacked
+from blocklag.operators.keyed import absent_from, extent_of
 from blocklag.runtime import cached
 from blocklag.sources.landing import Landing, readable, unreadable_lines
 from blocklag.sources.schemas import (
@@ -21,6 +21,7 @@ from blocklag.sources.schemas import (
     MEMPOOL_SNAPSHOTS,
     OBSERVED,
     RELATIONS,
+    STORED,
     TX_FEATURES,
     TX_OBSERVATIONS,
     TXOUTS,
@@ -37,6 +38,7 @@ LINKED_SIGHTINGS = Table(
 )
 REJECTED_TXS = quarantine_of(TX_OBSERVATIONS)
 REJECTED_BLOCKS = quarantine_of(BLOCK_OBSERVATIONS)
+INGESTED = (*STORED, LINKED_SIGHTINGS, REJECTED_TXS, REJECTED_BLOCKS, UNREADABLE_LINES)
 
 
 class Merge:

@@ -4,14 +4,16 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blocklag.operators import fees, lifecycle
-from blocklag.plans.ingest import LINKED_SIGHTINGS
+from blocklag.operators.keyed import BROADCAST_KEYS, counted, uncounted
+from blocklag.plans.ingest import INGESTED
 from blocklag.rules import REPORT_WINDOW
 from blocklag.runtime import concurrently, materialize
-from blocklag.sources.schemas import RELATIONS, STORED, TX_FEATURES, TXOUTS, TXS
+from blocklag.sources.schemas import RELATIONS, TX_FEATURES, TXOUTS, TXS, Table
 from blocklag.sources.store import History, open_store
-from blocklag.sources.tableset import TableSet
+from blocklag.sources.tableset import TableSet, Write
 
 
 def purge_negative_waits(spark: SparkSession, location: str, as_of: datetime, cascade: bool = False) -> TableSet:
@@ -22,17 +24,22 @@ def purge_negative_waits(spark: SparkSession, location: str, as_of: datetime, ca
     """
     store, since = open_store(spark, location), as_of - REPORT_WINDOW
     bad = materialize(lifecycle.negative_waits(History.of_store(store, since), as_of).select("txid"), "purged")
-    if bad.isEmpty():
+    bad_count = bad.count()
+    if bad_count == 0:
         return store
+    few = bad_count <= BROADCAST_KEYS
+    bad = F.broadcast(bad) if few else bad
 
-    def affected(rows: DataFrame) -> DataFrame:
-        return rows.join(bad, "txid", "left_semi")
+    def rewrite(table: Table) -> list[Write]:
+        def purged(rows: DataFrame) -> DataFrame:
+            if few or table.key:
+                return rows.join(bad, "txid", "left_anti")
+            return uncounted(counted(rows).join(bad, "txid", "left_anti"))
 
-    def purged(rows: DataFrame) -> DataFrame:
-        return rows.join(bad, "txid", "left_anti")
+        return store.rewriting(table, lambda rows: rows.join(bad, "txid", "left_semi"), purged, since)
 
     tables = (RELATIONS, TXS, TX_FEATURES, TXOUTS) if cascade else (RELATIONS,)
-    rewrites = concurrently(spark, [partial(store.rewriting, table, affected, purged, since) for table in tables])
+    rewrites = concurrently(spark, [partial(rewrite, table) for table in tables])
     return store.commit(*(write for table_writes in rewrites for write in table_writes))
 
 
@@ -52,5 +59,5 @@ def backfill_missed_fees(spark: SparkSession, location: str, snapshots: DataFram
 def compact_store(spark: SparkSession, location: str, fan_in: int = 8) -> TableSet:
     """Merge the small folders that repeated loads leave behind. No row changes."""
     store = open_store(spark, location)
-    merges = [write for table in (*STORED, LINKED_SIGHTINGS) for write in store.merging(table, fan_in)]
+    merges = [write for table in INGESTED for write in store.merging(table, fan_in)]
     return store.commit(*merges) if merges else store

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocklag.operators import chain, spending
+from blocklag.operators import chain, sightings, spending
 from blocklag.plans.spends import write_spends
 from blocklag.queries.common import in_hex
-from blocklag.runtime import scratch_folder
+from blocklag.runtime import materialize, scratch_folder
 from blocklag.sources.landing import read_table, read_tables
-from blocklag.sources.schemas import BLOCK_OBSERVATIONS, RELATIONS, TXS
+from blocklag.sources.schemas import BLOCK_OBSERVATIONS, RELATIONS, TX_OBSERVATIONS, TXS
+from blocklag.sources.store import History
 
 
 def block_chain_heights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,18 @@ def block_chain_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_hex(chain.heights(read_table(spark, data_dir, BLOCK_OBSERVATIONS)))
 
 
+def stale_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confirmations that a fork took back, and whether the best chain confirmed the transaction too."""
+    txs, blocks = read_tables(spark, data_dir, TX_OBSERVATIONS, BLOCK_OBSERVATIONS)
+    links = sightings.accepted(txs.where("block_hash IS NOT NULL")).withColumnRenamed("block_hash", "block")
+    return in_hex(chain.stale_confirmations(links, materialize(chain.heights(blocks), "heights")))
+
+
+def wait_behind_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each kind's wait passed while a parent was still unconfirmed and had to go first."""
+    return spending.waits_behind_parents(History.of_folder(spark, data_dir))
+
+
 def double_spend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that spend the same output, of which at most one can stay confirmed."""
     txs, relations = read_tables(spark, data_dir, TXS, RELATIONS)

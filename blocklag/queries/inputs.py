@@ -1,5 +1,7 @@
 """What the raw inputs hold, before anything is merged into the store."""
 
+from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from blocklag.sources.landing import Landing, read_table, read_tables, readable,
 from blocklag.sources.schemas import BLOCK_OBSERVATIONS, LIVE_FEED, MEMPOOL_SNAPSHOTS, OBSERVED, TX_OBSERVATIONS
 from blocklag.sources.tableset import TableSet
 
+TIMEOUTS = tuple(timedelta(milliseconds=count) for count in (100, 250, 500, 1000, 2000, 5000))
+
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three raw inputs as JSON lines, read them back, and digest each row to show that nothing changed."""
@@ -80,6 +84,13 @@ def enrich_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.with_fee(matched).select("seq", "extra", "polled_at", "fee", "priority")
 
 
+def fee_lookup_timeouts(spark: SparkSession, data_dir: str, timeouts: Sequence[timedelta] = TIMEOUTS) -> DataFrame:
+    """What other timeouts than 250 ms would have found for each transaction's first loose sighting."""
+    observations, snapshots = read_tables(spark, data_dir, TX_OBSERVATIONS, MEMPOOL_SNAPSHOTS)
+    firsts = sightings.first_sightings(sightings.accepted(observations.where("block_hash IS NULL")))
+    return fees.hits_by_timeout(firsts.selectExpr("txid", "firstseen AS seen_at"), fees.listings(snapshots), timeouts)
+
+
 def parse_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the archived feed into a typed table and a quarantine, and list where each message went."""
     messages = materialize(feed.routed(read_table(spark, data_dir, LIVE_FEED)).distinct(), "messages")

@@ -3,10 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blocklag.operators import audits, lifecycle, weekly
-from blocklag.operators.keyed import stacked
+from blocklag.operators.keyed import counted, stacked
 from blocklag.plans import catalog, create, ingest, maintain, publish
 from blocklag.queries.common import HISTORY_END, INPUT_END, in_hex, working_store
 from blocklag.rules import REPORT_WINDOW
@@ -64,12 +63,13 @@ def ingest_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a link to `relations` for every sighting inside a block, and count the copies of each link."""
     store = working_store(spark, data_dir, RELATIONS)
     merge = ingest.Merge(store, read_table(spark, data_dir, TX_OBSERVATIONS))
-    return _link_copies(store.commit(*merge.relations()).read(RELATIONS))
+    return in_hex(counted(store.commit(*merge.relations()).read(RELATIONS)))
 
 
 def sightings_to_reports(spark: SparkSession, data_dir: str, as_of: datetime = INPUT_END) -> DataFrame:
     """Go from raw inputs to published reports, and give each kind's figures over old and new rows together."""
-    store = publish.ingest_and_publish(spark, Landing(data_dir), working_store(spark, data_dir, *STORED).location, as_of)
+    location = working_store(spark, data_dir, *STORED).location
+    store = publish.ingest_and_publish(spark, Landing(data_dir), location, as_of)
     totals = weekly.kind_totals(lifecycle.week_outcomes(History.of_store(store, as_of - REPORT_WINDOW), as_of))
     return totals.select("kind", "confirmed", "unseen", "mempool", "forgotten", "conf_time", "fee")
 
@@ -90,7 +90,7 @@ def purge_candidates(spark: SparkSession, data_dir: str, as_of: datetime = HISTO
 def purge_negative_links(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Delete all links of transactions with a negative wait, and count the copies of each link left."""
     location = working_store(spark, data_dir, TXS, RELATIONS, BLOCKS).location
-    return _link_copies(maintain.purge_negative_waits(spark, location, as_of).read(RELATIONS))
+    return in_hex(counted(maintain.purge_negative_waits(spark, location, as_of).read(RELATIONS)))
 
 
 def purge_negative_txs(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
@@ -113,7 +113,3 @@ def store_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the reports count more than once, and why."""
     return in_hex(audits.repeated_links(*read_tables(spark, data_dir, RELATIONS, BLOCKS)))
-
-
-def _link_copies(relations: DataFrame) -> DataFrame:
-    return in_hex(relations.groupBy("txid", "block").agg(F.count("*").alias("copies")))

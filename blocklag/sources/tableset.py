@@ -135,6 +135,18 @@ class TableSet:
             if len(pile) >= fan_in
         ]
 
+    def retired_since(self, version: int) -> list[str]:
+        """The folders that versions from `version` on have used and this one does not.
+
+        Once no reader holds an older version they can be deleted. Adopted data is never listed.
+        """
+
+        def own_paths(tables: TableSet) -> set[str]:
+            return {part.path for listed in tables.parts.values() for part in listed if not part.adopted}
+
+        earlier = (TableSet.open(self.spark, self.location, number) for number in range(version, self.version))
+        return sorted(f"{self.location}/{path}" for path in set().union(*map(own_paths, earlier)) - own_paths(self))
+
     def marked(self, name: str, value: int) -> TableSet:
         """These tables with a mark that the next commit will record."""
         return replace(self, marks={**self.marks, name: value})

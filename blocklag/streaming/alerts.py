@@ -16,7 +16,7 @@ from blocklag.functions.clock import micros, utc_now
 from blocklag.operators import sightings
 from blocklag.operators.keyed import latest_versions, narrowed_to, stacked
 from blocklag.rules import PENDING_HORIZON
-from blocklag.runtime import cached
+from blocklag.runtime import materialize
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import TX_OBSERVATIONS, Table
 from blocklag.sources.tableset import TableSet, Write
@@ -59,7 +59,7 @@ def _standing(events: DataFrame) -> DataFrame:
     return latest_versions(events, ["txid"]).where("event != 'withdrawn'").select(*_ALERT)
 
 
-def _review(tables: TableSet, sighted: DataFrame, now: datetime) -> None:
+def _review(tables: TableSet, batch: DataFrame, now: datetime) -> None:
     # A clock that steps back must not withdraw alerts only to raise them again.
     now_us = max(micros(now), tables.marks.get(_CLOCK, micros(now)))
     missed_block = F.col("resolved_at").isNull() | (F.col("resolved_at") > F.col("due_at"))
@@ -72,12 +72,13 @@ def _review(tables: TableSet, sighted: DataFrame, now: datetime) -> None:
         .when(before["resolved_at"].isNull() & F.col("resolved_at").isNotNull(), "resolved")
         .when(before != F.struct("first_at", "resolved_at"), "moved")
     )
-    with cached(sighted):
-        standing = _standing(narrowed_to(tables.read(ALERT_EVENTS), sighted, "txid", sighted.count()))
-        earlier = standing.select("txid", F.struct("first_at", "resolved_at").alias("before"))
-        reviewed = stacked(sighted, tables.read(WATCHED).join(sighted, "txid", "left_anti"))
-        events = reviewed.join(earlier, "txid", "left").withColumn("event", event).where("event IS NOT NULL")
-        tables.marked(_CLOCK, now_us).commit(
-            Write(ALERT_EVENTS, versioned(events, tables)),
-            tables.replacing(WATCHED, reviewed.where(missed_block & ~is_due)),
-        )
+    # Joined with itself, a stateful batch misses the cache and updates the state again. Written out, it runs once.
+    sighted = materialize(batch, "sighted")
+    standing = _standing(narrowed_to(tables.read(ALERT_EVENTS), sighted, "txid", sighted.count()))
+    earlier = standing.select("txid", F.struct("first_at", "resolved_at").alias("before"))
+    reviewed = stacked(sighted, tables.read(WATCHED).join(sighted, "txid", "left_anti"))
+    events = reviewed.join(earlier, "txid", "left").withColumn("event", event).where("event IS NOT NULL")
+    tables.marked(_CLOCK, now_us).commit(
+        Write(ALERT_EVENTS, versioned(events, tables)),
+        tables.replacing(WATCHED, reviewed.where(missed_block & ~is_due)),
+    )

@@ -16,19 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from blocklag.functions.clock import instant
 from blocklag.operators import fees
 from blocklag.operators.keyed import extent_of
-from blocklag.plans.ingest import LINKED_SIGHTINGS, REJECTED_BLOCKS, REJECTED_TXS, Merge, block_writes, unreadable_writes
+from blocklag.plans.ingest import INGESTED, Merge, block_writes, unreadable_writes
 from blocklag.runtime import cached
 from blocklag.sources.landing import Landing
-from blocklag.sources.schemas import (
-    BLOCK_OBSERVATIONS,
-    MEMPOOL_SNAPSHOTS,
-    OBSERVED,
-    STORED,
-    TX_OBSERVATIONS,
-    TXS,
-    UNREADABLE_LINES,
-    Table,
-)
+from blocklag.sources.schemas import BLOCK_OBSERVATIONS, MEMPOOL_SNAPSHOTS, OBSERVED, TX_OBSERVATIONS, TXS, Table
 from blocklag.sources.store import open_store
 from blocklag.sources.tableset import TableSet, Write
 from blocklag.streaming.batches import TableSink, landed, rows_of, start
@@ -37,7 +28,7 @@ from blocklag.streaming.polls import POLL_LISTINGS, extent_of_polls, look_up_fee
 # The transactions that this stream stored from a loose sighting. Only their fees are ever set afterwards.
 FEE_LOOKUPS = Table("fee_lookups", {"txid": "binary", "seen_at": "timestamp"}, dated_by="seen_at")
 
-_GROWING = (*STORED, LINKED_SIGHTINGS, FEE_LOOKUPS, POLL_LISTINGS, REJECTED_TXS, REJECTED_BLOCKS, UNREADABLE_LINES)
+_GROWING = (*INGESTED, FEE_LOOKUPS, POLL_LISTINGS)
 
 
 def start_ingest(

@@ -37,7 +37,9 @@ def start_late_links(
 def read_statuses(spark: SparkSession, location: str, as_of: datetime) -> DataFrame:
     """Each watched transaction with the status its age gives it at `as_of`, and `linked` once a block came."""
     tables = TableSet.open(spark, location)
-    links = tables.read(LATE_LINKS).groupBy("txid").agg(F.count("*").alias("links"), F.min("seen_at").alias("linked_at"))
+    links = (
+        tables.read(LATE_LINKS).groupBy("txid").agg(F.count("*").alias("links"), F.min("seen_at").alias("linked_at"))
+    )
     by_age = lifecycle.age_status(as_of)
     return (
         tables.read(UNLINKED)

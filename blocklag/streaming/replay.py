@@ -27,11 +27,8 @@ def replay(
 
 def _slices(rows: DataFrame, table: Table, slices: int) -> list[DataFrame]:
     """Cut at quantiles of the first key column. A table without a key has no order and is cut by hash."""
-    if not table.key:
-        return [rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(slices)) == number) for number in range(slices)]
-
-    arrival = F.col(table.key[0])
-    is_time = table.columns[table.key[0]] == "timestamp"
+    arrival = F.col(table.key[0]) if table.key else F.xxhash64(*rows.columns)
+    is_time = bool(table.key) and table.columns[table.key[0]] == "timestamp"
     quantiles = F.percentile_approx(F.unix_micros(arrival) if is_time else arrival, [n / slices for n in range(slices)])
     positions = rows.agg(quantiles).first()[0] or [0] * slices
     parts = []

@@ -28,6 +28,7 @@ SCRIPTS = (
     b"",
     None,
 )
+SIZES = (99, 100, 349.5, 350, 10_000, 1e21, -3, "640", "-1.5", "1e3", " 5", "5\n", "", True, [1])
 NUDGES = tuple(count * US for count in (-1, 0, 0, 0, 1, 4, 5, 6))
 HISTORY_MOMENTS = tuple(T - hours * HOUR for hours in (720, 240, 168, 100, 96, 72, 48, 24, 23.5, 1, 0, -1))
 INPUT_MOMENTS = tuple(INPUT_END - hours * HOUR for hours in (120, 96, 72, 48, 24, 0, -1))
@@ -113,7 +114,8 @@ def _txs(rng):
 
 def _sightings(rng, raws, block_hashes):
     def output():
-        return rng.choice([{"value": rng.choice((None, 0, 600, 2**63 - 1)), "pk_script": rng.choice(SCRIPTS)}] * 9 + [None])
+        value, script = rng.choice((None, 0, 600, 2**63 - 1)), rng.choice(SCRIPTS)
+        return rng.choice([{"value": value, "pk_script": script}] * 9 + [None])
 
     return [
         {
@@ -150,7 +152,7 @@ def _messages(rng, raws):
             "txid": rng.choice((shown, shown, shown.upper(), "", " a", 12, None)),
             "hash": rng.choice(("b1", "B1", None)),
             "kind": rng.choice(("pubkey", "Pubkey", "nulldatá", "", None)),
-            "size": rng.choice((99, 100, 349.5, 350, 10_000, 1e21, -3, "640", "-1.5", "1e3", " 5", "5\n", "", True, [1])),
+            "size": rng.choice(SIZES),
             "time": rng.choice(
                 (
                     "2024-02-04T23:59:45Z",

@@ -122,7 +122,8 @@ def test_an_observer_that_restarts_its_numbering_loses_no_links(load):
 def test_bulletins_are_detected_only_on_request_and_never_against_a_label(load):
     text = paying(b"\x76\xa9\x14twenty bytes of text\x88\xac", value=600)
     load([sighting(1, b"a", outputs=text)])
-    store = load([sighting(2, b"b", outputs=text), sighting(3, b"c", outputs=text, kind="pubkey")], detect_bulletins=True)
+    unlabelled, labelled = sighting(2, b"b", outputs=text), sighting(3, b"c", outputs=text, kind="pubkey")
+    store = load([unlabelled, labelled], detect_bulletins=True)
     assert tuples(store.read(TXS).select("raw", "kind")) == [(b"a", "pubkeyhash"), (b"b", "bulletin"), (b"c", "pubkey")]
 
 
@@ -153,7 +154,8 @@ def test_unreadable_lines_are_set_aside_once(spark, tmp_path, location):
     landing = Landing(str(tmp_path / "landing"), "json")
     for table in schemas.OBSERVED:
         landing.write(table, frame(spark, table, [sighting(1, b"good")] if table is TX_OBSERVATIONS else []))
-    broken = ['{"seq":2,"seen_at":"2024-01-31T00:00:00Z","raw":"!"}', '{"seq":3,"seen_', '{"seq":4}', "[]", "null", "oops"]
+    broken = ['{"seq":2,"seen_at":"2024-01-31T00:00:00Z","raw":"!"}', '{"seq":3,"seen_', '{"seq":4}']
+    broken += ["[]", "null", "oops"]
     Path(landing.path(TX_OBSERVATIONS), "broken.json").write_text("\n\n".join(broken))
 
     create_store(spark, location)
@@ -165,9 +167,9 @@ def test_unreadable_lines_are_set_aside_once(spark, tmp_path, location):
 
 def test_routing_writes_each_sighting_once_and_whole(spark, location):
     rejected = sighting(3, b"c", kind="witness", block_hash=None)
-    txs = [sighting(1, b"a"), sighting(2, b"b", block_hash=BLOCK), rejected] * 2
-    blocks = [(1, T, HEADER), (2, T, None)] * 2
-    tables = routing.route_sightings(frame(spark, TX_OBSERVATIONS, txs), frame(spark, BLOCK_OBSERVATIONS, blocks), location)
+    txs = frame(spark, TX_OBSERVATIONS, [sighting(1, b"a"), sighting(2, b"b", block_hash=BLOCK), rejected] * 2)
+    blocks = frame(spark, BLOCK_OBSERVATIONS, [(1, T, HEADER), (2, T, None)] * 2)
+    tables = routing.route_sightings(txs, blocks, location)
 
     routes = (routing.LOOSE_SIGHTINGS, routing.IN_BLOCK_SIGHTINGS, routing.BLOCK_SIGHTINGS, ingest.REJECTED_BLOCKS)
     assert [tuples(tables.read(route).select("seq")) for route in routes] == [[(1,)], [(2,)], [(1,)], [(2,)]]
@@ -182,8 +184,9 @@ def test_routing_the_feed_keeps_the_text_of_malformed_messages(spark, location):
     assert tuples(tables.read(routing.REJECTED_MESSAGES).select("seq", "message")) == [(2, texts[2]), (3, None)]
 
 
-@pytest.mark.parametrize("cascade", [False, True])
-def test_purging_removes_all_links_of_a_bad_transaction(spark, edge_dir, location, cascade):
+@pytest.mark.parametrize(("cascade", "broadcast_keys"), [(False, 1), (True, 1), (True, 0)])
+def test_purging_takes_all_links_of_a_bad_transaction(spark, edge_dir, location, monkeypatch, cascade, broadcast_keys):
+    monkeypatch.setattr(maintain, "BROADCAST_KEYS", broadcast_keys)
     bad = bytes([10])
     before = contents(create_store(spark, location, edge_dir))
     store = maintain.purge_negative_waits(spark, location, T, cascade)
@@ -197,7 +200,8 @@ def test_purging_removes_all_links_of_a_bad_transaction(spark, edge_dir, locatio
 
 
 def test_backfill_sets_missing_fees_once_and_keeps_other_columns(spark, load, location):
-    load([sighting(1, b"missed"), sighting(2, b"found"), sighting(3, b"mined", block_hash=BLOCK)], polls=[poll(T, {b"found": 1e-8})])
+    sightings = [sighting(1, b"missed"), sighting(2, b"found"), sighting(3, b"mined", block_hash=BLOCK)]
+    load(sightings, polls=[poll(T, {b"found": 1e-8})])
     later = frame(spark, MEMPOOL_SNAPSHOTS, [poll(T + DAY, {b"missed": 2e-8, b"found": 3e-8, b"mined": 4e-8})])
     assert [maintain.backfill_missed_fees(spark, location, later).count() for _ in range(2)] == [2, 0]
     assert tuples(open_store(spark, location).read(TXS).select("raw", "firstseen", "extra", "fee")) == [

@@ -38,6 +38,7 @@ def test_from_an_old_history_to_a_dashboard(spark, run, edge_dir, tmp_path, loca
     assert [row["kind"] for row in json.loads(*run("report", location, "avg_conf_time"))] == ["nulldata", "pubkeyhash"]
     waiting = run("sql", location, "SELECT txid, fee FROM mempool WHERE size = 3", *AS_OF)
     assert [json.loads(line) for line in waiting] == [{"txid": digest(b"new").hex(), "fee": 30_000}]
+    assert any("/relations/" in folder for folder in json.loads(*run("retired", location))["retired"])
     with pytest.raises(SystemExit, match="no report"):
         run("report", location, "LATEST")
 

@@ -36,6 +36,11 @@ def test_every_byte_value_survives_reversal(check):
     check(hashes.reverse_bytes, "binary", [(bytes(range(256)), bytes(range(256))[::-1]), (b"", b"")])
 
 
+def test_only_an_exact_display_id_names_a_hash(check):
+    cases = [("0aff", b"\xff\x0a"), ("", b""), *((text, None) for text in ("0AFF", "aff", " aff", "0x0a", "éé", None))]
+    check(hashes.from_display_id, "string", cases)
+
+
 def test_script_classes_match_the_whole_script(check):
     key = "21" + "02" * 33
     cases = {
@@ -153,9 +158,9 @@ def test_bulletin_text_is_put_together_across_outputs(check):
         return paying(*(b"\x76\xa9\x14" + piece + b"\x88\xac" for piece in pieces), value=value)
 
     change = paying(b"\x76\xa9\x14" + build.digest(b"change")[:20] + b"\x88\xac", value=600)
-    split_character = "nineteen bytes, and ☂ is cut in two"[1:]
+    notice, split_character = "a notice that takes three outputs to spell out", "nineteen bytes and ☂ is cut in two"
     cases = [
-        (carriers("a notice that takes three outputs to spell out") + change, "a notice that takes three outputs to spell out"),
+        (carriers(notice) + change, notice),
         (carriers(split_character), split_character),
         (carriers("too well paid to be a bulletin", value=1_000_000), None),
         (carriers("short"), None),

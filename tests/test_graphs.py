@@ -2,6 +2,7 @@
 
 import io
 import random
+import statistics
 from collections import defaultdict
 from graphlib import TopologicalSorter
 
@@ -10,7 +11,7 @@ import pytest
 from blocklag.operators import paths
 from blocklag.queries import graphs
 from blocklag.sources.schemas import BLOCK_OBSERVATIONS, RELATIONS, TXS
-from tests.support.build import T, digest, frame, header, serialise, write_tables
+from tests.support.build import US, T, digest, frame, header, serialise, write_tables
 from tests.support.compare import in_order, table_records, tuples
 
 
@@ -119,6 +120,30 @@ def test_doomed_descendants(spark, graph_dir):
     assert tuples(graphs.doomed_descendants(spark, graph_dir)) == SpendingGraph(graph_dir).doomed() != []
 
 
+def test_waits_behind_parents(spark, data_dir):
+    block_times = {block["hash"]: block["firstseen"] for block in table_records(data_dir, "blocks")}
+    mined = {}
+    for link in table_records(data_dir, "relations"):
+        if at := block_times.get(link["block"]):
+            mined[link["txid"]] = min(at, mined.get(link["txid"], at))
+    txs = {tx["txid"]: tx for tx in table_records(data_dir, "txs") if tx["txid"] in mined}
+
+    by_kind = defaultdict(list)
+    for txid, tx in txs.items():
+        if tx["firstseen"] and mined[txid] - tx["firstseen"] > 5 * US:
+            parents = [mined[parent] for parent, _ in read_inputs(tx["raw"]) if parent in txs]
+            released = min(max([tx["firstseen"], *parents]), mined[txid])
+            by_kind[tx["kind"]].append([(at - tx["firstseen"]).total_seconds() for at in (mined[txid], released)])
+
+    found = tuples(graphs.wait_behind_parents(spark, data_dir))
+    assert {row[0] for row in found} == by_kind.keys()
+    for kind, *figures in found:
+        held, free = ([wait for wait, hold in by_kind[kind] if (hold > 0) == wanted] for wanted in (True, False))
+        means = [statistics.mean(waits) if waits else None for waits in (held, free)]
+        share = sum(hold for _, hold in by_kind[kind]) / sum(held + free)
+        assert figures == pytest.approx([len(held + free), len(held), *means, share])
+
+
 @pytest.mark.parametrize("length", [1, 2, 5, 17, 1500])
 def test_the_best_chain_runs_from_the_root_to_the_first_of_the_highest_blocks(spark, tmp_path, length):
     chain = [header(bytes(32))]

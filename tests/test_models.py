@@ -113,12 +113,12 @@ def test_detected_bulletins_agree_with_the_upstream_labels(spark, large_sample_d
 
 
 def test_scripts_that_differ_only_in_data_share_a_family(spark, tmp_path):
-    longer = b"\x00\x20" + bytes(32)
+    longer, prose = b"\x00\x20" + bytes(32), (b"some_prose_in_a_script", b"other_prose_of_a_sort")
     rows = [
         *[sighting(1, b"a", outputs=paying(build.NONSTANDARD, build.PUBKEYHASH, longer, None))] * 2,
-        sighting(2, b"b", T - DAY, outputs=paying(build.NONSTANDARD, b"some_prose_in_a_script", b"other_prose_of_a_sort")),
+        sighting(2, b"b", T - DAY, outputs=paying(build.NONSTANDARD, *prose)),
     ]
     assert tuples(inputs.cluster_nonstandard_scripts(spark, write_tables(tmp_path, {TX_OBSERVATIONS: rows}))) == [
         ("0 <data>", 2, 3, 22, 34, T - DAY, build.NONSTANDARD.hex()),
-        ("<text>", 2, 2, 21, 22, T - DAY, b"other_prose_of_a_sort".hex()),
+        ("<text>", 2, 2, 21, 22, T - DAY, prose[1].hex()),
     ]

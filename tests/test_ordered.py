@@ -46,8 +46,8 @@ def test_ranks_are_exact_among_ties_and_near_ties(spark):
     counts = [(group, *pair) for group, listed in values.items() for pair in Counter(listed).items()]
     percents = (1, 50, 99, 100)
     ranks = {f"p{percent}": ordered.percentile_rank(percent) for percent in percents}
-    found = ordered.values_at_ranks(frame(spark, "kind string, wait bigint, num bigint", counts), ["kind"], "wait", ranks)
-    assert tuples(found) == in_order(
+    rows = frame(spark, "kind string, wait bigint, num bigint", counts)
+    assert tuples(ordered.values_at_ranks(rows, ["kind"], "wait", ranks)) == in_order(
         (group, len(listed), *(sorted(listed)[-(-len(listed) * percent // 100) - 1] for percent in percents))
         for group, listed in values.items()
     )

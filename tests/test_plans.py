@@ -49,10 +49,11 @@ def stuck_history(spark):
     """A third of the links repeat one transaction."""
     txid = F.sha2(F.col("id").cast("string"), 256).cast("binary").alias("txid")
     txs = spark.range(20_000).select(txid, instant(T - HOUR).alias("firstseen"))
+    block = F.expr("binary(string(id % 2))").alias("block")
     return History(
         txs.selectExpr("*", "'pubkeyhash' AS kind", "true AS extra", "1L AS fee"),
-        spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 20000) AS id").select(txid, F.lit(b"b").alias("block")),
-        frame(spark, "hash binary, firstseen timestamp", [(b"b", T)]),
+        spark.range(600_003).selectExpr("if(id % 3 = 0, 0, id % 20000) AS id").select(txid, block),
+        frame(spark, "hash binary, firstseen timestamp", [(b"0", T), (b"1", T)]),
     )
 
 
@@ -85,7 +86,9 @@ def test_sql_functions_called_per_row_become_equi_joins(spark, sample_dir, final
     assert not re.search("Cartesian|NestedLoop", final_plan(QUERIES["sql_report_functions"](spark, sample_dir)))
 
 
-@pytest.mark.parametrize(("name", "costly", "times"), [("enrich_fees", "sha2(", 2), ("feed_size_bands", "from_json(", 1)])
+@pytest.mark.parametrize(
+    ("name", "costly", "times"), [("enrich_fees", "sha2(", 2), ("feed_size_bands", "from_json(", 1)]
+)
 def test_rows_are_hashed_and_parsed_once(spark, sample_dir, final_plan, name, costly, times):
     assert final_plan(QUERIES[name](spark, sample_dir)).count(costly) == times
 
@@ -98,27 +101,17 @@ def test_reports_hint_no_broadcast_of_a_growing_table(stuck_history, configure,
     configure(NO_BROADCAST)
     totals = weekly.kind_totals(lifecycle.week_outcomes(stuck_history, T))
     assert "Broadcast" not in final_plan(totals)
-    assert tuples(weekly.avg_conf_time(totals)) == [("pubkeyhash", 3600.0, 60_000)]
-
-
-def test_a_hot_transaction_is_split_between_tasks_where_links_cannot_be_counted_first(
-    spark, stuck_history, configure, final_plan, tmp_path
-):
-    stuck_history.relations.withColumn("block", F.uuid().cast("binary")).write.parquet(str(tmp_path / "links"))
-    configure(
-        {
-            **NO_BROADCAST,
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        }
-    )
-    links = spark.read.parquet(str(tmp_path / "links")).union(stuck_history.relations)
-    plan = final_plan(lifecycle.inclusions(stuck_history._replace(relations=links)))
-    assert "SortMergeJoin(skew=true) [txid" in plan
+    assert tuples(weekly.avg_conf_time(totals)) == [("pubkeyhash", 3600.0, 600_003)]
 
 
-def test_a_small_batch_filters_history_before_any_shuffle_and_a_large_one_is_not_broadcast(spark, configure, final_plan):
+def test_the_links_of_a_stuck_transaction_are_spread_over_all_tasks(stuck_history, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    per_task = [rows for _, rows in tuples(lifecycle.inclusions(stuck_history).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 600_003
+    assert max(per_task) < sum(per_task) / 8
+
+
+def test_only_a_small_batch_is_broadcast_to_filter_the_history(spark, configure, final_plan):
     configure(NO_BROADCAST)
     batch, stored = spark.range(5, 15), spark.range(10)
     assert re.search("BroadcastHashJoin.*LeftSemi", final_plan(keyed.absent_from(batch, stored, ["id"], 10)))
@@ -127,11 +120,9 @@ def test_a_small_batch_filters_history_before_any_shuffle_and_a_large_one_is_not
 
 def test_a_flood_of_one_transaction_is_matched_without_forming_pairs(spark):
     """A range join would form over ten billion pairs here."""
-    txid, every_other_microsecond = F.lit(b"stuck"), F.col("id") * 2
-    sightings = spark.range(200_000).select(txid.alias("txid"), F.timestamp_micros(every_other_microsecond).alias("seen_at"))
+    txid, seen_us = F.lit(b"stuck"), F.col("id") * 2
+    sightings = spark.range(200_000).select(txid.alias("txid"), F.timestamp_micros(seen_us).alias("seen_at"))
     entries = F.create_map(display_id(txid), F.expr("named_struct('fee', id / 1e8, 'startingpriority', 0D)"))
-    polls = spark.range(200_000).select(
-        F.timestamp_micros(every_other_microsecond + 1).alias("polled_at"), entries.alias("entries")
-    )
+    polls = spark.range(200_000).select(F.timestamp_micros(seen_us + 1).alias("polled_at"), entries.alias("entries"))
     enriched = fees.with_fee(fees.with_first_listing(sightings, fees.listings(polls)))
     assert enriched.where("fee * 2 = unix_micros(seen_at) AND extra").count() == 200_000

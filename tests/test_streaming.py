@@ -111,7 +111,8 @@ def test_a_batch_that_fails_around_its_commit_counts_once(spark, rig, monkeypatc
 
     rig.land(LIVE_FEED, [message(2, T), message(3, T)])
     rig.run(relay.start_activity)
-    assert tuples(relay.read_activity(spark, rig.location)) == [(T - n * 15 * SECOND, "tx", 3, 3.0) for n in (3, 2, 1, 0)]
+    windows = [(T - seconds * SECOND, "tx", 3, 3.0) for seconds in (45, 30, 15, 0)]
+    assert tuples(relay.read_activity(spark, rig.location)) == windows
 
 
 def test_a_batch_is_redone_when_another_job_commits_first(spark, rig, monkeypatch):

@@ -66,7 +66,7 @@ def test_a_rewrite_leaves_unaffected_folders_and_adopted_files_alone(spark, tabl
     original = str(tmp_path / "original")
     spark.range(10).write.parquet(original)
     tables = tables.adopting(LEFT, original).commit(Write(LEFT, spark.range(10, 12)), Write(LEFT, spark.range(12, 14)))
-    adopted, _, last = tables.folders(LEFT)
+    adopted, rewritten, last = tables.folders(LEFT)
 
     def without(current, unwanted):
         hit = F.col("id") == unwanted
@@ -78,6 +78,8 @@ def test_a_rewrite_leaves_unaffected_folders_and_adopted_files_alone(spark, tabl
     assert tables.folders(LEFT)[0] == last
     assert ids(tables.read(LEFT)) == [number for number in range(14) if number not in (3, 10)]
     assert ids(spark.read.parquet(original)) == list(range(10))
+    assert tables.retired_since(1) == [f"{tables.location}/{rewritten.path}"]
+    assert tables.retired_since(2) == []
 
 
 def test_merging_keeps_every_row_in_fewer_folders(spark, tables):
