@@ -16,8 +16,8 @@ from blocklag.rules import LIVE_WINDOW
 ANNOUNCEMENT_TYPES = ("tx", "block")
 
 
-def routed(deliveries: DataFrame) -> DataFrame:
-    """Parse each delivery and give it a `route`: `tx`, `block`, `other` or `malformed`.
+def parsed(deliveries: DataFrame) -> DataFrame:
+    """Parse each delivery and give it a `type`: `tx`, `block`, `other` or `malformed`.
 
     Only announcements have `id`, `kind`, `size` and `sent_at`; a field that cannot be read is null and leaves
     the others intact. Only malformed deliveries keep their `message`.
@@ -33,20 +33,15 @@ def routed(deliveries: DataFrame) -> DataFrame:
     return _with_fields(deliveries).select(
         "seq",
         "received_at",
-        F.when(fields.isNull(), "malformed").when(is_announcement, fields["type"]).otherwise("other").alias("route"),
+        F.when(fields.isNull(), "malformed").when(is_announcement, fields["type"]).otherwise("other").alias("type"),
         *(F.when(is_announcement, value).alias(name) for name, value in typed.items()),
         F.when(fields.isNull(), F.col("message")).alias("message"),
     )
 
 
 def announcements(messages: DataFrame) -> DataFrame:
-    """The `routed` messages that announce a transaction or a block, which `type` tells apart."""
-    return messages.where(F.col("route").isin(*ANNOUNCEMENT_TYPES)).withColumnRenamed("route", "type").drop("message")
-
-
-def malformed(messages: DataFrame) -> DataFrame:
-    """The `routed` messages that are no JSON object, with their text."""
-    return messages.where("route = 'malformed'").selectExpr("seq", "received_at", "message", "route AS reason")
+    """The `parsed` messages that announce a transaction or a block."""
+    return messages.where(F.col("type").isin(*ANNOUNCEMENT_TYPES)).drop("message")
 
 
 def with_size_band(announced: DataFrame) -> DataFrame:

@@ -36,17 +36,10 @@ def block_rejection() -> Column:
     return F.when(~F.octet_length("header").eqNullSafe(HEADER_BYTES), "bad_header")
 
 
-def tx_route() -> Column:
-    """`in_block` or `loose`."""
-    return F.when(F.col("block_hash").isNotNull(), "in_block").otherwise("loose")
-
-
-def verdicts(observations: DataFrame, rejection: Column, route: Column) -> DataFrame:
-    """Per `seq`: how often it was delivered, and the reason it is rejected or else its route."""
-    judged = observations.select(
-        "seq", F.coalesce(rejection, route).alias("verdict"), rejection.isNull().alias("accepted")
-    )
-    return judged.groupBy(*judged.columns).agg(F.count("*").alias("copies"))
+def each_once(observations: DataFrame) -> DataFrame:
+    """One row per `seq`, whole, with the number of `copies` that were delivered."""
+    others = (F.first(name).alias(name) for name in observations.columns if name != "seq")
+    return observations.groupBy("seq").agg(*others, F.count("*").alias("copies"))
 
 
 def rejected(observations: DataFrame, rejection: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blocklag.operators import audits
 from blocklag.runtime import concurrently
@@ -18,16 +19,11 @@ def create_store(spark: SparkSession, location: str, history_folder: str | None
     nothing are loaded; `audits.orphans` finds them.
     """
     loads = [partial(_load, read_table(spark, history_folder, table), table) for table in STORED if history_folder]
-    writes = [write for table_writes in concurrently(spark, loads) for write in table_writes]
-    return TableSet.open(spark, location).emptied().commit(*writes)
+    return TableSet.open(spark, location).emptied().commit(*concurrently(spark, loads))
 
 
-def _load(rows: DataFrame, table: Table) -> list[Write]:
+def _load(rows: DataFrame, table: Table) -> Write:
     """Check the narrow columns first. A sound table, the usual case, is then copied without a shuffle."""
     if not table.key or audits.is_sound(rows, table):
-        return [Write(table, rows)]
-    checked = audits.with_violation(rows, table)
-    return [
-        Write(table, checked.where("reason IS NULL")),
-        Write(quarantine_of(table), checked.where("reason IS NOT NULL")),
-    ]
+        return Write(table, rows)
+    return Write(table, audits.with_violation(rows, table), diverts={quarantine_of(table): F.col("reason").isNotNull()})

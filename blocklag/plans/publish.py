@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blocklag.operators import dashboard, documents, lifecycle, weekly
 from blocklag.plans.ingest import ingest_sightings
-from blocklag.rules import KINDS, REPORT_WINDOW
+from blocklag.rules import KINDS, REPORT_WINDOW, STATUSES
 from blocklag.runtime import cached
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import REPORTS, TXS, Table
 from blocklag.sources.store import History, open_store
-from blocklag.sources.tableset import TableSet, write_afresh
+from blocklag.sources.tableset import TableSet, Write, write_afresh
 
+# Published beside the documents, for readers that want columns, or the mean fee, which no document has.
+KIND_FIGURES = Table(
+    "kind_figures",
+    {"kind": "string", **dict.fromkeys(reversed(STATUSES), "bigint"), "conf_time": "double", "fee": "double"},
+)
 LEADERBOARD = Table(
     "leaderboard",
     {
@@ -60,7 +65,7 @@ def publish_reports(spark: SparkSession, store_location: str, as_of: datetime) -
             kinds = weekly.recorded_kinds(store.read(TXS))
         histograms = weekly.every_histogram(kinds, outcomes, totals)
         refreshed = documents.to_documents(weekly.avg_conf_time(totals), weekly.conf_rates(totals), histograms, as_of)
-        return write_afresh(reports_location(store_location), {REPORTS: refreshed})
+        return write_afresh(reports_location(store_location), Write(REPORTS, refreshed), Write(KIND_FIGURES, totals))
 
 
 def published_documents(spark: SparkSession, store_location: str) -> DataFrame:
@@ -78,16 +83,13 @@ def build_dashboard(spark: SparkSession, store_location: str, dashboard_location
     published = published_documents(spark, store_location)
     return write_afresh(
         dashboard_location,
-        {
-            LEADERBOARD: dashboard.leaderboard(published),
-            SECTIONS: dashboard.sections(published),
-            STATUS_SHARES: dashboard.status_shares(published),
-        },
+        Write(LEADERBOARD, dashboard.leaderboard(published)),
+        Write(SECTIONS, dashboard.sections(published)),
+        Write(STATUS_SHARES, dashboard.status_shares(published)),
     )
 
 
 def ingest_and_publish(spark: SparkSession, landing: Landing, store_location: str, as_of: datetime) -> TableSet:
     """Merge raw inputs into the store, then publish its reports. After a stop at any point, just run it again."""
-    store = ingest_sightings(spark, landing, store_location)
-    publish_reports(spark, store_location, as_of)
-    return store
+    ingest_sightings(spark, landing, store_location)
+    return publish_reports(spark, store_location, as_of)

@@ -1,52 +1,71 @@
-"""Sorts raw deliveries into clean tables and quarantines, for consumers other than the store."""
-
-from dataclasses import replace
+"""Sorts raw deliveries into clean tables and quarantines, in one pass, for consumers other than the store."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blocklag.operators import feed, sightings
-from blocklag.plans.ingest import REJECTED_BLOCKS, REJECTED_TXS
-from blocklag.sources.schemas import BLOCK_OBSERVATIONS, LIVE_FEED, TX_OBSERVATIONS, Table, quarantine_of
-from blocklag.sources.tableset import TableSet, write_afresh
+from blocklag.operators.keyed import stacked
+from blocklag.sources.schemas import BLOCK_OBSERVATIONS, TX_OBSERVATIONS, Table
+from blocklag.sources.tableset import TableSet, Write, write_afresh
 
-LOOSE_SIGHTINGS = replace(TX_OBSERVATIONS, name="loose_sightings")
-IN_BLOCK_SIGHTINGS = replace(TX_OBSERVATIONS, name="in_block_sightings")
-BLOCK_SIGHTINGS = replace(BLOCK_OBSERVATIONS, name="block_sightings")
+_TX = {**TX_OBSERVATIONS.columns, "copies": "bigint"}
+_BLOCK = {**BLOCK_OBSERVATIONS.columns, "copies": "bigint"}
+LOOSE_SIGHTINGS = Table("loose_sightings", _TX)
+IN_BLOCK_SIGHTINGS = Table("in_block_sightings", _TX)
+TX_QUARANTINE = Table("tx_quarantine", {**_TX, "reason": "string"})
+BLOCK_SIGHTINGS = Table("block_sightings", _BLOCK)
+BLOCK_QUARANTINE = Table("block_quarantine", {**_BLOCK, "reason": "string"})
 
+_MESSAGE = {"seq": "bigint", "received_at": "timestamp", "type": "string"}
 ANNOUNCEMENTS = Table(
     "announcements",
-    {
-        "seq": "bigint",
-        "received_at": "timestamp",
-        "type": "string",
-        "id": "string",
-        "kind": "string",
-        "size": "double",
-        "sent_at": "timestamp",
-    },
+    {**_MESSAGE, "id": "string", "kind": "string", "size": "double", "sent_at": "timestamp"},
     dated_by="received_at",
 )
-REJECTED_MESSAGES = quarantine_of(LIVE_FEED)
+OTHER_MESSAGES = Table("other_messages", _MESSAGE)
+MESSAGE_QUARANTINE = Table("message_quarantine", {**_MESSAGE, "message": "string"})
 
 
 def route_sightings(tx_observations: DataFrame, block_observations: DataFrame, location: str) -> TableSet:
-    """Write each sighting once: to the table of its route if it is accepted, else to a quarantine."""
-    tx_fault, block_fault = sightings.tx_rejection(), sightings.block_rejection()
-    good = tx_observations.where(tx_fault.isNull())
+    """Write each sighting once and whole: to the table of its route, or with the reason to a quarantine."""
+    txs = sightings.each_once(tx_observations).withColumn("reason", sightings.tx_rejection())
+    blocks = sightings.each_once(block_observations).withColumn("reason", sightings.block_rejection())
+    is_rejected, in_block = F.col("reason").isNotNull(), F.col("block_hash").isNotNull()
     return write_afresh(
         location,
-        {
-            LOOSE_SIGHTINGS: good.where("block_hash IS NULL").dropDuplicates(["seq"]),
-            IN_BLOCK_SIGHTINGS: good.where("block_hash IS NOT NULL").dropDuplicates(["seq"]),
-            BLOCK_SIGHTINGS: block_observations.where(block_fault.isNull()).dropDuplicates(["seq"]),
-            REJECTED_TXS: sightings.rejected(tx_observations, tx_fault),
-            REJECTED_BLOCKS: sightings.rejected(block_observations, block_fault),
-        },
+        Write(LOOSE_SIGHTINGS, txs, diverts={TX_QUARANTINE: is_rejected, IN_BLOCK_SIGHTINGS: in_block}),
+        Write(BLOCK_SIGHTINGS, blocks, diverts={BLOCK_QUARANTINE: is_rejected}),
     )
 
 
-def route_messages(messages: DataFrame, location: str) -> TableSet:
-    """Write the announcements among `feed.routed` messages as a typed table, and quarantine the malformed ones."""
-    return write_afresh(
-        location, {ANNOUNCEMENTS: feed.announcements(messages), REJECTED_MESSAGES: feed.malformed(messages)}
+def sighting_verdicts(routed: TableSet) -> DataFrame:
+    """Per source and `seq` that `route_sightings` wrote: its copies, and its route or why it was rejected."""
+
+    def verdicts(table: Table, source: Table, route: str | None = None) -> DataFrame:
+        return routed.read(table).select(
+            F.lit(source.name).alias("source"),
+            "seq",
+            "copies",
+            (F.lit(route) if route else F.col("reason")).alias("verdict"),
+            F.lit(route is not None).alias("accepted"),
+        )
+
+    return stacked(
+        verdicts(LOOSE_SIGHTINGS, TX_OBSERVATIONS, "loose"),
+        verdicts(IN_BLOCK_SIGHTINGS, TX_OBSERVATIONS, "in_block"),
+        verdicts(TX_QUARANTINE, TX_OBSERVATIONS),
+        verdicts(BLOCK_SIGHTINGS, BLOCK_OBSERVATIONS, "block"),
+        verdicts(BLOCK_QUARANTINE, BLOCK_OBSERVATIONS),
     )
+
+
+def route_messages(deliveries: DataFrame, location: str) -> TableSet:
+    """Write each message of the feed once: announcements with typed fields, malformed ones with their text."""
+    diverts = {MESSAGE_QUARANTINE: F.col("type") == "malformed", OTHER_MESSAGES: F.col("type") == "other"}
+    return write_afresh(location, Write(ANNOUNCEMENTS, feed.parsed(deliveries).distinct(), diverts=diverts))
+
+
+def message_routes(routed: TableSet) -> DataFrame:
+    """Per `seq` that `route_messages` wrote: where it went, and the fields of an announcement."""
+    messages = stacked(*map(routed.read, (ANNOUNCEMENTS, OTHER_MESSAGES, MESSAGE_QUARANTINE)))
+    return messages.selectExpr("seq", "type AS route", "id", "kind", "size", "sent_at")

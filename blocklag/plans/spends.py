@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blocklag.functions.wire import SPENDS_TYPE
 from blocklag.operators import spending
 from blocklag.sources.schemas import Table
-from blocklag.sources.tableset import write_afresh
+from blocklag.sources.tableset import Write, write_afresh
 
 SPENDS = Table("spends", {"txid": "binary", "spends": SPENDS_TYPE})
 UNDECODABLE = Table("undecodable_txs", {"txid": "binary"})
@@ -14,7 +14,5 @@ UNDECODABLE = Table("undecodable_txs", {"txid": "binary"})
 
 def write_spends(txs: DataFrame, location: str) -> DataFrame:
     """Store `spending.decoded`, set aside the ids whose bytes are missing or incomplete, and return the rest."""
-    decoded = write_afresh(location, {SPENDS: spending.decoded(txs)}).read(SPENDS)
-    failed = F.col("spends").isNull()
-    write_afresh(location, {UNDECODABLE: decoded.where(failed)})
-    return decoded.where(~failed)
+    decoded = Write(SPENDS, spending.decoded(txs), diverts={UNDECODABLE: F.col("spends").isNull()})
+    return write_afresh(location, decoded).read(SPENDS)

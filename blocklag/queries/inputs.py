@@ -5,14 +5,12 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blocklag.operators import audits, feed, fees, outputs, sightings
-from blocklag.operators.keyed import stacked
 from blocklag.plans import routing
 from blocklag.plans.ingest import unreadable_writes
 from blocklag.queries.common import in_hex
-from blocklag.runtime import concurrently, materialize, scratch_folder
+from blocklag.runtime import concurrently, scratch_folder
 from blocklag.sources.landing import Landing, read_table, read_tables, readable, unreadable_lines
 from blocklag.sources.schemas import BLOCK_OBSERVATIONS, LIVE_FEED, MEMPOOL_SNAPSHOTS, OBSERVED, TX_OBSERVATIONS
 from blocklag.sources.tableset import TableSet
@@ -33,13 +31,7 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the sightings that can be stored, quarantine the rest, and list the verdict on each."""
     txs, blocks = read_tables(spark, data_dir, TX_OBSERVATIONS, BLOCK_OBSERVATIONS)
-    routing.route_sightings(txs, blocks, scratch_folder(spark, "routed"))
-    verdicts = {
-        TX_OBSERVATIONS: sightings.verdicts(txs, sightings.tx_rejection(), sightings.tx_route()),
-        BLOCK_OBSERVATIONS: sightings.verdicts(blocks, sightings.block_rejection(), F.lit("block")),
-    }
-    named = (rows.withColumn("source", F.lit(table.name)) for table, rows in verdicts.items())
-    return stacked(*named).select("source", "seq", "copies", "verdict", "accepted")
+    return routing.sighting_verdicts(routing.route_sightings(txs, blocks, scratch_folder(spark, "routed")))
 
 
 def tx_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +85,13 @@ def fee_lookup_timeouts(spark: SparkSession, data_dir: str, timeouts: Sequence[t
 
 def parse_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the archived feed into a typed table and a quarantine, and list where each message went."""
-    messages = materialize(feed.routed(read_table(spark, data_dir, LIVE_FEED)).distinct(), "messages")
-    routing.route_messages(messages, scratch_folder(spark, "feed"))
-    return messages.select("seq", "route", "id", "kind", "size", "sent_at")
+    deliveries = read_table(spark, data_dir, LIVE_FEED)
+    return routing.message_routes(routing.route_messages(deliveries, scratch_folder(spark, "feed")))
 
 
 def feed_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relay's traffic by message type, kind and size band."""
-    return feed.size_profile(feed.announcements(feed.routed(read_table(spark, data_dir, LIVE_FEED))))
+    return feed.size_profile(feed.announcements(feed.parsed(read_table(spark, data_dir, LIVE_FEED))))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         'tx_observations' AS source,
         seq,
@@ -13,5 +13,5 @@ WITH judged AS (
     SELECT 'block_observations', seq, if(octet_length(header) = 80, 'block', 'bad_header') FROM block_observations
 )
 SELECT source, seq, count(*) AS copies, verdict, verdict IN ('in_block', 'loose', 'block') AS accepted
-FROM judged
+FROM checked
 GROUP BY source, seq, verdict

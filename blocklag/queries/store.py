@@ -4,11 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocklag.operators import audits, lifecycle, weekly
+from blocklag.operators import audits, lifecycle
 from blocklag.operators.keyed import counted, stacked
 from blocklag.plans import catalog, create, ingest, maintain, publish
 from blocklag.queries.common import HISTORY_END, INPUT_END, in_hex, working_store
-from blocklag.rules import REPORT_WINDOW
 from blocklag.runtime import scratch_folder
 from blocklag.sources.landing import Landing, read_table, read_tables
 from blocklag.sources.schemas import (
@@ -69,9 +68,7 @@ def ingest_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 def sightings_to_reports(spark: SparkSession, data_dir: str, as_of: datetime = INPUT_END) -> DataFrame:
     """Go from raw inputs to published reports, and give each kind's figures over old and new rows together."""
     location = working_store(spark, data_dir, *STORED).location
-    store = publish.ingest_and_publish(spark, Landing(data_dir), location, as_of)
-    totals = weekly.kind_totals(lifecycle.week_outcomes(History.of_store(store, as_of - REPORT_WINDOW), as_of))
-    return totals.select("kind", "confirmed", "unseen", "mempool", "forgotten", "conf_time", "fee")
+    return publish.ingest_and_publish(spark, Landing(data_dir), location, as_of).read(publish.KIND_FIGURES)
 
 
 def backfill_missed_fees(spark: SparkSession, data_dir: str) -> DataFrame:

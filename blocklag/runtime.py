@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -24,13 +24,18 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every column operation dominates the planning of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults, overridden by `settings`."""
-    return SparkSession.builder.appName("blocklag").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Return a session with `settings`, then whatever the cluster or `spark-submit` sets, then the defaults above."""
+    chosen = [("spark.ui.showConsoleProgress", "false"), *(settings or {}).items()]
+    # The launcher's settings become visible only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for key, value in SESSION_DEFAULTS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName("blocklag").getOrCreate()
 
 
 @contextmanager

@@ -71,7 +71,7 @@ class Landing:
             rows = reader.schema(table.ddl).parquet(self.path(table))
             return rows.selectExpr("*", "CAST(NULL AS string) AS unreadable")
 
-        # The JSON reader checks only the columns that a query uses; `from_json` judges the whole line.
+        # The JSON reader checks only the columns that a query uses; `from_json` checks the whole line.
         lines = reader.text(self.path(table)).where(F.trim("value") != "")
         parsed = F.from_json("value", f"{table.ddl}, unreadable string", _JSON_READ_OPTIONS)
         return (

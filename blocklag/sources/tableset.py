@@ -13,18 +13,20 @@ overwritten, so a reader keeps the version it opened however long it runs.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocklag.functions.clock import DAY_US, instant, micros, period_number
+from blocklag.functions.clock import DAY_US, in_utc, instant, period_number
 from blocklag.runtime import concurrently, session_settings
 from blocklag.sources.files import SharedPath
 from blocklag.sources.schemas import Table
@@ -32,7 +34,8 @@ from blocklag.sources.schemas import Table
 # Spark's default timestamp encoding has no minimum and maximum for filters to skip data by.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _UNDATED = "undated"
-_FOLDER_OF_FILE = r"([^/]+/[0-9a-f]{32}(?:/period=[^/]+)?)/[^/]+$"
+_ISO_DATE = r"\d{4}-\d\d-\d\d"
+_FOLDER_OF_FILE = r"([^/]+/[0-9a-f]{32}(?:/\w+=[^/]+)*)/[^/]+$"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -42,22 +45,27 @@ class ConcurrentCommit(RuntimeError):
 
 
 class Folder(NamedTuple):
-    """Part of a table: where it lies, the period it covers if known, and how often it was merged."""
+    """Part of a table: where it lies, the first date of its period if known, and how often it was merged."""
 
+    table: str
     path: str
-    period: int | None = None
+    period: str | None = None
     merges: int = 0
     adopted: bool = False
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows to add to a table, and the folders whose place they take."""
+    """Rows to add to a table, and the folders whose place they take.
+
+    A row that meets a condition in `diverts` goes to the first such table instead, in the same pass.
+    """
 
     table: Table
     rows: DataFrame
     retires: Sequence[Folder] = ()
     merges: int = 0
+    diverts: Mapping[Table, Column] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -70,7 +78,7 @@ class TableSet:
     spark: SparkSession
     location: str
     version: int = 0
-    parts: Mapping[str, Sequence[Folder]] = field(default_factory=dict)
+    parts: Sequence[Folder] = ()
     marks: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
@@ -81,15 +89,14 @@ class TableSet:
         if version == 0:
             return cls(spark, location)
         manifest = json.loads(_manifest_path(spark, location, version).read_text())
-        parts = {name: [Folder(**part) for part in listed] for name, listed in manifest["parts"].items()}
-        return cls(spark, location, version, parts, manifest["marks"])
+        return cls(spark, location, version, [Folder(**part) for part in manifest["parts"]], manifest["marks"])
 
     def folders(self, table: Table, since: datetime | None = None, until: datetime | None = None) -> list[Folder]:
         """The folders of `table` that can hold rows dated from `since` to `until`."""
-        period_us = table.period_days * DAY_US
-        first = float("-inf") if since is None else micros(since) // period_us
-        last = float("inf") if until is None else micros(until) // period_us
-        return [part for part in self.parts.get(table.name, ()) if part.period is None or first <= part.period <= last]
+        first = date.min if since is None else in_utc(since).date() - timedelta(days=table.period_days - 1)
+        last = date.max if until is None else in_utc(until).date()
+        own = (part for part in self.parts if part.table == table.name)
+        return [part for part in own if part.period is None or str(first) <= part.period <= str(last)]
 
     def read(self, table: Table, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The rows of `table`, or those dated from `since` to `until`, both included."""
@@ -100,9 +107,9 @@ class TableSet:
             rows = rows.where(F.col(table.dated_by) <= instant(until))
         return rows
 
-    def replacing(self, table: Table, rows: DataFrame) -> Write:
-        """A write after which `table` holds `rows` and nothing else."""
-        return Write(table, rows, self.folders(table))
+    def replacing(self, table: Table, rows: DataFrame, diverts: Mapping[Table, Column] | None = None) -> Write:
+        """A write after which `table` holds `rows` and nothing else. Diverted rows are added to their tables."""
+        return Write(table, rows, self.folders(table), diverts=diverts or {})
 
     def rewriting(
         self, table: Table, affected: Transform, change: Transform, since: datetime | None = None
@@ -142,7 +149,7 @@ class TableSet:
         """
 
         def own_paths(tables: TableSet) -> set[str]:
-            return {part.path for listed in tables.parts.values() for part in listed if not part.adopted}
+            return {part.path for part in tables.parts if not part.adopted}
 
         earlier = (TableSet.open(self.spark, self.location, number) for number in range(version, self.version))
         return sorted(f"{self.location}/{path}" for path in set().union(*map(own_paths, earlier)) - own_paths(self))
@@ -152,22 +159,20 @@ class TableSet:
         return replace(self, marks={**self.marks, name: value})
 
     def adopting(self, table: Table, path: str) -> TableSet:
-        """These tables with existing Parquet data, left where it lies, as the content of `table`."""
-        folder = Folder(SharedPath(self.spark, path).absolute(), adopted=True)
-        return replace(self, parts={**self.parts, table.name: [folder]})
+        """These tables with existing Parquet data, left where it lies, added to `table`."""
+        folder = Folder(table.name, SharedPath(self.spark, path).absolute(), adopted=True)
+        return replace(self, parts=[*self.parts, folder])
 
     def emptied(self) -> TableSet:
         """These tables with every table and mark dropped."""
-        return replace(self, parts={}, marks={})
+        return replace(self, parts=(), marks={})
 
     def commit(self, *writes: Write) -> TableSet:
         """Run `writes` side by side, then publish them all at once as the next version."""
         with session_settings(self.spark, _WRITE_SETTINGS):
             written = concurrently(self.spark, [partial(self._write, write) for write in writes])
-        parts = dict(self.parts)
-        for write, added in zip(writes, written):
-            retired = set(write.retires)
-            parts[write.table.name] = [part for part in parts.get(write.table.name, ()) if part not in retired] + added
+        retired = {part for write in writes for part in write.retires}
+        parts = [part for part in chain(self.parts, *written) if part not in retired]
         committed = replace(self, version=self.version + 1, parts=parts)
         committed._publish()
         return committed
@@ -177,24 +182,35 @@ class TableSet:
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
 
     def _write(self, write: Write) -> list[Folder]:
-        table, path = write.table, f"{write.table.name}/{uuid.uuid4().hex}"
-        rows, target = table.conform(write.rows), f"{self.location}/{path}"
-        if table.dated_by is None:
-            rows.write.parquet(target)
-            return [Folder(path, None, write.merges)]
-
-        period = period_number(table.dated_by, table.period_days * DAY_US).cast("string")
-        rows.withColumn("period", F.coalesce(period, F.lit(_UNDATED))).write.partitionBy("period").parquet(target)
-        labels = [name.partition("=")[2] for name in SharedPath(self.spark, target).names() if "=" in name]
-        return [
-            Folder(f"{path}/period={label}", None if label == _UNDATED else int(label), write.merges)
-            for label in labels
-        ]
+        tables = [*write.diverts, write.table]
+        labels = {}
+        if write.diverts:
+            diverted = (F.when(condition, table.name) for table, condition in write.diverts.items())
+            labels["table"] = F.coalesce(*diverted, F.lit(write.table.name))
+        destination = labels.get("table", F.lit(write.table.name))
+        if periods := [F.when(destination == table.name, _period_start(table)) for table in tables if table.dated_by]:
+            labels["period"] = F.coalesce(*periods, F.lit(_UNDATED))
+
+        columns = {name: sql_type for table in tables for name, sql_type in table.columns.items()}
+        on_disk = Table(write.table.name, {**columns, **dict.fromkeys(labels, "string")})
+        folders = [Folder(write.table.name, f"{write.table.name}/{uuid.uuid4().hex}", merges=write.merges)]
+        rows = on_disk.conform(write.rows.withColumns(labels))
+        rows.write.partitionBy(list(labels)).parquet(f"{self.location}/{folders[0].path}")
+        for label in labels:
+            folders = [subfolder for folder in folders for subfolder in self._subfolders(folder, label)]
+        return folders
+
+    def _subfolders(self, folder: Folder, label: str) -> Iterator[Folder]:
+        for name in SharedPath(self.spark, f"{self.location}/{folder.path}").names():
+            found, _, value = name.partition("=")
+            if found == label:
+                known = label == "table" or re.fullmatch(_ISO_DATE, value)
+                yield folder._replace(path=f"{folder.path}/{name}", **{label: value if known else None})
 
     def _publish(self) -> None:
         """Claim this version's number. Moving a folder never replaces another's manifest, so one job wins."""
         attempt = uuid.uuid4().hex
-        parts = {name: [part._asdict() for part in listed] for name, listed in self.parts.items()}
+        parts = [part._asdict() for part in self.parts]
         manifest = json.dumps({"attempt": attempt, "parts": parts, "marks": self.marks})
         published = _manifest_path(self.spark, self.location, self.version)
         if not published.exists():
@@ -205,10 +221,16 @@ class TableSet:
             raise ConcurrentCommit(f"another job wrote version {self.version} of {self.location}")
 
 
-def write_afresh(location: str, contents: Mapping[Table, DataFrame]) -> TableSet:
-    """Replace the given tables at `location`, all at once."""
-    tables = TableSet.open(next(iter(contents.values())).sparkSession, location)
-    return tables.commit(*(tables.replacing(table, rows) for table, rows in contents.items()))
+def write_afresh(location: str, *writes: Write) -> TableSet:
+    """Commit `writes` at `location` in place of whatever their tables held. Other tables there stay."""
+    tables = TableSet.open(writes[0].rows.sparkSession, location)
+    names = {table.name for write in writes for table in (write.table, *write.diverts)}
+    return replace(tables, parts=[part for part in tables.parts if part.table not in names]).commit(*writes)
+
+
+def _period_start(table: Table) -> Column:
+    days = period_number(table.dated_by, table.period_days * DAY_US) * table.period_days
+    return F.date_from_unix_date(days.cast("int")).cast("string")
 
 
 def _commit_folder(location: str, version: int) -> str:

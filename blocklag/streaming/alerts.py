@@ -19,7 +19,7 @@ from blocklag.rules import PENDING_HORIZON
 from blocklag.runtime import materialize
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import TX_OBSERVATIONS, Table
-from blocklag.sources.tableset import TableSet, Write
+from blocklag.sources.tableset import TableSet
 from blocklag.streaming.batches import TableSink, landed, rows_of, start, versioned, with_heartbeat
 
 _ALERT = {"txid": "binary", "first_at": "timestamp", "due_at": "timestamp", "resolved_at": "timestamp"}
@@ -74,11 +74,18 @@ def _review(tables: TableSet, batch: DataFrame, now: datetime) -> None:
     )
     # Joined with itself, a stateful batch misses the cache and updates the state again. Written out, it runs once.
     sighted = materialize(batch, "sighted")
-    standing = _standing(narrowed_to(tables.read(ALERT_EVENTS), sighted, "txid", sighted.count()))
+    watched, sighted_count = tables.read(WATCHED), sighted.count()
+    if sighted_count == 0 and watched.where(is_due).isEmpty():
+        return
+
+    standing = _standing(narrowed_to(tables.read(ALERT_EVENTS), sighted, "txid", sighted_count))
     earlier = standing.select("txid", F.struct("first_at", "resolved_at").alias("before"))
-    reviewed = stacked(sighted, tables.read(WATCHED).join(sighted, "txid", "left_anti"))
-    events = reviewed.join(earlier, "txid", "left").withColumn("event", event).where("event IS NOT NULL")
-    tables.marked(_CLOCK, now_us).commit(
-        Write(ALERT_EVENTS, versioned(events, tables)),
-        tables.replacing(WATCHED, reviewed.where(missed_block & ~is_due)),
+    has_event = F.col("event").isNotNull()
+    reviewed = (
+        stacked(sighted, watched.join(sighted, "txid", "left_anti"))
+        .join(earlier, "txid", "left")
+        .withColumn("event", event)
+        .where(has_event | (missed_block & ~is_due))
     )
+    changes = tables.replacing(WATCHED, versioned(reviewed, tables), diverts={ALERT_EVENTS: has_event})
+    tables.marked(_CLOCK, now_us).commit(changes)

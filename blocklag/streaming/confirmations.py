@@ -48,12 +48,11 @@ def _match_batch(tables: TableSet, batch: DataFrame) -> None:
         new_links = absent_from(sightings.links(deliveries), handled, _KEY, extent.rows)
         links = stacked(still_open, new_links.join(stacked(known_txs, new_txs), "txid"))
         wait_us = elapsed_us("firstseen", "block_seen")
-        with cached(links.join(stacked(known_blocks, new_blocks), "block", "left")) as matched:
-            arrived = F.col("block_seen").isNotNull()
-            waits = matched.where(arrived).withColumns({"conf_us": wait_us, "status": lifecycle.wait_status(wait_us)})
-            tables.commit(
-                Write(WAITS, waits),
-                tables.replacing(OPEN_LINKS, matched.where(~arrived)),
-                Write(TX_TIMES, new_txs),
-                Write(BLOCK_TIMES, new_blocks),
-            )
+        matched = links.join(stacked(known_blocks, new_blocks), "block", "left").withColumns(
+            {"conf_us": wait_us, "status": lifecycle.wait_status(wait_us)}
+        )
+        tables.commit(
+            tables.replacing(OPEN_LINKS, matched, diverts={WAITS: F.col("block_seen").isNotNull()}),
+            Write(TX_TIMES, new_txs),
+            Write(BLOCK_TIMES, new_blocks),
+        )

@@ -69,11 +69,8 @@ def _enrich_batch(tables: TableSet, batch: DataFrame) -> None:
         decided_at = F.coalesce(F.unix_micros("polled_at"), F.unix_micros("seen_at") + micros(FEE_LOOKUP_TIMEOUT))
 
         asking = absent_from(candidates, tables.read(ENRICHED, asked.first, asked.last), _KEY, asked.rows)
-        with cached(look_up_fees(tables, asking, asked, ENRICHED, listings, polled)) as lookup:
-            unsent = lookup.where("NOT is_correction")
-            tables.marked(_LATEST_POLL, latest_poll).commit(
-                Write(ENRICHED, unsent.where(decided_at < latest_poll)),
-                tables.replacing(WAITING, unsent.where(decided_at >= latest_poll)),
-                Write(CORRECTIONS, versioned(lookup.where("is_correction"), tables)),
-                Write(POLL_LISTINGS, listings),
-            )
+        lookup = versioned(look_up_fees(tables, asking, asked, ENRICHED, listings, polled), tables)
+        leaving = {CORRECTIONS: F.col("is_correction"), ENRICHED: decided_at < latest_poll}
+        tables.marked(_LATEST_POLL, latest_poll).commit(
+            tables.replacing(WAITING, lookup, diverts=leaving), Write(POLL_LISTINGS, listings)
+        )

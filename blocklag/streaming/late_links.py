@@ -21,7 +21,7 @@ LATE_LINKS = Table("late_links", {"seq": "bigint", "seen_at": "timestamp", "txid
 
 def watch_unlinked(txs: DataFrame, relations: DataFrame, location: str) -> None:
     """Note which transactions are without a block, once, so that no batch has to join the whole history."""
-    write_afresh(location, {UNLINKED: lifecycle.unlinked(txs, relations)})
+    write_afresh(location, Write(UNLINKED, lifecycle.unlinked(txs, relations)))
 
 
 def start_late_links(

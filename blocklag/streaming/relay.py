@@ -65,4 +65,4 @@ def read_activity(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _announcements(spark: SparkSession, landing: Landing) -> DataFrame:
-    return feed.announcements(feed.routed(rows_of(landed(spark, landing, LIVE_FEED), LIVE_FEED)))
+    return feed.announcements(feed.parsed(rows_of(landed(spark, landing, LIVE_FEED), LIVE_FEED)))

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from blocklag.operators import feed, lifecycle
+from blocklag.operators import lifecycle
 from blocklag.plans import ingest, maintain, publish, rollups, routing, spends
 from blocklag.plans.create import create_store
 from blocklag.sources import schemas
@@ -129,13 +129,13 @@ def test_bulletins_are_detected_only_on_request_and_never_against_a_label(load):
 
 def test_running_again_or_compacting_changes_neither_store_nor_reports(spark, awkward_dir, location):
     create_store(spark, location, awkward_dir)
-    first = contents(publish.ingest_and_publish(spark, Landing(awkward_dir), location, T))
-    reports = tuples(publish.published_documents(spark, location))
+    reports = tuples(publish.ingest_and_publish(spark, Landing(awkward_dir), location, T).read(schemas.REPORTS))
+    first = contents(open_store(spark, location))
     assert {row[-1] for row in first["rejected_tx_observations"]} == {"null_raw", "unknown_kind"}
     assert len(first["rejected_block_observations"]) == 4
 
-    again = publish.ingest_and_publish(spark, Landing(awkward_dir), location, T)
-    assert contents(again) == first
+    publish.ingest_and_publish(spark, Landing(awkward_dir), location, T)
+    assert contents(open_store(spark, location)) == first
     assert tuples(publish.published_documents(spark, location)) == reports
     compacted = maintain.compact_store(spark, location, fan_in=2)
     assert contents(compacted) == first
@@ -171,17 +171,17 @@ def test_routing_writes_each_sighting_once_and_whole(spark, location):
     blocks = frame(spark, BLOCK_OBSERVATIONS, [(1, T, HEADER), (2, T, None)] * 2)
     tables = routing.route_sightings(txs, blocks, location)
 
-    routes = (routing.LOOSE_SIGHTINGS, routing.IN_BLOCK_SIGHTINGS, routing.BLOCK_SIGHTINGS, ingest.REJECTED_BLOCKS)
+    routes = (routing.LOOSE_SIGHTINGS, routing.IN_BLOCK_SIGHTINGS, routing.BLOCK_SIGHTINGS, routing.BLOCK_QUARANTINE)
     assert [tuples(tables.read(route).select("seq")) for route in routes] == [[(1,)], [(2,)], [(1,)], [(2,)]]
-    assert records(tables.read(ingest.REJECTED_TXS)) == [{**rejected, "reason": "unknown_kind"}]
+    assert records(tables.read(routing.TX_QUARANTINE)) == [{**rejected, "copies": 2, "reason": "unknown_kind"}]
 
 
 def test_routing_the_feed_keeps_the_text_of_malformed_messages(spark, location):
     texts = ['{"type":"block","hash":"b1","size":"23434"}', '{"type":"ping"}', '{"type":"t', None]
-    messages = feed.routed(frame(spark, schemas.LIVE_FEED, [(seq, T, text) for seq, text in enumerate(texts)]))
+    messages = frame(spark, schemas.LIVE_FEED, [(seq, T, text) for seq, text in enumerate(texts)] * 2)
     tables = routing.route_messages(messages, location)
     assert tuples(tables.read(routing.ANNOUNCEMENTS)) == [(0, T, "block", "b1", None, 23434.0, None)]
-    assert tuples(tables.read(routing.REJECTED_MESSAGES).select("seq", "message")) == [(2, texts[2]), (3, None)]
+    assert tuples(tables.read(routing.MESSAGE_QUARANTINE).select("seq", "message")) == [(2, texts[2]), (3, None)]
 
 
 @pytest.mark.parametrize(("cascade", "broadcast_keys"), [(False, 1), (True, 1), (True, 0)])

@@ -1,4 +1,4 @@
-"""The models and the detectors, judged on transactions that they have not seen."""
+"""The models and the detectors, measured on transactions that they have not seen."""
 
 import math
 import statistics

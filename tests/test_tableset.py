@@ -62,6 +62,13 @@ def test_a_span_of_time_opens_only_its_days(spark, tables):
     assert len(tables.read(DATED, T, T).inputFiles()) < len(tables.read(DATED, T - US, T).inputFiles()) < 4
 
 
+def test_one_pass_can_fill_several_tables(spark, tables):
+    rows = frame(spark, DATED, [(1, T), (2, T), (3, T - DAY), (4, None)])
+    tables = tables.commit(Write(LEFT, rows, diverts={RIGHT: F.col("id") == 2, DATED: F.col("id") > 1}))
+    assert [ids(tables.read(table)) for table in (LEFT, RIGHT, DATED)] == [[1], [2], [3, 4]]
+    assert [folder.period for folder in tables.folders(DATED)] == ["2024-01-30", None]
+
+
 def test_a_rewrite_leaves_unaffected_folders_and_adopted_files_alone(spark, tables, tmp_path):
     original = str(tmp_path / "original")
     spark.range(10).write.parquet(original)
