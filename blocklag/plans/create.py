@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.operators import audits
-from blocklag.runtime import concurrently
 from blocklag.sources.landing import read_table
 from blocklag.sources.schemas import STORED, Table, quarantine_of
 from blocklag.sources.tableset import TableSet, Write
@@ -19,11 +18,12 @@ def create_store(spark: SparkSession, location: str, history_folder: str | None
     nothing are loaded; `audits.orphans` finds them.
     """
     loads = [partial(_load, read_table(spark, history_folder, table), table) for table in STORED if history_folder]
-    return TableSet.open(spark, location).emptied().commit(*concurrently(spark, loads))
+    return TableSet.open(spark, location).emptied().commit(*loads)
 
 
-def _load(rows: DataFrame, table: Table) -> Write:
+def _load(rows: DataFrame, table: Table) -> list[Write]:
     """Check the narrow columns first. A sound table, the usual case, is then copied without a shuffle."""
     if not table.key or audits.is_sound(rows, table):
-        return Write(table, rows)
-    return Write(table, audits.with_violation(rows, table), diverts={quarantine_of(table): F.col("reason").isNotNull()})
+        return [Write(table, rows)]
+    set_aside = {quarantine_of(table): F.col("reason").isNotNull()}
+    return [Write(table, audits.with_violation(rows, table), diverts=set_aside)]

@@ -31,7 +31,7 @@ from blocklag.sources.schemas import (
     quarantine_of,
 )
 from blocklag.sources.store import open_store
-from blocklag.sources.tableset import TableSet, Write
+from blocklag.sources.tableset import Change, TableSet, Write
 
 LINKED_SIGHTINGS = Table(
     "linked_sightings", {"seq": "bigint", "seen_at": "timestamp"}, ("seq", "seen_at"), dated_by="seen_at", period_days=7
@@ -54,7 +54,7 @@ class Merge:
     def sharing_work(self) -> Iterator[None]:
         """Hash and classify once for all writes made in the block. The bytes themselves are not cached."""
         with cached(self._deliveries), cached(self._winners):
-            self._winners.count()
+            self._deliveries.count()
             yield
 
     def loose_winners(self) -> DataFrame:
@@ -85,9 +85,9 @@ class Merge:
         rejected = sightings.rejected(self._observations, sightings.tx_rejection())
         return [Write(REJECTED_TXS, self._absent(rejected, REJECTED_TXS))]
 
-    def everything(self, looked_up: DataFrame) -> list[Write]:
-        """All of the above."""
-        return [*self.txs(looked_up), *self.tx_features(), *self.txouts(), *self.relations(), *self.quarantine()]
+    def all_but_txs(self) -> list[Change]:
+        """The changes that need no fees, and so need not wait for them."""
+        return [self.tx_features, self.txouts, self.relations, self.quarantine]
 
     @cached_property
     def _winners(self) -> DataFrame:
@@ -114,10 +114,15 @@ def ingest_sightings(spark: SparkSession, landing: Landing, location: str, detec
     store = open_store(spark, location)
     loaded = landing.load(spark, OBSERVED)
     merge = Merge(store, readable(loaded[TX_OBSERVATIONS]), detect_bulletins)
-    listings = fees.listings(readable(loaded[MEMPOOL_SNAPSHOTS]))
+
+    def priced_txs() -> list[Write]:
+        listings = fees.listings(readable(loaded[MEMPOOL_SNAPSHOTS]))
+        return merge.txs(fees.with_fee(fees.with_first_listing(merge.loose_winners(), listings)))
+
     with merge.sharing_work():
         return store.commit(
-            *merge.everything(fees.with_fee(fees.with_first_listing(merge.loose_winners(), listings))),
+            priced_txs,
+            *merge.all_but_txs(),
             *block_writes(store, readable(loaded[BLOCK_OBSERVATIONS])),
             *(unreadable_writes(store, unreadable_lines(loaded)) if landing.has_lines else ()),
         )

@@ -10,7 +10,7 @@ from blocklag.operators import fees, lifecycle
 from blocklag.operators.keyed import BROADCAST_KEYS, counted, uncounted
 from blocklag.plans.ingest import INGESTED
 from blocklag.rules import REPORT_WINDOW
-from blocklag.runtime import concurrently, materialize
+from blocklag.runtime import materialize
 from blocklag.sources.schemas import RELATIONS, TX_FEATURES, TXOUTS, TXS, Table
 from blocklag.sources.store import History, open_store
 from blocklag.sources.tableset import TableSet, Write
@@ -39,8 +39,7 @@ def purge_negative_waits(spark: SparkSession, location: str, as_of: datetime, ca
         return store.rewriting(table, lambda rows: rows.join(bad, "txid", "left_semi"), purged, since)
 
     tables = (RELATIONS, TXS, TX_FEATURES, TXOUTS) if cascade else (RELATIONS,)
-    rewrites = concurrently(spark, [partial(rewrite, table) for table in tables])
-    return store.commit(*(write for table_writes in rewrites for write in table_writes))
+    return store.commit(*(partial(rewrite, table) for table in tables))
 
 
 def backfill_missed_fees(spark: SparkSession, location: str, snapshots: DataFrame) -> DataFrame:

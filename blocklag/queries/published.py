@@ -9,8 +9,8 @@ from blocklag.plans import catalog, publish
 from blocklag.queries.common import HISTORY_END, working_store
 from blocklag.rules import KINDS
 from blocklag.runtime import materialize, scratch_folder
-from blocklag.sources.landing import read_tables
-from blocklag.sources.schemas import BLOCKS, RELATIONS, REPORTS, TX_FEATURES, TXS
+from blocklag.sources.landing import Landing, read_tables
+from blocklag.sources.schemas import BLOCKS, RELATIONS, REPORTS, STORED, TX_FEATURES, TXS
 from blocklag.sources.store import History
 
 _KIND_COMPARISON = """
@@ -50,7 +50,7 @@ def build_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = HISTOR
 
 def sql_views(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Register the stored tables and the ten views for ad hoc SQL, and count the rows of each view."""
-    store = working_store(spark, data_dir, TXS, RELATIONS, BLOCKS)
+    store = working_store(spark, data_dir, *(table for table in STORED if Landing(data_dir).has(spark, table)))
     history = History.of_store(store)
     totals = materialize(weekly.kind_totals(lifecycle.week_outcomes(history, as_of)), "totals")
     catalog.register_tables(store)

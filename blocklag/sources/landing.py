@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from blocklag.runtime import concurrently, materialize
+from blocklag.sources.files import SharedPath
 from blocklag.sources.schemas import Table
 
 FORMATS = ("parquet", "json")
@@ -39,6 +40,10 @@ class Landing:
         """Where `table` lies."""
         return f"{self.folder.rstrip('/')}/{table.name}.{self.format}"
 
+    def has(self, spark: SparkSession, table: Table) -> bool:
+        """Whether `table` is there."""
+        return SharedPath(spark, self.path(table)).exists()
+
     def write(self, table: Table, rows: DataFrame) -> None:
         """Land more rows of `table`."""
         options = JSON_WRITE_OPTIONS if self.has_lines else {}

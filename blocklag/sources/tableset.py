@@ -68,6 +68,10 @@ class Write:
     diverts: Mapping[Table, Column] = field(default_factory=dict)
 
 
+# A write, or a function that works out some writes. That may take Spark jobs, which then overlap with other writes.
+Change = Write | Callable[[], Sequence[Write]]
+
+
 @dataclass(frozen=True)
 class TableSet:
     """One version of the tables at a location. Version 0 is a location never written to.
@@ -167,12 +171,12 @@ class TableSet:
         """These tables with every table and mark dropped."""
         return replace(self, parts=(), marks={})
 
-    def commit(self, *writes: Write) -> TableSet:
-        """Run `writes` side by side, then publish them all at once as the next version."""
+    def commit(self, *changes: Change) -> TableSet:
+        """Carry out `changes` side by side, then publish them all at once as the next version."""
         with session_settings(self.spark, _WRITE_SETTINGS):
-            written = concurrently(self.spark, [partial(self._write, write) for write in writes])
-        retired = {part for write in writes for part in write.retires}
-        parts = [part for part in chain(self.parts, *written) if part not in retired]
+            done = list(chain(*concurrently(self.spark, [partial(self._carry_out, change) for change in changes])))
+        retired = {part for write, _ in done for part in write.retires}
+        parts = [part for part in chain(self.parts, *(added for _, added in done)) if part not in retired]
         committed = replace(self, version=self.version + 1, parts=parts)
         committed._publish()
         return committed
@@ -181,6 +185,10 @@ class TableSet:
         paths = [part.path if part.adopted else f"{self.location}/{part.path}" for part in folders]
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
 
+    def _carry_out(self, change: Change) -> Iterable[tuple[Write, list[Folder]]]:
+        writes = [change] if isinstance(change, Write) else change()
+        return zip(writes, concurrently(self.spark, [partial(self._write, write) for write in writes]))
+
     def _write(self, write: Write) -> list[Folder]:
         tables = [*write.diverts, write.table]
         labels = {}

@@ -17,8 +17,10 @@ from blocklag.sources.landing import Landing, readable
 from blocklag.sources.schemas import Table
 from blocklag.sources.tableset import ConcurrentCommit, TableSet
 
-# Exact results under any lateness need state that never expires, so it is kept on disk, not on the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # Otherwise every start gets a class loader of its own and compiles all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Exact results under any lateness need state that never expires, so it is kept on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -85,16 +87,15 @@ def start(
     """Send the new or changed rows of `stream` to `sink`, batch by batch."""
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
-    with session_settings(stream.sparkSession, _STATE_SETTINGS):
+    with session_settings(stream.sparkSession, _STREAM_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
 def landed(spark: SparkSession, landing: Landing, *tables: Table) -> DataFrame:
     """One stream of all `tables`, each row naming its `source`. One checkpoint then covers them together."""
     for table in tables:
-        folder = SharedPath(spark, landing.path(table))
-        if not folder.exists():
-            folder.make_folder()
+        if not landing.has(spark, table):
+            SharedPath(spark, landing.path(table)).make_folder()
     return stacked(*(landing.stream(spark, table).withColumn("source", F.lit(table.name)) for table in tables))
 
 

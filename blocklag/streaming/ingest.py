@@ -6,6 +6,7 @@ batch, the fee is set then. The store thus ends as a batch ingest of the same in
 relative pace of the streams, provided that sightings land in `seq` order.
 """
 
+from contextlib import ExitStack
 from datetime import timedelta
 from functools import partial
 
@@ -47,20 +48,24 @@ def start_ingest(
 
 def _merge_batch(store: TableSet, batch: DataFrame, has_lines: bool, detect_bulletins: bool) -> None:
     snapshots = rows_of(batch, MEMPOOL_SNAPSHOTS)
-    with cached(batch), cached(fees.listings(snapshots)) as listings:
-        polled = extent_of_polls(snapshots)
+    lines = batch.where("unreadable IS NOT NULL").selectExpr("source", "unreadable AS line")
+    with cached(batch), cached(fees.listings(snapshots)) as listings, ExitStack() as later_caches:
         merge = Merge(store, rows_of(batch, TX_OBSERVATIONS), detect_bulletins)
-        asking = merge.loose_winners()
-        lookup = look_up_fees(store, asking, merge.extent, FEE_LOOKUPS, listings, polled)
-        lines = batch.where("unreadable IS NOT NULL").selectExpr("source", "unreadable AS line")
-        with merge.sharing_work(), cached(lookup):
+
+        def priced_txs() -> list[Write]:
+            polled = extent_of_polls(snapshots)
+            lookup = look_up_fees(store, merge.loose_winners(), merge.extent, FEE_LOOKUPS, listings, polled)
+            later_caches.enter_context(cached(lookup))
+            new = lookup.where("NOT is_correction")
+            late = _late_fee_writes(store, lookup.where("is_correction"))
+            return [*late, *merge.txs(new), Write(FEE_LOOKUPS, new), Write(POLL_LISTINGS, listings)]
+
+        with merge.sharing_work():
             store.commit(
-                *_late_fee_writes(store, lookup.where("is_correction")),
-                *merge.everything(lookup.where("NOT is_correction")),
+                priced_txs,
+                *merge.all_but_txs(),
                 *block_writes(store, rows_of(batch, BLOCK_OBSERVATIONS)),
                 *(unreadable_writes(store, lines) if has_lines else ()),
-                Write(FEE_LOOKUPS, asking),
-                Write(POLL_LISTINGS, listings),
             )
 
 
