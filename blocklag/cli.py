@@ -17,11 +17,13 @@ from blocklag.rules import REFRESH_PERIOD
 from blocklag.runtime import build_session
 from blocklag.sources.landing import FORMATS, JSON_WRITE_OPTIONS, Landing
 from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS
-from blocklag.sources.store import open_store
+from blocklag.sources.store import History, open_store
 from blocklag.streaming.alerts import start_overdue_alerts
 from blocklag.streaming.confirmations import start_confirmation_waits
 from blocklag.streaming.enrichment import start_enrichment
+from blocklag.streaming.first_seen import start_first_seen
 from blocklag.streaming.ingest import start_ingest
+from blocklag.streaming.late_links import start_late_links, watch_unlinked
 from blocklag.streaming.refresh import start_refresh
 from blocklag.streaming.relay import start_activity, start_live_pane
 from blocklag.streaming.spells import start_spells
@@ -36,6 +38,8 @@ STREAMS = {
     "ingest": start_ingest,
     "refresh": start_refresh,
     "fees": start_enrichment,
+    "first-seen": start_first_seen,
+    "late-links": start_late_links,
     "waits": start_confirmation_waits,
     "alerts": start_overdue_alerts,
     "spells": start_spells,
@@ -118,7 +122,16 @@ def stream_command(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job until it is stopped."""
     landing = Landing(args.landing, args.format, args.bytes_per_batch)
     every = None if args.once else timedelta(seconds=args.every)
-    STREAMS[args.job](spark, landing, args.location, args.checkpoint, every).awaitTermination()
+    options = {"detect_bulletins": args.detect_bulletins} if args.job == "ingest" else {}
+    if args.job in ("first-seen", "late-links"):
+        if not args.store:
+            raise SystemExit(f"{args.job} needs --store")
+        history = History.of_store(open_store(spark, args.store))
+        if args.job == "first-seen":
+            options["stored_txs"] = history.txs
+        else:
+            watch_unlinked(history.txs, history.relations, args.location)
+    STREAMS[args.job](spark, landing, args.location, args.checkpoint, every, **options).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -136,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
         "statement": {"help": "one SQL statement"},
         "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
         "job": {"choices": list(STREAMS)},
+        "--store": {"help": "the store that first-seen and late-links compare sightings with"},
         "--history": {"help": "a folder with the five tables to load"},
         "--format": {"choices": FORMATS, "default": "parquet", "help": "the format of the landed files"},
         "--as-of": {"type": _moment, "default": utc_now(), "help": "the moment to report on, in ISO 8601 (UTC)"},
@@ -168,9 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(retired_command, "store", "--since-version")
     command(sql_command, "store", "statement", "--as-of", "--out")
     command(query_command, "name", "tables", "--as-of", "--out").set_defaults(as_of=None)
-    command(
-        stream_command, "job", "landing", "location", "checkpoint", "--format", "--every", "--once", "--bytes-per-batch"
-    )
+    stream_options = ("--format", "--every", "--once", "--bytes-per-batch", "--store", "--detect-bulletins")
+    command(stream_command, "job", "landing", "location", "checkpoint", *stream_options)
     return parser
 
 

@@ -41,4 +41,4 @@ def message_size(size: Column) -> Column:
 def iso_instant(text: Column) -> Column:
     """The instant in ISO 8601 date-and-time text that ends in `Z` or an offset; otherwise null."""
     with_seconds = F.regexp_replace(text, _MINUTES_THEN_ZONE, ":00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_INSTANT), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))

@@ -46,9 +46,8 @@ def doomed(txs: DataFrame, relations: DataFrame) -> DataFrame:
     `distance` is the fewest spending steps from a loser and `loser_txid` the lowest loser at that distance.
     """
     spenders = materialize(_trusted_spenders(txs, relations), "spenders")
-    losers = materialize(_losers(spenders), "losers")
-    pending = spenders.where("NOT linked").join(losers.withColumn("lost", F.lit(True)), "txid", "left")
-    pending = pending.fillna({"lost": False})
+    pending = spenders.where("NOT linked").join(_losers(spenders).withColumn("lost", F.lit(True)), "txid", "left")
+    pending = materialize(pending.fillna({"lost": False}), "pending")
 
     # Paths that reach no loser yet prefer the deepest root. That joins up long chains early, so that
     # news of a loser far above passes down them in one step.
@@ -56,7 +55,7 @@ def doomed(txs: DataFrame, relations: DataFrame) -> DataFrame:
     rank = F.struct((~lost).alias("spared"), F.when(lost, steps).otherwise(-steps).alias("length"), "top")
     nearest = paths.best_paths(_edges(pending.where(~lost), pending.select("txid", "lost")), rank)
     return stacked(
-        losers.selectExpr("txid", "0 AS distance", "txid AS loser_txid"),
+        pending.where(lost).selectExpr("txid", "0 AS distance", "txid AS loser_txid"),
         nearest.where(lost).selectExpr("node AS txid", "int(steps) AS distance", "top AS loser_txid"),
     )
 

@@ -3,13 +3,15 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blocklag.functions.clock import interval_text
 from blocklag.operators import feed
-from blocklag.operators.keyed import latest_versions
+from blocklag.operators.keyed import absent_from, extent_of, latest_versions, stacked
 from blocklag.plans.routing import ANNOUNCEMENTS
 from blocklag.rules import LIVE_WINDOW
+from blocklag.runtime import cached
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import LIVE_FEED, Table
 from blocklag.sources.tableset import TableSet, Write
@@ -20,6 +22,9 @@ ACTIVITY = Table(
     {"window_start": "timestamp", "type": "string", "messages": "bigint", "max_size": "double", "version": "bigint"},
     ("window_start", "type"),
 )
+COUNTED_MESSAGES = Table(
+    "counted_messages", {"seq": "bigint", "received_at": "timestamp"}, ("seq", "received_at"), dated_by="received_at"
+)
 
 
 def start_live_pane(
@@ -43,20 +48,21 @@ def start_activity(
     every: timedelta | None = None,
     forget_after: timedelta | None = None,
 ) -> StreamingQuery:
-    """Count each announcement once in each of its sliding windows.
+    """Count each announcement once in each of its sliding windows, however late it is.
 
-    By default every message counts however late it is, and the state keeps a small row for each. With
-    `forget_after` the state is bounded, and a message that far behind the latest sender's clock is ignored.
+    Streaming state cannot do that well: it would keep a row per message for ever, and send all copies of one
+    message to one task. So the messages counted so far are kept in a table by day. Where messages `forget_after`
+    behind the latest may be ignored, Spark's watermarked state does the work instead and that table is not kept.
     """
+    timed = _announcements(spark, landing).where("sent_at IS NOT NULL").drop("id", "kind")
+    if forget_after is None:
+        return start(timed, TableSink(location, _count_new, (ACTIVITY, COUNTED_MESSAGES)), checkpoint, every)
 
     def record(tables: TableSet, changed: DataFrame) -> None:
         tables.commit(Write(ACTIVITY, versioned(changed, tables)))
 
-    timed = _announcements(spark, landing).where("sent_at IS NOT NULL").select("seq", "sent_at", "type", "size")
-    if forget_after is not None:
-        timed = timed.withWatermark("sent_at", interval_text(forget_after))
-    windows = feed.activity(timed.dropDuplicates(["seq", "sent_at"]))
-    return start(windows, TableSink(location, record, [ACTIVITY]), checkpoint, every)
+    recent = timed.withWatermark("sent_at", interval_text(forget_after)).dropDuplicates(["seq", "sent_at"])
+    return start(feed.activity(recent), TableSink(location, record, [ACTIVITY]), checkpoint, every)
 
 
 def read_activity(spark: SparkSession, location: str) -> DataFrame:
@@ -64,5 +70,20 @@ def read_activity(spark: SparkSession, location: str) -> DataFrame:
     return latest_versions(TableSet.open(spark, location).read(ACTIVITY), ACTIVITY.key).drop("version")
 
 
+def _count_new(tables: TableSet, batch: DataFrame) -> None:
+    with cached(batch.distinct()) as messages:
+        arrived = extent_of(messages, "received_at")
+        counted = tables.read(COUNTED_MESSAGES, arrived.first, arrived.last)
+        new = absent_from(messages, counted, COUNTED_MESSAGES.key, arrived.rows)
+        so_far = latest_versions(tables.read(ACTIVITY), ACTIVITY.key)
+        changed = (
+            stacked(feed.activity(new).withColumn("grew", F.lit(True)), so_far)
+            .groupBy(*ACTIVITY.key)
+            .agg(F.sum("messages").alias("messages"), F.max("max_size").alias("max_size"), F.max("grew").alias("grew"))
+            .where("grew")
+        )
+        tables.commit(Write(ACTIVITY, versioned(changed, tables)), Write(COUNTED_MESSAGES, new))
+
+
 def _announcements(spark: SparkSession, landing: Landing) -> DataFrame:
     return feed.announcements(feed.parsed(rows_of(landed(spark, landing, LIVE_FEED), LIVE_FEED)))

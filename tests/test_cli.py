@@ -7,6 +7,10 @@ import pytest
 from blocklag.cli import main
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS, TX_OBSERVATIONS
+from blocklag.sources.store import adopt_store
+from blocklag.sources.tableset import TableSet
+from blocklag.streaming.first_seen import FIRST_SIGHTINGS
+from blocklag.streaming.late_links import UNLINKED
 from tests.support.build import HOUR, T, digest, frame, poll, sighting
 
 AS_OF = ("--as-of", "2024-01-31T00:00:00")
@@ -43,6 +47,17 @@ def test_from_an_old_history_to_a_dashboard(spark, run, edge_dir, tmp_path, loca
         run("report", location, "LATEST")
 
 
+def test_streams_that_compare_with_a_store_need_one(spark, run, edge_dir, tmp_path, location):
+    landing, output = Landing(str(tmp_path / "landing")), str(tmp_path / "output")
+    landing.write(TX_OBSERVATIONS, frame(spark, TX_OBSERVATIONS, [sighting(1, b"new")]))
+    adopt_store(spark, edge_dir, location)
+    for job in ("first-seen", "late-links"):
+        with pytest.raises(SystemExit, match="needs --store"):
+            run("stream", job, landing.folder, output, tmp_path / job, "--once")
+        run("stream", job, landing.folder, output, tmp_path / job, "--once", "--store", location)
+    assert [TableSet.open(spark, output).read(table).count() for table in (FIRST_SIGHTINGS, UNLINKED)] == [1, 7]
+
+
 def test_a_query_prints_or_writes_its_rows(spark, run, edge_dir, tmp_path):
     assert len(run("query", "forgotten_txs", edge_dir)) == 2
     assert run("query", "forgotten_txs", edge_dir, "--as-of", "2024-01-31T02:00+01:00", "--out", tmp_path / "out") == []

@@ -93,8 +93,9 @@ def test_ingest_reads_json_lines_and_survives_broken_ones(spark, tmp_path):
     assert tuples(rig.read(schemas.UNREADABLE_LINES)) == [("tx_observations", '{"seq":2,"see')]
 
 
+@pytest.mark.parametrize("forget_after", [None, HOUR], ids=["state in tables", "state in Spark"])
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_a_batch_that_fails_around_its_commit_counts_once(spark, rig, monkeypatch, after_commit):
+def test_a_batch_that_fails_around_its_commit_counts_once(spark, rig, monkeypatch, after_commit, forget_after):
     commit = TableSet.commit
 
     def failing(tables, *writes):
@@ -105,12 +106,12 @@ def test_a_batch_that_fails_around_its_commit_counts_once(spark, rig, monkeypatc
     rig.land(LIVE_FEED, [message(1, T), message(2, T)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(TableSet, "commit", failing)
-        rig.run(relay.start_activity)
-    rig.run(relay.start_activity)
+        rig.run(relay.start_activity, forget_after=forget_after)
+    rig.run(relay.start_activity, forget_after=forget_after)
     assert rig.read(relay.ACTIVITY).count() == 4
 
     rig.land(LIVE_FEED, [message(2, T), message(3, T)])
-    rig.run(relay.start_activity)
+    rig.run(relay.start_activity, forget_after=forget_after)
     windows = [(T - seconds * SECOND, "tx", 3, 3.0) for seconds in (45, 30, 15, 0)]
     assert tuples(relay.read_activity(spark, rig.location)) == windows
 
