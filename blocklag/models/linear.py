@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from blocklag.runtime import cached
 
-_PENALTY = 0.01
+# The penalty weighs as much as this many examples, so that a short history is not fitted to its noise.
+_PRIOR_EXAMPLES = 50
+_LEAST_PENALTY = 0.01
 _CLASSIFIER_PASSES = 30
 _NO_EVIDENCE = 0.5
 
 
 def fit_regression(examples: DataFrame, model_path: str) -> LinearRegressionModel | None:
     """Least squares, solved from one pass over the examples."""
-    return _fit(LinearRegression(solver="normal", regParam=_PENALTY), examples, model_path)
+    return _fit(LinearRegression(solver="normal"), examples, model_path)
 
 
 def fit_classifier(examples: DataFrame, model_path: str) -> LogisticRegressionModel | None:
     """Logistic regression on a true-or-false label."""
-    estimator = LogisticRegression(family="binomial", regParam=_PENALTY, maxIter=_CLASSIFIER_PASSES, tol=1e-4)
+    estimator = LogisticRegression(family="binomial", maxIter=_CLASSIFIER_PASSES, tol=1e-4)
     return _fit(estimator, examples, model_path)
 
 
@@ -46,8 +48,9 @@ def _fit(
     estimator: LinearRegression | LogisticRegression, examples: DataFrame, model_path: str
 ) -> LinearRegressionModel | LogisticRegressionModel | None:
     with cached(examples.select("features", F.col("label").cast("double"))) as training:
-        if training.count() == 0:
+        count = training.count()
+        if count == 0:
             return None
-        model = estimator.fit(training)
+        model = estimator.setRegParam(max(_PRIOR_EXAMPLES / count, _LEAST_PENALTY)).fit(training)
     model.save(model_path)
     return model

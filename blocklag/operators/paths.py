@@ -28,7 +28,7 @@ def climb(links: DataFrame) -> list[DataFrame]:
         climbing = current.where("NOT rooted")
         for _ in range(_STRIDE - 1):
             climbing = _hop(climbing, current)
-        passes.append(materialize(stacked(current.where("rooted"), climbing).hint("rebalance"), "links"))
+        passes.append(materialize(stacked(current.where("rooted"), climbing), "links"))
         if passes[-1].where("NOT rooted").isEmpty():
             return [links_so_far.drop("rooted") for links_so_far in passes]
     raise ValueError("the links contain a cycle")

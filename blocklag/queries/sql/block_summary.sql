@@ -15,5 +15,8 @@ contents AS (
     FROM blocks b LEFT JOIN members m ON m.block = b.hash
     GROUP BY hash, b.firstseen
 )
-SELECT lower(hex(c.hash)) AS hash, c.* EXCLUDE (hash, firstseen), epoch_us(c.firstseen) - epoch_us(earlier.firstseen) AS gap_us
+SELECT
+    lower(hex(c.hash)) AS hash,
+    c.* EXCLUDE (hash, firstseen),
+    epoch_us(c.firstseen) - epoch_us(earlier.firstseen) AS gap_us
 FROM contents c ASOF LEFT JOIN blocks earlier ON c.firstseen > earlier.firstseen

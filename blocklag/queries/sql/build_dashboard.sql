@@ -20,6 +20,7 @@ sections AS (
     FROM labels l
 )
 SELECT
-    kind, coalesce(label, kind) AS label, position, confirmed, (seconds // 60) || 'm ' || (seconds % 60) || 's' AS wait_text,
+    kind, coalesce(label, kind) AS label, position, confirmed,
+    (seconds // 60) || 'm ' || (seconds % 60) || 's' AS wait_text,
     total, max_col, max_count, '00:00' AS updated
 FROM leaderboard FULL JOIN sections USING (kind)

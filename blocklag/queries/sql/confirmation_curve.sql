@@ -12,7 +12,10 @@ steps AS (
     SELECT
         kind,
         wait_minutes,
-        (SELECT count(*) FROM durations d WHERE d.kind IS NOT DISTINCT FROM s.kind AND d.wait_minutes >= s.wait_minutes) AS at_risk,
+        (
+            SELECT count(*) FROM durations d
+            WHERE d.kind IS NOT DISTINCT FROM s.kind AND d.wait_minutes >= s.wait_minutes
+        ) AS at_risk,
         confirmed
     FROM (SELECT kind, wait_minutes, count(*) AS confirmed FROM durations WHERE confirms GROUP BY ALL) s
 )

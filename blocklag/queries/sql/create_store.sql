@@ -7,4 +7,5 @@ profiles (table_name, column_name, counts) AS (
     UNION ALL SELECT 'blocks', * FROM (UNPIVOT (SELECT {{column_counts}} FROM blocks) ON COLUMNS(*))
     UNION ALL SELECT 'relations', * FROM (UNPIVOT (SELECT {{column_counts}} FROM relations) ON COLUMNS(*))
 )
-SELECT table_name, column_name, counts[1] AS row_count, counts[2] AS null_count, counts[3] AS distinct_count FROM profiles
+SELECT table_name, column_name, counts[1] AS row_count, counts[2] AS null_count, counts[3] AS distinct_count
+FROM profiles

@@ -1,6 +1,8 @@
 WITH {{tx_waits}},
 per_rate AS (
-    SELECT kind, target_minutes, rate, count(*) AS transactions, count(*) FILTER (wait_us <= target_minutes * 60000000::BIGINT) AS met
+    SELECT
+        kind, target_minutes, rate, count(*) AS transactions,
+        count(*) FILTER (wait_us <= target_minutes * 60000000::BIGINT) AS met
     FROM (
         SELECT kind, fee // size AS rate, wait_us, unnest([30, 60, 360, 1440]) AS target_minutes
         FROM tx_waits

@@ -1,6 +1,8 @@
 WITH {{sightings}},
 {{entries}},
-first_loose AS (SELECT display_id, arg_min(seen_at, seq) AS seen_at FROM loose SEMI JOIN accepted USING (seq) GROUP BY ALL),
+first_loose AS (
+    SELECT display_id, arg_min(seen_at, seq) AS seen_at FROM loose SEMI JOIN accepted USING (seq) GROUP BY ALL
+),
 delays AS (
     SELECT epoch_us(min(polled_at)) - epoch_us(seen_at) AS delay_us
     FROM first_loose s LEFT JOIN entries e ON e.display_id = s.display_id AND polled_at >= seen_at

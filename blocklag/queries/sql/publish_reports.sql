@@ -8,7 +8,9 @@ numbers (report, kind, field, col, value) AS (
     UNION ALL
     SELECT 'conf_rates', kind, status, NULL, count(*) FROM statuses GROUP BY kind, status
     UNION ALL
-    SELECT 'every_histogram', kind, unnest(['max', 'leftout', 'intail', 'rightout']), NULL, unnest([max, leftout, intail, rightout])
+    SELECT
+        'every_histogram', kind, unnest(['max', 'leftout', 'intail', 'rightout']), NULL,
+        unnest([max, leftout, intail, rightout])
     FROM stats
     WHERE kind IS NOT NULL
     UNION ALL

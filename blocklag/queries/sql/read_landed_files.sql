@@ -1,5 +1,6 @@
 SELECT
-    'tx_observations' AS source, seq, seen_at AS observed_at, sha256(raw) AS payload_sha256, len(outputs)::INT AS elements,
+    'tx_observations' AS source, seq, seen_at AS observed_at, sha256(raw) AS payload_sha256,
+    len(outputs)::INT AS elements,
     list_sum([output.value FOR output IN outputs])::DECIMAL(38, 0) AS total_value
 FROM tx_observations
 UNION ALL

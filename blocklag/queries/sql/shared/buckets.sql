@@ -8,7 +8,9 @@ buckets AS (
     GROUP BY kind, col
 ),
 nested_buckets AS (
-    SELECT kind, coalesce(list({'kind': kind, 'col': col, 'count': count} ORDER BY col) FILTER (col > 0), []) AS histogram_data
+    SELECT
+        kind,
+        coalesce(list({'kind': kind, 'col': col, 'count': count} ORDER BY col) FILTER (col > 0), []) AS histogram_data
     FROM (SELECT DISTINCT kind FROM txs WHERE kind IS NOT NULL) LEFT JOIN buckets USING (kind)
     GROUP BY kind
 )

@@ -9,4 +9,5 @@ sighted AS (
     WHERE raw IS NOT NULL
     GROUP BY ALL
 )
-SELECT * FROM sighted WHERE due_at < TIMESTAMPTZ '2024-02-05 00:00:00+00' AND (resolved_at IS NULL OR resolved_at > due_at)
+SELECT * FROM sighted
+WHERE due_at < TIMESTAMPTZ '2024-02-05 00:00:00+00' AND (resolved_at IS NULL OR resolved_at > due_at)

@@ -1,6 +1,8 @@
 WITH {{tx_waits}},
 banded AS (
-    SELECT *, list_max([if(1::BIGINT << power <= fee // size, 1::BIGINT << power, 0) FOR power IN range(63)]) AS rate_floor
+    SELECT
+        *,
+        list_max([if(1::BIGINT << power <= fee // size, 1::BIGINT << power, 0) FOR power IN range(63)]) AS rate_floor
     FROM tx_waits
     WHERE priced
 )
