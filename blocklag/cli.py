@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from blocklag.functions.clock import in_utc, utc_now
 from blocklag.plans import catalog, create, ingest, maintain, publish
-from blocklag.queries import estimates, graphs, inputs, predictions, published, store, streams, studies, weekly
 from blocklag.queries.common import in_hex
+from blocklag.queries.index import QUERIES
 from blocklag.rules import REFRESH_PERIOD
 from blocklag.runtime import build_session
 from blocklag.sources.landing import FORMATS, JSON_WRITE_OPTIONS, Landing
@@ -28,12 +28,6 @@ from blocklag.streaming.refresh import start_refresh
 from blocklag.streaming.relay import start_activity, start_live_pane
 from blocklag.streaming.spells import start_spells
 
-QUERIES = {
-    name: function
-    for module in (weekly, published, inputs, store, studies, graphs, estimates, predictions, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 STREAMS = {
     "ingest": start_ingest,
     "refresh": start_refresh,

@@ -12,6 +12,8 @@ MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
+# As bounds of a span these mean "no bound", since Spark's timestamps reach further than Python's.
+EARLIEST, LATEST = datetime.min.replace(tzinfo=timezone.utc), datetime.max.replace(tzinfo=timezone.utc)
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -37,8 +39,13 @@ def micros(value: datetime | timedelta) -> int:
 
 
 def from_micros(count: int) -> datetime:
-    """The moment `count` microseconds after the epoch."""
-    return _EPOCH + timedelta(microseconds=count)
+    """The moment `count` microseconds after the epoch, held between `EARLIEST` and `LATEST`."""
+    return _EPOCH + timedelta(microseconds=min(max(count, micros(EARLIEST)), micros(LATEST)))
+
+
+def shifted(moment: datetime, by: timedelta) -> datetime:
+    """`moment + by` for a moment taken from data, where one row with an absurd clock must not stop a job."""
+    return from_micros(micros(moment) + micros(by))
 
 
 def instant(moment: datetime) -> Column:

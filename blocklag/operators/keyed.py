@@ -8,8 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocklag.functions.arithmetic import total
-from blocklag.functions.clock import from_micros
+from blocklag.functions.clock import EARLIEST, LATEST, from_micros
 
 # Up to this many keys are broadcast, as txids or as 8-byte hashes: about 100 MB at the very most.
 BROADCAST_KEYS = 1_000_000
@@ -17,18 +16,18 @@ _COPIES_PER_CHUNK = 10_000
 
 
 class Extent(NamedTuple):
-    """How many rows a batch has and the times of its earliest and latest, which are None if it is empty."""
+    """How many rows a batch has and the times of its earliest and latest. An empty batch spans no time at all."""
 
-    rows: int
-    first: datetime | None
-    last: datetime | None
+    rows: int = 0
+    first: datetime = LATEST
+    last: datetime = EARLIEST
 
 
 def extent_of(rows: DataFrame, time_column: str, counts_as: Column | None = None) -> Extent:
     """Measure a batch, to choose how to join it and which days of history it can concern."""
     at = F.unix_micros(time_column)
-    count, first, last = rows.agg(total(F.lit(1) if counts_as is None else counts_as), F.min(at), F.max(at)).first()
-    return Extent(count, *(None if value is None else from_micros(value) for value in (first, last)))
+    count, first, last = rows.agg(F.sum(F.lit(1) if counts_as is None else counts_as), F.min(at), F.max(at)).first()
+    return Extent(count, from_micros(first), from_micros(last)) if count else Extent()
 
 
 def stacked(*frames: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blocklag.functions.clock import EARLIEST
 from blocklag.sources.landing import Landing, read_table
 from blocklag.sources.schemas import BLOCKS, RELATIONS, STORED, TXS, Table
 from blocklag.sources.tableset import TableSet
@@ -26,7 +27,7 @@ class History(NamedTuple):
         return cls(*(read_table(spark, folder, table) for table in (TXS, RELATIONS, BLOCKS)))
 
     @classmethod
-    def of_store(cls, store: TableSet, since: datetime | None = None) -> History:
+    def of_store(cls, store: TableSet, since: datetime = EARLIEST) -> History:
         """Read the three from a store, leaving out transactions first seen before `since`."""
         return cls(store.read(TXS, since), store.read(RELATIONS), store.read(BLOCKS))
 

@@ -26,7 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocklag.functions.clock import DAY_US, in_utc, instant, period_number
+from blocklag.functions.clock import DAY_US, EARLIEST, LATEST, in_utc, instant, period_number, shifted
 from blocklag.runtime import concurrently, session_settings
 from blocklag.sources.files import SharedPath
 from blocklag.sources.schemas import Table
@@ -34,7 +34,7 @@ from blocklag.sources.schemas import Table
 # Spark's default timestamp encoding has no minimum and maximum for filters to skip data by.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _UNDATED = "undated"
-_ISO_DATE = r"\d{4}-\d\d-\d\d"
+_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _FOLDER_OF_FILE = r"([^/]+/[0-9a-f]{32}(?:/\w+=[^/]+)*)/[^/]+$"
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -95,19 +95,18 @@ class TableSet:
         manifest = json.loads(_manifest_path(spark, location, version).read_text())
         return cls(spark, location, version, [Folder(**part) for part in manifest["parts"]], manifest["marks"])
 
-    def folders(self, table: Table, since: datetime | None = None, until: datetime | None = None) -> list[Folder]:
+    def folders(self, table: Table, since: datetime = EARLIEST, until: datetime = LATEST) -> list[Folder]:
         """The folders of `table` that can hold rows dated from `since` to `until`."""
-        first = date.min if since is None else in_utc(since).date() - timedelta(days=table.period_days - 1)
-        last = date.max if until is None else in_utc(until).date()
+        first, last = shifted(since, timedelta(days=1 - table.period_days)).date(), in_utc(until).date()
         own = (part for part in self.parts if part.table == table.name)
-        return [part for part in own if part.period is None or str(first) <= part.period <= str(last)]
+        return [part for part in own if part.period is None or first <= date.fromisoformat(part.period) <= last]
 
-    def read(self, table: Table, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    def read(self, table: Table, since: datetime = EARLIEST, until: datetime = LATEST) -> DataFrame:
         """The rows of `table`, or those dated from `since` to `until`, both included."""
         rows = self._scan(table, self.folders(table, since, until))
-        if since is not None:
+        if since != EARLIEST:
             rows = rows.where(F.col(table.dated_by) >= instant(since))
-        if until is not None:
+        if until != LATEST:
             rows = rows.where(F.col(table.dated_by) <= instant(until))
         return rows
 
@@ -116,7 +115,7 @@ class TableSet:
         return Write(table, rows, self.folders(table), diverts=diverts or {})
 
     def rewriting(
-        self, table: Table, affected: Transform, change: Transform, since: datetime | None = None
+        self, table: Table, affected: Transform, change: Transform, since: datetime = EARLIEST
     ) -> list[Write]:
         """The write, if any, that applies `change` to just the folders in which `affected` finds rows."""
         candidates = self.folders(table, since)

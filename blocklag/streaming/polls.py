@@ -5,9 +5,11 @@ with every poll in its state. Listings are kept in a table by day instead, and e
 span of time that it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocklag.functions.arithmetic import floor_div
+from blocklag.functions.clock import micros, shifted
 from blocklag.operators import fees
 from blocklag.operators.keyed import Extent, extent_of, narrowed_to, stacked
 from blocklag.rules import FEE_LOOKUP_TIMEOUT
@@ -19,6 +21,8 @@ POLL_LISTINGS = Table(
     {"txid": "binary", "polled_at": "timestamp", "coins": "double", "priority": "double"},
     dated_by="polled_at",
 )
+# A slot is one transaction during this much time.
+_SLOT_US = 8 * micros(FEE_LOOKUP_TIMEOUT)
 
 
 def extent_of_polls(snapshots: DataFrame) -> Extent:
@@ -33,20 +37,33 @@ def look_up_fees(
 
     `asked` and `polled` are the extents of `asking` and `listings`. `is_correction` marks the earlier sightings.
     """
-    asks = [asking.withColumn("is_correction", F.lit(False))]
-    spans = [(asked.first, asked.last)] if asked.rows else []
-    if polled.rows:
-        spans.append((polled.first - FEE_LOOKUP_TIMEOUT, polled.last))
-        exposed = narrowed_to(tables.read(answered, *spans[-1]), listings, "txid", polled.rows)
-        asks.append(exposed.select(*asking.columns, F.lit(True).alias("is_correction")))
+    exposed_from = shifted(polled.first, -FEE_LOOKUP_TIMEOUT)
+    polled_slots, asked_slots = _slots_around(listings, "polled_at"), _slots_around(asking, "seen_at")
+    exposed = _in_slots(tables.read(answered, exposed_from, polled.last), "seen_at", polled_slots, polled.rows)
+    sightings = stacked(
+        asking.withColumn("is_correction", F.lit(False)),
+        exposed.select(asking.columns).withColumn("is_correction", F.lit(True)),
+    )
 
+    span = min(asked.first, exposed_from), shifted(max(asked.last, polled.last), FEE_LOOKUP_TIMEOUT)
+    slots = stacked(asked_slots, polled_slots)
+    remembered = _in_slots(tables.read(POLL_LISTINGS, *span), "polled_at", slots, asked.rows + polled.rows)
     # On a tie the remembered listing sorts first, so a repeated poll corrects nothing.
-    candidates = [listings.withColumn("is_new", F.lit(True))]
-    if spans:
-        starts, ends = zip(*spans)
-        remembered = tables.read(POLL_LISTINGS, min(starts), max(ends) + FEE_LOOKUP_TIMEOUT)
-        remembered = narrowed_to(remembered, stacked(asking, listings), "txid", asked.rows + polled.rows)
-        candidates.append(remembered.withColumn("is_new", F.lit(False)))
-
-    matched = fees.with_first_listing(stacked(*asks), stacked(*candidates))
-    return fees.with_fee(matched.where("NOT is_correction OR listing.is_new"))
+    candidates = stacked(listings.withColumn("is_new", F.lit(True)), remembered.withColumn("is_new", F.lit(False)))
+    return fees.with_fee(fees.with_first_listing(sightings, candidates).where("NOT is_correction OR listing.is_new"))
+
+
+def _slot(at_us: Column) -> Column:
+    return F.xxhash64("txid", floor_div(at_us, _SLOT_US))
+
+
+def _slots_around(rows: DataFrame, time_column: str) -> DataFrame:
+    """The one or two slots that lie within a timeout of each row."""
+    at_us, timeout_us = F.unix_micros(time_column), micros(FEE_LOOKUP_TIMEOUT)
+    return rows.select(F.explode(F.array(_slot(at_us - timeout_us), _slot(at_us + timeout_us))).alias("slot"))
+
+
+def _in_slots(stored: DataFrame, time_column: str, slots: DataFrame, around_rows: int) -> DataFrame:
+    """One row that is hours late makes a batch span hours. Of those, only its own moment needs to be shuffled."""
+    slotted = stored.withColumn("slot", _slot(F.unix_micros(time_column)))
+    return narrowed_to(slotted, slots, "slot", 2 * around_rows).drop("slot")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blocklag.functions.clock import elapsed_us, micros, period_number
+from blocklag.functions.clock import elapsed_us, micros, period_number, shifted
 from blocklag.operators.keyed import absent_from, extent_of, latest_versions, narrowed_to, stacked
 from blocklag.runtime import cached
 from blocklag.sources.landing import Landing
@@ -61,8 +61,9 @@ def _extend_spells(tables: TableSet, batch: DataFrame) -> None:
         return
     counted = tables.read(COUNTED_LISTINGS, polled.first, polled.last)
     with cached(absent_from(batch.distinct(), counted, COUNTED_LISTINGS.key, polled.rows)) as listings:
-        recent = narrowed_to(tables.read(SPELLS, since=polled.first - SPELL_GAP), listings, "display_id", polled.rows)
-        changes = _changed_spells(_current(recent), _fragments(listings))
+        recent = tables.read(SPELLS, since=shifted(polled.first, -SPELL_GAP))
+        touched = _current(narrowed_to(recent, listings, "display_id", polled.rows))
+        changes = _changed_spells(touched, _fragments(listings))
         tables.commit(Write(SPELLS, versioned(changes, tables)), Write(COUNTED_LISTINGS, listings))
 
 

@@ -1,32 +1,46 @@
 """Every query whose result SQL can state, against DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from blocklag.cli import QUERIES
 from blocklag.queries.expected import expected_sql, stated_queries
+from blocklag.queries.index import QUERIES
 from tests.support.compare import assert_same_rows, sql_result
 
-
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_gives_what_its_sql_states(spark, data_dir, name):
-    expected = sql_result(data_dir, expected_sql(name))
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "create_store",
-        "build_dashboard",
-        "kind_detail",
-        "sql_views",
-        "sql_report_functions",
-        "wait_by_size_and_priority",
-        "block_chain_heights",
-        "sightings_to_reports",
-        "stream_enrich_fees",
-    ],
+ON_EMPTY_TABLES = (
+    "create_store",
+    "build_dashboard",
+    "kind_detail",
+    "sql_views",
+    "sql_report_functions",
+    "wait_by_size_and_priority",
+    "block_chain_heights",
+    "sightings_to_reports",
+    "stream_enrich_fees",
 )
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir).toArrow(), sql_result(empty_dir, expected_sql(name)))
+CASES = [
+    *((folder, name) for folder in ("sample_dir", "awkward_dir") for name in stated_queries()),
+    *(("empty_dir", name) for name in ON_EMPTY_TABLES),
+]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run a few at a time in sessions of their own, as one leaves most cores idle."""
+
+    def run(folder, name):
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(folder, name): pool.submit(run, request.getfixturevalue(folder), name) for folder, name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_gives_what_its_sql_states(request, results, case):
+    folder, name = case
+    expected = sql_result(request.getfixturevalue(folder), expected_sql(name))
+    assert expected.num_rows > 0 or folder == "empty_dir"
+    assert_same_rows(results[case].result(), expected)

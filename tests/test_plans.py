@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from blocklag.cli import QUERIES
 from blocklag.functions.clock import instant
 from blocklag.functions.hashes import display_id
 from blocklag.operators import fees, keyed, lifecycle, weekly
+from blocklag.queries.index import QUERIES
 from blocklag.sources.store import History
 from tests.support.build import HOUR, T, frame
 from tests.support.compare import tuples

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blocklag.functions.clock import EARLIEST, LATEST
 from blocklag.plans import ingest as batch_ingest
 from blocklag.plans import publish
 from blocklag.plans.create import create_store
@@ -82,6 +83,19 @@ def test_streamed_store_equals_batch_store_with_polls_in_any_order(spark, rig, a
         assert tuples(rig.read(table)) == tuples(expected.read(table))
 
 
+def test_sightings_at_the_ends_of_the_calendar_do_not_stop_the_ingest(spark, rig):
+    create_store(spark, rig.location)
+    ends = {b"early": EARLIEST, b"late": LATEST}
+    links = [sighting(seq, raw, at, block_hash=BLOCK) for seq, (raw, at) in enumerate(ends.items(), start=2)]
+    rig.land(TX_OBSERVATIONS, [sighting(seq, raw, at) for seq, (raw, at) in enumerate(ends.items())] + links)
+    rig.run(ingest.start_ingest)
+    rig.land(TX_OBSERVATIONS, links)
+    rig.land(MEMPOOL_SNAPSHOTS, [poll(at, {raw: 1e-8}) for raw, at in ends.items()])
+    rig.run(ingest.start_ingest)
+    assert tuples(rig.read(TXS).select("raw", "firstseen", "fee")) == [(raw, at, 1) for raw, at in ends.items()]
+    assert rig.read(RELATIONS).count() == 2
+
+
 def test_ingest_reads_json_lines_and_survives_broken_ones(spark, tmp_path):
     rig = Rig(spark, tmp_path, "json")
     create_store(spark, rig.location)
@@ -272,6 +286,18 @@ def test_links_are_added_once_even_if_their_refresh_fails(spark, rig, edge_dir,
     assert tuples(publish.published_documents(spark, rig.location)) != before
 
 
+def test_a_refresh_that_fails_on_its_very_first_batch_can_resume(spark, rig, edge_dir):
+    def broken_clock():
+        raise OSError("no time")
+
+    adopt_store(spark, edge_dir, rig.location)
+    with pytest.raises(StreamingQueryException, match="no time"):
+        rig.run(refresh.start_refresh, clock=broken_clock)
+    rig.run(refresh.start_refresh, clock=lambda: T)
+    rig.run(refresh.start_refresh, clock=lambda: T + DAY)
+    assert dict(tuples(publish.published_documents(spark, rig.location)))["latest"].startswith("2024-02-01")
+
+
 def test_the_timer_refreshes_while_nothing_arrives(spark, rig, edge_dir):
     adopt_store(spark, edge_dir, rig.location)
     moments = (T + days * DAY for days in range(1000))
