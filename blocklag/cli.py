@@ -88,7 +88,7 @@ def backfill_command(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact_command(spark: SparkSession, args: Arguments) -> None:
-    """Merge the store's small folders."""
+    """Merge the store's small folders and file its links by week, which speeds up reports."""
     maintain.compact_store(spark, args.store)
 
 

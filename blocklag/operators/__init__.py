@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames, shared by batch and streaming jobs."""
+"""Transformations from DataFrames to DataFrames, shared by batch and streaming jobs.
+
+Most are lazy. Those that use a costly result twice, or that iterate, write it to shared scratch space when called.
+"""

@@ -11,9 +11,9 @@ from blocklag.operators.keyed import BROADCAST_KEYS, counted, uncounted
 from blocklag.plans.ingest import INGESTED
 from blocklag.rules import REPORT_WINDOW
 from blocklag.runtime import materialize
-from blocklag.sources.schemas import RELATIONS, TX_FEATURES, TXOUTS, TXS, Table
+from blocklag.sources.schemas import FILED_RELATIONS, RELATIONS, TX_FEATURES, TXOUTS, TXS, Table
 from blocklag.sources.store import History, open_store
-from blocklag.sources.tableset import TableSet, Write
+from blocklag.sources.tableset import TableSet, Write, gathered_by_period
 
 
 def purge_negative_waits(spark: SparkSession, location: str, as_of: datetime, cascade: bool = False) -> TableSet:
@@ -56,7 +56,22 @@ def backfill_missed_fees(spark: SparkSession, location: str, snapshots: DataFram
 
 
 def compact_store(spark: SparkSession, location: str, fan_in: int = 8) -> TableSet:
-    """Merge the small folders that repeated loads leave behind. No row changes."""
+    """Merge the small folders that repeated loads leave behind, and file new links by week. No row changes."""
     store = open_store(spark, location)
-    merges = [write for table in INGESTED for write in store.merging(table, fan_in)]
-    return store.commit(*merges) if merges else store
+    writes = [write for table in INGESTED if table is not RELATIONS for write in store.merging(table, fan_in)]
+    writes += _filing_links(store, fan_in)
+    return store.commit(*writes) if writes else store
+
+
+def _filing_links(store: TableSet, fan_in: int) -> list[Write]:
+    """File links under the week in which their transaction was first seen, so that reports read one week of them.
+
+    A link's own time would not do, because its block can be seen any time before or after the transaction.
+    Links to unknown transactions stay undated and are always read.
+    """
+    merges = [write for write in store.merging(FILED_RELATIONS, fan_in) if write.retires[0].period]
+    undated = [folder for folder in store.folders(RELATIONS) if folder.period is None]
+    if not undated:
+        return merges
+    dated = counted(store.read_folders(RELATIONS, undated)).join(store.read(TXS), "txid", "left")
+    return [*merges, Write(FILED_RELATIONS, gathered_by_period(uncounted(dated), FILED_RELATIONS), undated)]

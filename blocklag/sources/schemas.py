@@ -1,7 +1,7 @@
 """Declared schemas of the raw inputs and the stored tables. Nothing is ever inferred."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,9 +104,12 @@ TX_FEATURES = Table(
 )
 TXOUTS = Table("txouts", {"txid": "binary", "vout": "int", "val": "bigint", "kind": "string"}, key=("txid", "vout"))
 BLOCKS = Table("blocks", {"hash": "binary", "firstseen": "timestamp", "prevhash": "binary"}, key=("hash",))
-RELATIONS = Table("relations", {"txid": "binary", "block": "binary"})
+RELATIONS = Table("relations", {"txid": "binary", "block": "binary"}, period_days=TXS.period_days)
 STORED = (TXS, TX_FEATURES, TXOUTS, BLOCKS, RELATIONS)
 
+# Links arrive without a date. Compaction files them under the week of their transaction by writing them in this form.
+FILED_RELATIONS = replace(RELATIONS, columns={**RELATIONS.columns, "firstseen": "timestamp"}, dated_by="firstseen")
+
 REPORTS = Table("reports", {"key": "string", "value": "string"}, key=("key",))
 UNREADABLE_LINES = Table("unreadable_lines", {"source": "string", "line": "string"}, key=("source", "line"))
 

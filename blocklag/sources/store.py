@@ -28,8 +28,9 @@ class History(NamedTuple):
 
     @classmethod
     def of_store(cls, store: TableSet, since: datetime = EARLIEST) -> History:
-        """Read the three from a store, leaving out transactions first seen before `since`."""
-        return cls(store.read(TXS, since), store.read(RELATIONS), store.read(BLOCKS))
+        """Read the three from a store, without the transactions first seen before `since` and their filed links."""
+        relations = store.read_folders(RELATIONS, store.folders(RELATIONS, since))
+        return cls(store.read(TXS, since), relations, store.read(BLOCKS))
 
 
 def open_store(spark: SparkSession, location: str) -> TableSet:

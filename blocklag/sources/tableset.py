@@ -103,13 +103,18 @@ class TableSet:
 
     def read(self, table: Table, since: datetime = EARLIEST, until: datetime = LATEST) -> DataFrame:
         """The rows of `table`, or those dated from `since` to `until`, both included."""
-        rows = self._scan(table, self.folders(table, since, until))
+        rows = self.read_folders(table, self.folders(table, since, until))
         if since != EARLIEST:
             rows = rows.where(F.col(table.dated_by) >= instant(since))
         if until != LATEST:
             rows = rows.where(F.col(table.dated_by) <= instant(until))
         return rows
 
+    def read_folders(self, table: Table, folders: Iterable[Folder]) -> DataFrame:
+        """All rows in some of the folders of `table`."""
+        paths = [part.path if part.adopted else f"{self.location}/{part.path}" for part in folders]
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
+
     def replacing(self, table: Table, rows: DataFrame, diverts: Mapping[Table, Column] | None = None) -> Write:
         """A write after which `table` holds `rows` and nothing else. Diverted rows are added to their tables."""
         return Write(table, rows, self.folders(table), diverts=diverts or {})
@@ -120,7 +125,7 @@ class TableSet:
         """The write, if any, that applies `change` to just the folders in which `affected` finds rows."""
         candidates = self.folders(table, since)
         if len(candidates) > 1:
-            located = self._scan(table, candidates).withColumn("file", F.col("_metadata.file_path"))
+            located = self.read_folders(table, candidates).withColumn("file", F.col("_metadata.file_path"))
             hits = affected(located).select(F.regexp_extract("file", _FOLDER_OF_FILE, 1)).distinct().collect()
             paths = {hit[0] for hit in hits}
             elsewhere = bool(paths - {part.path for part in candidates})
@@ -128,7 +133,7 @@ class TableSet:
         if not candidates:
             return []
         merges = max(part.merges for part in candidates)
-        return [Write(table, change(self._scan(table, candidates)), candidates, merges)]
+        return [Write(table, change(self.read_folders(table, candidates)), candidates, merges)]
 
     def merging(self, table: Table, fan_in: int) -> list[Write]:
         """The writes that merge small folders wherever `fan_in` of one period and age have piled up.
@@ -137,10 +142,11 @@ class TableSet:
         """
         piles = defaultdict(list)
         for part in self.folders(table):
-            if not part.adopted:
+            # Rewriting a filed folder through an undated form of its table would lose the period.
+            if not part.adopted and (table.dated_by or part.period is None):
                 piles[part.period, part.merges].append(part)
         return [
-            Write(table, self._scan(table, pile).hint("rebalance"), pile, merges + 1)
+            Write(table, self.read_folders(table, pile).hint("rebalance"), pile, merges + 1)
             for (_, merges), pile in piles.items()
             if len(pile) >= fan_in
         ]
@@ -180,10 +186,6 @@ class TableSet:
         committed._publish()
         return committed
 
-    def _scan(self, table: Table, folders: Iterable[Folder]) -> DataFrame:
-        paths = [part.path if part.adopted else f"{self.location}/{part.path}" for part in folders]
-        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)
-
     def _carry_out(self, change: Change) -> Iterable[tuple[Write, list[Folder]]]:
         writes = [change] if isinstance(change, Write) else change()
         return zip(writes, concurrently(self.spark, [partial(self._write, write) for write in writes]))
@@ -235,6 +237,11 @@ def write_afresh(location: str, *writes: Write) -> TableSet:
     return replace(tables, parts=[part for part in tables.parts if part.table not in names]).commit(*writes)
 
 
+def gathered_by_period(rows: DataFrame, table: Table) -> DataFrame:
+    """Bring together rows that are in no order of time, so that each task writes to few of the table's periods."""
+    return rows.withColumn("period", _period_start(table)).hint("rebalance", "period")
+
+
 def _period_start(table: Table) -> Column:
     days = period_number(table.dated_by, table.period_days * DAY_US) * table.period_days
     return F.date_from_unix_date(days.cast("int")).cast("string")

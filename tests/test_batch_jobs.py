@@ -139,7 +139,22 @@ def test_running_again_or_compacting_changes_neither_store_nor_reports(spark, aw
     assert tuples(publish.published_documents(spark, location)) == reports
     compacted = maintain.compact_store(spark, location, fan_in=2)
     assert contents(compacted) == first
-    assert len(compacted.folders(RELATIONS)) == 1
+    assert len(compacted.folders(TXOUTS)) == 1
+    assert len({folder.period for folder in compacted.folders(RELATIONS)}) == len(compacted.folders(RELATIONS))
+    assert tuples(publish.publish_reports(spark, location, T).read(schemas.REPORTS)) == reports
+
+
+def test_after_compaction_a_week_is_read_without_older_links(spark, edge_dir, location):
+    old, bad = (bytes([14]),), (bytes([10]),)
+
+    def linked(store, since=T - 7 * DAY):
+        return tuples(History.of_store(store, since).relations.select("txid"))
+
+    everything = linked(create_store(spark, location, edge_dir))
+    assert old in everything
+    assert linked(maintain.compact_store(spark, location)) == [txid for txid in everything if txid != old]
+    purged = maintain.purge_negative_waits(spark, location, T)
+    assert linked(purged, T - 99 * DAY) == [txid for txid in everything if txid != bad]
 
 
 def test_json_lines_keep_every_value(spark, awkward_dir, tmp_path):
