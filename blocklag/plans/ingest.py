@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.operators import fees, sightings
-from blocklag.operators.keyed import absent_from, extent_of
+from blocklag.operators.keyed import absent_from, extent_of, stacked
 from blocklag.runtime import cached
 from blocklag.sources.landing import Landing, readable, unreadable_lines
 from blocklag.sources.schemas import (
@@ -78,7 +78,8 @@ class Merge:
         """One link per in-block sighting that has not been linked before, even to an unknown block."""
         linked = self._store.read(LINKED_SIGHTINGS, self.extent.first, self.extent.last)
         new = absent_from(sightings.links(self._deliveries), linked, LINKED_SIGHTINGS.key, self.extent.rows)
-        return [Write(RELATIONS, new), Write(LINKED_SIGHTINGS, new)]
+        links_and_notes = stacked(RELATIONS.conform(new), LINKED_SIGHTINGS.conform(new))
+        return [Write(RELATIONS, links_and_notes, diverts={LINKED_SIGHTINGS: F.col("seq").isNotNull()})]
 
     def quarantine(self) -> list[Write]:
         """Rejected sightings, whole and with the reason."""
