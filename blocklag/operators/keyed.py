@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blocklag.functions.clock import EARLIEST, LATEST, from_micros
 
-# Up to this many keys are broadcast, as txids or as 8-byte hashes: about 100 MB at the very most.
+# Up to this many keys are broadcast, as 8-byte hashes or as txids with a few numbers: some 100 MB at most.
 BROADCAST_KEYS = 1_000_000
 _COPIES_PER_CHUNK = 10_000
 
@@ -80,6 +80,11 @@ def latest_versions(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.groupBy(*keys).agg(*(F.max_by(name, "version").alias(name) for name in others))
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark `count` narrow rows for broadcast if that is safe, which spares the other side of a join its shuffle."""
+    return F.broadcast(rows) if count <= BROADCAST_KEYS else rows
+
+
 def narrowed_to(stored: DataFrame, probes: DataFrame, key: str, probe_count: int) -> DataFrame:
     """Thin out `stored` ahead of a join, keeping all rows whose `key` is among the at most `probe_count` in `probes`.
 

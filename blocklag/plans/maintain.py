@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.operators import fees, lifecycle
-from blocklag.operators.keyed import BROADCAST_KEYS, counted, uncounted
+from blocklag.operators.keyed import BROADCAST_KEYS, broadcast_if_few, counted, uncounted
 from blocklag.plans.ingest import INGESTED
 from blocklag.rules import REPORT_WINDOW
 from blocklag.runtime import materialize
@@ -32,6 +32,7 @@ def purge_negative_waits(spark: SparkSession, location: str, as_of: datetime, ca
 
     def rewrite(table: Table) -> list[Write]:
         def purged(rows: DataFrame) -> DataFrame:
+            # Only a table without a key can flood one task with copies, and only in a shuffled join.
             if few or table.key:
                 return rows.join(bad, "txid", "left_anti")
             return uncounted(counted(rows).join(bad, "txid", "left_anti"))
@@ -46,10 +47,13 @@ def backfill_missed_fees(spark: SparkSession, location: str, snapshots: DataFram
     """Give stored transactions without a fee the first one that any of `snapshots` lists. Returns what was set."""
     store = open_store(spark, location)
     found = materialize(fees.missed_fees(store.read(TXS), snapshots), "missed-fees")
-    if not found.isEmpty():
+    if count := found.count():
+        new_fees = broadcast_if_few(found, count)
         store.commit(
             *store.rewriting(
-                TXS, lambda txs: txs.join(found, "txid", "left_semi"), lambda txs: fees.with_fees_replaced(txs, found)
+                TXS,
+                lambda txs: txs.join(new_fees, "txid", "left_semi"),
+                lambda txs: fees.with_fees_replaced(txs, new_fees),
             )
         )
     return found

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blocklag.functions.clock import instant
 from blocklag.operators import fees
-from blocklag.operators.keyed import extent_of
+from blocklag.operators.keyed import broadcast_if_few, extent_of
 from blocklag.plans.ingest import INGESTED, Merge, block_writes, unreadable_writes
 from blocklag.runtime import cached
 from blocklag.sources.landing import Landing
@@ -74,7 +74,7 @@ def _late_fee_writes(store: TableSet, corrections: DataFrame) -> list[Write]:
     if not corrected.rows:
         return []
     keys = ["txid", "firstseen"]
-    new_fees = corrections.withColumnRenamed("seen_at", "firstseen").distinct()
+    new_fees = broadcast_if_few(corrections.withColumnRenamed("seen_at", "firstseen").distinct(), corrected.rows)
     in_span = F.col("firstseen").between(instant(corrected.first), instant(corrected.last))
     return store.rewriting(
         TXS,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from blocklag.sources.files import SharedPath
 from blocklag.sources.schemas import Table
 from blocklag.sources.store import open_store
 from blocklag.sources.tableset import ConcurrentCommit, TableSet, Write
@@ -47,6 +48,20 @@ def test_the_second_of_two_writers_is_refused(spark, tables):
     assert ids(TableSet.open(spark, tables.location).read(LEFT)) == [0]
 
 
+def test_a_writer_that_loses_in_the_last_moment_is_refused_too(spark, tables, monkeypatch):
+    move_to = SharedPath.move_to
+
+    def overtaken(draft, target):
+        monkeypatch.undo()
+        tables.commit(Write(LEFT, spark.range(1)))
+        move_to(draft, target)
+
+    monkeypatch.setattr(SharedPath, "move_to", overtaken)
+    with pytest.raises(ConcurrentCommit):
+        tables.commit(Write(LEFT, spark.range(5, 6)))
+    assert ids(TableSet.open(spark, tables.location).read(LEFT)) == [0]
+
+
 def test_the_latest_version_is_found_with_its_marks(spark, tables):
     for number in range(1, 12):
         tables = tables.marked("progress", number).commit()
