@@ -13,6 +13,7 @@ from blocklag.functions.clock import EARLIEST, LATEST, from_micros
 # Up to this many keys are broadcast, as 8-byte hashes or as txids with a few numbers: some 100 MB at most.
 BROADCAST_KEYS = 1_000_000
 _COPIES_PER_CHUNK = 10_000
+_SALTS = 1024
 
 
 class Extent(NamedTuple):
@@ -44,6 +45,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def salt() -> Column:
+    """A number that follows from `txid`, to spread the transactions that share a key over many tasks.
+
+    Aggregating by key and salt gives a lookup table with just the salts that occur, so joining it back on both
+    replicates nothing.
+    """
+    return F.pmod(F.xxhash64("txid"), F.lit(_SALTS)).cast("int").alias("salt")
+
+
 def first_by_seq(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row with the lowest `seq` for each key. Each task sends on one row per key, however many it read."""
     others = [name for name in rows.columns if name not in keys]

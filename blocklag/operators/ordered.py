@@ -15,7 +15,7 @@ from blocklag.operators.keyed import join_matching_nulls, stacked
 Aggregate = Callable[[str], Column]
 Rank = Callable[[Column], Column]
 
-# Two levels of cells and the top cover a 64-bit position with at most 2**22 rows in any window.
+# Two levels of cells and the top cover a 64-bit position with at most 2**22 positions in any window.
 _CELL_BITS = 21
 _CELL_LEVELS = 2
 _QUANTILE_BINS_PER_E_FOLD = 2**14
@@ -27,12 +27,13 @@ def with_preceding(
     order: str,
     measures: Mapping[str, Aggregate],
     position: Column | None = None,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add `<measure>_before`: each measure's sum, minimum or maximum over the group's earlier points.
 
-    `points` has one row per group and non-null `order`. `position` places them, in order, on the 64-bit
-    integers, and is `order` itself by default. That line is cut into cells; each cell is scanned on its own,
-    starting from one extra row that carries the aggregate of all earlier cells. The first point gets null.
+    `points` has one row per group, non-null `order` and `then_by`, where nulls come first. `position` maps `order`,
+    in order, to the 64-bit integers, and is `order` itself by default. That line is cut into cells; each is scanned
+    on its own, starting from one extra row that carries the aggregate of all earlier cells. The first point gets null.
     """
 
     def scan(rows: DataFrame, by: str, place: Column, levels: int) -> DataFrame:
@@ -43,7 +44,8 @@ def with_preceding(
             cells = rows.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in measures.items()))
             earlier = scan(cells, cell_name, F.col(cell_name), levels - 1)
             rows = stacked(rows, earlier.select(*keys, *(F.col(f"{name}_before").alias(name) for name in measures)))
-        before = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(by)).rowsBetween(Window.unboundedPreceding, -1)
+        ordering = [by, *then_by] if by == order else [by]
+        before = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
         scanned = rows.withColumns({f"{name}_before": combine(name).over(before) for name, combine in measures.items()})
         return scanned.where(F.col(by).isNotNull()).drop(cell_name)
 

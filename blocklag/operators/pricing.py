@@ -10,7 +10,7 @@ from blocklag.functions.amounts import fee_rate, has_fee_rate, power_of_two_floo
 from blocklag.functions.arithmetic import exact_mean, quotient, total
 from blocklag.functions.clock import MINUTE_US, instant, seconds
 from blocklag.operators import lifecycle
-from blocklag.operators.keyed import join_matching_nulls
+from blocklag.operators.keyed import join_matching_nulls, salt
 from blocklag.operators.ordered import log_position, percentile_rank, values_at_ranks, with_preceding
 from blocklag.operators.waits import confirmed_wait_us
 from blocklag.rules import PENDING_HORIZON
@@ -96,19 +96,21 @@ def well_paid_forgotten(txs: DataFrame, relations: DataFrame, as_of: datetime) -
     offers = lifecycle.with_linked(week, relations).where(
         F.col("linked") | (F.col("firstseen") < instant(as_of - PENDING_HORIZON))
     )
-    suspect = F.when(~F.col("linked"), F.struct("txid", "firstseen"))
-    offers = materialize(offers.select("kind", fee_rate().alias("rate"), "linked", suspect.alias("suspect")), "offers")
-
-    per_rate = offers.groupBy("kind", "rate").agg(F.count_if("linked").alias("num"))
-    medians = values_at_ranks(per_rate.where("num > 0"), ["kind"], "rate", {"median_rate": percentile_rank(50)})
-    cheaper = with_preceding(per_rate, ["kind"], "rate", {"num": F.sum}, log_position(F.col("rate")))
+    only_if_suspect = {"txid": F.col("txid"), "firstseen": F.col("firstseen"), "salt": salt()}
+    details = (F.when(~F.col("linked"), value).alias(name) for name, value in only_if_suspect.items())
+    offers = materialize(offers.select("kind", fee_rate().alias("rate"), "linked", *details), "offers")
+
+    per_rate = offers.where("linked").groupBy("kind", "rate").agg(F.count("*").alias("num"))
+    medians = values_at_ranks(per_rate, ["kind"], "rate", {"median_rate": percentile_rank(50)})
+    # At one rate the suspects come before the linked transactions, and so count only those that paid less.
+    points = offers.groupBy("kind", "rate", "linked", "salt").agg(F.count_if("linked").alias("num"))
+    cheaper = with_preceding(points, ["kind"], "rate", {"num": F.sum}, log_position(F.col("rate")), ["linked", "salt"])
     return (
         offers.where("NOT linked")
         .join(F.broadcast(medians), "kind")
         .where("rate >= median_rate")
-        .join(cheaper, ["kind", "rate"])
-        .withColumn("outbid", F.zeroifnull("num_before"))
-        .select("suspect.txid", "kind", "suspect.firstseen", "rate", "median_rate", "outbid")
+        .join(cheaper, ["kind", "rate", "salt"])
+        .select("txid", "kind", "firstseen", "rate", "median_rate", F.zeroifnull("num_before").alias("outbid"))
     )
 
 

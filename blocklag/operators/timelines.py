@@ -9,6 +9,7 @@ from blocklag.functions.amounts import known_fee
 from blocklag.functions.arithmetic import ceil_div, floor_div, mean_of, total, wide
 from blocklag.functions.clock import DAY_US, HOUR_US, instant, micros, midnight, period_number, seconds, utc_date
 from blocklag.operators import lifecycle
+from blocklag.operators.keyed import salt, stacked
 from blocklag.operators.ordered import into_trailing_spans, sums_per_step, with_preceding
 from blocklag.operators.weekly import status_counts
 from blocklag.rules import PENDING_HORIZON, REPORT_WINDOW
@@ -123,22 +124,19 @@ def backlog_at_arrival(history: History) -> DataFrame:
     """For each transaction, how many earlier ones were pending when it arrived, their bytes, and its own wait.
 
     Arrivals add to the queue and departures take from it, so the queue is a running total over time. A
-    departure is booked a microsecond early, which makes it count for an arrival at the very same instant.
+    transaction reads that total on arrival and joins a microsecond later, so that ties do not count each other.
     """
     spans = materialize(_pending_spans(history).select("txid", "start_us", "stop_us", "size", "wait_us"), "spans")
-    queued = (F.col("start_us") < F.col("stop_us")).cast("long")
+    start, stop = F.col("start_us"), F.col("stop_us")
+    arrivals = spans.select("txid", "wait_us", start.alias("at"), salt())
 
     def change(at: Column, sign: int) -> Column:
-        return F.struct(at.alias("at"), (sign * queued).alias("txs"), (sign * queued * F.col("size")).alias("bytes"))
+        return F.struct(at.alias("at"), F.lit(sign).alias("txs"), (sign * F.col("size").cast("long")).alias("bytes"))
 
-    departs_at = F.greatest(F.col("stop_us") - 1, "start_us")
-    changes = (
-        spans.select(F.inline(F.array(change(F.col("start_us"), 1), change(departs_at, -1))))
-        .groupBy("at")
-        .agg(F.sum("txs").alias("txs"), F.sum("bytes").alias("bytes"))
-    )
-    queue = with_preceding(changes, [], "at", {"txs": F.sum, "bytes": F.sum})
-    return spans.join(queue, F.col("start_us") == F.col("at")).select(
+    changes = spans.where(start < stop).select(F.inline(F.array(change(start + 1, 1), change(stop, -1))))
+    measures = {"txs": F.sum, "bytes": F.sum}
+    points = stacked(changes, arrivals).groupBy("at", "salt").agg(*(F.sum(name).alias(name) for name in measures))
+    return arrivals.join(with_preceding(points, [], "at", measures, then_by=["salt"]), ["at", "salt"]).select(
         "txid", F.zeroifnull("txs_before").alias("ahead"), F.zeroifnull("bytes_before").alias("ahead_bytes"), "wait_us"
     )
 

@@ -12,7 +12,7 @@ from blocklag.functions.clock import MINUTE_US, elapsed_us, instant, seconds, ut
 from blocklag.functions.display import size_band
 from blocklag.functions.scripts import class_mix
 from blocklag.operators import lifecycle
-from blocklag.operators.keyed import stacked
+from blocklag.operators.keyed import salt, stacked
 from blocklag.operators.ordered import percentile_rank, values_at_ranks, with_preceding
 from blocklag.runtime import materialize
 from blocklag.sources.store import History
@@ -51,17 +51,17 @@ def in_blocks(history: History) -> DataFrame:
     paired with the blocks that it sat through.
     """
     waits = lifecycle.confirmed_waits(history).selectExpr("txid", "kind", "wait_us", "unix_micros(firstseen) AS start")
-    waits = materialize(waits, "waits")
+    waits = materialize(waits, "waits").withColumn("salt", salt())
+    block_instants = history.blocks.where("firstseen IS NOT NULL").selectExpr("unix_micros(firstseen) AS at", "hash")
     instants = (
-        stacked(history.blocks.selectExpr("unix_micros(firstseen) AS at", "hash"), waits.selectExpr("start AS at"))
-        .where("at IS NOT NULL")
-        .groupBy("at")
+        stacked(block_instants, waits.selectExpr("start AS at", "salt"))
+        .groupBy("at", "salt")
         .agg(F.count("hash").alias("blocks"))
     )
-    counted = with_preceding(instants, [], "at", {"blocks": F.sum})
+    counted = with_preceding(instants, [], "at", {"blocks": F.sum}, then_by=["salt"])
     so_far = F.zeroifnull("blocks_before") + F.col("blocks")
     return (
-        waits.join(counted.select(F.col("at").alias("start"), so_far.alias("at_start")), "start")
+        waits.join(counted.select(F.col("at").alias("start"), "salt", so_far.alias("at_start")), ["start", "salt"])
         .withColumn("at", F.col("start") + F.col("wait_us"))
         .join(counted.where("blocks > 0").select("at", so_far.alias("at_end")), "at")
         .selectExpr("txid", "kind", "wait_us", "at_end - at_start AS blocks_waited")
