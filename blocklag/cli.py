@@ -4,19 +4,19 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocklag.functions.clock import in_utc, utc_now
-from blocklag.plans import catalog, create, ingest, maintain, publish
+from blocklag.functions.clock import in_utc, midnight, utc_now
+from blocklag.plans import catalog, create, ingest, learning, maintain, publish, rollups
 from blocklag.queries.common import in_hex
 from blocklag.queries.index import QUERIES
-from blocklag.rules import REFRESH_PERIOD
+from blocklag.rules import PENDING_HORIZON, REFRESH_PERIOD, REPORT_WINDOW
 from blocklag.runtime import build_session
 from blocklag.sources.landing import FORMATS, JSON_WRITE_OPTIONS, Landing
-from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS
+from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS, TX_OBSERVATIONS
 from blocklag.sources.store import History, open_store
 from blocklag.streaming.alerts import start_overdue_alerts
 from blocklag.streaming.confirmations import start_confirmation_waits
@@ -98,6 +98,27 @@ def retired_command(spark: SparkSession, args: Arguments) -> None:
     print(json.dumps({"version": tables.version, "retired": tables.retired_since(args.since_version)}))
 
 
+def rollup_command(spark: SparkSession, args: Arguments) -> None:
+    """Write, or write again, some days of the status history and of the daily summaries."""
+    days = (args.first_day, args.last_day)
+    history = History.of_store(open_store(spark, args.store), since=midnight(args.first_day) - REPORT_WINDOW)
+    rollups.write_status_history(history, args.rollups, days)
+    rollups.write_rate_summaries(history.txs, args.rollups, days)
+    if args.landing:
+        observations = Landing(args.landing, args.format).read(spark, TX_OBSERVATIONS)
+        rollups.write_traffic_summaries(observations, args.rollups, days)
+
+
+def train_command(spark: SparkSession, args: Arguments) -> None:
+    """Fit a model on the store and save it."""
+    learning.train(spark, args.model, args.store, args.as_of, args.model_path)
+
+
+def score_command(spark: SparkSession, args: Arguments) -> None:
+    """Apply a saved model to the transactions of the last 72 hours."""
+    _emit(learning.score(spark, args.model, args.store, args.as_of - PENDING_HORIZON, args.model_path), args.out)
+
+
 def sql_command(spark: SparkSession, args: Arguments) -> None:
     """Run SQL over the store's tables, views and functions."""
     catalog.register_store(spark, args.store, args.as_of)
@@ -143,6 +164,12 @@ def build_parser() -> argparse.ArgumentParser:
         "statement": {"help": "one SQL statement"},
         "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
         "job": {"choices": list(STREAMS)},
+        "rollups": {"help": "where the tables kept by day go"},
+        "first_day": {"type": date.fromisoformat},
+        "last_day": {"type": date.fromisoformat},
+        "model": {"choices": learning.MODELS},
+        "model_path": {"help": "where the model is saved; training needs a new folder"},
+        "--landing": {"help": "the folder of raw inputs, to summarise their traffic too"},
         "--store": {"help": "the store that first-seen and late-links compare sightings with"},
         "--history": {"help": "a folder with the five tables to load"},
         "--format": {"choices": FORMATS, "default": "parquet", "help": "the format of the landed files"},
@@ -174,6 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(backfill_command, "landing", "store", "--format")
     command(compact_command, "store")
     command(retired_command, "store", "--since-version")
+    command(rollup_command, "store", "rollups", "first_day", "last_day", "--landing", "--format")
+    command(train_command, "model", "store", "model_path", "--as-of")
+    command(score_command, "model", "store", "model_path", "--as-of", "--out")
     command(sql_command, "store", "statement", "--as-of", "--out")
     command(query_command, "name", "tables", "--as-of", "--out").set_defaults(as_of=None)
     stream_options = ("--format", "--every", "--once", "--bytes-per-batch", "--store", "--detect-bulletins")

@@ -30,6 +30,16 @@ def fit_classifier(examples: DataFrame, model_path: str) -> LogisticRegressionMo
     return _fit(estimator, examples, model_path)
 
 
+def load_regression(model_path: str) -> LinearRegressionModel:
+    """What `fit_regression` saved."""
+    return LinearRegressionModel.load(model_path)
+
+
+def load_classifier(model_path: str) -> LogisticRegressionModel:
+    """What `fit_classifier` saved."""
+    return LogisticRegressionModel.load(model_path)
+
+
 def with_estimate(rows: DataFrame, model: LinearRegressionModel | None, name: str) -> DataFrame:
     """Add the model's estimate of the label; null without a model."""
     if model is None:

@@ -1,7 +1,7 @@
 """Three things to learn: how long a transaction will wait, whether it will be forgotten, and if it is a bulletin.
 
-Each `train_*` function learns from the transactions first seen before a cut-off and saves the model, which
-Spark ML's `load` brings back for the matching `score_*` function.
+Each `train_*` function learns from the transactions first seen before a cut-off and saves the model for the
+matching `score_*` function to use, then or later.
 """
 
 import math

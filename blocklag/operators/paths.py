@@ -1,6 +1,6 @@
 """Paths up trees and acyclic graphs of any depth, in far fewer passes than they have steps.
 
-Both operators work on links: rows saying that `top` lies `steps` above `node`. Any further columns describe
+Both operators work on pointers: rows saying that `top` lies `steps` above `node`. Any further columns describe
 `top` and travel with it. Every pass is written to shared scratch space, so a lost executor costs one pass.
 """
 
@@ -10,39 +10,39 @@ from pyspark.sql import functions as F
 from blocklag.operators.keyed import stacked
 from blocklag.runtime import materialize
 
-# Each pass multiplies the reach of a link by this much.
+# Each pass multiplies the reach of a pointer by this much.
 _STRIDE = 4
 # Reached only by paths longer than any table, that is, by cycles.
 _MAX_PASSES = 24
 
 
-def climb(links: DataFrame) -> list[DataFrame]:
-    """Follow a forest, given as one link per non-root node, to its roots by pointer jumping.
+def climb(pointers: DataFrame) -> list[DataFrame]:
+    """Follow a forest, given as one pointer per non-root node, to its roots by pointer jumping.
 
-    Returns `links` followed by the links after each pass; in the last of them every `top` is a root. `links` is
+    Returns `pointers` followed by their state after each pass; in the last every `top` is a root. `pointers` is
     read several times, so it should be a cheap view of a written table.
     """
-    passes = [links.withColumn("rooted", F.lit(False))]
+    passes = [pointers.withColumn("rooted", F.lit(False))]
     for _ in range(_MAX_PASSES):
         current = passes[-1]
         climbing = current.where("NOT rooted")
         for _ in range(_STRIDE - 1):
             climbing = _hop(climbing, current)
-        passes.append(materialize(stacked(current.where("rooted"), climbing), "links"))
+        passes.append(materialize(stacked(current.where("rooted"), climbing), "pointers"))
         if passes[-1].where("NOT rooted").isEmpty():
-            return [links_so_far.drop("rooted") for links_so_far in passes]
-    raise ValueError("the links contain a cycle")
+            return [so_far.drop("rooted") for so_far in passes]
+    raise ValueError("the pointers contain a cycle")
 
 
 def with_ancestors(nodes: DataFrame, passes: list[DataFrame]) -> DataFrame:
     """The given nodes and everything above them, from the `passes` of `climb`.
 
-    The longest links are taken first, so the set stays small until the last passes fill in the gaps.
+    The longest pointers are taken first, so the set stays small until the last passes fill in the gaps.
     """
-    for links in reversed(passes[:-1]):
+    for pointers in reversed(passes[:-1]):
         found = nodes.select(F.array("node").alias("trail"), "node")
         for _ in range(_STRIDE - 1):
-            found = found.join(links.select("node", "top"), "node", "left").select(
+            found = found.join(pointers.select("node", "top"), "node", "left").select(
                 F.array_append("trail", F.col("top")).alias("trail"), F.coalesce("top", "node").alias("node")
             )
         nodes = found.select(F.explode(F.array_compact("trail")).alias("node"))
@@ -51,10 +51,10 @@ def with_ancestors(nodes: DataFrame, passes: list[DataFrame]) -> DataFrame:
 
 
 def best_paths(edges: DataFrame, rank: Column) -> DataFrame:
-    """For every node that has a parent, the link to a root with the lowest `rank`.
+    """For every node that has a parent, the pointer to a root with the lowest `rank`.
 
-    `edges` holds one link per node and parent, of an acyclic graph in which no node has very many parents.
-    `rank` must order two links the same way after both grow by the same steps.
+    `edges` holds one pointer per node and parent, of an acyclic graph in which no node has very many parents.
+    `rank` must order two pointers the same way after both grow by the same steps.
 
     Runs of single parents are climbed once. Each node with several parents then picks one, the resulting
     forest is climbed, and the picks are revised until none improves (policy iteration).
@@ -80,29 +80,29 @@ def _choose(offers: DataFrame, rank: Column) -> DataFrame:
     return materialize(revised, "options")
 
 
-def _extend(links: DataFrame, above: DataFrame) -> DataFrame:
-    """Continue each link along the link that `above` has for its top, if any."""
-    joined = links.join(_as_upper(above), F.col("top") == F.col("upper_node"), "left")
-    return _continued(joined, F.col("upper_node").isNotNull(), above.columns).select(links.columns)
+def _extend(pointers: DataFrame, above: DataFrame) -> DataFrame:
+    """Continue each pointer along the pointer that `above` has for its top, if any."""
+    joined = pointers.join(_as_upper(above), F.col("top") == F.col("upper_node"), "left")
+    return _continued(joined, F.col("upper_node").isNotNull(), above.columns).select(pointers.columns)
 
 
-def _hop(links: DataFrame, above: DataFrame) -> DataFrame:
-    """Like `_extend`, and notes which links have reached a root.
+def _hop(pointers: DataFrame, above: DataFrame) -> DataFrame:
+    """Like `_extend`, and notes which pointers have reached a root.
 
-    A finished link looks up its own node and ignores the answer. Looking up its root would send a whole
+    A finished pointer looks up its own node and ignores the answer. Looking up its root would send a whole
     tree to one task.
     """
     lookup = F.when(F.col("rooted"), F.col("node")).otherwise(F.col("top"))
-    joined = links.join(_as_upper(above), lookup == F.col("upper_node"), "left")
+    joined = pointers.join(_as_upper(above), lookup == F.col("upper_node"), "left")
     continued = _continued(joined, ~F.col("rooted") & F.col("upper_node").isNotNull(), above.columns)
-    return continued.withColumn("rooted", F.col("rooted") | F.col("upper_node").isNull()).select(links.columns)
+    return continued.withColumn("rooted", F.col("rooted") | F.col("upper_node").isNull()).select(pointers.columns)
 
 
-def _as_upper(links: DataFrame) -> DataFrame:
-    return links.toDF(*(f"upper_{name}" for name in links.columns))
+def _as_upper(pointers: DataFrame) -> DataFrame:
+    return pointers.toDF(*(f"upper_{name}" for name in pointers.columns))
 
 
-def _continued(joined: DataFrame, continues: Column, link_columns: list[str]) -> DataFrame:
-    upper = {name: F.col(f"upper_{name}") for name in link_columns if name != "node"}
+def _continued(joined: DataFrame, continues: Column, columns: list[str]) -> DataFrame:
+    upper = {name: F.col(f"upper_{name}") for name in columns if name != "node"}
     upper["steps"] += F.col("steps")
     return joined.withColumns({name: F.when(continues, value).otherwise(F.col(name)) for name, value in upper.items()})

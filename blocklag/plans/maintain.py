@@ -40,7 +40,8 @@ def purge_negative_waits(spark: SparkSession, location: str, as_of: datetime, ca
         return store.rewriting(table, lambda rows: rows.join(bad, "txid", "left_semi"), purged, since)
 
     tables = (RELATIONS, TXS, TX_FEATURES, TXOUTS) if cascade else (RELATIONS,)
-    return store.commit(*(partial(rewrite, table) for table in tables))
+    # A concurrent ingest may link a transaction that it still finds stored, which a cascade would leave an orphan.
+    return store.commit(*(partial(rewrite, table) for table in tables), despite_appends=not cascade)
 
 
 def backfill_missed_fees(spark: SparkSession, location: str, snapshots: DataFrame) -> DataFrame:
@@ -49,13 +50,10 @@ def backfill_missed_fees(spark: SparkSession, location: str, snapshots: DataFram
     found = materialize(fees.missed_fees(store.read(TXS), snapshots), "missed-fees")
     if count := found.count():
         new_fees = broadcast_if_few(found, count)
-        store.commit(
-            *store.rewriting(
-                TXS,
-                lambda txs: txs.join(new_fees, "txid", "left_semi"),
-                lambda txs: fees.with_fees_replaced(txs, new_fees),
-            )
+        writes = store.rewriting(
+            TXS, lambda txs: txs.join(new_fees, "txid", "left_semi"), lambda txs: fees.with_fees_replaced(txs, new_fees)
         )
+        store.commit(*writes, despite_appends=True)
     return found
 
 
@@ -64,7 +62,7 @@ def compact_store(spark: SparkSession, location: str, fan_in: int = 8) -> TableS
     store = open_store(spark, location)
     writes = [write for table in INGESTED if table is not RELATIONS for write in store.merging(table, fan_in)]
     writes += _filing_links(store, fan_in)
-    return store.commit(*writes) if writes else store
+    return store.commit(*writes, despite_appends=True) if writes else store
 
 
 def _filing_links(store: TableSet, fan_in: int) -> list[Write]:

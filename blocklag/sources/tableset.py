@@ -176,15 +176,25 @@ class TableSet:
         """These tables with every table and mark dropped."""
         return replace(self, parts=(), marks={})
 
-    def commit(self, *changes: Change) -> TableSet:
-        """Carry out `changes` side by side, then publish them all at once as the next version."""
+    def commit(self, *changes: Change, despite_appends: bool = False) -> TableSet:
+        """Carry out `changes` side by side, then publish them all at once as the next version.
+
+        Set `despite_appends` for changes that stay right whatever rows other jobs add in the meantime. They are
+        then put on top of those jobs' commits, as long as all folders that they replace are still in use.
+        """
         with session_settings(self.spark, _WRITE_SETTINGS):
             done = list(chain(*concurrently(self.spark, [partial(self._carry_out, change) for change in changes])))
         retired = {part for write, _ in done for part in write.retires}
-        parts = [part for part in chain(self.parts, *(added for _, added in done)) if part not in retired]
-        committed = replace(self, version=self.version + 1, parts=parts)
-        committed._publish()
-        return committed
+        added = [part for _, folders in done for part in folders]
+        base = self
+        while True:
+            kept = [part for part in base.parts if part not in retired]
+            committed = replace(base, version=base.version + 1, parts=kept + added)
+            if committed._publish():
+                return committed
+            base = TableSet.open(self.spark, self.location)
+            if not (despite_appends and retired.issubset(base.parts)):
+                raise ConcurrentCommit(f"another job wrote version {committed.version} of {self.location}")
 
     def _carry_out(self, change: Change) -> Iterable[tuple[Write, list[Folder]]]:
         writes = [change] if isinstance(change, Write) else change()
@@ -216,8 +226,8 @@ class TableSet:
                 known = label == "table" or re.fullmatch(_ISO_DATE, value)
                 yield folder._replace(path=f"{folder.path}/{name}", **{label: value if known else None})
 
-    def _publish(self) -> None:
-        """Claim this version's number. Moving a folder never replaces another's manifest, so one job wins."""
+    def _publish(self) -> bool:
+        """Try to claim this version. Moving a folder never replaces another's manifest, so one job wins."""
         attempt = uuid.uuid4().hex
         parts = [part._asdict() for part in self.parts]
         manifest = json.dumps({"attempt": attempt, "parts": parts, "marks": self.marks})
@@ -226,8 +236,7 @@ class TableSet:
             draft = SharedPath(self.spark, f"{self.location}/_commits/draft-{attempt}")
             (draft / "manifest.json").write_text(manifest)
             draft.move_to(SharedPath(self.spark, _commit_folder(self.location, self.version)))
-        if published.read_text() != manifest:
-            raise ConcurrentCommit(f"another job wrote version {self.version} of {self.location}")
+        return published.read_text() == manifest
 
 
 def write_afresh(location: str, *writes: Write) -> TableSet:

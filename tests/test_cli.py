@@ -5,13 +5,16 @@ import json
 import pytest
 
 from blocklag.cli import main
+from blocklag.plans import rollups
+from blocklag.queries.index import QUERIES
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS, TX_OBSERVATIONS
 from blocklag.sources.store import adopt_store
 from blocklag.sources.tableset import TableSet
 from blocklag.streaming.first_seen import FIRST_SIGHTINGS
 from blocklag.streaming.late_links import UNLINKED
-from tests.support.build import HOUR, T, digest, frame, poll, sighting
+from tests.support.build import DAY, HOUR, T, digest, frame, poll, sighting
+from tests.support.compare import tuples
 
 AS_OF = ("--as-of", "2024-01-31T00:00:00")
 
@@ -58,6 +61,29 @@ def test_streams_that_compare_with_a_store_need_one(spark, run, edge_dir, tmp_pa
     assert [TableSet.open(spark, output).read(table).count() for table in (FIRST_SIGHTINGS, UNLINKED)] == [1, 7]
 
 
+@pytest.mark.parametrize(
+    ("model", "answer"), [("wait", "predicted_wait"), ("forgotten", "risk"), ("bulletin", "score")]
+)
+def test_a_model_is_trained_in_one_run_and_used_in_another(spark, run, sample_dir, tmp_path, location, model, answer):
+    adopt_store(spark, sample_dir, location)
+    with pytest.raises(ValueError, match="nothing from before"):
+        run("train", model, location, tmp_path / "model", "--as-of", "2020-01-01")
+    run("train", model, location, tmp_path / "model", *AS_OF)
+    scored = [json.loads(line) for line in run("score", model, location, tmp_path / "model", *AS_OF)]
+    assert scored and all(row[answer] > 0 and row["firstseen"] >= "2024-01-28" for row in scored)
+
+
+def test_rollups_made_in_pieces_equal_those_made_at_once(spark, run, sample_dir, tmp_path, location):
+    adopt_store(spark, sample_dir, location)
+    for days in [("2024-01-29", "2024-02-01"), ("2024-02-01", "2024-02-04")]:
+        run("rollup", location, tmp_path / "rollups", *days, "--landing", sample_dir)
+    pieced = TableSet.open(spark, str(tmp_path / "rollups"))
+    history = QUERIES["conf_rates_history"](spark, sample_dir, T + 4 * DAY, days=7)
+    assert tuples(pieced.read(rollups.STATUS_HISTORY)) == tuples(history)
+    summarised = tuples(pieced.read(rollups.TRAFFIC_SUMMARIES).select("seen_on"))
+    assert summarised == [((T + days * DAY).date(),) for days in range(5)]
+
+
 def test_a_query_prints_or_writes_its_rows(spark, run, edge_dir, tmp_path):
     assert len(run("query", "forgotten_txs", edge_dir)) == 2
     assert run("query", "forgotten_txs", edge_dir, "--as-of", "2024-01-31T02:00+01:00", "--out", tmp_path / "out") == []

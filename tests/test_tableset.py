@@ -62,6 +62,15 @@ def test_a_writer_that_loses_in_the_last_moment_is_refused_too(spark, tables, mo
     assert ids(TableSet.open(spark, tables.location).read(LEFT)) == [0]
 
 
+def test_housekeeping_gets_past_an_append_but_not_past_another_rewrite(spark, tables):
+    stale = tables.commit(Write(LEFT, spark.range(1)))
+    stale.marked("stream", 7).commit(Write(LEFT, spark.range(1, 2)))
+    tidied = stale.commit(stale.replacing(LEFT, spark.range(5, 6)), despite_appends=True)
+    assert (tidied.version, tidied.marks, ids(tidied.read(LEFT))) == (3, {"stream": 7}, [1, 5])
+    with pytest.raises(ConcurrentCommit):
+        stale.commit(stale.replacing(LEFT, spark.range(8, 9)), despite_appends=True)
+
+
 def test_the_latest_version_is_found_with_its_marks(spark, tables):
     for number in range(1, 12):
         tables = tables.marked("progress", number).commit()
