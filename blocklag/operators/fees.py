@@ -22,7 +22,7 @@ _PREFERENCE = ("polled_at", "coins", "priority")
 
 
 def flattened(snapshots: DataFrame) -> DataFrame:
-    """Per poll and key as the node sent it, the winning `fee` in satoshis and `priority`, and among how many."""
+    """Per poll and key as the node sent it: the winning `fee` and `priority`, and the number of `listings`."""
     return _best_per_poll(_entries(snapshots), "display_id").select(
         "polled_at", "display_id", satoshis(F.col("coins")).alias("fee"), "priority", "listings"
     )

@@ -50,7 +50,10 @@ def bulletins(tx_observations: DataFrame) -> DataFrame:
 
 
 def nonstandard_forms(tx_observations: DataFrame) -> DataFrame:
-    """Each distinct nonstandard `script` with its `form`, its `family`, and the sighted `outputs` that have it."""
+    """Each distinct nonstandard `script` with its `form`, its `family`, and the sighted `outputs` that have it.
+
+    An output whose script is null has no form and is in no family.
+    """
     script = F.col("script")
     distinct_scripts = (
         tx_observations.select("seq", "seen_at", F.posexplode("outputs.pk_script").alias("vout", "script"))

@@ -89,7 +89,7 @@ def waits_behind_parents(history: History) -> DataFrame:
 
 
 def _trusted_spenders(txs: DataFrame, relations: DataFrame) -> DataFrame:
-    """`decoded` with `linked`, ignoring bytes that do not hash to their txid. Links by hash cannot form a cycle.
+    """`decoded` with `linked`, ignoring bytes that do not hash to their txid. That rules out cycles of spends.
 
     Decoding comes before the join, so that the bytes are never shuffled.
     """
@@ -114,6 +114,6 @@ def _losers(spenders: DataFrame) -> DataFrame:
 
 
 def _edges(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """A link from each of the `decoded` children to each of `parents` that it spends from."""
+    """A pointer from each of the `decoded` children to each of `parents` that it spends from."""
     named = children.select(F.col("txid").alias("node"), F.explode(F.array_distinct("spends.spent_txid")).alias("top"))
     return named.join(parents.withColumnRenamed("txid", "top"), "top").withColumn("steps", F.lit(1).cast("long"))
