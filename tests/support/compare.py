@@ -8,8 +8,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from blocklag.sources.schemas import LIVE_FEED, OBSERVED, STORED
-
 
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dicts, with timestamps in UTC whatever the machine's zone."""
@@ -41,9 +39,8 @@ def sql_result(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in `folder`."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in (*STORED, *OBSERVED, LIVE_FEED):
-            path = Path(folder, f"{table.name}.parquet")
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 
