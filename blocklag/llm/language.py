@@ -1,7 +1,7 @@
 """Language identification: hashed subword embeddings, averaged over the text, under a linear softmax.
 
 The model is fitted by stochastic gradient descent on a bounded sample. Part of the sample is held back to calibrate the
-probabilities, and to find the confidence below which a prediction is rejected.
+probabilities, so that a prediction can be rejected by how likely it really is to be wrong.
 """
 
 from __future__ import annotations
@@ -16,15 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocklag.llm.arrays import (
-    binary_rows,
-    byte_spans,
-    byte_table,
-    flat_bytes,
-    row_sums,
-    sliced_udf,
-    translated,
-)
+from blocklag.llm.arrays import binary_rows, byte_table, flat_bytes, row_sums, sliced_udf, translated
 from blocklag.llm.frames import uniform, with_fields
 from blocklag.llm.words import whole_text
 
@@ -41,7 +33,6 @@ _BATCH = 32
 _LONGEST_SNIPPET_WORDS = 64
 _CALIBRATION_SNIPPETS = 4000
 _CALIBRATION_EVERY = 5
-_LOWEST_THRESHOLD = 0.6
 
 
 @dataclass(frozen=True)
@@ -49,7 +40,7 @@ class LanguageModel:
     """A fitted classifier.
 
     An average over few subwords is noisy, so the logits of a text with n of them are scaled by
-    `sharpness` * n / (n + `half_evidence`). A text whose best probability is below `threshold` is rejected.
+    `sharpness` * n / (n + `half_evidence`).
     """
 
     languages: tuple[str, ...]
@@ -57,7 +48,6 @@ class LanguageModel:
     output: np.ndarray
     sharpness: float = 1.0
     half_evidence: float = 1.0
-    threshold: float = 0.0
 
     def averages(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's mean subword embedding and number of subwords. Each distinct word is summed only once."""
@@ -80,15 +70,13 @@ def fit_language_model(
     sample_chars: int = 1000,
     steps_per_language: int = 250,
     dimensions: int = 16,
-    max_error: float = 0.005,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `labelled`.
 
     The sample has at most `sample_rows` distinct texts, shared evenly among at most `MAX_LANGUAGES` languages, and a
     passage of at most `sample_chars` from a random place in each. It follows from the texts alone, so neither copies
-    nor partitioning change the model. The rejection threshold is the lowest at which at most `max_error` of the
-    accepted held-back snippets are wrong.
+    nor partitioning change the model. A fifth is held back, and the logits are scaled for the least log loss on it.
 
     Rows without a language or without a letter are left out. If none remain, the model knows only `und`.
     """
@@ -107,16 +95,19 @@ def fit_language_model(
     steps = steps_per_language * len(languages)
     for step in range(steps):
         _descend(embeddings, output, *_snippets(training, _BATCH, random), rate=1 - step / steps)
+    if len(languages) < dimensions:
+        # Both layers are linear, so their product predicts the same from narrower embeddings.
+        embeddings, output = embeddings @ output, np.eye(len(languages), dtype=np.float32)
     model = LanguageModel(languages, np.asfortranarray(embeddings), output)
-    return _calibrated(model, *_snippets(held_back, _CALIBRATION_SNIPPETS, random), max_error)
+    return _calibrated(model, *_snippets(held_back, _CALIBRATION_SNIPPETS, random))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, its probability `score`, and `rejected`, judged from the whole `text` alone.
+def identify_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
+    """Add `lang_pred`, its calibrated probability `score`, and `rejected`, judged from the whole `text` alone.
 
     A text that is null or has no letter is `und`, with score 0, and rejected. Any other gets the likeliest language,
-    the first in alphabetical order on a tie, and is rejected if the score is below the model's threshold. Rows are
-    independent, so repeats stay repeats and an empty table stays empty. Columns with the added names are replaced.
+    the first in alphabetical order on a tie, and is rejected if the score is below `min_score`. Rows are independent,
+    so repeats stay repeats and an empty table stays empty. Columns with the added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -127,7 +118,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         score = np.where(has_letter, probabilities.max(axis=1), 0.0)
         choice = np.where(has_letter, probabilities.argmax(axis=1), len(fitted.languages))
         return pa.StructArray.from_arrays(
-            [pa.array([*fitted.languages, UNDETERMINED]).take(choice), score, ~has_letter | (score < fitted.threshold)],
+            [pa.array([*fitted.languages, UNDETERMINED]).take(choice), score, ~has_letter | (score < min_score)],
             ["lang_pred", "score", "rejected"],
         )
 
@@ -216,23 +207,16 @@ def _descend(embeddings: np.ndarray, output: np.ndarray, texts: pa.Array, labels
     output -= rate / _BATCH / 4 * averages.T @ errors
 
 
-def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, max_error: float) -> LanguageModel:
-    parts = [model.averages(texts[start:stop]) for start, stop in byte_spans(texts)]
-    evidence = [np.concatenate(part) for part in zip(*parts)]
+def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray) -> LanguageModel:
+    evidence = model.averages(texts)
 
     def log_loss(candidate: LanguageModel) -> float:
         # A little label noise keeps the sharpness finite where the held-back snippets are all right.
         logs = np.log(candidate.probabilities(*evidence) + 1e-300)
         return -(logs[np.arange(len(labels)), labels].sum() + logs.mean())
 
-    scales = product(np.geomspace(0.25, 16, 13), np.geomspace(1, 256, 9))
-    model = min((replace(model, sharpness=high, half_evidence=half) for high, half in scales), key=log_loss)
-
-    probabilities = model.probabilities(*evidence)
-    order = np.argsort(-probabilities.max(axis=1), kind="stable")
-    error_rates = np.cumsum((probabilities.argmax(axis=1) != labels)[order]) / np.arange(1, len(order) + 1)
-    lowest_safe = probabilities.max(axis=1)[order][error_rates <= max_error].min(initial=1.0)
-    return replace(model, threshold=max(float(lowest_safe), _LOWEST_THRESHOLD))
+    scales = product(np.geomspace(0.25, 64, 17), np.geomspace(1, 4096, 13))
+    return min((replace(model, sharpness=high, half_evidence=half) for high, half in scales), key=log_loss)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -3,13 +3,14 @@
 Everything is a built-in expression over one row, so there is no shuffle and no Python on the executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocklag.llm.frames import with_fields
-from blocklag.llm.words import let, whole_text, words_of
+from blocklag.llm.words import WORD, let, whole_text, words_of
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -45,15 +46,16 @@ NAVIGATION_LABELS = (
     "skip to content",
 )
 # Marks that separate the items of a menu or a breadcrumb trail.
-MENU_SEPARATORS = ("|", ">", "»", "›", "·", "•")
+MENU_SEPARATORS = "|>»›·•"
 
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
+_START_BITS = 31
 _SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]」]*+"""
 
 BASE_SIGNALS_SQL = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(coalesce(text, ''), chr(10)),
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
@@ -84,7 +86,7 @@ class CleaningRules:
     max_words_after_sentence: int = 4
     max_symbol_percent: int = 10
     max_menu_item_words: int = 3
-    max_notice_words: int = 30
+    max_notice_chars: int = 200
     max_lost_percent: int = 50
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -103,30 +105,29 @@ def clean_lines(docs: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
     at a limit passes. Rows are independent, so repeats stay repeats and an empty table stays empty. Columns with the
     added names are replaced.
     """
-
-    def measures(text: Column) -> Column:
-        lines = F.split(text, "\n")
-        return F.struct(
-            F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("n_words"),
-            _word_chars(text).alias("word_chars"),
-            _occurrences(text, SYMBOLS).alias("n_symbols"),
-            let(F.filter(lines, lambda line: line.rlike(r"\S")), _repeats).cast("long").alias("n_dup_lines"),
-            let(words_of(text), _repeat_words).alias("n_repeat_words"),
-        )
+    text = whole_text("text")
+    lines = F.split(text, "\n")
+
+    def measures(words: Column) -> Column:
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+            "n_dup_lines": let(F.filter(lines, lambda line: line.rlike(WORD)), _repeats),
+            "n_repeat_words": _repeat_words(words),
+        }
+        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
     def cleaned(judged: Column) -> Column:
         removed = F.filter(judged, lambda line: line["fault"].isNotNull())["text"]
         return F.struct(
             F.array_join(F.filter(judged, lambda line: line["fault"].isNull())["text"], "\n").alias("clean_text"),
             F.size(removed).cast("long").alias("n_removed_lines"),
-            let(F.array_join(removed, ""), _word_chars).alias("lost_chars"),
+            F.length(F.regexp_replace(F.array_join(removed, ""), r"\s+", "")).cast("long").alias("lost_chars"),
         )
 
-    judged_lines = F.transform(
-        F.split(whole_text("text"), "\n"),
-        lambda line: F.struct(line.alias("text"), line_fault(line, rules).alias("fault")),
-    )
-    measured = with_fields(with_fields(docs, let(whole_text("text"), measures)), let(judged_lines, cleaned))
+    judged = F.transform(lines, lambda line: F.struct(line.alias("text"), line_fault(line, rules).alias("fault")))
+    measured = with_fields(with_fields(docs, let(words_of(text), measures)), let(judged, cleaned))
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     lost_too_much = 100 * F.col("lost_chars") > rules.max_lost_percent * F.col("word_chars")
@@ -138,38 +139,22 @@ def line_fault(line: Column, rules: CleaningRules = CleaningRules()) -> Column:
 
     - `navigation`: the label of a link, or at least three short items between menu separators.
     - `boilerplate`: a short line with the wording of a notice.
-    - `punctuation`: no sentence ends within its last few words, or too much of it is symbols and doubled ! or ?.
+    - `punctuation`: no sentence ends within its last few words, or many of its characters are symbols, ! or ?.
     """
-
-    def fault(n_words: Column) -> Column:
-        separators = sum(_matches(line, f" {mark} ") for mark in MENU_SEPARATORS)
-        is_menu = let(separators, lambda n: (n >= 2) & (n_words - n <= rules.max_menu_item_words * (n + 1)))
-        is_short = n_words <= rules.max_notice_words
-        is_label = is_short & line.rlike(rf"(?i)^\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+$")
-        is_notice = is_short & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
-        ends_sentence = line.rlike(rf"{_SENTENCE_END}(?:\s++\S++){{0,{rules.max_words_after_sentence}}}+\s*+\z")
-        noise = _occurrences(line, SYMBOLS) + 2 * (_matches(line, "!!") + _matches(line, "??"))
-        return (
-            F.when(n_words == 0, None)
-            .when(is_menu | is_label, "navigation")
-            .when(is_notice, "boilerplate")
-            .when(~ends_sentence | (100 * noise > rules.max_symbol_percent * F.length(line)), "punctuation")
-        )
-
-    return let(F.regexp_count(line, F.lit(r"\S+")), fault)
-
-
-def _matches(text: Column, wanted: str) -> Column:
-    lost_bytes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(wanted)))
-    return (lost_bytes / len(wanted.encode())).cast("long")
-
-
-def _occurrences(text: Column, characters: str) -> Column:
-    return sum(_matches(text, character) for character in characters)
-
-
-def _word_chars(text: Column) -> Column:
-    return F.length(text) - _occurrences(text, _WHITE_SPACE)
+    separators = F.regexp_count(line, F.lit(f" [{MENU_SEPARATORS}] "))
+    n_words = F.regexp_count(line, F.lit(WORD))
+    is_menu = let(separators, lambda n: (n >= 2) & (n_words - n <= rules.max_menu_item_words * (n + 1)))
+    is_label = line.rlike(rf"(?i)^\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+$")
+    is_notice = (F.length(line) <= rules.max_notice_chars) & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
+    ends_sentence = line.rlike(rf"{_SENTENCE_END}(?:\s++\S++){{0,{rules.max_words_after_sentence}}}+\s*+\z")
+    symbols = F.regexp_count(line, F.lit(f"[{SYMBOLS}!?]"))
+    is_noisy = let(symbols, lambda n: (n >= 2) & (n.cast("long") * 100 / F.length(line) > rules.max_symbol_percent))
+    return (
+        F.when(~line.rlike(WORD), None)
+        .when(is_menu | is_label, "navigation")
+        .when(is_notice, "boilerplate")
+        .when(is_noisy | ~ends_sentence, "punctuation")
+    )
 
 
 def _repeats(values: Column) -> Column:
@@ -179,27 +164,38 @@ def _repeats(values: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Sort the windows so that equal ones meet, and count the words that those cover.
 
-    If even the windows' hashes are all distinct, as in most texts, there is nothing to sort.
+    Sorting words is slow. So all windows are first sorted as numbers, of a hash above their start, and only those whose
+    hash recurs are then compared in full.
     """
-    count = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(1), count)
 
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+        return F.slice(words, start, REPEAT_WINDOW)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(this: Column, at: Column) -> Column:
-            return this["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window(start)), _START_BITS) + start
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def in_full(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.array_join(window(start), " ").alias("window"), start.alias("start"))
 
-    def covered(found: Column) -> Column:
-        new_words = F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(new_words, F.lit(0).cast("long"), lambda total, more: total + more)
+    def covered(starts: Column) -> Column:
+        new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    ordered = F.sort_array(F.transform(starts, lambda at: F.struct(window(at).alias("window"), at.alias("start"))))
-    return (
-        F.when(count < 2, 0)
-        .when(_repeats(F.transform(starts, lambda at: F.xxhash64(window(at)))) == 0, 0)
-        .otherwise(let(let(ordered, repeated_starts), covered))
-    )
+    windows = F.size(words) - (REPEAT_WINDOW - 1)
+    numbers = F.transform(F.sequence(F.lit(1), windows), as_number)
+    candidates = _recurring(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _recurring(F.transform(candidates, in_full), lambda candidate: candidate["window"])
+    return F.when(windows < 2, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
+
+def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose `key`, which must lead their sort order, is also that of another."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda value, at: (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1))),
+        )
+
+    return let(F.sort_array(values), with_equal_neighbour)

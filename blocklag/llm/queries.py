@@ -37,7 +37,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archives")
     warc.write_pages(read_table(spark, data_dir, "pages"), f"{folder}/whole")
     warc.normalise(spark, f"{folder}/whole", f"{folder}/indexed")
-    return warc.page_captures(warc.read_records(warc.read_index(spark, f"{folder}/indexed"))).drop("payload")
+    return warc.page_captures(warc.read_records(warc.read_index(spark, f"{folder}/indexed"))).drop("url", "payload")
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

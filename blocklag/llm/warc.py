@@ -39,6 +39,19 @@ _INDEX = "offset long, length long, record_type string, record_id string, url st
 _SUMMARY = pa.schema({"source": pa.string(), "archive": pa.string(), "records": pa.int64(), "damage": pa.string()})
 _RECORD = pa.schema({"headers": pa.map_(pa.string(), pa.string()), "http_headers": pa.string(), "payload": pa.binary()})
 
+PAGE_CAPTURES_SQL = f"""
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest,
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN payload_bytes >= {MIN_REVISIT_BYTES} AND page_id < original THEN 'revisit' ELSE 'response' END
+           AS record_type,
+       CASE WHEN record_type = 'revisit' THEN original END AS refers_to
+FROM payloads
+"""
+
 
 def write_pages(
     pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES

@@ -25,14 +25,14 @@ def words_of(text: Column) -> Column:
 
 
 def shingle_hashes(text: Column, width: int) -> Column:
-    """XXH64 with seed 42 of every `width` consecutive words joined by spaces, in order, repeats included.
+    """A 64-bit hash of every `width` consecutive words, in order, repeats included.
 
     A text with fewer words is one shingle, and a text without words has none.
     """
 
     def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-        each = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(words, at + 1, width))))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+        each = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
         return F.when(F.size(words) > 0, each).otherwise(F.array().cast("array<bigint>"))
 
     return let(words_of(text), hashes)
