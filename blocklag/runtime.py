@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -56,18 +57,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach, under `spark.checkpoint.dir`.
 
-    Only a local session that names no such folder falls back on a temporary one.
+    Only a single-process session that names no such folder falls back on a temporary one, which goes when Python exits.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="blocklag-"))
-        root = context.getCheckpointDir()
+        root = _own_temporary_folder().name
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="blocklag-", ignore_cleanup_errors=True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 

@@ -16,8 +16,14 @@ def test_intermediate_results_lie_in_the_shared_folder_and_are_never_recomputed(
     assert tuples(rows.select("*")) == tuples(rows.select("*"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_local_session_without_a_shared_folder_is_left_unchanged():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert "blocklag-" in runtime.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
