@@ -1,10 +1,13 @@
 """The form of a script: its operations in order, without the data that makes each script unique."""
 
+import re
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blocklag.functions.hashes import reverse_bytes
-
 # The names of the opcodes that output scripts commonly use.
 _OPCODE_NAMES = {
     0x00: "0",
@@ -34,47 +37,19 @@ _LAST_DIRECT_PUSH = 0x4B
 # These opcodes push data whose length stands in the next 1, 2 or 4 bytes.
 _LENGTH_WIDTHS = {0x4C: 1, 0x4D: 2, 0x4E: 4}
 # Prose pasted straight into a script would otherwise read as a different string of opcodes every time.
-_TEXT_BYTES = 12
-_TEXT_HEX = f"^(?:[2-6].|7[^F]){{{_TEXT_BYTES}}}$"
+_TEXT = re.compile(rb"[\x20-\x7e]{12,}")
+
+# The function travels with its tasks, so executors do not need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def script_form(script: Column) -> Column:
     """The whole script as words, such as `DUP HASH160 <20> EQUALVERIFY CHECKSIG`.
 
-    `<n>` is a push of n bytes, `<cut>` a push that runs past the end and `<text>` a run of plain text.
+    `<n>` is a push of n bytes, `<cut>` a push that runs past the end and `<text>` a run of plain text. Where a word
+    begins depends on all before it, so each script is read in one pass in Python, fed in Arrow batches.
     """
-    length = F.octet_length(script)
-    names = F.lit(["N" if code in _SMALL_NUMBERS else _OPCODE_NAMES.get(code, f"OP_{code:02X}") for code in range(256)])
-
-    def state(next_at: Column, in_text: bool, words: Column) -> Column:
-        return F.struct(next_at.cast("long").alias("next"), F.lit(in_text).alias("in_text"), words.alias("words"))
-
-    def read(so_far: Column, at: Column) -> Column:
-        def add(word: Column, next_at: Column, in_text: bool = False) -> Column:
-            return state(next_at, in_text, F.concat_ws(" ", so_far["words"], word))
-
-        def by_opcode(code: Column) -> Column:
-            width = F.coalesce(*(F.when(code == opcode, size) for opcode, size in _LENGTH_WIDTHS.items()))
-            pushed = F.when(code.between(1, _LAST_DIRECT_PUSH), code).otherwise(_number_at(script, at + 1, width))
-            after_push = at + 1 + F.zeroifnull(width) + pushed
-            # RETURN and the bytes that announce a push are printable too, but text pushed properly is data.
-            is_structure = ((at == 1) & (code == _RETURN)) | after_push.eqNullSafe(length + 1)
-            starts_text = F.hex(F.substring(script, at, _TEXT_BYTES)).rlike(_TEXT_HEX) & ~is_structure
-            return (
-                F.when(so_far["in_text"] & code.between(0x20, 0x7E), state(at + 1, True, so_far["words"]))
-                .when(starts_text, add(F.lit("<text>"), at + 1, in_text=True))
-                .when(after_push <= length + 1, add(F.format_string("<%d>", pushed), after_push))
-                .when(code.between(1, max(_LENGTH_WIDTHS)), add(F.lit("<cut>"), length + 1))
-                .otherwise(add(F.get(names, code), at + 1))
-            )
-
-        # Spark shares no subexpressions inside a lambda; a list of one item reads the opcode just once.
-        opcode = F.array(_number_at(script, at, 1).cast("int"))
-        return F.when(at < so_far["next"], so_far).otherwise(F.transform(opcode, by_opcode)[0])
-
-    start = state(F.lit(1), False, F.lit(None).cast("string"))
-    words = F.aggregate(F.sequence(F.lit(1), length), start, read)["words"]
-    return F.when(length == 0, "<empty>").otherwise(words)
+    return F.arrow_udf(_forms, "string")(script)
 
 
 def script_family(form: Column) -> Column:
@@ -83,6 +58,30 @@ def script_family(form: Column) -> Column:
     return F.regexp_replace(unsized, r"(?<!\S)(\S+)(?: \1(?!\S))++", "$1")
 
 
-def _number_at(script: Column, at: Column, width: Column | int) -> Column:
-    """The little-endian number in `width` bytes from a position."""
-    return F.conv(F.hex(reverse_bytes(F.substring(script, at, width))), 16, 10).cast("long")
+def _forms(scripts: pa.Array) -> pa.Array:
+    return pa.array([None if script is None else _form(script) for script in scripts.to_pylist()], pa.string())
+
+
+def _form(script: bytes) -> str:
+    words, at = [], 0
+    while at < len(script):
+        word, at = _word_at(script, at)
+        words.append(word)
+    return " ".join(words) or "<empty>"
+
+
+def _word_at(script: bytes, at: int) -> tuple[str, int]:
+    """The word that begins at an offset, and the offset after it."""
+    code, end = script[at], at + 1
+    # RETURN and the bytes that announce a push are printable too, but text pushed properly is data.
+    if 1 <= code <= _LAST_DIRECT_PUSH or code in _LENGTH_WIDTHS:
+        width = _LENGTH_WIDTHS.get(code, 0)
+        pushed = int.from_bytes(script[end : end + width], "little") if width else code
+        end += width + pushed
+        word, is_structure = f"<{pushed}>" if end <= len(script) else "<cut>", end == len(script)
+    else:
+        word = "N" if code in _SMALL_NUMBERS else _OPCODE_NAMES.get(code) or f"OP_{code:02X}"
+        is_structure = at == 0 and code == _RETURN
+    if not is_structure and (text := _TEXT.match(script, at)):
+        return "<text>", text.end()
+    return word, end

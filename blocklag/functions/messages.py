@@ -8,8 +8,9 @@ _FIELDS = "struct<type:string, txid:variant, hash:string, kind:string, size:vari
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_MINUTES_THEN_ZONE = r"(?<=T\d\d:\d\d)(?=[Z+-])"
+# The basic and the extended format: date, hour, then optional minutes, seconds and fraction, and the zone.
+_ISO_INSTANT = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+_MISSING_UNIT = ":(?=[:.])"
 
 
 def message_fields(text: Column) -> Column:
@@ -40,5 +41,5 @@ def message_size(size: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant in ISO 8601 date-and-time text that ends in `Z` or an offset; otherwise null."""
-    with_seconds = F.regexp_replace(text, _MINUTES_THEN_ZONE, ":00")
-    return F.when(text.rlike(_ISO_INSTANT), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))
+    extended = F.regexp_replace(text, _ISO_INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    return F.when(text.rlike(_ISO_INSTANT), F.regexp_replace(extended, _MISSING_UNIT, ":00").try_cast("timestamp"))

@@ -1,11 +1,11 @@
-"""Reads the inputs of a serialised transaction.
+"""Reads the inputs and outputs of a serialised transaction.
 
 The layout, with little-endian integers, is: a version (4 bytes); a count of inputs; per input the spent
 txid (32), the spent vout (4), a counted script and a sequence number (4); a count of outputs; per output a
 value (8) and a counted script; a lock time (4).
 
 Each field's place depends on all fields before it. Spark can say that only with interpreted lambdas, which
-take nearly three times as long, so this is the library's one Python function, fed in Arrow batches.
+take nearly three times as long, so the bytes are read in Python, fed in Arrow batches.
 """
 
 import sys
@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPENDS_TYPE = "array<struct<spent_txid:binary, spent_vout:bigint>>"
+OUTPUTS_TYPE = "array<struct<value:bigint, pk_script:binary>>"
 
 # A count is one byte, or one of these markers followed by that many bytes.
 _COUNT_MARKERS = {0xFD: 2, 0xFE: 4, 0xFF: 8}
@@ -26,16 +27,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def spent_outputs(raw: Column) -> Column:
     """The distinct outputs that a transaction spends; null unless the layout uses exactly all its bytes."""
-    return F.arrow_udf(_decode_batch, SPENDS_TYPE)(raw)
+    return F.arrow_udf(_spends_of, SPENDS_TYPE)(raw)
 
 
-def _decode_batch(raws: pa.Array) -> pa.Array:
+def paid_outputs(raw: Column) -> Column:
+    """A transaction's own outputs, in order; null unless the layout uses exactly all its bytes."""
+    return F.arrow_udf(_outputs_of, OUTPUTS_TYPE)(raw)
+
+
+def _spends_of(raws: pa.Array) -> pa.Array:
     outpoint = pa.struct([("spent_txid", pa.binary()), ("spent_vout", pa.int64())])
-    return pa.array([_decode(raw or b"") for raw in raws.to_numpy(zero_copy_only=False)], pa.list_(outpoint))
+    return pa.array([_decode(raw or b"")[0] for raw in raws.to_numpy(zero_copy_only=False)], pa.list_(outpoint))
+
+
+def _outputs_of(raws: pa.Array) -> pa.Array:
+    output = pa.struct([("value", pa.int64()), ("pk_script", pa.binary())])
+    return pa.array([_decode(raw or b"")[1] for raw in raws.to_numpy(zero_copy_only=False)], pa.list_(output))
 
 
-def _decode(raw: bytes) -> list[tuple[bytes, int]] | None:
-    spent = []
+def _decode(raw: bytes) -> tuple[list[tuple[bytes, int]], list[tuple[int, bytes]]] | tuple[None, None]:
+    spent, paid = [], []
     try:
         inputs, at = _count(raw, 4)
         for _ in range(inputs):
@@ -44,11 +55,13 @@ def _decode(raw: bytes) -> list[tuple[bytes, int]] | None:
             at += script_bytes + 4
         outputs, at = _count(raw, at)
         for _ in range(outputs):
+            value = int.from_bytes(raw[at : at + 8], "little", signed=True)
             script_bytes, at = _count(raw, at + 8)
+            paid.append((value, raw[at : at + script_bytes]))
             at += script_bytes
     except IndexError:
-        return None
-    return list(dict.fromkeys(spent)) if at + 4 == len(raw) else None
+        return None, None
+    return (list(dict.fromkeys(spent)), paid) if at + 4 == len(raw) else (None, None)
 
 
 def _count(raw: bytes, at: int) -> tuple[int, int]:

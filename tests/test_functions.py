@@ -1,5 +1,6 @@
 """Column expressions on hand-picked values. Scripts, bytes and messages are made up, the broken ones on purpose."""
 
+import time
 from datetime import date, datetime, timezone
 
 import pytest
@@ -147,6 +148,8 @@ def test_sizes_are_numbers_or_plain_decimal_text(check):
 def test_times_need_a_date_a_time_and_a_zone(check):
     noon = datetime(2024, 2, 1, 12, tzinfo=timezone.utc)
     cases = [(text, noon) for text in ("2024-02-01T12:00:00Z", "2024-02-01T17:30:00.000+05:30", "2024-02-01T11:00-01")]
+    cases += [(text, noon) for text in ("20240201T120000Z", "20240201T1730+0530", "2024-02-01T12Z")]
+    cases += [(f"2024-02-01T12:00:00{mark}5Z", noon.replace(microsecond=500_000)) for mark in ",."]
     cases += [(text, None) for text in ("2024-02-01T12:00:00", "2024-02-01", "2024-02-30T12:00:00Z", "soon", None)]
     check(messages.iso_instant, "string", cases)
 
@@ -189,6 +192,12 @@ def test_a_form_keeps_operations_and_drops_data(check):
     check(forms.script_form, "binary", cases)
 
 
+def test_a_script_of_a_hundred_thousand_operations_is_read_whole_within_a_second():
+    started = time.process_time()
+    assert forms._form(b"\x76\xac" * 50_000) == " ".join(["DUP CHECKSIG"] * 50_000)
+    assert time.process_time() - started < 1
+
+
 def test_a_family_ignores_sizes_and_repeats(check):
     cases = [("N <33> <65> <33> N CHECKMULTISIG", "N <data> N CHECKMULTISIG"), ("NOP " * 5000 + "N NOP", "NOP N NOP")]
     check(forms.script_family, "string", cases)
