@@ -1,5 +1,6 @@
 """Picking and matching rows by key, in ways that one very common key cannot overload."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -14,6 +15,7 @@ from blocklag.functions.clock import EARLIEST, LATEST, from_micros
 BROADCAST_KEYS = 1_000_000
 _COPIES_PER_CHUNK = 10_000
 _SALTS = 1024
+_SALTS_PER_TASK = 4
 
 
 class Extent(NamedTuple):
@@ -54,6 +56,29 @@ def salt() -> Column:
     return F.pmod(F.xxhash64("txid"), F.lit(_SALTS)).cast("int").alias("salt")
 
 
+def salt_across_tasks(rows: DataFrame, *spread_by: Column | str) -> Column:
+    """Like `salt`, but following from `spread_by`, and with just enough values to reach every task of a shuffle."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS_PER_TASK * tasks)).cast("int")
+
+
+def looked_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int, spread_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """A left, inner or semi join with `table`, which has one narrow row per key and at most `table_rows` rows.
+
+    A table that is small enough is broadcast. Otherwise the rows are salted by `spread_by` and each entry is copied to
+    just the salts that occur with its key, so a key that holds a third of `rows` is shared by all tasks. `rows` is then
+    read twice, and should be cheap to read.
+    """
+    if table_rows <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    name = f"salt_{uuid.uuid4().hex}"
+    salted = rows.withColumn(name, salt_across_tasks(rows, spread_by))
+    entries = salted.select(*keys, name).distinct().join(table, list(keys))
+    return salted.join(entries, [*keys, name], how).drop(name)
+
+
 def first_by_seq(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row with the lowest `seq` for each key. Each task sends on one row per key, however many it read."""
     others = [name for name in rows.columns if name not in keys]
