@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from blocklag.llm.frames import looked_up
+from blocklag.operators.keyed import looked_up
 from blocklag.runtime import materialize
 
 
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Large star: every link moves on to the parent of its smaller end.
         moved = Observation()
         shortened = materialize(
-            looked_up(links, parents, "peer", count, F.col("node"))
+            looked_up(links, parents, ["peer"], count, "node")
             .observe(moved, F.count("parent").alias("links"))
             .select("node", F.coalesce("parent", "peer").alias("peer")),
             "links",
@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         fork_count = forks.count()
         if not fork_count and not moved.get["links"]:
             return links.withColumnRenamed("peer", "root")
-        handed_over = looked_up(shortened, forks, "node", fork_count, F.col("peer")).select(
+        handed_over = looked_up(shortened, forks, ["node"], fork_count, "peer").select(
             F.when(F.col("peer") > F.col("lowest"), F.col("peer")).otherwise(F.col("node")).alias("node"),
             F.coalesce("lowest", "peer").alias("peer"),
         )

@@ -5,9 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocklag.operators import keyed
-
-_SALTS = 4096
+from blocklag.operators.keyed import with_costly_column
 
 
 def unused_name() -> str:
@@ -18,24 +16,10 @@ def unused_name() -> str:
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Compute a struct once per row and add its fields as columns, replacing columns of the same names."""
     name = unused_name()
-    rows = keyed.with_costly_column(rows, name, record)
+    rows = with_costly_column(rows, name, record)
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def looked_up(rows: DataFrame, table: DataFrame, key: str, table_rows: int, spread_by: Column) -> DataFrame:
-    """Left join with `table`, which has one narrow row per `key` and at most `table_rows` rows.
-
-    A table that is small enough is broadcast. Otherwise the rows of each key are salted by `spread_by` and its entry is
-    copied to just the salts that occur, so a key that holds a third of `rows` is shared by all tasks.
-    """
-    if table_rows <= keyed.BROADCAST_KEYS:
-        return rows.join(F.broadcast(table), key, "left")
-    salt = unused_name()
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    entries = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(entries, [key, salt], "left").drop(salt)
-
-
 def total_before(size: str, *order: str) -> Column:
     """The sum of `size` over the earlier rows of a summary that has a row per partition or file, and so is small."""
     earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

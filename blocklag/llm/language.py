@@ -102,12 +102,13 @@ def fit_language_model(
     return _calibrated(model, *_snippets(held_back, _CALIBRATION_SNIPPETS, random))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Add `lang_pred`, its calibrated probability `score`, and `rejected`, judged from the whole `text` alone.
 
     A text that is null or has no letter is `und`, with score 0, and rejected. Any other gets the likeliest language,
-    the first in alphabetical order on a tie, and is rejected if the score is below `min_score`. Rows are independent,
-    so repeats stay repeats and an empty table stays empty. Columns with the added names are replaced.
+    the first in alphabetical order on a tie, and is rejected if the score is below `min_score`: by default, if the
+    prediction is more likely wrong than right. Rows are independent, so repeats stay repeats and an empty table stays
+    empty. Columns with the added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

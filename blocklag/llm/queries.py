@@ -54,9 +54,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against those labelled as good, and whether resampling keeps it."""
-    docs = read_table(spark, data_dir, "documents")
-    log_ratios = resampling.fit_log_ratios(resampling.labelled_good(docs, read_table(spark, data_dir, "labels")), docs)
-    return resampling.gumbel_top_k(resampling.with_log_weight(docs, log_ratios).select("doc_id", "log_weight"))
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return resampling.resample_towards_good(docs, labels, ["doc_id"])
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

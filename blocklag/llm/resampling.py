@@ -5,20 +5,21 @@ importance weight is the ratio of its likelihoods under them. Adding Gumbel nois
 k draws k documents without replacement in proportion to their weights.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.llm.arrays import byte_table, flat_bytes, places_within, row_sums, sliced, sliced_udf, translated
-from blocklag.llm.frames import uniform
+from blocklag.llm.frames import uniform, unused_name
 from blocklag.llm.words import whole_text
 from blocklag.operators.keyed import broadcast_if_few
 from blocklag.runtime import materialize
 
 BUCKET_BITS = 16
+PASSAGE_TOKENS = 64
 
 _BLANK, _WORD, _MARK = 0, 1, 2
 _BYTE_KINDS = byte_table(
@@ -28,6 +29,22 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_WEIGHTS = np.cumprod(np.full(64, _MIXER))
 _DITTO = np.uint64(1)
 _SELECTION_BINS = 4096
+_FEATURES_PER_TOKEN = 2
+_LABEL_NOISE = 0.05
+
+
+def resample_towards_good(docs: DataFrame, labels: DataFrame, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
+    """The `columns` of all rows, `doc_id` among them, with `log_weight`, `sampling_key` and `kept` as defined below.
+
+    The target is the documents that some row of `labels` gives a `quality` of 1, and the raw corpus is all of `docs`.
+    """
+    good = labels.where("quality = 1").select("doc_id")
+    target = docs.select("doc_id", "text").join(broadcast_if_few(good, good.count()), "doc_id", "left_semi")
+    weight = log_weight(docs.sparkSession, fit_log_ratios(target, docs))
+    name = unused_name()
+    weighted = docs.select(*columns, weight.alias(name)).drop("log_weight").withColumnRenamed(name, "log_weight")
+    weighted = materialize(weighted, "weighted")
+    return gumbel_top_k(weighted, sample_size(weighted, labels))
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, prior_count: float = 10.0) -> np.ndarray:
@@ -63,40 +80,49 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, prior_count: float = 10.0)
     return np.log((in_target + prior_count) / (expected + prior_count))
 
 
-def with_log_weight(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add or replace `log_weight`, the log of the importance weight of the whole `text`; null if it has no token."""
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
+def log_weight(spark: SparkSession, log_ratios: np.ndarray, passage_tokens: int = PASSAGE_TOKENS) -> Column:
+    """The log of the importance weight of the whole `text`; null if it is null or blank.
+
+    A longer text than `passage_tokens` gets the weight of its average passage of that length. Otherwise length alone
+    would push every long text to one end of the ranking.
+    """
+    shared = spark.sparkContext.broadcast(log_ratios)
 
     def weigh(texts: pa.Array) -> pa.Array:
         buckets, bounds = _features(texts)
-        return pa.array(row_sums(shared.value[buckets], bounds), mask=np.diff(bounds) == 0)
+        passages = np.diff(bounds) / (_FEATURES_PER_TOKEN * passage_tokens)
+        return pa.array(row_sums(shared.value[buckets], bounds) / np.maximum(passages, 1), mask=passages == 0)
 
-    return docs.withColumn("log_weight", sliced_udf(weigh, "double")(whole_text("text")))
+    return sliced_udf(weigh, "double")(whole_text("text"))
 
 
-def gumbel_top_k(weighted: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def sample_size(weighted: DataFrame, labels: DataFrame) -> int:
+    """How many rows weigh more than halfway from the heaviest labelled as bad to the lightest labelled as good.
+
+    A twentieth of each is discounted as mislabelled. Without labels of both kinds, it is all rows that have a weight.
+    """
+    labelled = weighted.select("doc_id", "log_weight").distinct().join(labels.select("doc_id", "quality"), "doc_id")
+    ends = (
+        F.percentile_approx(F.when(F.col("quality") == quality, F.col("log_weight")), share)
+        for quality, share in ((0, 1 - _LABEL_NOISE), (1, _LABEL_NOISE))
+    )
+    halfway = labelled.agg(F.coalesce(sum(ends) / 2, F.lit(-np.inf))).first()[0]
+    return weighted.where(F.col("log_weight") >= halfway).count()
+
+
+def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add `sampling_key`, which is `log_weight` plus Gumbel noise, and `kept` for the `k` rows with the highest keys.
 
-    By default `k` is the number of rows that are at least as likely under the target model as under the raw one. The
-    noise follows from `seed`, `doc_id` and the weight, so every run draws the same sample.
+    The noise follows from `seed` and `doc_id`, so every run draws the same sample. `weighted` is read several times,
+    and should be a written table.
 
-    A row without a weight, which is one with a null or blank text, is never kept. Repeated rows have one key and share
-    their fate, so more than `k` are kept if they tie for the last place. Columns with the added names are replaced, and
-    an empty table stays empty. `weighted` is written to scratch space, so pass only the columns that are needed.
+    A row without a weight is never kept. Repeated rows have one key and share their fate, so more than `k` are kept if
+    they tie for the last place. Columns with the added names are replaced, and an empty table stays empty.
     """
-    noise = -F.log(-F.log(uniform(seed, "doc_id", F.round("log_weight", 3))))
-    keyed = materialize(weighted, "weighted").withColumn("sampling_key", F.col("log_weight") + noise)
-    if k is None:
-        k = keyed.where("log_weight >= 0").count()
+    keyed = weighted.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform(seed, "doc_id"))))
     return keyed.withColumn("kept", F.coalesce(_among_highest(keyed, "sampling_key", k), F.lit(False)))
 
 
-def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `text` of the documents that some row of `labels` gives a `quality` of 1: the usual target corpus."""
-    good = labels.where("quality = 1").select("doc_id")
-    return docs.select("doc_id", "text").join(broadcast_if_few(good, good.count()), "doc_id", "left_semi").select("text")
-
-
 def _among_highest(rows: DataFrame, name: str, k: int) -> Column:
     """Whether a value is at least the k-th highest, which histograms of ever narrower ranges find without a sort."""
     value = F.col(name)
@@ -131,7 +157,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     tokens = _mixed(np.where(tokens == previous(tokens), _DITTO, tokens))
     hashes = np.stack([tokens, _mixed(previous(tokens) * _MIXER + tokens)], axis=1)
-    return (hashes.ravel() >> np.uint64(64 - BUCKET_BITS)).view(np.int64), 2 * bounds
+    return (hashes.ravel() >> np.uint64(64 - BUCKET_BITS)).view(np.int64), _FEATURES_PER_TOKEN * bounds
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

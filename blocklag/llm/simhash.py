@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from blocklag.llm.arrays import bounds_of, row_sums, sliced_udf, spans
 from blocklag.llm.components import connected_components, spanning_stars
-from blocklag.llm.frames import looked_up, unused_name
+from blocklag.llm.frames import unused_name
 from blocklag.llm.words import whole_text
-from blocklag.operators.keyed import broadcast_if_few
+from blocklag.operators.keyed import broadcast_if_few, looked_up
 from blocklag.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -56,7 +56,7 @@ def near_duplicate_groups(
     """
     prints = _fingerprints(docs, shingle_words)
     groups = _groups(prints, max_distance)
-    return looked_up(prints, groups, "fingerprint", groups.count(), F.col("row")).select(
+    return looked_up(prints, groups, ["fingerprint"], groups.count(), "row").select(
         F.col("row.doc_id"),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.coalesce("first_row", "row")["doc_id"].alias("component_id"),
@@ -75,7 +75,7 @@ def drop_near_duplicates(
     groups = _groups(prints, max_distance)
     # Only rows that go, and rows that stay but are there several times, need to be found again.
     contested = materialize(
-        looked_up(prints, groups, "fingerprint", groups.count(), F.col("row"))
+        looked_up(prints, groups, ["fingerprint"], groups.count(), "row")
         .where(F.col("first_row").isNotNull())
         .groupBy("row")
         .agg(F.every(F.col("row") == F.col("first_row")).alias("stays"), F.count("*").alias("copies"))
@@ -83,7 +83,7 @@ def drop_near_duplicates(
         "contested-rows",
     )
     row, stays = unused_name(), unused_name()
-    verdicts = broadcast_if_few(contested.select(F.col("row").alias(row), F.col("stays").alias(stays)), contested.count())
+    verdicts = broadcast_if_few(contested.select("row", "stays").toDF(row, stays), contested.count())
     keyed = docs.withColumn(row, _row_key())
     if contested.where("copies > 1").isEmpty():
         return keyed.join(verdicts, row, "left_anti").drop(row)
@@ -110,7 +110,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_
 
     own, other = F.pmod(F.xxhash64("fingerprint"), "blocks"), F.col("other")
     tiles = (
-        looked_up(postings, crowded, "shard", crowded.count(), F.col("fingerprint"))
+        looked_up(postings, crowded, ["shard"], crowded.count(), "fingerprint")
         .fillna({"blocks": 1})
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
@@ -163,7 +163,7 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
         prints.groupBy("fingerprint").agg(F.min("row").alias("row"), F.count("*").alias("rows")), "distinct-prints"
     )
     roots = connected_components(near_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = looked_up(distinct, roots, "fingerprint", roots.count(), F.lit(0))
+    rooted = distinct.join(broadcast_if_few(roots, roots.count()), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = materialize(
         rooted.groupBy("root")
@@ -172,7 +172,7 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
         .drop("rows"),
         "first-rows",
     )
-    grouped = looked_up(rooted, firsts, "root", firsts.count(), F.col("fingerprint"))
+    grouped = looked_up(rooted, firsts, ["root"], firsts.count(), "fingerprint")
     return materialize(grouped.where(F.col("first_row").isNotNull()).select("fingerprint", "first_row"), "groups")
 
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blocklag.llm.arrays import SLICE_BYTES
-from blocklag.llm.frames import looked_up
 from blocklag.llm.task_files import new_folder, open_file, published
 from blocklag.llm.words import whole_text
+from blocklag.operators.keyed import looked_up
 from blocklag.runtime import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -76,7 +76,7 @@ def write_pages(
         .drop("copies"),
         "repeated-payloads",
     )
-    matched = looked_up(captures, repeated, "digest", repeated.count(), F.struct("page_id", "url"))
+    matched = looked_up(captures, repeated, ["digest"], repeated.count(), F.struct("page_id", "url"))
     records = matched.select(_record_text(captured_at or datetime.now(timezone.utc)))
     records.write.option("zlib.compress.level", "BEST_SPEED").text(folder, compression="gzip", lineSep=_RECORD_END)
 

@@ -12,13 +12,17 @@ from tests.llm.support import odd_documents, prose, table, with_clashes
 from tests.support.compare import records, tuples
 
 WEIGHTED = "doc_id long, log_weight double"
+LABELS = "doc_id long, quality int"
 
 
 def test_a_weight_is_the_ratio_of_the_two_models_likelihoods(spark):
     target, raw = table(spark, [(1, "a b")]), table(spark, [(1, "a b"), (2, "a c"), (3, None)])
-    weights = tuples(resampling.with_log_weight(raw, resampling.fit_log_ratios(target, raw, prior_count=1)).drop("text"))
+    ratios = resampling.fit_log_ratios(target, raw, prior_count=1)
+    weights = tuples(raw.select("doc_id", resampling.log_weight(spark, ratios)))
     # "a" and the pair that it ends are as common in both corpora; each other feature is expected half a time.
     assert weights == [(1, pytest.approx(2 * math.log(2 / 1.5))), (2, pytest.approx(2 * math.log(1 / 1.5))), (3, None)]
+    per_token = target.select(resampling.log_weight(spark, ratios, passage_tokens=1)).first()[0]
+    assert per_token == pytest.approx(math.log(2 / 1.5))
 
 
 def test_junk_goes_and_unseen_prose_stays_among_odd_rows(spark):
@@ -26,8 +30,8 @@ def test_junk_goes_and_unseen_prose_stays_among_odd_rows(spark):
     spoil = [str.upper, lambda text: text.replace(" ", "### "), lambda text: re.sub(r"(\w+ )", r"\1" * 8, text)]
     junk = [(2000 + seed, spoil[seed % 3](prose(500 + seed, 200))) for seed in range(90)]
     raw = with_clashes(table(spark, good + junk + odd_documents()), "log_weight sampling_key kept bucket count")
-    ratios = resampling.fit_log_ratios(table(spark, good[:150]), raw)
-    rows = tuples(resampling.gumbel_top_k(resampling.with_log_weight(raw, ratios)).select("doc_id", "kept"))
+    labels = [(doc_id, int(doc_id < 2000)) for doc_id, _ in good[:150] + junk[:30]] + [(None, 1), (1200, None)]
+    rows = tuples(resampling.resample_towards_good(raw, table(spark, labels, LABELS)).select("doc_id", "kept"))
     kept = dict(rows)
     assert len(rows) == raw.count()
     assert all(kept[doc_id] for doc_id, _ in good) and not any(kept[doc_id] for doc_id, _ in junk)
@@ -48,22 +52,20 @@ def test_repeated_rows_that_tie_for_the_last_place_all_stay(spark):
 
 
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
-    weighted = spark.range(100_000).select(F.col("id").alias("doc_id"), F.log(F.col("id") % 2 * 2 + 1).alias("log_weight"))
+    weighted = spark.range(100_000).selectExpr("id AS doc_id", "ln(if(id % 2 = 1, 3, 1)) AS log_weight")
     heavy_share = resampling.gumbel_top_k(weighted, 2000).where("kept").agg(F.avg(F.col("doc_id") % 2)).first()[0]
     assert heavy_share == pytest.approx(0.75, abs=0.03)
 
 
-def test_empty_corpora_give_even_weights_and_an_empty_sample(spark):
-    nothing, something = table(spark, []), table(spark, [(1, "some text")])
-    assert not resampling.fit_log_ratios(nothing, something).any()
-    ratios = resampling.fit_log_ratios(nothing, nothing)
-    assert records(resampling.gumbel_top_k(resampling.with_log_weight(nothing, ratios))) == []
+def test_without_labels_all_texts_stay_and_an_empty_table_stays_empty(spark):
+    for rows, kept in (([], []), ([(1, "some text"), (2, " ")], [(1, True), (2, False)])):
+        sampled = resampling.resample_towards_good(table(spark, rows), table(spark, [], LABELS))
+        assert tuples(sampled.select("doc_id", "kept")) == kept
 
 
 def test_labels_that_the_models_never_saw_are_matched(spark, sample_dir):
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    ratios = resampling.fit_log_ratios(resampling.labelled_good(docs, labels.where("doc_id % 2 = 0")), docs)
-    sampled = resampling.gumbel_top_k(resampling.with_log_weight(docs, ratios))
+    sampled = resampling.resample_towards_good(docs, labels.where("doc_id % 2 = 0"))
     held_out = tuples(sampled.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", "kept"))
     assert np.mean([kept for quality, kept in held_out if quality]) > 0.95
     assert np.mean([kept for quality, kept in held_out if not quality]) < 0.1
