@@ -21,10 +21,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample towards the documents labelled as good. With no such document, all that have a token are kept."""
-    log_ratios = resampling.fit_log_ratios(resampling.labelled_good(docs, read_table(spark, sf_dir, "labels")), docs)
-    weighted = resampling.with_log_weight(_boxed(docs), log_ratios).drop("text")
-    return resampling.gumbel_top_k(weighted).where("kept").select("doc.*")
+    """Resample towards the documents labelled as good. Without both good and bad labels, all but blank ones stay."""
+    labels = read_table(spark, sf_dir, "labels")
+    return resampling.resample_towards_good(_boxed(docs), labels, ["doc_id", "doc"]).where("kept").select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
