@@ -17,6 +17,8 @@ FORMATS = ("parquet", "json")
 # Spark's default JSON timestamps stop at milliseconds. Bytes are written as base64.
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _JSON_READ_OPTIONS = {"columnNameOfCorruptRecord": "unreadable", "timeZone": "UTC"}
+# By default Spark silently skips files dated a week before the newest, as those of a backlog moved into place are.
+_NEVER_TOO_OLD = "3650000d"
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,8 @@ class Landing:
         return dict(zip(tables, scans))
 
     def stream(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The rows that `load` gives, as a stream that picks up files as they land."""
-        reader = spark.readStream
+        """The rows that `load` gives, as a stream that picks up files as they land, however they are dated."""
+        reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
         if self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return self._load(reader, table)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blocklag.functions.clock import interval_text
 from blocklag.operators import feed
 from blocklag.operators.keyed import absent_from, extent_of, latest_versions, stacked
 from blocklag.plans.routing import ANNOUNCEMENTS
@@ -41,28 +40,14 @@ def read_live_pane(spark: SparkSession, location: str, at: datetime) -> DataFram
 
 
 def start_activity(
-    spark: SparkSession,
-    landing: Landing,
-    location: str,
-    checkpoint: str,
-    every: timedelta | None = None,
-    forget_after: timedelta | None = None,
+    spark: SparkSession, landing: Landing, location: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Count each announcement once in each of its sliding windows, however late it is.
 
-    Streaming state cannot do that well: it would keep a row per message for ever, and send all copies of one
-    message to one task. So the messages counted so far are kept in a table by day. Where messages `forget_after`
-    behind the latest may be ignored, Spark's watermarked state does the work instead and that table is not kept.
+    The messages counted so far are kept in a table by day, of which a batch reads only the span that it arrived in.
     """
     timed = _announcements(spark, landing).where("sent_at IS NOT NULL").drop("id", "kind")
-    if forget_after is None:
-        return start(timed, TableSink(location, _count_new, (ACTIVITY, COUNTED_MESSAGES)), checkpoint, every)
-
-    def record(tables: TableSet, changed: DataFrame) -> None:
-        tables.commit(Write(ACTIVITY, versioned(changed, tables)))
-
-    recent = timed.withWatermark("sent_at", interval_text(forget_after)).dropDuplicates(["seq", "sent_at"])
-    return start(feed.activity(recent), TableSink(location, record, [ACTIVITY]), checkpoint, every)
+    return start(timed, TableSink(location, _count_new, (ACTIVITY, COUNTED_MESSAGES)), checkpoint, every)
 
 
 def read_activity(spark: SparkSession, location: str) -> DataFrame:
