@@ -14,10 +14,10 @@ from blocklag.functions.amounts import satoshis
 from blocklag.functions.arithmetic import exact_mean, floor_div
 from blocklag.functions.clock import SECOND_US, elapsed_us, micros
 from blocklag.functions.hashes import from_display_id
-from blocklag.operators.keyed import stacked, with_costly_column
+from blocklag.operators.keyed import join_matching_nulls, salt_across_tasks, stacked, with_costly_column
 from blocklag.rules import FEE_LOOKUP_TIMEOUT
+from blocklag.sources.schemas import FEE_COLUMNS
 
-FEE_COLUMNS = ("extra", "fee", "priority")
 _PREFERENCE = ("polled_at", "coins", "priority")
 
 
@@ -41,22 +41,27 @@ def with_first_listing(
     A range join would pair every sighting of a stuck transaction with every poll that lists it. Instead both
     sides are sorted together, latest first, and a running minimum carries the next listing back in time. The
     sort is per transaction and short cell of time; a listing near the start of a cell also serves the one before.
+    A flood within one cell is salted over all tasks, and each salt gets a copy of the cell's few listings.
     """
     timeout_us = micros(timeout)
     cell_us = max(4 * timeout_us, SECOND_US)
     polled_us, seen_us = F.unix_micros("polled_at"), F.unix_micros("seen_at")
     carried = [name for name in poll_listings.columns if name not in ("txid", *_PREFERENCE)]
 
-    asks = sightings.withColumn("cell", floor_div(seen_us, cell_us))
+    salt = salt_across_tasks(sightings, *sightings.columns)
+    asks = sightings.withColumns({"cell": floor_div(seen_us, cell_us), "salt": salt})
     answers = poll_listings.select(
         "txid",
         F.explode(F.sequence(floor_div(polled_us - timeout_us, cell_us), floor_div(polled_us, cell_us))).alias("cell"),
         F.struct(*_PREFERENCE, *carried).alias("listing"),
     )
-    from_then_on = Window.partitionBy("txid", "cell").orderBy(F.coalesce("seen_at", "listing.polled_at").desc())
+    # `distinct` or a plain join would be optimised into this use of `asks`, which would then need a scan of its own.
+    salts = asks.groupBy("txid", "cell", "salt").count().where("count > 0").drop("count")
+    wanted_answers = join_matching_nulls(salts, answers, ["txid", "cell"])
+    from_then_on = Window.partitionBy("txid", "cell", "salt").orderBy(F.coalesce("seen_at", "listing.polled_at").desc())
     in_time = elapsed_us("seen_at", "listing.polled_at") <= timeout_us
     return (
-        stacked(asks, answers)
+        stacked(asks, wanted_answers)
         .withColumn("listing", F.min("listing").over(from_then_on))
         .where("seen_at IS NOT NULL")
         .select(*sightings.columns, F.when(in_time, F.col("listing")).alias("listing"))

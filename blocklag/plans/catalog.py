@@ -8,7 +8,7 @@ from blocklag.functions.scripts import kind_from_counts
 from blocklag.operators import lifecycle, weekly
 from blocklag.rules import DEFAULT_KIND, KINDS, REPORT_WINDOW
 from blocklag.sources.schemas import STORED, TX_FEATURES
-from blocklag.sources.store import History, open_store
+from blocklag.sources.store import History, open_store, read_stored
 from blocklag.sources.tableset import TableSet
 
 VIEWS = (
@@ -68,7 +68,7 @@ def register_store(spark: SparkSession, location: str, as_of: datetime) -> None:
 def register_tables(store: TableSet) -> None:
     """Offer the five stored tables under their names."""
     for table in STORED:
-        store.read(table).createOrReplaceTempView(table.name)
+        read_stored(store, table).createOrReplaceTempView(table.name)
 
 
 def register_views(history: History, totals: DataFrame, as_of: datetime) -> None:

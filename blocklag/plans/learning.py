@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blocklag.models import linear, predictors
 from blocklag.rules import PENDING_HORIZON
-from blocklag.sources.schemas import TXOUTS, TXS
-from blocklag.sources.store import History, open_store
+from blocklag.sources.schemas import TXOUTS
+from blocklag.sources.store import History, open_store, read_txs
 
 MODELS = ("wait", "forgotten", "bulletin")
 
@@ -28,7 +28,7 @@ def train(spark: SparkSession, model: str, store_location: str, as_of: datetime,
 def score(spark: SparkSession, model: str, store_location: str, since: datetime, model_path: str) -> DataFrame:
     """The transactions first seen from `since` on, with what the saved model says of each."""
     store = open_store(spark, store_location)
-    txs = store.read(TXS, since).drop("raw")
+    txs = read_txs(store, since).drop("raw")
     return {
         "wait": lambda: predictors.score_waits(txs, linear.load_regression(model_path)),
         "forgotten": lambda: predictors.score_forgotten(txs, linear.load_classifier(model_path)),

@@ -73,6 +73,7 @@ OBSERVED = (TX_OBSERVATIONS, BLOCK_OBSERVATIONS, MEMPOOL_SNAPSHOTS)
 
 # The store.
 
+FEE_COLUMNS = ("extra", "fee", "priority")
 TXS = Table(
     "txs",
     {
@@ -107,9 +108,17 @@ BLOCKS = Table("blocks", {"hash": "binary", "firstseen": "timestamp", "prevhash"
 RELATIONS = Table("relations", {"txid": "binary", "block": "binary"}, period_days=TXS.period_days)
 STORED = (TXS, TX_FEATURES, TXOUTS, BLOCKS, RELATIONS)
 
-# Links arrive without a date. Compaction files them under the week of their transaction by writing them in this form.
+# Links have no date. Written in this form they are filed under their transaction's week, or under any later one.
 FILED_RELATIONS = replace(RELATIONS, columns={**RELATIONS.columns, "firstseen": "timestamp"}, dated_by="firstseen")
 
+# Fees that arrived after their transaction was stored. They override those in `txs` until compaction folds them in.
+LATE_FEES = replace(
+    TXS,
+    name="late_fees",
+    columns={name: TXS.columns[name] for name in ("txid", "firstseen", *FEE_COLUMNS)} | {"version": "bigint"},
+    key=("txid", "firstseen"),
+)
+
 REPORTS = Table("reports", {"key": "string", "value": "string"}, key=("key",))
 UNREADABLE_LINES = Table("unreadable_lines", {"source": "string", "line": "string"}, key=("source", "line"))
 

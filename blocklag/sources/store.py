@@ -9,10 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from blocklag.functions.clock import EARLIEST
+from blocklag.operators.fees import with_fees_replaced
+from blocklag.operators.keyed import latest_versions
 from blocklag.sources.landing import Landing, read_table
-from blocklag.sources.schemas import BLOCKS, RELATIONS, STORED, TXS, Table
+from blocklag.sources.schemas import BLOCKS, LATE_FEES, RELATIONS, STORED, TXS, Table
 from blocklag.sources.tableset import TableSet
 
+# The mark by which an ingest stream knows that it remembers exactly the keys that the store has.
+INGEST_MEMORY = "ingest memory"
+
 
 class History(NamedTuple):
     """Transactions, the links from transactions to blocks, and blocks."""
@@ -30,7 +35,7 @@ class History(NamedTuple):
     def of_store(cls, store: TableSet, since: datetime = EARLIEST) -> History:
         """Read the three from a store, without the transactions first seen before `since` and their filed links."""
         relations = store.read_folders(RELATIONS, store.folders(RELATIONS, since))
-        return cls(store.read(TXS, since), relations, store.read(BLOCKS))
+        return cls(read_txs(store, since), relations, store.read(BLOCKS))
 
 
 def open_store(spark: SparkSession, location: str) -> TableSet:
@@ -41,6 +46,25 @@ def open_store(spark: SparkSession, location: str) -> TableSet:
     return store
 
 
+def open_to_change_keys(spark: SparkSession, location: str) -> TableSet:
+    """Open a store for a batch job that adds or removes keys. Its commit tells an ingest stream to look them up anew."""
+    return open_store(spark, location).marked(INGEST_MEMORY, 0)
+
+
+def read_txs(store: TableSet, since: datetime = EARLIEST) -> DataFrame:
+    """The transactions first seen from `since` on, with any late fees applied."""
+    txs = store.read(TXS, since)
+    if not store.folders(LATE_FEES, since):
+        return txs
+    late_fees = latest_versions(store.read(LATE_FEES, since), LATE_FEES.key)
+    return with_fees_replaced(txs, late_fees, LATE_FEES.key).select(txs.columns)
+
+
+def read_stored(store: TableSet, table: Table) -> DataFrame:
+    """All of one of the five tables, as its users should see it."""
+    return read_txs(store) if table is TXS else store.read(table)
+
+
 def adopt_store(spark: SparkSession, folder: str, location: str, tables: Iterable[Table] = STORED) -> TableSet:
     """Start a store at `location` on the Parquet tables in `folder`, without copying or checking them.
 
