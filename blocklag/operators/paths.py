@@ -4,10 +4,10 @@ Both operators work on pointers: rows saying that `top` lies `steps` above `node
 `top` and travel with it. Every pass is written to shared scratch space, so a lost executor costs one pass.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocklag.operators.keyed import stacked
+from blocklag.operators.keyed import looked_up, stacked
 from blocklag.runtime import materialize
 
 # Each pass multiplies the reach of a pointer by this much.
@@ -20,17 +20,21 @@ def climb(pointers: DataFrame) -> list[DataFrame]:
     """Follow a forest, given as one pointer per non-root node, to its roots by pointer jumping.
 
     Returns `pointers` followed by their state after each pass; in the last every `top` is a root. `pointers` is
-    read several times, so it should be a cheap view of a written table.
+    read several times, so it should be a cheap view of a written table. A finished pointer is not written again.
     """
-    passes = [pointers.withColumn("rooted", F.lit(False))]
+    count, passes, finished = pointers.count(), [pointers], []
+    climbing = pointers.withColumn("rooted", F.lit(False))
     for _ in range(_MAX_PASSES):
-        current = passes[-1]
-        climbing = current.where("NOT rooted")
+        reached = climbing
         for _ in range(_STRIDE - 1):
-            climbing = _hop(climbing, current)
-        passes.append(materialize(stacked(current.where("rooted"), climbing), "pointers"))
-        if passes[-1].where("NOT rooted").isEmpty():
-            return [so_far.drop("rooted") for so_far in passes]
+            # A pointer that finds no other above it has reached a root. Any other takes on `rooted` with its new top.
+            reached = _extend(climbing.withColumn("rooted", F.lit(True)), stacked(reached, *finished), count)
+        reached = materialize(reached, "pointers")
+        climbing = reached.where("NOT rooted")
+        passes.append(stacked(reached, *finished).drop("rooted"))
+        finished.append(reached.where("rooted"))
+        if climbing.isEmpty():
+            return passes
     raise ValueError("the pointers contain a cycle")
 
 
@@ -50,59 +54,45 @@ def with_ancestors(nodes: DataFrame, passes: list[DataFrame]) -> DataFrame:
     return with_root.select(F.explode(F.array_compact(F.array("node", "top"))).alias("node")).distinct()
 
 
-def best_paths(edges: DataFrame, rank: Column) -> DataFrame:
-    """For every node that has a parent, the pointer to a root with the lowest `rank`.
+def longest_paths(edges: DataFrame) -> DataFrame:
+    """For every node that has a parent, the longest pointer to a root.
 
     `edges` holds one pointer per node and parent, of an acyclic graph in which no node has very many parents.
-    `rank` must order two pointers the same way after both grow by the same steps.
 
     Runs of single parents are climbed once. Each node with several parents then picks one, the resulting
     forest is climbed, and the picks are revised until none improves (policy iteration).
     """
     columns = edges.columns
     counted = materialize(edges.selectExpr("*", "count(*) OVER (PARTITION BY node) AS parents"), "edges")
+    count = counted.count()
     runs = climb(counted.where("parents = 1").select(columns))[-1]
-    forks = _extend(counted.where("parents > 1").select(columns), runs)
+    forks = _extend(counted.where("parents > 1").select(columns), runs, count)
 
-    options = _choose(forks.withColumns({"option": F.struct(*columns), "chosen": F.lit(False)}), rank)
+    options = _choose(forks.withColumns({"option": F.struct(*columns), "chosen": F.lit(False)}))
     settled = runs.limit(0)
     while not options.where("switched").isEmpty():
         settled = climb(options.where("chosen").select("option.*"))[-1]
-        options = _choose(_extend(options.select("option.*", "option", "chosen"), settled), rank)
-    return stacked(_extend(runs, settled), settled)
+        options = _choose(_extend(options.select("option.*", "option", "chosen"), settled, count))
+    return stacked(_extend(runs, settled, count), settled)
 
 
-def _choose(offers: DataFrame, rank: Column) -> DataFrame:
+def _choose(offers: DataFrame) -> DataFrame:
     """Mark each node's best option. A tie keeps the present choice; switching on ties can take a pass per step."""
-    preference = Window.partitionBy("node").orderBy(rank, F.desc("chosen"), "option")
+    preference = Window.partitionBy("node").orderBy(F.desc("steps"), F.desc("chosen"), "option")
     ranked = offers.withColumn("is_best", F.row_number().over(preference) == 1)
     revised = ranked.selectExpr("option", "is_best AND NOT chosen AS switched", "is_best AS chosen")
     return materialize(revised, "options")
 
 
-def _extend(pointers: DataFrame, above: DataFrame) -> DataFrame:
-    """Continue each pointer along the pointer that `above` has for its top, if any."""
-    joined = pointers.join(_as_upper(above), F.col("top") == F.col("upper_node"), "left")
-    return _continued(joined, F.col("upper_node").isNotNull(), above.columns).select(pointers.columns)
-
-
-def _hop(pointers: DataFrame, above: DataFrame) -> DataFrame:
-    """Like `_extend`, and notes which pointers have reached a root.
-
-    A finished pointer looks up its own node and ignores the answer. Looking up its root would send a whole
-    tree to one task.
-    """
-    lookup = F.when(F.col("rooted"), F.col("node")).otherwise(F.col("top"))
-    joined = pointers.join(_as_upper(above), lookup == F.col("upper_node"), "left")
-    continued = _continued(joined, ~F.col("rooted") & F.col("upper_node").isNotNull(), above.columns)
-    return continued.withColumn("rooted", F.col("rooted") | F.col("upper_node").isNull()).select(pointers.columns)
-
-
-def _as_upper(pointers: DataFrame) -> DataFrame:
-    return pointers.toDF(*(f"upper_{name}" for name in pointers.columns))
-
-
-def _continued(joined: DataFrame, continues: Column, columns: list[str]) -> DataFrame:
-    upper = {name: F.col(f"upper_{name}") for name in columns if name != "node"}
-    upper["steps"] += F.col("steps")
-    return joined.withColumns({name: F.when(continues, value).otherwise(F.col(name)) for name, value in upper.items()})
+def _extend(pointers: DataFrame, above: DataFrame, above_rows: int) -> DataFrame:
+    """Continue each pointer along the pointer that `above` has for its top, if any. Any number may share a top."""
+    upper = F.col("upper")
+    onward = {name: upper[name] for name in above.columns if name != "node"}
+    uppers = above.select(F.col("node").alias("top"), F.struct(*onward).alias("upper"))
+    onward["steps"] += F.col("steps")
+    return looked_up(pointers, uppers, ["top"], above_rows, "node").select(
+        *(
+            F.when(upper.isNotNull(), onward[name]).otherwise(F.col(name)).alias(name) if name in onward else name
+            for name in pointers.columns
+        )
+    )

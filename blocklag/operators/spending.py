@@ -8,7 +8,8 @@ from blocklag.functions.clock import elapsed_us, seconds
 from blocklag.functions.hashes import double_sha256
 from blocklag.functions.wire import spent_outputs
 from blocklag.operators import lifecycle, paths
-from blocklag.operators.keyed import stacked
+from blocklag.operators.keyed import looked_up
+from blocklag.operators.nearest import nearest_sources
 from blocklag.runtime import materialize
 from blocklag.sources.store import History
 
@@ -16,65 +17,76 @@ _OUTPOINT = ["spent_txid", "spent_vout"]
 
 
 def decoded(txs: DataFrame) -> DataFrame:
-    """Each txid with the distinct outputs it `spends`; null where its bytes cannot be decoded."""
-    return txs.select("txid", spent_outputs(F.col("raw")).alias("spends"))
+    """Each txid with the distinct outputs it `spends`, null where its bytes cannot be decoded: the *spenders*.
+
+    `authentic` says whether the bytes hash to the txid.
+    """
+    authentic = double_sha256("raw").eqNullSafe(F.col("txid"))
+    return txs.select("txid", spent_outputs(F.col("raw")).alias("spends"), authentic.alias("authentic"))
 
 
 def conflicts(spenders: DataFrame, relations: DataFrame) -> DataFrame:
-    """One row per output that several `decoded` transactions spend and per such spender."""
-    inputs = spenders.select("txid", F.inline("spends"))
-    contested = inputs.join(_outputs_where(inputs, F.count("*") > 1), _OUTPOINT)
+    """One row per output that several of the stored `spenders` spend and per such spender."""
+    contested = _inputs_where(spenders.select("txid", F.inline("spends")), F.count("*") > 1)
     return lifecycle.with_linked(contested, relations).select(*_OUTPOINT, "txid", "spenders", "linked")
 
 
-def ancestor_depths(txs: DataFrame, relations: DataFrame) -> DataFrame:
+def ancestor_depths(spenders: DataFrame, relations: DataFrame) -> DataFrame:
     """For each unlinked transaction, its unlinked `parents` and the `depth` of its longest such ancestry."""
-    pending = materialize(_trusted_spenders(txs, relations).where("NOT linked"), "pending")
-    edges = _edges(pending, pending.select("txid"))
-    deepest = paths.best_paths(edges, rank=-F.col("steps"))
+    pending = materialize(_with_parents(_trusted(spenders, relations).where("NOT linked")), "pending")
+    named = pending.select("node", F.explode("parents").alias("top"), F.lit(1).cast("long").alias("steps"))
+    edges = looked_up(named, pending.selectExpr("node AS top"), ["top"], pending.count(), "node", "left_semi")
     return (
-        pending.selectExpr("txid AS node")
-        .join(edges.groupBy("node").count(), "node", "left")
-        .join(deepest, "node", "left")
+        pending.join(edges.groupBy("node").count(), "node", "left")
+        .join(paths.longest_paths(edges), "node", "left")
         .selectExpr("node AS txid", "int(coalesce(count, 0)) AS parents", "int(coalesce(steps, 0)) AS depth")
     )
 
 
-def doomed(txs: DataFrame, relations: DataFrame) -> DataFrame:
+def doomed(spenders: DataFrame, relations: DataFrame) -> DataFrame:
     """The unlinked transactions that lost a double spend to a linked one, and all unlinked ones built on them.
 
     `distance` is the fewest spending steps from a loser and `loser_txid` the lowest loser at that distance.
     """
-    spenders = materialize(_trusted_spenders(txs, relations), "spenders")
-    pending = spenders.where("NOT linked").join(_losers(spenders).withColumn("lost", F.lit(True)), "txid", "left")
-    pending = materialize(pending.fillna({"lost": False}), "pending")
-
-    # Paths that reach no loser yet prefer the deepest root. That joins up long chains early, so that
-    # news of a loser far above passes down them in one step.
-    lost, steps = F.col("lost"), F.col("steps")
-    rank = F.struct((~lost).alias("spared"), F.when(lost, steps).otherwise(-steps).alias("length"), "top")
-    nearest = paths.best_paths(_edges(pending.where(~lost), pending.select("txid", "lost")), rank)
-    return stacked(
-        pending.where(lost).selectExpr("txid", "0 AS distance", "txid AS loser_txid"),
-        nearest.where(lost).selectExpr("node AS txid", "int(steps) AS distance", "top AS loser_txid"),
+    trusted = materialize(_trusted(spenders, relations), "spenders")
+    inputs = trusted.select("txid", "linked", F.inline("spends"))
+    raced = _inputs_where(inputs, F.bool_or("linked") & ~F.bool_and("linked"))
+    losers = raced.where("NOT linked").selectExpr("txid AS node", "true AS is_source").distinct()
+    pending = _with_parents(trusted.where("NOT linked")).join(losers, "node", "left").fillna({"is_source": False})
+    return nearest_sources(pending).selectExpr("node AS txid", "int(steps) AS distance", "source AS loser_txid")
+
+
+def unspent(txouts: DataFrame, spenders: DataFrame, relations: DataFrame) -> DataFrame:
+    """The outputs of linked transactions that no linked one spends, with their number of `pending_spenders`."""
+    claims = (
+        _trusted(spenders, relations)
+        .select("linked", F.inline("spends"))
+        .groupBy(F.col("spent_txid").alias("txid"), F.col("spent_vout").alias("vout"))
+        .agg(F.bool_or("linked").alias("spent"), F.count("*").alias("claims"))
+    )
+    return (
+        txouts.join(claims, ["txid", "vout"], "left")
+        .where("spent IS NOT TRUE")
+        .join(relations.select("txid").distinct(), "txid", "left_semi")
+        .select(*txouts.columns, F.zeroifnull("claims").alias("pending_spenders"))
     )
 
 
-def waits_behind_parents(history: History) -> DataFrame:
+def waits_behind_parents(history: History, spenders: DataFrame) -> DataFrame:
     """Per kind: its confirmed transactions, how many arrived before a parent's block, and the wait that took up.
 
     A transaction is held from its arrival until the last of its stored parents has a block, or it has one itself.
     """
-    with_spends = history._replace(txs=history.txs.withColumn("spends", spent_outputs(F.col("raw"))))
-    mined = lifecycle.first_waits(with_spends).select("txid", "kind", "firstseen", "block_seen", "wait_us", "spends")
-    mined = materialize(mined.where("block_seen IS NOT NULL"), "mined")
+    mined = lifecycle.first_waits(history).select("txid", "kind", "firstseen", "block_seen", "wait_us")
+    mined = mined.where("block_seen IS NOT NULL").join(spenders.select("txid", "spends.spent_txid"), "txid", "left")
+    mined = materialize(mined, "mined")
 
     wait_us, held_us = F.col("wait_us"), F.col("held_us")
+    per_parent = mined.where(lifecycle.is_confirmed(wait_us)).withColumn("spent_txid", F.explode_outer("spent_txid"))
+    parents = mined.selectExpr("txid AS spent_txid", "block_seen AS parent_mined")
     until_last_parent = F.greatest(elapsed_us("firstseen", F.max("parent_mined")), F.lit(0))
     return (
-        mined.where(lifecycle.is_confirmed(wait_us))
-        .withColumn("parent", F.explode_outer("spends.spent_txid"))
-        .join(mined.selectExpr("txid AS parent", "block_seen AS parent_mined"), "parent", "left")
+        looked_up(per_parent, parents, ["spent_txid"], mined.count(), "txid")
         .groupBy("txid", "kind", "firstseen", "wait_us")
         .agg(F.least(until_last_parent, wait_us).alias("held_us"))
         .groupBy("kind")
@@ -88,32 +100,18 @@ def waits_behind_parents(history: History) -> DataFrame:
     )
 
 
-def _trusted_spenders(txs: DataFrame, relations: DataFrame) -> DataFrame:
-    """`decoded` with `linked`, ignoring bytes that do not hash to their txid. That rules out cycles of spends.
+def _trusted(spenders: DataFrame, relations: DataFrame) -> DataFrame:
+    """`spenders` with `linked`, ignoring bytes that do not hash to their txid. That rules out cycles of spends."""
+    return lifecycle.with_linked(spenders.selectExpr("txid", "if(authentic, spends, NULL) AS spends"), relations)
 
-    Decoding comes before the join, so that the bytes are never shuffled.
-    """
-    authentic = F.when(double_sha256("raw") == F.col("txid"), F.col("raw"))
-    return lifecycle.with_linked(decoded(txs.withColumn("raw", authentic)), relations)
 
+def _with_parents(spenders: DataFrame) -> DataFrame:
+    parents = F.coalesce(F.array_distinct("spends.spent_txid"), F.array())
+    return spenders.select(F.col("txid").alias("node"), parents.alias("parents"))
 
-def _outputs_where(inputs: DataFrame, condition: Column) -> DataFrame:
-    """The outputs whose `inputs` meet an aggregate condition, with their number of `spenders`.
 
-    They are written out so that the join back is planned on their true size: a broadcast while they are few,
-    and otherwise a join of two plain scans, in which adaptive execution splits a much-spent output.
-    """
+def _inputs_where(inputs: DataFrame, condition: Column) -> DataFrame:
+    """The `inputs` of the outputs whose inputs together meet `condition`, with the output's number of `spenders`."""
     outputs = inputs.groupBy(*_OUTPOINT).agg(F.count("*").alias("spenders"), condition.alias("wanted"))
-    return materialize(outputs.where("wanted").drop("wanted"), "outputs")
-
-
-def _losers(spenders: DataFrame) -> DataFrame:
-    inputs = spenders.select("txid", "linked", F.inline("spends"))
-    raced = _outputs_where(inputs, F.bool_or("linked") & ~F.bool_and("linked"))
-    return inputs.where("NOT linked").join(raced, _OUTPOINT, "left_semi").select("txid").distinct()
-
-
-def _edges(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """A pointer from each of the `decoded` children to each of `parents` that it spends from."""
-    named = children.select(F.col("txid").alias("node"), F.explode(F.array_distinct("spends.spent_txid")).alias("top"))
-    return named.join(parents.withColumnRenamed("txid", "top"), "top").withColumn("steps", F.lit(1).cast("long"))
+    outputs = materialize(outputs.where("wanted").drop("wanted"), "outputs")
+    return looked_up(inputs, outputs, _OUTPOINT, outputs.count(), "txid", "inner")

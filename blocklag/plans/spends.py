@@ -1,14 +1,16 @@
 """Decodes the stored bytes once into a narrow table of what each transaction spends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.functions.wire import SPENDS_TYPE
 from blocklag.operators import spending
+from blocklag.operators.keyed import stacked
 from blocklag.sources.schemas import Table
+from blocklag.sources.store import open_store
 from blocklag.sources.tableset import Write, write_afresh
 
-SPENDS = Table("spends", {"txid": "binary", "spends": SPENDS_TYPE})
+SPENDS = Table("spends", {"txid": "binary", "spends": SPENDS_TYPE, "authentic": "boolean"})
 UNDECODABLE = Table("undecodable_txs", {"txid": "binary"})
 
 
@@ -16,3 +18,9 @@ def write_spends(txs: DataFrame, location: str) -> DataFrame:
     """Store `spending.decoded`, set aside the ids whose bytes are missing or incomplete, and return the rest."""
     decoded = Write(SPENDS, spending.decoded(txs), diverts={UNDECODABLE: F.col("spends").isNull()})
     return write_afresh(location, decoded).read(SPENDS)
+
+
+def read_spenders(spark: SparkSession, location: str) -> DataFrame:
+    """All that `write_spends` stored, as `spending.decoded` gave it."""
+    tables = open_store(spark, location)
+    return stacked(tables.read(SPENDS), tables.read(UNDECODABLE))

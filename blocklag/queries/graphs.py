@@ -1,13 +1,18 @@
-"""Questions about the chain of blocks and the graph of spends."""
+"""Questions about the chain of blocks and the graph of spends.
+
+Those about spends take `spends`, the location of a table that `write_spends` made from the same transactions, and then
+do not read any transaction's bytes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocklag.operators import chain, sightings, spending
-from blocklag.plans.spends import write_spends
+from blocklag.operators import chain, lifecycle, sightings, spending
+from blocklag.operators.keyed import narrowed_to
+from blocklag.plans.spends import read_spenders, write_spends
 from blocklag.queries.common import in_hex
 from blocklag.runtime import materialize, scratch_folder
 from blocklag.sources.landing import read_table, read_tables
-from blocklag.sources.schemas import BLOCK_OBSERVATIONS, RELATIONS, TX_OBSERVATIONS, TXS
+from blocklag.sources.schemas import BLOCK_OBSERVATIONS, RELATIONS, TX_OBSERVATIONS, TXOUTS, TXS
 from blocklag.sources.store import History
 
 
@@ -23,22 +28,39 @@ def stale_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_hex(chain.stale_confirmations(links, materialize(chain.heights(blocks), "heights")))
 
 
-def wait_behind_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+def wait_behind_parents(spark: SparkSession, data_dir: str, spends: str | None = None) -> DataFrame:
     """How much of each kind's wait passed while a parent was still unconfirmed and had to go first."""
-    return spending.waits_behind_parents(History.of_folder(spark, data_dir))
+    history = History.of_folder(spark, data_dir)
+    return spending.waits_behind_parents(history, _spenders(history.txs, spends))
 
 
-def double_spend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_spend_conflicts(spark: SparkSession, data_dir: str, spends: str | None = None) -> DataFrame:
     """The transactions that spend the same output, of which at most one can stay confirmed."""
     txs, relations = read_tables(spark, data_dir, TXS, RELATIONS)
-    return in_hex(spending.conflicts(write_spends(txs, scratch_folder(spark, "spends")), relations))
+    spenders = read_spenders(spark, spends) if spends else write_spends(txs, scratch_folder(spark, "spends"))
+    return in_hex(spending.conflicts(spenders, relations))
 
 
-def pending_ancestor_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_ancestor_depth(spark: SparkSession, data_dir: str, spends: str | None = None) -> DataFrame:
     """For each unconfirmed transaction, the longest line of unconfirmed ancestors that must go first."""
-    return in_hex(spending.ancestor_depths(*read_tables(spark, data_dir, TXS, RELATIONS)))
+    txs, relations = read_tables(spark, data_dir, TXS, RELATIONS)
+    if not spends:
+        pending = materialize(lifecycle.unlinked(txs.select("txid"), relations), "pending-ids")
+        txs = narrowed_to(txs, pending, "txid", pending.count())
+    return in_hex(spending.ancestor_depths(_spenders(txs, spends), relations))
 
 
-def doomed_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
+def doomed_descendants(spark: SparkSession, data_dir: str, spends: str | None = None) -> DataFrame:
     """The transactions that can never confirm because they, or an ancestor, lost a double spend."""
-    return in_hex(spending.doomed(*read_tables(spark, data_dir, TXS, RELATIONS)))
+    txs, relations = read_tables(spark, data_dir, TXS, RELATIONS)
+    return in_hex(spending.doomed(_spenders(txs, spends), relations))
+
+
+def unspent_outputs(spark: SparkSession, data_dir: str, spends: str | None = None) -> DataFrame:
+    """The recorded outputs that are confirmed and not spent yet, and how many waiting transactions claim each."""
+    txs, txouts, relations = read_tables(spark, data_dir, TXS, TXOUTS, RELATIONS)
+    return in_hex(spending.unspent(txouts, _spenders(txs, spends), relations))
+
+
+def _spenders(txs: DataFrame, spends: str | None) -> DataFrame:
+    return read_spenders(txs.sparkSession, spends) if spends else spending.decoded(txs)

@@ -1,6 +1,7 @@
 """The chain and spending graphs against a brute-force walk in plain Python."""
 
 import io
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -8,8 +9,11 @@ from graphlib import TopologicalSorter
 
 import pytest
 
-from blocklag.operators import paths
+from blocklag import runtime
+from blocklag.operators import keyed, nearest, paths, spending
+from blocklag.plans.spends import write_spends
 from blocklag.queries import graphs
+from blocklag.sources.landing import read_table
 from blocklag.sources.schemas import BLOCK_OBSERVATIONS, RELATIONS, TXS
 from tests.support.build import US, T, digest, frame, header, serialise, write_tables
 from tests.support.compare import in_order, table_records, tuples
@@ -73,14 +77,25 @@ class SpendingGraph:
 
     def doomed(self):
         taken = {outpoint for txid in self.linked for outpoint in self.trusted.get(txid, ())}
-        nearest = {}
+        closest = {}
         for txid in self.parents_first:
-            inherited = [(nearest[parent][0] + 1, nearest[parent][1]) for parent in self.parents[txid] & nearest.keys()]
+            inherited = [(closest[parent][0] + 1, closest[parent][1]) for parent in self.parents[txid] & closest.keys()]
             if self.trusted[txid] & taken:
-                nearest[txid] = (0, txid.hex())
+                closest[txid] = (0, txid.hex())
             elif inherited:
-                nearest[txid] = min(inherited)
-        return in_order((txid.hex(), *found) for txid, found in nearest.items())
+                closest[txid] = min(inherited)
+        return in_order((txid.hex(), *found) for txid, found in closest.items())
+
+    def unspent(self, txouts):
+        spenders = defaultdict(set)
+        for txid, spent in self.trusted.items():
+            for outpoint in spent:
+                spenders[outpoint].add(txid)
+        return in_order(
+            (txid.hex(), vout, val, kind, len(spenders[txid, vout]))
+            for txid, vout, val, kind in map(dict.values, txouts)
+            if txid in self.linked and not spenders[txid, vout] & self.linked
+        )
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +135,45 @@ def test_doomed_descendants(spark, graph_dir):
     assert tuples(graphs.doomed_descendants(spark, graph_dir)) == SpendingGraph(graph_dir).doomed() != []
 
 
+def test_unspent_outputs(spark, data_dir):
+    expected = SpendingGraph(data_dir).unspent(table_records(data_dir, "txouts"))
+    assert tuples(graphs.unspent_outputs(spark, data_dir)) == expected != []
+
+
+def test_a_ladder_of_ten_thousand_takes_few_writes_and_settled_nodes_are_not_rewritten(spark, tmp_path, monkeypatch):
+    winner, line = serialise([(bytes(32), 0)], signature=b"won"), [serialise([(bytes(32), 0)])]
+    for step in range(1, 10_000):
+        line.append(serialise([(digest(parent), step) for parent in line[-2:]]))
+    roots = [serialise([(bytes(32), vout)]) for vout in range(1, 2001)]
+    bystanders = roots + [serialise([(digest(parent), 0) for parent in pair]) for pair in zip(roots[::2], roots[1::2])]
+    txs = [{"txid": digest(raw), "raw": raw} for raw in [winner, *line, *bystanders]]
+    folder = write_tables(tmp_path, {TXS: txs, RELATIONS: [(digest(winner), None)]})
+
+    written = []
+
+    def recording(rows, purpose):
+        written.append(runtime.materialize(rows, purpose))
+        return written[-1]
+
+    for module in (nearest, paths, spending):
+        monkeypatch.setattr(module, "materialize", recording)
+    assert tuples(graphs.doomed_descendants(spark, folder)) == SpendingGraph(folder).doomed()
+    assert len(written) <= 4 * math.log2(len(line))
+    assert sum(rows.count() > len(line) for rows in written if "ways" in rows.columns) == 2
+
+
+def test_a_stored_table_of_spends_gives_the_same_answers_without_the_bytes(spark, awkward_dir, tmp_path, monkeypatch):
+    spends, graph = str(tmp_path / "spends"), SpendingGraph(awkward_dir)
+    write_spends(read_table(spark, awkward_dir, TXS), spends)
+    held = tuples(graphs.wait_behind_parents(spark, awkward_dir))
+    monkeypatch.delattr(spending, "decoded")
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", -1)
+    assert tuples(graphs.double_spend_conflicts(spark, awkward_dir, spends)) == graph.conflicts()
+    assert tuples(graphs.pending_ancestor_depth(spark, awkward_dir, spends)) == graph.depths()
+    assert tuples(graphs.doomed_descendants(spark, awkward_dir, spends)) == graph.doomed()
+    assert tuples(graphs.wait_behind_parents(spark, awkward_dir, spends)) == held
+
+
 def test_waits_behind_parents(spark, data_dir):
     block_times = {block["hash"]: block["firstseen"] for block in table_records(data_dir, "blocks")}
     mined = {}
