@@ -4,23 +4,24 @@ Stored rows never change, and each table only gains the rows that it lacks. Link
 also notes which sightings it has linked. Loading the same input again, or an overlapping one, is therefore safe.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.operators import fees, sightings
-from blocklag.operators.keyed import absent_from, extent_of, stacked
+from blocklag.operators.keyed import absent_from, extent_of, narrowed_to, stacked
 from blocklag.runtime import cached
 from blocklag.sources.landing import Landing, readable, unreadable_lines
 from blocklag.sources.schemas import (
     BLOCK_OBSERVATIONS,
     BLOCKS,
+    FEE_COLUMNS,
+    FILED_RELATIONS,
     MEMPOOL_SNAPSHOTS,
     OBSERVED,
-    RELATIONS,
     STORED,
     TX_FEATURES,
     TX_OBSERVATIONS,
@@ -30,8 +31,8 @@ from blocklag.sources.schemas import (
     Table,
     quarantine_of,
 )
-from blocklag.sources.store import open_store
-from blocklag.sources.tableset import Change, TableSet, Write
+from blocklag.sources.store import open_to_change_keys
+from blocklag.sources.tableset import Change, TableSet, Transform, Write
 
 LINKED_SIGHTINGS = Table(
     "linked_sightings", {"seq": "bigint", "seen_at": "timestamp"}, ("seq", "seen_at"), dated_by="seen_at", period_days=7
@@ -40,12 +41,21 @@ REJECTED_TXS = quarantine_of(TX_OBSERVATIONS)
 REJECTED_BLOCKS = quarantine_of(BLOCK_OBSERVATIONS)
 INGESTED = (*STORED, LINKED_SIGHTINGS, REJECTED_TXS, REJECTED_BLOCKS, UNREADABLE_LINES)
 
+# Gives those of some rows, distinct by key, that a table lacks.
+Absent = Callable[[DataFrame, Table], DataFrame]
+
 
 class Merge:
-    """The writes that add one batch of transaction sightings to one version of the store."""
+    """The writes that add one batch of transaction sightings to one version of the store.
+
+    The store's key columns are scanned to find what is new, unless `absent` knows that already.
+    """
 
-    def __init__(self, store: TableSet, observations: DataFrame, detect_bulletins: bool = False):
+    def __init__(
+        self, store: TableSet, observations: DataFrame, detect_bulletins: bool = False, absent: Absent | None = None
+    ):
         self._store = store
+        self._absent = absent or self._absent_by_scan
         self._observations = observations
         self._deliveries = sightings.described(observations, detect_bulletins)
         self.extent = extent_of(observations, "seen_at")
@@ -63,8 +73,9 @@ class Merge:
 
     def txs(self, looked_up: DataFrame) -> list[Write]:
         """New transactions. `looked_up` has the fees of the `loose_winners`; the others get nulls."""
-        rows = self._winners.join(looked_up.select("txid", *fees.FEE_COLUMNS), "txid", "left")
-        return [Write(TXS, rows.join(sightings.bodies(self._observations), "txid"))]
+        rows = self._winners.join(looked_up.select("txid", *FEE_COLUMNS), "txid", "left")
+        winning = narrowed_to(self._observations, self._winners, "seq", self.extent.rows)
+        return [Write(TXS, rows.join(sightings.bodies(winning), "txid"))]
 
     def tx_features(self) -> list[Write]:
         """Class counts of the transactions that have none yet."""
@@ -74,45 +85,49 @@ class Merge:
         """Outputs not stored yet, including those that an earlier sighting of a known transaction lacked."""
         return [Write(TXOUTS, self._absent(sightings.first_outputs(self._deliveries), TXOUTS))]
 
-    def relations(self) -> list[Write]:
-        """One link per in-block sighting that has not been linked before, even to an unknown block."""
-        linked = self._store.read(LINKED_SIGHTINGS, self.extent.first, self.extent.last)
-        new = absent_from(sightings.links(self._deliveries), linked, LINKED_SIGHTINGS.key, self.extent.rows)
-        links_and_notes = stacked(RELATIONS.conform(new), LINKED_SIGHTINGS.conform(new))
-        return [Write(RELATIONS, links_and_notes, diverts={LINKED_SIGHTINGS: F.col("seq").isNotNull()})]
+    def relations(self, dated: Transform | None = None) -> list[Write]:
+        """One link per in-block sighting that has not been linked before, even to an unknown block.
+
+        `dated` adds the `firstseen` to file each under. Without it they are left for compaction to file.
+        """
+        new = self._absent(sightings.links(self._deliveries), LINKED_SIGHTINGS)
+        links = dated(new) if dated else new.withColumn("firstseen", F.lit(None))
+        links_and_notes = stacked(FILED_RELATIONS.conform(links), LINKED_SIGHTINGS.conform(new))
+        return [Write(FILED_RELATIONS, links_and_notes, diverts={LINKED_SIGHTINGS: F.col("seq").isNotNull()})]
 
     def quarantine(self) -> list[Write]:
         """Rejected sightings, whole and with the reason."""
         rejected = sightings.rejected(self._observations, sightings.tx_rejection())
         return [Write(REJECTED_TXS, self._absent(rejected, REJECTED_TXS))]
 
-    def all_but_txs(self) -> list[Change]:
+    def all_but_txs(self, dated: Transform | None = None) -> list[Change]:
         """The changes that need no fees, and so need not wait for them."""
-        return [self.tx_features, self.txouts, self.relations, self.quarantine]
+        return [self.tx_features, self.txouts, partial(self.relations, dated), self.quarantine]
 
     @cached_property
     def _winners(self) -> DataFrame:
         return self._absent(sightings.first_sightings(self._deliveries, "size", "kind"), TXS)
 
-    def _absent(self, rows: DataFrame, table: Table) -> DataFrame:
-        return absent_from(rows, self._store.read(table), table.key, self.extent.rows)
+    def _absent_by_scan(self, rows: DataFrame, table: Table) -> DataFrame:
+        span = (self.extent.first, self.extent.last) if table is LINKED_SIGHTINGS else ()
+        return absent_from(rows, self._store.read(table, *span), table.key, self.extent.rows)
 
 
-def block_writes(store: TableSet, observations: DataFrame) -> list[Write]:
+def block_writes(store: TableSet, observations: DataFrame, absent: Absent | None = None) -> list[Write]:
     """The writes that add the blocks not stored yet and quarantine bad headers."""
     blocks = sightings.first_blocks(observations).withColumn("prevhash", F.lit(None))
     rejected = sightings.rejected(observations, sightings.block_rejection())
-    return [_adding_absent(store, BLOCKS, blocks), _adding_absent(store, REJECTED_BLOCKS, rejected)]
+    return [_adding_absent(store, BLOCKS, blocks, absent), _adding_absent(store, REJECTED_BLOCKS, rejected, absent)]
 
 
-def unreadable_writes(store: TableSet, lines: DataFrame) -> list[Write]:
+def unreadable_writes(store: TableSet, lines: DataFrame, absent: Absent | None = None) -> list[Write]:
     """The write that sets aside each unreadable line once."""
-    return [_adding_absent(store, UNREADABLE_LINES, lines.distinct())]
+    return [_adding_absent(store, UNREADABLE_LINES, lines.distinct(), absent)]
 
 
 def ingest_sightings(spark: SparkSession, landing: Landing, location: str, detect_bulletins: bool = False) -> TableSet:
     """Merge the three raw inputs in `landing` into the store at `location`, all tables in one commit."""
-    store = open_store(spark, location)
+    store = open_to_change_keys(spark, location)
     loaded = landing.load(spark, OBSERVED)
     merge = Merge(store, readable(loaded[TX_OBSERVATIONS]), detect_bulletins)
 
@@ -129,5 +144,5 @@ def ingest_sightings(spark: SparkSession, landing: Landing, location: str, detec
         )
 
 
-def _adding_absent(store: TableSet, table: Table, rows: DataFrame) -> Write:
-    return Write(table, rows.join(store.read(table), list(table.key), "left_anti"))
+def _adding_absent(store: TableSet, table: Table, rows: DataFrame, absent: Absent | None) -> Write:
+    return Write(table, absent(rows, table) if absent else rows.join(store.read(table), list(table.key), "left_anti"))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.operators import fees, lifecycle
-from blocklag.operators.keyed import BROADCAST_KEYS, broadcast_if_few, counted, uncounted
+from blocklag.operators.keyed import BROADCAST_KEYS, broadcast_if_few, counted, extent_of, latest_versions, uncounted
 from blocklag.plans.ingest import INGESTED
 from blocklag.rules import REPORT_WINDOW
 from blocklag.runtime import materialize
-from blocklag.sources.schemas import FILED_RELATIONS, RELATIONS, TX_FEATURES, TXOUTS, TXS, Table
-from blocklag.sources.store import History, open_store
+from blocklag.sources.schemas import FILED_RELATIONS, LATE_FEES, RELATIONS, TX_FEATURES, TXOUTS, TXS, Table
+from blocklag.sources.store import History, open_store, open_to_change_keys, read_txs
 from blocklag.sources.tableset import TableSet, Write, gathered_by_period
 
 
@@ -22,7 +22,7 @@ def purge_negative_waits(spark: SparkSession, location: str, as_of: datetime, ca
     Those transactions then count as waiting or forgotten. With `cascade` they go as well, with their class
     counts and outputs.
     """
-    store, since = open_store(spark, location), as_of - REPORT_WINDOW
+    store, since = (open_to_change_keys if cascade else open_store)(spark, location), as_of - REPORT_WINDOW
     bad = materialize(lifecycle.negative_waits(History.of_store(store, since), as_of).select("txid"), "purged")
     bad_count = bad.count()
     if bad_count == 0:
@@ -39,7 +39,7 @@ def purge_negative_waits(spark: SparkSession, location: str, as_of: datetime, ca
 
         return store.rewriting(table, lambda rows: rows.join(bad, "txid", "left_semi"), purged, since)
 
-    tables = (RELATIONS, TXS, TX_FEATURES, TXOUTS) if cascade else (RELATIONS,)
+    tables = (RELATIONS, TXS, LATE_FEES, TX_FEATURES, TXOUTS) if cascade else (RELATIONS,)
     # A concurrent ingest may link a transaction that it still finds stored, which a cascade would leave an orphan.
     return store.commit(*(partial(rewrite, table) for table in tables), despite_appends=not cascade)
 
@@ -47,7 +47,7 @@ def purge_negative_waits(spark: SparkSession, location: str, as_of: datetime, ca
 def backfill_missed_fees(spark: SparkSession, location: str, snapshots: DataFrame) -> DataFrame:
     """Give stored transactions without a fee the first one that any of `snapshots` lists. Returns what was set."""
     store = open_store(spark, location)
-    found = materialize(fees.missed_fees(store.read(TXS), snapshots), "missed-fees")
+    found = materialize(fees.missed_fees(read_txs(store), snapshots), "missed-fees")
     if count := found.count():
         new_fees = broadcast_if_few(found, count)
         writes = store.rewriting(
@@ -58,22 +58,37 @@ def backfill_missed_fees(spark: SparkSession, location: str, snapshots: DataFram
 
 
 def compact_store(spark: SparkSession, location: str, fan_in: int = 8) -> TableSet:
-    """Merge the small folders that repeated loads leave behind, and file new links by week. No row changes."""
-    store = open_store(spark, location)
+    """Fold late fees into `txs`, merge small folders, and file new links by week. Readers see the same rows after."""
+    store = _fold_late_fees(open_store(spark, location))
     writes = [write for table in INGESTED if table is not RELATIONS for write in store.merging(table, fan_in)]
-    writes += _filing_links(store, fan_in)
+    writes += [write for write in store.merging(FILED_RELATIONS, fan_in) if write.retires[0].period]
+    writes += filing_links(store)
     return store.commit(*writes, despite_appends=True) if writes else store
 
 
-def _filing_links(store: TableSet, fan_in: int) -> list[Write]:
+def filing_links(store: TableSet) -> list[Write]:
     """File links under the week in which their transaction was first seen, so that reports read one week of them.
 
     A link's own time would not do, because its block can be seen any time before or after the transaction.
     Links to unknown transactions stay undated and are always read.
     """
-    merges = [write for write in store.merging(FILED_RELATIONS, fan_in) if write.retires[0].period]
     undated = [folder for folder in store.folders(RELATIONS) if folder.period is None]
     if not undated:
-        return merges
+        return []
     dated = counted(store.read_folders(RELATIONS, undated)).join(store.read(TXS), "txid", "left")
-    return [*merges, Write(FILED_RELATIONS, gathered_by_period(uncounted(dated), FILED_RELATIONS), undated)]
+    return [Write(FILED_RELATIONS, gathered_by_period(uncounted(dated), FILED_RELATIONS), undated)]
+
+
+def _fold_late_fees(store: TableSet) -> TableSet:
+    if not store.folders(LATE_FEES):
+        return store
+    keys = list(LATE_FEES.key)
+    late = extent_of(store.read(LATE_FEES), "firstseen")
+    new_fees = broadcast_if_few(latest_versions(store.read(LATE_FEES), keys), late.rows)
+    writes = store.rewriting(
+        TXS,
+        lambda txs: txs.join(new_fees, keys, "left_semi"),
+        lambda txs: fees.with_fees_replaced(txs, new_fees, keys),
+        since=late.first,
+    )
+    return store.commit(*writes, store.replacing(LATE_FEES, LATE_FEES.empty(store.spark)), despite_appends=True)

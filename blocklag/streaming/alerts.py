@@ -1,32 +1,35 @@
 """Raises an alert when a sighted transaction passes the pending horizon without a block.
 
-A streaming aggregation keeps each transaction's earliest sighting and earliest block. Minima do not mind
-repeats or order. Those that may yet fall overdue wait in `watched`, where the clock alone can trip them.
+A streaming aggregation keeps each transaction's earliest sighting and earliest block, and passes on those that changed.
+Minima do not mind repeats or order. Each change is appended to `watched`, by the day on which it falls due, so that as
+the clock advances only the moments that it has just passed are read.
 `alert_events` gains a row whenever an alert is `raised`, `resolved`, `moved` by a late sighting or `withdrawn`.
 """
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blocklag.functions.clock import micros, utc_now
+from blocklag.functions.clock import from_micros, micros, utc_now
 from blocklag.operators import sightings
-from blocklag.operators.keyed import latest_versions, narrowed_to, stacked
+from blocklag.operators.keyed import extent_of, latest_versions, narrowed_to, stacked
 from blocklag.rules import PENDING_HORIZON
-from blocklag.runtime import materialize
+from blocklag.runtime import cached
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import TX_OBSERVATIONS, Table
-from blocklag.sources.tableset import TableSet
+from blocklag.sources.tableset import TableSet, Write
 from blocklag.streaming.batches import TableSink, landed, rows_of, start, versioned, with_heartbeat
 
 _ALERT = {"txid": "binary", "first_at": "timestamp", "due_at": "timestamp", "resolved_at": "timestamp"}
-WATCHED = Table("watched", _ALERT, ("txid",))
+# When a late sighting moves a transaction's due time, a row without `first_at` supersedes that under the old one.
+WATCHED = Table("watched", {**_ALERT, "version": "bigint"}, ("txid", "due_at"), dated_by="due_at")
 ALERT_EVENTS = Table("alert_events", {**_ALERT, "event": "string", "version": "bigint"}, ("txid",))
 
 _CLOCK = "clock"
+_NEVER_REVIEWED = -(2**63)
 
 
 def start_overdue_alerts(
@@ -38,54 +41,94 @@ def start_overdue_alerts(
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Keep the alerts at `location` current as sightings land and as `clock` advances."""
-    observations = rows_of(with_heartbeat(landed(spark, landing, TX_OBSERVATIONS)), TX_OBSERVATIONS)
-    in_block_at = F.when(F.col("block_hash").isNotNull(), F.col("seen_at"))
-    stream = (
-        sightings.identified(observations)
-        .groupBy("txid")
-        .agg(F.min("seen_at").alias("first_at"), F.min(in_block_at).alias("resolved_at"))
-        .withColumn("due_at", F.timestamp_micros(F.unix_micros("first_at") + micros(PENDING_HORIZON)))
-    )
-    sink = TableSink(location, lambda tables, batch: _review(tables, batch, clock()), [ALERT_EVENTS])
+    stream = with_heartbeat(_changes(rows_of(landed(spark, landing, TX_OBSERVATIONS), TX_OBSERVATIONS)))
+    sink = TableSink(location, lambda tables, batch: _review(tables, batch, clock()), [WATCHED, ALERT_EVENTS])
     return start(stream, sink, checkpoint, every)
 
 
 def read_alerts(spark: SparkSession, location: str) -> DataFrame:
     """The alerts that stand, resolved or not."""
-    return _standing(TableSet.open(spark, location).read(ALERT_EVENTS))
+    events = latest_versions(TableSet.open(spark, location).read(ALERT_EVENTS), ALERT_EVENTS.key)
+    return events.where("event != 'withdrawn'").select(*_ALERT)
+
+
+def _changes(observations: DataFrame) -> DataFrame:
+    """The transactions whose `times` a batch changed, with the times `before` unless those `need_lookup`.
+
+    The state notes in which batch it learned each thing. That tells the earlier times in the usual cases: a transaction
+    that is new, and one that has just got its first block.
+    """
+    this_batch = F.current_timestamp()
+    in_block, sighting = F.col("block_hash").isNotNull(), F.struct("seen_at", "batch")
+    block_batch = F.when(in_block, F.col("batch"))
+    state = (
+        sightings.identified(observations)
+        .withColumn("batch", this_batch)
+        .groupBy("txid")
+        .agg(
+            F.min(sighting).alias("first"),
+            F.min(F.when(in_block, sighting)).alias("block"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+            (F.min(block_batch) == F.max(block_batch)).alias("is_first_block"),
+        )
+    )
+    first_moved = F.col("first.batch") == this_batch
+    got_block = ~first_moved & F.col("is_first_block")
+    return state.where(first_moved | (F.col("block.batch") == this_batch)).select(
+        "txid",
+        _times(F.col("first.seen_at"), F.col("block.seen_at")).alias("times"),
+        F.when(got_block, _times(F.col("first.seen_at"), F.lit(None).cast("timestamp"))).alias("before"),
+        (~F.col("is_new") & ~got_block).alias("need_lookup"),
+    )
+
+
+def _times(first_at: Column, resolved_at: Column) -> Column:
+    due_at = F.timestamp_micros(F.unix_micros(first_at) + micros(PENDING_HORIZON))
+    return F.struct(first_at.alias("first_at"), due_at.alias("due_at"), resolved_at.alias("resolved_at"))
+
+
+def _is_overdue(times: Column, clock_us: int) -> Column:
+    missed_block = times["resolved_at"].isNull() | (times["resolved_at"] > times["due_at"])
+    return times.isNotNull() & missed_block & (F.unix_micros(times["due_at"]) < clock_us)
 
 
-def _standing(events: DataFrame) -> DataFrame:
-    return latest_versions(events, ["txid"]).where("event != 'withdrawn'").select(*_ALERT)
+def _current_times(watched: DataFrame) -> DataFrame:
+    current = latest_versions(watched, WATCHED.key).where("first_at IS NOT NULL")
+    return current.select("txid", F.struct("first_at", "due_at", "resolved_at").alias("before"))
+
+
+def _with_earlier_times(tables: TableSet, changes: DataFrame) -> DataFrame:
+    """A due time only ever falls, so a late sighting need not look further back than its own."""
+    asking = changes.where("need_lookup")
+    asked = extent_of(asking, "times.due_at")
+    if not asked.rows:
+        return changes
+    earlier = _current_times(narrowed_to(tables.read(WATCHED, since=asked.first), asking, "txid", asked.rows))
+    return stacked(changes.where("NOT need_lookup"), asking.drop("before").join(earlier, "txid", "left"))
 
 
 def _review(tables: TableSet, batch: DataFrame, now: datetime) -> None:
+    reviewed_us = tables.marks.get(_CLOCK, _NEVER_REVIEWED)
     # A clock that steps back must not withdraw alerts only to raise them again.
-    now_us = max(micros(now), tables.marks.get(_CLOCK, micros(now)))
-    missed_block = F.col("resolved_at").isNull() | (F.col("resolved_at") > F.col("due_at"))
-    is_due = F.unix_micros("due_at") < now_us
-
-    before = F.col("before")
+    now_us = max(micros(now), reviewed_us)
+    times, before = F.col("times"), F.col("before")
+    was_overdue = _is_overdue(before, reviewed_us)
     event = (
-        F.when(~(missed_block & is_due), F.when(before.isNotNull(), "withdrawn"))
-        .when(before.isNull(), "raised")
-        .when(before["resolved_at"].isNull() & F.col("resolved_at").isNotNull(), "resolved")
-        .when(before != F.struct("first_at", "resolved_at"), "moved")
-    )
-    # Joined with itself, a stateful batch misses the cache and updates the state again. Written out, it runs once.
-    sighted = materialize(batch, "sighted")
-    watched, sighted_count = tables.read(WATCHED), sighted.count()
-    if sighted_count == 0 and watched.where(is_due).isEmpty():
-        return
-
-    standing = _standing(narrowed_to(tables.read(ALERT_EVENTS), sighted, "txid", sighted_count))
-    earlier = standing.select("txid", F.struct("first_at", "resolved_at").alias("before"))
-    has_event = F.col("event").isNotNull()
-    reviewed = (
-        stacked(sighted, watched.join(sighted, "txid", "left_anti"))
-        .join(earlier, "txid", "left")
-        .withColumn("event", event)
-        .where(has_event | (missed_block & ~is_due))
+        F.when(~_is_overdue(times, now_us), F.when(was_overdue, "withdrawn"))
+        .when(~was_overdue, "raised")
+        .when(before["resolved_at"].isNull() & times["resolved_at"].isNotNull(), "resolved")
+        .when(before != times, "moved")
     )
-    changes = tables.replacing(WATCHED, versioned(reviewed, tables), diverts={ALERT_EVENTS: has_event})
-    tables.marked(_CLOCK, now_us).commit(changes)
+    just_passed = _current_times(tables.read(WATCHED, from_micros(reviewed_us), from_micros(now_us)))
+    fell_due = just_passed.where(_is_overdue(before, now_us)).withColumn("times", before)
+    with cached(batch):
+        if batch.count() == 0 and fell_due.isEmpty():
+            return
+        changes = _with_earlier_times(tables, batch)
+        reviewed = stacked(changes, fell_due.join(batch, "txid", "left_anti"))
+        events = reviewed.select("txid", "times.*", event.alias("event")).where("event IS NOT NULL")
+        vacated = changes.where(before["due_at"] != times["due_at"]).select("txid", "before.due_at")
+        watched = stacked(changes.select("txid", "times.*"), vacated)
+        tables.marked(_CLOCK, now_us).commit(
+            Write(ALERT_EVENTS, versioned(events, tables)), Write(WATCHED, versioned(watched, tables))
+        )

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blocklag.functions.clock import elapsed_us
+from blocklag.functions.hashes import double_sha256
 from blocklag.operators import lifecycle, sightings
-from blocklag.operators.keyed import absent_from, extent_of, narrowed_to, stacked
-from blocklag.runtime import cached
+from blocklag.operators.keyed import looked_up, stacked
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import BLOCK_OBSERVATIONS, TX_OBSERVATIONS, Table
 from blocklag.sources.tableset import TableSet, Write
 from blocklag.streaming.batches import TableSink, landed, rows_of, start
+from blocklag.streaming.memory import Memory, Recalled, entries, entry, question
 
 _LINK = {"seq": "bigint", "seen_at": "timestamp", "txid": "binary", "block": "binary"}
 _KEY = ("seq", "seen_at")
@@ -22,6 +23,8 @@ OPEN_LINKS = Table("open_links", {**_LINK, "firstseen": "timestamp"}, _KEY)
 TX_TIMES = Table("tx_times", {"txid": "binary", "firstseen": "timestamp"}, ("txid",))
 BLOCK_TIMES = Table("block_times", {"block": "binary", "block_seen": "timestamp"}, ("block",))
 
+_BEFORE_ANY_SEQ = -(2**63)
+
 
 def start_confirmation_waits(
     spark: SparkSession, landing: Landing, location: str, checkpoint: str, every: timedelta | None = None
@@ -29,30 +32,45 @@ def start_confirmation_waits(
     """Append to `WAITS` as both inputs land in `seq` order. Links stay in `OPEN_LINKS` until their block comes."""
     txs = sightings.accepted(rows_of(landed(spark, landing, TX_OBSERVATIONS), TX_OBSERVATIONS))
     blocks = rows_of(landed(spark, landing, BLOCK_OBSERVATIONS), BLOCK_OBSERVATIONS)
-    stream = stacked(txs.select("seq", "seen_at", "txid", "block_hash"), blocks)
-    return start(stream, TableSink(location, _match_batch, (WAITS, TX_TIMES, BLOCK_TIMES)), checkpoint, every)
-
-
-def _match_batch(tables: TableSet, batch: DataFrame) -> None:
-    with cached(batch):
-        deliveries = batch.where("txid IS NOT NULL")
-        extent = extent_of(deliveries, "seen_at")
-        known_txs = narrowed_to(tables.read(TX_TIMES), deliveries, "txid", extent.rows)
-        new_txs = TX_TIMES.conform(sightings.first_sightings(deliveries)).join(known_txs, "txid", "left_anti")
-        known_blocks = tables.read(BLOCK_TIMES)
-        sighted_blocks = sightings.first_blocks(batch).selectExpr("hash AS block", "firstseen AS block_seen")
-        new_blocks = sighted_blocks.join(known_blocks, "block", "left_anti")
-
-        still_open = tables.read(OPEN_LINKS)
-        handled = stacked(tables.read(WAITS, extent.first, extent.last), still_open)
-        new_links = absent_from(sightings.links(deliveries), handled, _KEY, extent.rows)
-        links = stacked(still_open, new_links.join(stacked(known_txs, new_txs), "txid"))
-        wait_us = elapsed_us("firstseen", "block_seen")
-        matched = links.join(stacked(known_blocks, new_blocks), "block", "left").withColumns(
-            {"conf_us": wait_us, "status": lifecycle.wait_status(wait_us)}
-        )
-        tables.commit(
-            tables.replacing(OPEN_LINKS, matched, diverts={WAITS: F.col("block_seen").isNotNull()}),
-            Write(TX_TIMES, new_txs),
-            Write(BLOCK_TIMES, new_blocks),
-        )
+    seen_us, seq, block = F.unix_micros("seen_at"), F.col("seq"), F.col("block_hash")
+    about_link = (F.when(block.isNotNull(), each) for each in (entry(WAITS), question(BLOCK_TIMES, block=block)))
+    sighted_block = entry(BLOCK_TIMES, seen_us, seq, block=double_sha256("header"))
+    memory = Memory.open(spark, location, checkpoint, "waits memory", _stored_entries)
+    stream = memory.beside(
+        stacked(txs.select("seq", "seen_at", "txid", "block_hash"), blocks),
+        entries(txs, entry(TX_TIMES, seen_us, seq), *about_link),
+        entries(blocks.where(sightings.block_rejection().isNull()), sighted_block),
+    )
+    sink = TableSink(location, memory.recalling(_match_batch), (WAITS, OPEN_LINKS, TX_TIMES, BLOCK_TIMES))
+    return start(stream, sink, checkpoint, every)
+
+
+def _stored_entries(tables: TableSet) -> DataFrame:
+    first = F.lit(_BEFORE_ANY_SEQ)
+    return stacked(
+        entries(tables.read(TX_TIMES), entry(TX_TIMES, F.unix_micros("firstseen"), first)),
+        entries(tables.read(BLOCK_TIMES), entry(BLOCK_TIMES, F.unix_micros("block_seen"), first)),
+        entries(stacked(tables.read(WAITS), tables.read(OPEN_LINKS)), entry(WAITS)),
+    )
+
+
+def _match_batch(tables: TableSet, batch: DataFrame, recalled: Recalled) -> None:
+    deliveries = batch.where("txid IS NOT NULL")
+    sighted_blocks = sightings.first_blocks(batch).selectExpr("hash AS block", "firstseen AS block_seen")
+    new_blocks = recalled.new(sighted_blocks, BLOCK_TIMES)
+
+    links = recalled.new(sightings.links(deliveries), WAITS)
+    for table, name in ((TX_TIMES, "firstseen"), (BLOCK_TIMES, "block_seen")):
+        links = recalled.with_value(links, table, name).withColumn(name, F.timestamp_micros(name))
+    # Open links are read again only when a block has come that may close some.
+    block_count = new_blocks.count()
+    reopened = tables.folders(OPEN_LINKS) if block_count else []
+    earlier_links = looked_up(tables.read_folders(OPEN_LINKS, reopened), new_blocks, ["block"], block_count, "seq")
+
+    wait_us = elapsed_us("firstseen", "block_seen")
+    matched = stacked(links, earlier_links).withColumns({"conf_us": wait_us, "status": lifecycle.wait_status(wait_us)})
+    tables.commit(
+        Write(OPEN_LINKS, matched, reopened, diverts={WAITS: F.col("block_seen").isNotNull()}),
+        Write(TX_TIMES, recalled.new(sightings.first_sightings(deliveries), TX_TIMES)),
+        Write(BLOCK_TIMES, new_blocks),
+    )

@@ -1,7 +1,7 @@
 """Emits the first sighting of each transaction that has never been stored or emitted before.
 
-Streaming deduplication would keep an arbitrary row of a batch, not the one with the lowest `seq`, and would know
-nothing of the store. The output table is the memory instead: it never forgets and costs no executor state.
+Streaming deduplication would keep an arbitrary row of a batch, not the one with the lowest `seq`, and would send all
+sightings of one transaction to one task. So the first is picked within the batch, and state says only if it is new.
 """
 
 from datetime import timedelta
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blocklag.operators import sightings
-from blocklag.operators.keyed import absent_from, stacked
-from blocklag.runtime import cached
+from blocklag.operators.keyed import stacked
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import TX_OBSERVATIONS, Table
 from blocklag.sources.tableset import TableSet, Write
 from blocklag.streaming.batches import TableSink, landed, rows_of, start
+from blocklag.streaming.memory import Memory, Recalled, entries, entry
 
 FIRST_SIGHTINGS = Table(
     "first_sightings", {"txid": "binary", "seq": "bigint", "firstseen": "timestamp", "in_block": "boolean"}, ("txid",)
@@ -31,13 +31,17 @@ def start_first_seen(
     *,
     stored_txs: DataFrame,
 ) -> StreamingQuery:
-    """Append to `FIRST_SIGHTINGS` as sightings land in `seq` order, leaving out the ids in `stored_txs`."""
+    """Append to `FIRST_SIGHTINGS` as sightings land in `seq` order. `stored_txs` is read on the first start only."""
 
-    def append_new(tables: TableSet, batch: DataFrame) -> None:
-        with cached(sightings.first_sightings(batch)) as firsts:
-            known = stacked(stored_txs.select("txid"), tables.read(FIRST_SIGHTINGS).select("txid"))
-            tables.commit(Write(FIRST_SIGHTINGS, absent_from(firsts, known, ["txid"], firsts.count())))
+    def known_ids(tables: TableSet) -> DataFrame:
+        return entries(stacked(stored_txs.select("txid"), tables.read(FIRST_SIGHTINGS)), entry(FIRST_SIGHTINGS))
 
+    memory = Memory.open(spark, location, checkpoint, "first-seen memory", known_ids)
     observations = rows_of(landed(spark, landing, TX_OBSERVATIONS), TX_OBSERVATIONS)
-    stream = sightings.accepted(observations).select("txid", "seq", "seen_at", "block_hash")
-    return start(stream, TableSink(location, append_new, [FIRST_SIGHTINGS]), checkpoint, every)
+    deliveries = sightings.accepted(observations).select("txid", "seq", "seen_at", "block_hash")
+    stream = memory.beside(deliveries, entries(deliveries, entry(FIRST_SIGHTINGS)))
+    return start(stream, TableSink(location, memory.recalling(_append_new), [FIRST_SIGHTINGS]), checkpoint, every)
+
+
+def _append_new(tables: TableSet, deliveries: DataFrame, recalled: Recalled) -> None:
+    tables.commit(Write(FIRST_SIGHTINGS, recalled.new(sightings.first_sightings(deliveries), FIRST_SIGHTINGS)))

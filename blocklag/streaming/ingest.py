@@ -2,34 +2,59 @@
 
 A new transaction is stored in the batch in which it is first sighted, so no later sighting can overtake it.
 It gets the fee that the polls received so far give it. If the poll that should have decided arrives in a later
-batch, the fee is set then. The store thus ends as a batch ingest of the same input would leave it, at any
-relative pace of the streams, provided that sightings land in `seq` order.
+batch, the fee goes to the narrow `late_fees`, which readers apply. The store thus reads as a batch ingest of the same
+input would leave it, at any relative pace of the streams, provided that sightings land in `seq` order.
+
+The keys of the store are kept in Spark's state, so a batch reads none of the five tables and rewrites none.
 """
 
 from contextlib import ExitStack
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blocklag.functions.clock import instant
-from blocklag.operators import fees
-from blocklag.operators.keyed import broadcast_if_few, extent_of
-from blocklag.plans.ingest import INGESTED, Merge, block_writes, unreadable_writes
+from blocklag.functions.hashes import double_sha256
+from blocklag.operators import fees, sightings
+from blocklag.operators.keyed import stacked
+from blocklag.plans.ingest import (
+    INGESTED,
+    LINKED_SIGHTINGS,
+    REJECTED_BLOCKS,
+    REJECTED_TXS,
+    Merge,
+    block_writes,
+    unreadable_writes,
+)
 from blocklag.runtime import cached
 from blocklag.sources.landing import Landing
-from blocklag.sources.schemas import BLOCK_OBSERVATIONS, MEMPOOL_SNAPSHOTS, OBSERVED, TX_OBSERVATIONS, TXS, Table
-from blocklag.sources.store import open_store
+from blocklag.sources.schemas import (
+    BLOCK_OBSERVATIONS,
+    BLOCKS,
+    FILED_RELATIONS,
+    LATE_FEES,
+    MEMPOOL_SNAPSHOTS,
+    OBSERVED,
+    TX_FEATURES,
+    TX_OBSERVATIONS,
+    TXOUTS,
+    TXS,
+    UNREADABLE_LINES,
+    Table,
+)
+from blocklag.sources.store import INGEST_MEMORY, open_store
 from blocklag.sources.tableset import TableSet, Write
-from blocklag.streaming.batches import TableSink, landed, rows_of, start
+from blocklag.streaming.batches import TableSink, landed, rows_of, start, versioned
+from blocklag.streaming.memory import Memory, Recalled, entries, entry
 from blocklag.streaming.polls import POLL_LISTINGS, extent_of_polls, look_up_fees
 
 # The transactions that this stream stored from a loose sighting. Only their fees are ever set afterwards.
 FEE_LOOKUPS = Table("fee_lookups", {"txid": "binary", "seen_at": "timestamp"}, dated_by="seen_at")
 
-_GROWING = (*INGESTED, FEE_LOOKUPS, POLL_LISTINGS)
+_KEYED = tuple(table for table in INGESTED if table.key)
+_GROWING = (*_KEYED, FILED_RELATIONS, LATE_FEES, FEE_LOOKUPS, POLL_LISTINGS)
 
 
 def start_ingest(
@@ -42,43 +67,68 @@ def start_ingest(
 ) -> StreamingQuery:
     """Merge whatever lands into the store, all tables in one commit per batch."""
     open_store(spark, store_location)
-    step = partial(_merge_batch, has_lines=landing.has_lines, detect_bulletins=detect_bulletins)
-    return start(landed(spark, landing, *OBSERVED), TableSink(store_location, step, _GROWING), checkpoint, every)
+    sources = {table: landed(spark, landing, table) for table in OBSERVED}
+    observed = stacked(*sources.values())
+    met = _sighted_entries(*(rows_of(sources[table], table) for table in (TX_OBSERVATIONS, BLOCK_OBSERVATIONS)))
+    if landing.has_lines:
+        met.append(entries(_unreadable_lines(observed), entry(UNREADABLE_LINES)))
+
+    memory = Memory.open(spark, store_location, checkpoint, INGEST_MEMORY, _stored_entries)
+    step = memory.recalling(partial(_merge_batch, has_lines=landing.has_lines, detect_bulletins=detect_bulletins))
+    return start(memory.beside(observed, *met), TableSink(store_location, step, _GROWING), checkpoint, every)
+
+
+def _tx_entry(time_column: str) -> Column:
+    """Remembers the latest time given. That is never before the stored `firstseen`, so links can be filed by it."""
+    return entry(TXS, F.unix_micros(time_column), rank=F.bitwise_not(F.unix_micros(time_column)))
+
+
+def _stored_entries(store: TableSet) -> DataFrame:
+    return stacked(
+        *(entries(store.read(table), _tx_entry("firstseen") if table is TXS else entry(table)) for table in _KEYED)
+    )
+
 
+def _sighted_entries(txs: DataFrame, blocks: DataFrame) -> list[DataFrame]:
+    link = F.when(F.col("block_hash").isNotNull(), entry(LINKED_SIGHTINGS))
+    outputs = F.transform("outputs.value", lambda _, vout: entry(TXOUTS, vout=vout))
+    block = F.when(sightings.block_rejection().isNull(), entry(BLOCKS, hash=double_sha256("header")))
+    return [
+        entries(sightings.accepted(txs), _tx_entry("seen_at"), entry(TX_FEATURES), link, many=outputs),
+        entries(txs.where(sightings.tx_rejection().isNotNull()), entry(REJECTED_TXS)),
+        entries(blocks, block.otherwise(entry(REJECTED_BLOCKS))),
+    ]
 
-def _merge_batch(store: TableSet, batch: DataFrame, has_lines: bool, detect_bulletins: bool) -> None:
+
+def _unreadable_lines(observed: DataFrame) -> DataFrame:
+    return observed.where("unreadable IS NOT NULL").selectExpr("source", "unreadable AS line")
+
+
+def _merge_batch(
+    store: TableSet, batch: DataFrame, recalled: Recalled, has_lines: bool, detect_bulletins: bool
+) -> None:
     snapshots = rows_of(batch, MEMPOOL_SNAPSHOTS)
-    lines = batch.where("unreadable IS NOT NULL").selectExpr("source", "unreadable AS line")
-    with cached(batch), cached(fees.listings(snapshots)) as listings, ExitStack() as later_caches:
-        merge = Merge(store, rows_of(batch, TX_OBSERVATIONS), detect_bulletins)
+    with cached(fees.listings(snapshots)) as listings, ExitStack() as later_caches:
+        merge = Merge(store, rows_of(batch, TX_OBSERVATIONS), detect_bulletins, recalled.new)
 
         def priced_txs() -> list[Write]:
             polled = extent_of_polls(snapshots)
             lookup = look_up_fees(store, merge.loose_winners(), merge.extent, FEE_LOOKUPS, listings, polled)
             later_caches.enter_context(cached(lookup))
-            new = lookup.where("NOT is_correction")
-            late = _late_fee_writes(store, lookup.where("is_correction"))
-            return [*late, *merge.txs(new), Write(FEE_LOOKUPS, new), Write(POLL_LISTINGS, listings)]
+            notes = versioned(lookup.withColumn("firstseen", F.col("seen_at")), store)
+            return [
+                *merge.txs(lookup.where("NOT is_correction")),
+                Write(FEE_LOOKUPS, notes, diverts={LATE_FEES: F.col("is_correction")}),
+                Write(POLL_LISTINGS, listings),
+            ]
+
+        def dated(links: DataFrame) -> DataFrame:
+            return recalled.with_value(links, TXS, "latest").withColumn("firstseen", F.timestamp_micros("latest"))
 
         with merge.sharing_work():
             store.commit(
                 priced_txs,
-                *merge.all_but_txs(),
-                *block_writes(store, rows_of(batch, BLOCK_OBSERVATIONS)),
-                *(unreadable_writes(store, lines) if has_lines else ()),
+                *merge.all_but_txs(dated),
+                *block_writes(store, rows_of(batch, BLOCK_OBSERVATIONS), recalled.new),
+                *(unreadable_writes(store, _unreadable_lines(batch), recalled.new) if has_lines else ()),
             )
-
-
-def _late_fee_writes(store: TableSet, corrections: DataFrame) -> list[Write]:
-    corrected = extent_of(corrections, "seen_at")
-    if not corrected.rows:
-        return []
-    keys = ["txid", "firstseen"]
-    new_fees = broadcast_if_few(corrections.withColumnRenamed("seen_at", "firstseen").distinct(), corrected.rows)
-    in_span = F.col("firstseen").between(instant(corrected.first), instant(corrected.last))
-    return store.rewriting(
-        TXS,
-        lambda txs: txs.where(in_span).join(new_fees, keys, "left_semi"),
-        lambda txs: fees.with_fees_replaced(txs, new_fees, keys),
-        since=corrected.first,
-    )

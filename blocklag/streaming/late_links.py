@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blocklag.operators import lifecycle, sightings
-from blocklag.operators.keyed import absent_from, narrowed_to
-from blocklag.runtime import cached
+from blocklag.operators.keyed import stacked
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import TX_OBSERVATIONS, Table
 from blocklag.sources.store import open_store
-from blocklag.sources.tableset import TableSet, Write, write_afresh
+from blocklag.sources.tableset import TableSet, Write
 from blocklag.streaming.batches import TableSink, landed, rows_of, start
+from blocklag.streaming.memory import Memory, Recalled, entries, entry, question
 
 UNLINKED = Table("unlinked", {"txid": "binary", "firstseen": "timestamp", "fee": "bigint"}, ("txid",))
 LATE_LINKS = Table("late_links", {"seq": "bigint", "seen_at": "timestamp", "txid": "binary"}, ("seq", "seen_at"))
 
 
 def watch_unlinked(txs: DataFrame, relations: DataFrame, location: str) -> None:
-    """Note which transactions are without a block, once, so that no batch has to join the whole history."""
-    write_afresh(location, Write(UNLINKED, lifecycle.unlinked(txs, relations)))
+    """Note which transactions are without a block. Only the first call does, so the list outlives restarts."""
+    tables = TableSet.open(txs.sparkSession, location)
+    if not tables.folders(UNLINKED):
+        tables.commit(Write(UNLINKED, lifecycle.unlinked(txs, relations)))
 
 
 def start_late_links(
@@ -30,8 +32,10 @@ def start_late_links(
     """Record each in-block sighting of a transaction that `watch_unlinked` noted at `location`."""
     open_store(spark, location)
     in_block = rows_of(landed(spark, landing, TX_OBSERVATIONS), TX_OBSERVATIONS).where("block_hash IS NOT NULL")
-    stream = sightings.accepted(in_block).select(*LATE_LINKS.columns)
-    return start(stream, TableSink(location, _record_batch, [LATE_LINKS]), checkpoint, every)
+    links = sightings.accepted(in_block).select(*LATE_LINKS.columns)
+    memory = Memory.open(spark, location, checkpoint, "late-links memory", _stored_entries)
+    stream = memory.beside(links, entries(links, question(UNLINKED), entry(LATE_LINKS)))
+    return start(stream, TableSink(location, memory.recalling(_record_batch), [LATE_LINKS]), checkpoint, every)
 
 
 def read_statuses(spark: SparkSession, location: str, as_of: datetime) -> DataFrame:
@@ -54,9 +58,10 @@ def read_statuses(spark: SparkSession, location: str, as_of: datetime) -> DataFr
     )
 
 
-def _record_batch(tables: TableSet, batch: DataFrame) -> None:
-    with cached(batch.distinct()) as links:
-        count = links.count()
-        unrecorded = absent_from(links, tables.read(LATE_LINKS), LATE_LINKS.key, count)
-        watched = narrowed_to(tables.read(UNLINKED), links, "txid", count)
-        tables.commit(Write(LATE_LINKS, unrecorded.join(watched, "txid", "left_semi")))
+def _stored_entries(tables: TableSet) -> DataFrame:
+    return stacked(*(entries(tables.read(table), entry(table)) for table in (UNLINKED, LATE_LINKS)))
+
+
+def _record_batch(tables: TableSet, links: DataFrame, recalled: Recalled) -> None:
+    unrecorded = recalled.new(links.distinct(), LATE_LINKS)
+    tables.commit(Write(LATE_LINKS, recalled.with_value(unrecorded, UNLINKED, "watched", how="left_semi")))

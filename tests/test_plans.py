@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from blocklag.functions.clock import instant
 from blocklag.functions.hashes import display_id
-from blocklag.operators import fees, keyed, lifecycle, weekly
+from blocklag.operators import fees, keyed, lifecycle, paths, spending, weekly
 from blocklag.queries.index import QUERIES
 from blocklag.sources.store import History
+from blocklag.streaming import confirmations, memory
 from tests.support.build import HOUR, T, frame
 from tests.support.compare import tuples
 
@@ -111,6 +112,39 @@ def test_the_links_of_a_stuck_transaction_are_spread_over_all_tasks(stuck_histor
     assert max(per_task) < sum(per_task) / 8
 
 
+def fee_matching(rows):
+    sightings = rows.selectExpr("id AS seq", "shared AS txid", "timestamp_micros(id) AS seen_at")
+    listings = rows.selectExpr("own AS txid", "timestamp_micros(100000) AS polled_at", "1D AS coins", "0D AS priority")
+    return fees.with_first_listing(sightings, listings).where("listing IS NOT NULL")
+
+
+def contested_inputs(rows):
+    inputs = rows.selectExpr("own AS txid", "shared AS spent_txid", "0 AS spent_vout")
+    return spending._inputs_where(inputs, F.count("*") > 0)
+
+
+def pointers_to_parents(rows):
+    pointers = rows.selectExpr("own AS node", "shared AS top", "1L AS steps")
+    return paths._extend(pointers, pointers, 60_000).where("steps = 2")
+
+
+def first_seen_times(rows):
+    known = memory.entries(rows.selectExpr("own AS txid", "id"), memory.entry(confirmations.TX_TIMES, F.col("id")))
+    links = rows.selectExpr("id AS seq", "shared AS txid")
+    return memory.Recalled(known, 60_000).with_value(links, confirmations.TX_TIMES, "firstseen", "inner")
+
+
+@pytest.mark.parametrize("match", [fee_matching, contested_inputs, pointers_to_parents, first_seen_times])
+def test_a_key_with_a_third_of_the_rows_is_shared_by_the_tasks(spark, configure, monkeypatch, match):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(keyed, "BROADCAST_KEYS", -1)
+    keys = "binary(string(id)) AS own", "binary(string(if(id % 3 = 0, 0, id))) AS shared"
+    rows = spark.range(60_000).selectExpr("id", *keys)
+    per_task = [count for _, count in tuples(match(rows).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 60_000
+    assert max(per_task) < sum(per_task) / 5
+
+
 def test_only_a_small_batch_is_broadcast_to_filter_the_history(spark, configure, final_plan):
     configure(NO_BROADCAST)
     batch, stored = spark.range(5, 15), spark.range(10)
