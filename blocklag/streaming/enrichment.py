@@ -2,10 +2,11 @@
 
 Time passes with the polls: a sighting leaves `waiting` when the poll stream has moved beyond its winning poll or
 its timeout. A poll that arrives out of order after that adds a row to `fee_corrections`, which `read_enriched`
-applies.
+applies. No poll moves that time on its own word, so one that is dated ahead releases nothing.
 """
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,11 @@ ENRICHED = Table("enriched", _COLUMNS, _KEY, dated_by="seen_at")
 WAITING = Table("waiting", _COLUMNS, _KEY)
 CORRECTIONS = Table("fee_corrections", {**_COLUMNS, "version": "bigint"}, _KEY)
 
-_LATEST_POLL = "latest poll"
+_POLL_CLOCK, _LATEST_POLL = "poll clock", "latest poll"
 _NO_POLL = -(2**63)
+# A poll is believed when another follows it within this time. So many of a batch's latest polls are searched for one.
+_CORROBORATION = timedelta(minutes=10)
+_POLLS_SEARCHED = 1000
 
 
 def start_enrichment(
@@ -47,6 +51,12 @@ def start_enrichment(
     return start(landed(spark, landing, TX_OBSERVATIONS, MEMPOOL_SNAPSHOTS), sink, checkpoint, every)
 
 
+def finish_enrichment(spark: SparkSession, landing: Landing, location: str, checkpoint: str) -> None:
+    """At the end of the input: handle all that has landed, then emit the sightings that no further poll will pass."""
+    start_enrichment(spark, landing, location, checkpoint).awaitTermination()
+    release_waiting(spark, location)
+
+
 def release_waiting(spark: SparkSession, location: str) -> None:
     """Emit every sighting still held, with the fee found so far: when the input ends or the node is down."""
     tables = TableSet.open(spark, location)
@@ -65,12 +75,27 @@ def _enrich_batch(tables: TableSet, batch: DataFrame) -> None:
     snapshots = rows_of(batch, MEMPOOL_SNAPSHOTS)
     with cached(candidates), cached(fees.listings(snapshots)) as listings:
         asked, polled = extent_of(candidates, "seen_at"), extent_of_polls(snapshots)
-        latest_poll = max(tables.marks.get(_LATEST_POLL, _NO_POLL), micros(polled.last) if polled.rows else _NO_POLL)
+        tables = _with_clock_advanced(tables, snapshots)
         decided_at = F.coalesce(F.unix_micros("polled_at"), F.unix_micros("seen_at") + micros(FEE_LOOKUP_TIMEOUT))
 
         asking = absent_from(candidates, tables.read(ENRICHED, asked.first, asked.last), _KEY, asked.rows)
         lookup = versioned(look_up_fees(tables, asking, asked, ENRICHED, listings, polled), tables)
-        leaving = {CORRECTIONS: F.col("is_correction"), ENRICHED: decided_at < latest_poll}
-        tables.marked(_LATEST_POLL, latest_poll).commit(
-            tables.replacing(WAITING, lookup, diverts=leaving), Write(POLL_LISTINGS, listings)
-        )
+        leaving = {CORRECTIONS: F.col("is_correction"), ENRICHED: decided_at < tables.marks.get(_POLL_CLOCK, _NO_POLL)}
+        tables.commit(tables.replacing(WAITING, lookup, diverts=leaving), Write(POLL_LISTINGS, listings))
+
+
+def _with_clock_advanced(tables: TableSet, snapshots: DataFrame) -> TableSet:
+    """Set the clock by the latest two neighbouring polls, the last batch's latest included, that vouch for each other.
+
+    The later counts only if it came within a timeout of the earlier. The clock is not a running maximum, so even a
+    whole run of polls with a wrong date misleads it only until the next sound ones.
+    """
+    polled_us = snapshots.select(F.unix_micros("polled_at").alias("at")).distinct()
+    times = [row.at for row in polled_us.orderBy(F.desc("at")).take(_POLLS_SEARCHED)]
+    if not times:
+        return tables
+    for later, earlier in pairwise(sorted({*times, tables.marks.get(_LATEST_POLL, _NO_POLL)}, reverse=True)):
+        if later - earlier <= micros(_CORROBORATION):
+            tables = tables.marked(_POLL_CLOCK, later if later - earlier <= micros(FEE_LOOKUP_TIMEOUT) else earlier + 1)
+            break
+    return tables.marked(_LATEST_POLL, times[0])
