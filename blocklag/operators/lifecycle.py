@@ -89,19 +89,26 @@ def week_outcomes(history: History, as_of: datetime) -> DataFrame:
     A row stands for `num` equal links, or for one transaction without any. `links` is `num` where the
     block is known and 0 elsewhere.
     """
+    return outcomes_at(joined_week(history, as_of), as_of)
+
+
+def joined_week(history: History, as_of: datetime) -> DataFrame:
+    """The week's transactions beside their counted links. It serves `outcomes_at` from `as_of` onwards."""
+    joined = lastweek(history.txs, as_of).join(counted_links(history), "txid", "left")
+    return joined.select("kind", "extra", "fee", "firstseen", "block_seen", "known", "copies")
+
+
+def outcomes_at(joined: DataFrame, as_of: datetime) -> DataFrame:
+    """The `week_outcomes` at `as_of`, from a `joined_week` and without any further join."""
     wait_us, num = elapsed_us("firstseen", "block_seen"), F.coalesce("copies", F.lit(1))
-    return (
-        lastweek(history.txs, as_of)
-        .join(counted_links(history), "txid", "left")
-        .select(
-            "kind",
-            "extra",
-            "fee",
-            wait_us.alias("wait_us"),
-            F.when(F.col("copies").isNull(), age_status(as_of)).otherwise(wait_status(wait_us)).alias("status"),
-            num.alias("num"),
-            F.when(F.col("known"), num).otherwise(0).alias("links"),
-        )
+    return lastweek(joined, as_of).select(
+        "kind",
+        "extra",
+        "fee",
+        wait_us.alias("wait_us"),
+        F.when(F.col("copies").isNull(), age_status(as_of)).otherwise(wait_status(wait_us)).alias("status"),
+        num.alias("num"),
+        F.when(F.col("known"), num).otherwise(0).alias("links"),
     )
 
 

@@ -1,6 +1,7 @@
 """Publishes the weekly reports as documents, and builds the dashboard's tables from them."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack, closing
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,18 +55,50 @@ def reports_location(store_location: str) -> str:
     return f"{store_location.rstrip('/')}/published"
 
 
-def publish_reports(spark: SparkSession, store_location: str, as_of: datetime) -> TableSet:
-    """Compute the three reports from one version of the store and replace all four documents together."""
-    store = open_store(spark, store_location)
-    history = History.of_store(store, since=as_of - REPORT_WINDOW)
-    with cached(lifecycle.week_outcomes(history, as_of)) as outcomes, cached(weekly.kind_totals(outcomes)) as totals:
-        # Older transactions matter only for their kinds, so a week that has every kind need not read them.
+class Publisher:
+    """Publishes a store's reports again and again.
+
+    It keeps the week's join cached until the store changes, so when only the clock has moved it just aggregates.
+    """
+
+    def __init__(self):
+        self._caches = ExitStack()
+        self._version = self._joined_as_of = self._week = self._all_kinds = None
+
+    def publish(self, store: TableSet, as_of: datetime) -> TableSet:
+        """Compute the three reports from this version of the store and replace all four documents together."""
+        if store.version != self._version or as_of < self._joined_as_of:
+            self.close()
+            history = History.of_store(store, since=as_of - REPORT_WINDOW)
+            self._week = self._caches.enter_context(cached(lifecycle.joined_week(history, as_of)))
+            self._version, self._joined_as_of, self._all_kinds = store.version, as_of, None
+
+        outcomes = lifecycle.outcomes_at(self._week, as_of)
+        with cached(weekly.kind_totals(outcomes)) as totals:
+            histograms = weekly.every_histogram(self._kinds(store, totals), outcomes, totals)
+            reports = weekly.avg_conf_time(totals), weekly.conf_rates(totals), histograms
+            refreshed = Write(REPORTS, documents.to_documents(*reports, as_of))
+            return write_afresh(reports_location(store.location), refreshed, Write(KIND_FIGURES, totals))
+
+    def close(self) -> None:
+        """Release what is cached."""
+        self._caches.close()
+        self._version = None
+
+    def _kinds(self, store: TableSet, totals: DataFrame) -> DataFrame:
+        """Older transactions matter only for their kinds, so a week that has every kind need not read them."""
         kinds = totals.select("kind").dropna()
-        if kinds.count() < len(KINDS):
-            kinds = weekly.recorded_kinds(store.read(TXS))
-        histograms = weekly.every_histogram(kinds, outcomes, totals)
-        refreshed = documents.to_documents(weekly.avg_conf_time(totals), weekly.conf_rates(totals), histograms, as_of)
-        return write_afresh(reports_location(store_location), Write(REPORTS, refreshed), Write(KIND_FIGURES, totals))
+        if kinds.count() == len(KINDS):
+            return kinds
+        if self._all_kinds is None:
+            self._all_kinds = self._caches.enter_context(cached(weekly.recorded_kinds(store.read(TXS))))
+        return self._all_kinds
+
+
+def publish_reports(spark: SparkSession, store_location: str, as_of: datetime) -> TableSet:
+    """Publish the reports of the store's current version, once."""
+    with closing(Publisher()) as publisher:
+        return publisher.publish(open_store(spark, store_location), as_of)
 
 
 def published_documents(spark: SparkSession, store_location: str) -> DataFrame:
@@ -89,7 +122,9 @@ def build_dashboard(spark: SparkSession, store_location: str, dashboard_location
     )
 
 
-def ingest_and_publish(spark: SparkSession, landing: Landing, store_location: str, as_of: datetime) -> TableSet:
+def ingest_and_publish(
+    spark: SparkSession, landing: Landing, store_location: str, as_of: datetime, detect_bulletins: bool = False
+) -> TableSet:
     """Merge raw inputs into the store, then publish its reports. After a stop at any point, just run it again."""
-    ingest_sightings(spark, landing, store_location)
+    ingest_sightings(spark, landing, store_location, detect_bulletins)
     return publish_reports(spark, store_location, as_of)

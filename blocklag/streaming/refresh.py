@@ -1,20 +1,29 @@
 """Keeps the published reports fresh as links arrive and as the clock alone ages transactions."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime, timedelta
+from functools import partial
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blocklag.functions.clock import utc_now
-from blocklag.plans.publish import publish_reports
-from blocklag.rules import REFRESH_PERIOD
+from blocklag.operators.keyed import counted, narrowed_to, uncounted
+from blocklag.plans.maintain import filing_links
+from blocklag.plans.publish import Publisher
+from blocklag.rules import REFRESH_PERIOD, REPORT_WINDOW
 from blocklag.sources.landing import Landing
-from blocklag.sources.schemas import RELATIONS
+from blocklag.sources.schemas import FILED_RELATIONS, RELATIONS, TXS
 from blocklag.sources.store import open_store
-from blocklag.sources.tableset import TableSet, Write
+from blocklag.sources.tableset import ConcurrentCommit, TableSet, Write
 from blocklag.streaming.batches import TableSink, landed, rows_of, start, with_heartbeat
 
+# Links that are not filed by week are read by every refresh. They may add this share to the week's own.
+_UNFILED_SHARE = 0.1
+
 
 def start_refresh(
     spark: SparkSession,
@@ -30,15 +39,48 @@ def start_refresh(
     stops the query and leaves the last documents in place.
     """
     open_store(spark, store_location)
-    add_links = TableSink(store_location, _add_links, [RELATIONS])
+    publisher, filer = Publisher(), _LinkFiler()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        add_links(batch, batch_id)
-        publish_reports(spark, store_location, clock())
+        as_of = clock()
+        since = as_of - REPORT_WINDOW
+        TableSink(store_location, partial(_add_links, since=since), [FILED_RELATIONS])(batch, batch_id)
+        publisher.publish(filer.tidied(open_store(spark, store_location), since), as_of)
+
+    def release_when_stopped() -> None:
+        with suppress(StreamingQueryException):
+            query.awaitTermination()
+        publisher.close()
+
+    query = start(rows_of(with_heartbeat(landed(spark, landing, RELATIONS)), RELATIONS), refresh, checkpoint, every)
+    Thread(target=release_when_stopped, daemon=True).start()
+    return query
+
+
+def _add_links(store: TableSet, links: DataFrame, since: datetime) -> None:
+    """File the links of the week's transactions at once. Dating the others would take a scan of all history."""
+    if count := links.count():
+        week = narrowed_to(store.read(TXS, since).select("txid", "firstseen"), links, "txid", count)
+        store.commit(Write(FILED_RELATIONS, uncounted(counted(links).join(week, "txid", "left"))))
+
+
+class _LinkFiler:
+    """Files the undated links, whichever job added them, once there are enough to be worth a scan of all history."""
+
+    def __init__(self):
+        self._checked_version, self._unknown_links = None, 0
 
-    return start(rows_of(with_heartbeat(landed(spark, landing, RELATIONS)), RELATIONS), refresh, checkpoint, every)
+    def tidied(self, store: TableSet, since: datetime) -> TableSet:
+        if store.version != self._checked_version:
+            unfiled = _count_links(store, since, filed=False) - self._unknown_links
+            if unfiled > 0 and unfiled > _UNFILED_SHARE * _count_links(store, since, filed=True):
+                with suppress(ConcurrentCommit):
+                    store = store.commit(*filing_links(store), despite_appends=True)
+                    self._unknown_links = _count_links(store, since, filed=False)
+        self._checked_version = store.version
+        return store
 
 
-def _add_links(store: TableSet, links: DataFrame) -> None:
-    if not links.isEmpty():
-        store.commit(Write(RELATIONS, links))
+def _count_links(store: TableSet, since: datetime, filed: bool) -> int:
+    folders = [folder for folder in store.folders(RELATIONS, since) if bool(folder.period) == filed]
+    return store.read_folders(RELATIONS, folders).count()
