@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blocklag.functions.clock import instant
@@ -30,26 +31,36 @@ from blocklag.sources.schemas import (
     TXS,
     Table,
 )
+from blocklag.sources.store import read_txs
 from blocklag.sources.tableset import TableSet
 from blocklag.streaming import alerts, confirmations, enrichment, first_seen, ingest, late_links, refresh, relay, spells
 from blocklag.streaming.replay import replay
+from blocklag.streaming.results import read_result
 
 REFRESH_TIMES = tuple(HISTORY_END + timedelta(days=days) for days in (0, 1, 3))
 
+# For each result that an operator watches, what to show as the item, its time and its reading.
+_READINGS = {
+    "pane": ("seq", "received_at", "band"),
+    "fees": ("seq", "seen_at", "if(extra, fee, NULL)"),
+    "alerts": ("txid", "due_at", "if(resolved_at IS NULL, 'open', 'resolved')"),
+    "spells": ("display_id", "first_at", "polls"),
+    "activity": ("type", "window_start", "messages"),
+    "late_links": ("txid", "linked_at", "status_after"),
+}
+
 
 def stream_ingest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all raw inputs into the five tables, and list each transaction with its outputs and links counted."""
     location = working_store(spark, data_dir, *STORED).location
     _run(spark, data_dir, OBSERVED, ingest.start_ingest, location)
     store = TableSet.open(spark, location)
-    return in_hex(audits.inventory(store.read(TXS), store.read(TXOUTS), store.read(RELATIONS)))
+    return in_hex(audits.inventory(read_txs(store), store.read(TXOUTS), store.read(RELATIONS)))
 
 
 def stream_enrich_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each loose sighting once, with its fee, when a poll lists it or 250 ms of polls have passed."""
-    location = _run(spark, data_dir, [TX_OBSERVATIONS, MEMPOOL_SNAPSHOTS], enrichment.start_enrichment)
-    enrichment.release_waiting(spark, location)
-    return enrichment.read_enriched(spark, location).drop("txid")
+    return enrichment.read_enriched(spark, _run_enrichment(spark, data_dir)).drop("txid")
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +78,7 @@ def stream_confirmation_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_confirmation(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Follow the stored transactions that had no block, and show which of them one has since arrived for."""
-    location = scratch_folder(spark, "late-links")
-    late_links.watch_unlinked(*read_tables(spark, data_dir, TXS, RELATIONS), location)
-    _run(spark, data_dir, [TX_OBSERVATIONS], late_links.start_late_links, location)
-    return in_hex(late_links.read_statuses(spark, location, as_of))
+    return in_hex(late_links.read_statuses(spark, _run_late_links(spark, data_dir), as_of))
 
 
 def stream_mempool_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +98,12 @@ def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overdue_alerts(spark: SparkSession, data_dir: str, as_of: datetime = INPUT_END) -> DataFrame:
     """The alerts for transactions 72 hours without a block. The clock gains a day per slice and ends at `as_of`."""
-    landing, checkpoint = Landing(scratch_folder(spark, "landing")), scratch_folder(spark, "checkpoint")
-    location = scratch_folder(spark, "alerts")
-    for slices_left in replay(spark, data_dir, [TX_OBSERVATIONS], landing):
-        clock = _stopped_at(as_of - timedelta(days=slices_left))
-        alerts.start_overdue_alerts(spark, landing, location, checkpoint, clock=clock).awaitTermination()
-    return in_hex(alerts.read_alerts(spark, location))
+    return in_hex(alerts.read_alerts(spark, _run_alerts(spark, data_dir, as_of)))
 
 
 def stream_refresh_reports(spark: SparkSession, data_dir: str, times: Sequence[datetime] = REFRESH_TIMES) -> DataFrame:
     """What is published once all links have streamed in, and then as the clock alone moves through `times`."""
-    landing, checkpoint = Landing(scratch_folder(spark, "landing")), scratch_folder(spark, "checkpoint")
+    landing, checkpoint = _new_input(spark)
     location = working_store(spark, data_dir, TXS, BLOCKS).location
 
     def refreshed(as_of: datetime) -> DataFrame:
@@ -112,6 +115,51 @@ def stream_refresh_reports(spark: SparkSession, data_dir: str, times: Sequence[d
     return stacked(*(documents.kind_overview(docs).select(instant(at).alias("as_of"), "*") for at, docs in published))
 
 
+def watch_stream_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the six jobs that an operator watches, then read each result by name: an item, a time and a reading a row."""
+    locations = {
+        "pane": _run(spark, data_dir, [LIVE_FEED], relay.start_live_pane),
+        "fees": _run_enrichment(spark, data_dir),
+        "alerts": _run_alerts(spark, data_dir, INPUT_END),
+        "spells": _run(spark, data_dir, [MEMPOOL_SNAPSHOTS], spells.start_spells),
+        "activity": _run(spark, data_dir, [LIVE_FEED], relay.start_activity),
+        "late_links": _run_late_links(spark, data_dir),
+    }
+
+    def readings(name: str) -> DataFrame:
+        rows = in_hex(read_result(spark, name, locations[name], HISTORY_END if name == "late_links" else INPUT_END))
+        item, at_time, reading = map(F.expr, _READINGS[name])
+        shown = rows.select(F.lit(name), item.cast("string"), at_time, reading.cast("string"))
+        return shown.toDF("result_name", "item", "at_time", "reading")
+
+    return stacked(*map(readings, locations))
+
+
+def _run_enrichment(spark: SparkSession, data_dir: str) -> str:
+    landing, checkpoint = _new_input(spark)
+    location = scratch_folder(spark, "fees")
+    for slices_left in replay(spark, data_dir, [TX_OBSERVATIONS, MEMPOOL_SNAPSHOTS], landing):
+        if slices_left:
+            enrichment.start_enrichment(spark, landing, location, checkpoint).awaitTermination()
+    enrichment.finish_enrichment(spark, landing, location, checkpoint)
+    return location
+
+
+def _run_late_links(spark: SparkSession, data_dir: str) -> str:
+    location = scratch_folder(spark, "late-links")
+    late_links.watch_unlinked(*read_tables(spark, data_dir, TXS, RELATIONS), location)
+    return _run(spark, data_dir, [TX_OBSERVATIONS], late_links.start_late_links, location)
+
+
+def _run_alerts(spark: SparkSession, data_dir: str, as_of: datetime) -> str:
+    landing, checkpoint = _new_input(spark)
+    location = scratch_folder(spark, "alerts")
+    for slices_left in replay(spark, data_dir, [TX_OBSERVATIONS], landing):
+        clock = _stopped_at(as_of - timedelta(days=slices_left))
+        alerts.start_overdue_alerts(spark, landing, location, checkpoint, clock=clock).awaitTermination()
+    return location
+
+
 def _run(
     spark: SparkSession,
     data_dir: str,
@@ -120,12 +168,17 @@ def _run(
     location: str | None = None,
 ) -> str:
     """Replay `tables` through a job and return the location of its output."""
-    landing, checkpoint = Landing(scratch_folder(spark, "landing")), scratch_folder(spark, "checkpoint")
+    landing, checkpoint = _new_input(spark)
     location = location or scratch_folder(spark, "output")
     for _ in replay(spark, data_dir, tables, landing):
         start(spark, landing, location, checkpoint).awaitTermination()
     return location
 
 
+def _new_input(spark: SparkSession) -> tuple[Landing, str]:
+    """An empty landing folder, and a checkpoint for a job that reads it."""
+    return Landing(scratch_folder(spark, "landing")), scratch_folder(spark, "checkpoint")
+
+
 def _stopped_at(moment: datetime) -> Callable[[], datetime]:
     return lambda: moment

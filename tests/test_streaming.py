@@ -1,27 +1,44 @@
 """Streams under late, repeated and reordered input, restarts and replayed batches."""
 
+import os
 import random
 import time
+from collections import Counter
 from datetime import timedelta
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from blocklag.functions.clock import EARLIEST, LATEST
+from blocklag.operators import lifecycle
 from blocklag.plans import ingest as batch_ingest
-from blocklag.plans import publish
+from blocklag.plans import maintain, publish
 from blocklag.plans.create import create_store
+from blocklag.queries import streams
 from blocklag.queries.common import INPUT_END, in_hex
 from blocklag.queries.expected import expected_sql
 from blocklag.sources import schemas
 from blocklag.sources.landing import Landing
 from blocklag.sources.schemas import BLOCK_OBSERVATIONS, LIVE_FEED, MEMPOOL_SNAPSHOTS, RELATIONS, TX_OBSERVATIONS, TXS
-from blocklag.sources.store import History, adopt_store
+from blocklag.sources.store import History, adopt_store, read_stored
 from blocklag.sources.tableset import TableSet
-from blocklag.streaming import alerts, batches, confirmations, enrichment, ingest, late_links, refresh, relay, spells
+from blocklag.streaming import (
+    alerts,
+    batches,
+    confirmations,
+    enrichment,
+    first_seen,
+    ingest,
+    late_links,
+    refresh,
+    relay,
+    spells,
+)
 from tests.support import build
 from tests.support.build import DAY, HOUR, MINUTE, MS, SECOND, T, digest, frame, poll, sighting
-from tests.support.compare import assert_same_rows, sql_result, table_records, tuples
+from tests.support.compare import assert_same_rows, in_order, sql_result, table_records, tuples
 
 HEADER = build.header(bytes(32))
 BLOCK = digest(HEADER)
@@ -41,7 +58,10 @@ class Rig:
         start(self.spark, self.landing, self.location, self.checkpoint, None, **options).awaitTermination()
 
     def read(self, table):
-        return TableSet.open(self.spark, self.location).read(table)
+        return read_stored(self.tables(), table)
+
+    def tables(self):
+        return TableSet.open(self.spark, self.location)
 
 
 @pytest.fixture
@@ -54,6 +74,36 @@ def eager_merging(monkeypatch):
     monkeypatch.setattr(batches, "MERGE_FAN_IN", 2)
 
 
+@pytest.fixture
+def rows_opened(monkeypatch):
+    """A list that gains the name and the rows of every table, or part of one, that is opened."""
+    opened, read_folders = [], TableSet.read_folders
+
+    def recording(tables, table, folders):
+        rows = read_folders(tables, table, folders)
+        opened.append((table.name, rows))
+        return rows
+
+    monkeypatch.setattr(TableSet, "read_folders", recording)
+    return opened
+
+
+def run_into_power_cut(rig, start, after_commit):
+    """Run a job whose first commit of rows fails, just before or just after it takes effect."""
+    commit = TableSet.commit
+
+    def failing(tables, *writes):
+        if after_commit or not writes:
+            tables = commit(tables, *writes)
+        if writes:
+            raise OSError("power cut")
+        return tables
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(TableSet, "commit", failing)
+        rig.run(start)
+
+
 def thirds(folder, table, order=None):
     """The table in three parts, sorted by the column `order` or else shuffled. Copies may straddle parts."""
     rows = table_records(folder, table.name)
@@ -82,6 +132,118 @@ def test_streamed_store_equals_batch_store_with_polls_in_any_order(spark, rig, a
     for table in (*schemas.STORED, batch_ingest.REJECTED_TXS, batch_ingest.REJECTED_BLOCKS):
         assert tuples(rig.read(table)) == tuples(expected.read(table))
 
+    assert rig.tables().folders(schemas.LATE_FEES)
+    compacted = maintain.compact_store(spark, rig.location)
+    assert tuples(compacted.read(TXS)) == tuples(expected.read(TXS))
+    assert not compacted.folders(schemas.LATE_FEES)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_file_dated_a_year_back_counts_once(spark, tmp_path, file_format):
+    rig = Rig(spark, tmp_path, file_format)
+    rig.land(LIVE_FEED, [message(1, T)])
+    rig.run(relay.start_live_pane)
+    folder, a_year_ago = Path(rig.landing.path(LIVE_FEED)), time.time() - 365 * DAY.total_seconds()
+    newer = set(folder.iterdir())
+    rig.land(LIVE_FEED, [message(2, T)])
+    for backlog in set(folder.iterdir()) - newer:
+        os.utime(backlog, (a_year_ago, a_year_ago))
+    for _ in range(2):
+        rig.run(relay.start_live_pane)
+        assert tuples(rig.read(relay.ANNOUNCEMENTS).select("seq")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_replayed_ingest_batch_changes_nothing(spark, rig, after_commit):
+    def sizes():
+        return [rig.read(table).count() for table in (*schemas.STORED, batch_ingest.REJECTED_TXS)]
+
+    create_store(spark, rig.location)
+    sightings = [sighting(1, b"a"), sighting(2, b"a", block_hash=BLOCK), sighting(3, None)]
+    rig.land(TX_OBSERVATIONS, sightings)
+    rig.land(BLOCK_OBSERVATIONS, [(1, T, HEADER)])
+    run_into_power_cut(rig, ingest.start_ingest, after_commit)
+    assert sizes() == [int(after_commit)] * 6
+
+    rig.land(TX_OBSERVATIONS, sightings)
+    rig.land(BLOCK_OBSERVATIONS, [(2, T, HEADER)])
+    rig.run(ingest.start_ingest)
+    assert sizes() == [1] * 6
+
+
+def test_the_ingest_stays_exact_when_other_jobs_add_and_remove_keys(spark, rig, tmp_path):
+    def stored():
+        return tuples(rig.read(TXS).select("raw", "firstseen"))
+
+    create_store(spark, rig.location)
+    rig.land(TX_OBSERVATIONS, [sighting(1, b"purged", block_hash=BLOCK)])
+    rig.land(BLOCK_OBSERVATIONS, [(1, T - HOUR, HEADER)])
+    query = ingest.start_ingest(spark, rig.landing, rig.location, rig.checkpoint, 100 * MS)
+    try:
+        query.processAllAvailable()
+        assert len(query.lastProgress["sources"]) == len(schemas.OBSERVED) + 1
+        loaded = build.write_tables(tmp_path / "batch", {TX_OBSERVATIONS: [sighting(2, b"loaded")]})
+        batch_ingest.ingest_sightings(spark, Landing(loaded), rig.location)
+        rig.land(TX_OBSERVATIONS, [sighting(3, b"loaded", T + HOUR)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert stored() == [(b"loaded", T), (b"purged", T)]
+
+    maintain.purge_negative_waits(spark, rig.location, T, cascade=True)
+    rig.land(TX_OBSERVATIONS, [sighting(4, b"purged", T + DAY), sighting(5, b"loaded", T + DAY)])
+    rig.run(ingest.start_ingest)
+    assert stored() == [(b"loaded", T), (b"purged", T + DAY)]
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_added"),
+    [
+        ("ingest", {"txs": 1, "tx_features": 1, "txouts": 1, "relations": 1, "linked_sightings": 1, "fee_lookups": 1}),
+        ("first seen", {"first_sightings": 1}),
+        ("waits", {"waits": 1, "tx_times": 1}),
+        ("late links", {"late_links": 1}),
+        ("alerts", {"watched": 2, "alert_events": 1}),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_batch_opens_none_of_the_history_and_writes_only_its_own_rows(spark, rig, rows_opened, job, rows_added):
+    now = T + 30 * DAY
+    start, options = {
+        "ingest": (ingest.start_ingest, {}),
+        "first seen": (first_seen.start_first_seen, {"stored_txs": TXS.empty(spark)}),
+        "waits": (confirmations.start_confirmation_waits, {}),
+        "late links": (late_links.start_late_links, {}),
+        "alerts": (alerts.start_overdue_alerts, {"clock": lambda: now}),
+    }[job]
+    late_links.watch_unlinked(frame(spark, TXS, [(digest(b"7"),)]), RELATIONS.empty(spark), rig.location)
+    rig.land(TX_OBSERVATIONS, [sighting(seq, b"%d" % seq) for seq in range(2000)])
+    rig.land(BLOCK_OBSERVATIONS, [(1, T, HEADER)])
+    rig.run(start, **options)
+
+    before = set(rig.tables().parts)
+    rows_opened.clear()
+    again = [sighting(3000, b"5", now), sighting(3001, b"7", now, block_hash=BLOCK), sighting(3002, b"new", now)]
+    rig.land(TX_OBSERVATIONS, again)
+    rig.run(start, **options)
+    assert [name for name, rows in rows_opened if rows.inputFiles()] == []
+    assert before <= set(rig.tables().parts)
+    added = Counter()
+    for part in set(rig.tables().parts) - before:
+        added[part.table] += spark.read.parquet(f"{rig.location}/{part.path}").count()
+    assert added == Counter(rows_added)
+
+
+def test_a_late_fee_rewrites_no_transaction(spark, rig):
+    create_store(spark, rig.location)
+    rig.land(TX_OBSERVATIONS, [sighting(1, b"a"), sighting(2, b"b")])
+    rig.run(ingest.start_ingest)
+    folders = rig.tables().folders(TXS)
+    rig.land(MEMPOOL_SNAPSHOTS, [poll(T + 100 * MS, {b"a": 1e-8})])
+    rig.run(ingest.start_ingest)
+    assert rig.tables().folders(TXS) == folders
+    assert tuples(History.of_store(rig.tables(), T).txs.select("raw", "fee")) == [(b"a", 1), (b"b", 0)]
+
 
 def test_sightings_at_the_ends_of_the_calendar_do_not_stop_the_ingest(spark, rig):
     create_store(spark, rig.location)
@@ -107,25 +269,15 @@ def test_ingest_reads_json_lines_and_survives_broken_ones(spark, tmp_path):
     assert tuples(rig.read(schemas.UNREADABLE_LINES)) == [("tx_observations", '{"seq":2,"see')]
 
 
-@pytest.mark.parametrize("forget_after", [None, HOUR], ids=["state in tables", "state in Spark"])
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_a_batch_that_fails_around_its_commit_counts_once(spark, rig, monkeypatch, after_commit, forget_after):
-    commit = TableSet.commit
-
-    def failing(tables, *writes):
-        if after_commit:
-            commit(tables, *writes)
-        raise OSError("power cut")
-
+def test_a_batch_that_fails_around_its_commit_counts_once(spark, rig, after_commit):
     rig.land(LIVE_FEED, [message(1, T), message(2, T)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(TableSet, "commit", failing)
-        rig.run(relay.start_activity, forget_after=forget_after)
-    rig.run(relay.start_activity, forget_after=forget_after)
+    run_into_power_cut(rig, relay.start_activity, after_commit)
+    rig.run(relay.start_activity)
     assert rig.read(relay.ACTIVITY).count() == 4
 
     rig.land(LIVE_FEED, [message(2, T), message(3, T)])
-    rig.run(relay.start_activity, forget_after=forget_after)
+    rig.run(relay.start_activity)
     windows = [(T - seconds * SECOND, "tx", 3, 3.0) for seconds in (45, 30, 15, 0)]
     assert tuples(relay.read_activity(spark, rig.location)) == windows
 
@@ -166,6 +318,19 @@ def test_a_sighting_is_held_until_the_polls_pass_it(spark, rig):
     assert fees(rig.read(enrichment.WAITING)) == fees(rig.read(enrichment.CORRECTIONS)) == []
 
 
+def test_polls_dated_ahead_release_no_sighting_early(rig):
+    strays = [poll(T + ahead, {}) for ahead in (MINUTE, 365 * DAY, 365 * DAY, 400 * DAY)]
+    rig.land(TX_OBSERVATIONS, [sighting(1, b"a")])
+    rig.land(MEMPOOL_SNAPSHOTS, [poll(T - 190 * MS, {}), *strays])
+    rig.run(enrichment.start_enrichment)
+    assert rig.read(enrichment.ENRICHED).count() == 0
+
+    rig.land(MEMPOOL_SNAPSHOTS, [poll(T + 10 * MS, {b"a": 0.0001}), poll(T + 210 * MS, {})])
+    rig.run(enrichment.start_enrichment)
+    assert tuples(rig.read(enrichment.ENRICHED).select("seq", "extra", "fee")) == [(1, True, 10_000)]
+    assert rig.read(enrichment.CORRECTIONS).count() == 0
+
+
 @pytest.mark.usefixtures("eager_merging")
 def test_enrichment_is_exact_with_both_streams_in_any_order(spark, rig, awkward_dir):
     for sightings, polls in zip(thirds(awkward_dir, TX_OBSERVATIONS), thirds(awkward_dir, MEMPOOL_SNAPSHOTS)):
@@ -261,11 +426,54 @@ def test_alerts_follow_the_clock_and_late_sightings_without_repeating(spark, rig
     assert alerts.read_alerts(spark, rig.location).count() == 3
 
 
-def test_activity_can_trade_very_late_messages_for_bounded_state(spark, rig):
+def test_a_moved_due_time_alerts_once_and_idle_triggers_write_nothing(spark, rig):
+    def run_at(now, *sightings):
+        if sightings:
+            rig.land(TX_OBSERVATIONS, sightings)
+        rig.run(alerts.start_overdue_alerts, clock=lambda: now)
+        return rig.tables().version, os.listdir(spark.conf.get("spark.checkpoint.dir"))
+
+    run_at(T, sighting(1, b"mined"), sighting(2, b"stuck"))
+    earlier = [sighting(3, b"mined", T - DAY, block_hash=BLOCK), sighting(4, b"stuck", T - DAY)]
+    written = run_at(T + 60 * HOUR, *earlier)
+    assert run_at(T + 9 * DAY) == written
+    assert tuples(rig.read(alerts.ALERT_EVENTS).select("txid", "event")) == [(digest(b"stuck"), "raised")]
+
+
+def test_activity_counts_a_message_that_is_a_day_late(spark, rig):
     for seq, sent_at in enumerate([T + DAY, T + DAY, T]):
         rig.land(LIVE_FEED, [message(seq, sent_at)])
-        rig.run(relay.start_activity, forget_after=HOUR)
-    assert tuples(relay.read_activity(spark, rig.location).select("messages")) == [(2,)] * 4
+        rig.run(relay.start_activity)
+    assert tuples(relay.read_activity(spark, rig.location).select("messages")) == [(1,)] * 4 + [(2,)] * 4
+
+
+def test_results_read_by_name_are_those_of_their_streams(spark, sample_dir):
+    shown = {
+        "pane": ("stream_live_window", "seq, received_at, band"),
+        "fees": ("stream_enrich_fees", "seq, seen_at, CASE WHEN extra THEN fee END"),
+        "alerts": ("stream_overdue_alerts", "txid, due_at, if(resolved_at IS NULL, 'open', 'resolved')"),
+        "spells": ("stream_mempool_spells", "display_id, first_at, polls"),
+        "activity": ("stream_feed_activity", "type, window_start, messages"),
+        "late_links": ("stream_late_confirmation", "txid, linked_at, status_after"),
+    }
+    assert tuples(streams.watch_stream_results(spark, sample_dir)) == in_order(
+        (name, str(item), at_time, None if reading is None else str(reading))
+        for name, (query, columns) in shown.items()
+        for item, at_time, reading in tuples(sql_result(sample_dir, f"SELECT {columns} FROM ({expected_sql(query)})"))
+    )
+
+
+def test_a_refresh_opens_no_links_older_than_its_week(spark, rig, edge_dir, rows_opened):
+    old, recent = bytes([14]), bytes([6])
+    adopt_store(spark, edge_dir, rig.location)
+    rig.land(RELATIONS, [(recent, b"second"), (old, b"second")])
+    rig.run(refresh.start_refresh, clock=lambda: T)
+    rig.land(RELATIONS, [(recent, b"first")])
+    rows_opened.clear()
+    rig.run(refresh.start_refresh, clock=lambda: T)
+    opened = [txid for name, rows in list(rows_opened) if name == RELATIONS.name for txid, _ in tuples(rows)]
+    assert (opened.count(recent), opened.count(old)) == (2, 0)
+    assert [txid for txid, _ in tuples(rig.read(RELATIONS))].count(old) == 2
 
 
 def test_links_are_added_once_even_if_their_refresh_fails(spark, rig, edge_dir, monkeypatch):
@@ -277,7 +485,7 @@ def test_links_are_added_once_even_if_their_refresh_fails(spark, rig, edge_dir,
     before = tuples(publish.published_documents(spark, rig.location))
     rig.land(RELATIONS, [(bytes([6]), b"second")] * 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(refresh, "publish_reports", failing)
+        patch.setattr(publish.Publisher, "publish", failing)
         rig.run(refresh.start_refresh, clock=lambda: T)
     assert tuples(publish.published_documents(spark, rig.location)) == before
 
@@ -298,7 +506,9 @@ def test_a_refresh_that_fails_on_its_very_first_batch_can_resume(spark, rig, edg
     assert dict(tuples(publish.published_documents(spark, rig.location)))["latest"].startswith("2024-02-01")
 
 
-def test_the_timer_refreshes_while_nothing_arrives(spark, rig, edge_dir):
+def test_the_timer_ages_transactions_without_joining_again_while_nothing_arrives(spark, rig, edge_dir, monkeypatch):
+    joined_week = Mock(wraps=lifecycle.joined_week)
+    monkeypatch.setattr(lifecycle, "joined_week", joined_week)
     adopt_store(spark, edge_dir, rig.location)
     moments = (T + days * DAY for days in range(1000))
     query = refresh.start_refresh(
@@ -312,3 +522,5 @@ def test_the_timer_refreshes_while_nothing_arrives(spark, rig, edge_dir):
         query.stop()
     second = dict(tuples(TableSet.open(spark, reports, version=2).read(schemas.REPORTS)))
     assert second["latest"] == "2024-02-01 00:00:00.000000"
+    assert joined_week.call_count == 1
+    assert second == dict(tuples(publish.publish_reports(spark, rig.location, T + DAY).read(schemas.REPORTS)))
