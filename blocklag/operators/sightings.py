@@ -132,7 +132,12 @@ def classified_outputs(observations: DataFrame) -> DataFrame:
     """Every output of every sighting, accepted or not, with its position, value and class."""
     outputs = F.col("outputs")
     lists = observations.select("seq", outputs["value"].alias("amounts"), output_classes(outputs).alias("classes"))
-    return _named(_one_row_per_output(lists.distinct(), "seq"))
+    return each_output(lists.distinct(), "seq")
+
+
+def each_output(rows: DataFrame, *kept: str) -> DataFrame:
+    """Unroll lists of `amounts` and `classes` to a row per output: the `kept` columns, `vout`, `val` and `kind`."""
+    return _named(_one_row_per_output(rows, *kept))
 
 
 def assigned_kinds(observations: DataFrame) -> DataFrame:
@@ -147,6 +152,15 @@ def assigned_kinds(observations: DataFrame) -> DataFrame:
     )
 
 
+def detected_bulletins(observations: DataFrame) -> DataFrame:
+    """Per accepted sighting: its `label`, whether its outputs alone show a bulletin, and its kind with detection on."""
+    outputs = F.col("outputs")
+    flagged = observations.where(tx_rejection().isNull()).withColumn("is_bulletin", is_bulletin(outputs))
+    classified = with_costly_column(flagged, "classes", output_classes(outputs))
+    kind = F.coalesce("kind", F.when(F.col("is_bulletin"), "bulletin"), kind_from_classes(F.col("classes")))
+    return classified.select("seq", F.col("kind").alias("label"), "is_bulletin", kind.alias("kind")).distinct()
+
+
 def rebroadcasts(observations: DataFrame, silence: timedelta = timedelta(minutes=1)) -> DataFrame:
     """Per transaction sighted loose more than once: its longest gap and its bursts, which `silence` separates."""
 

@@ -55,6 +55,11 @@ def rebroadcast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each accepted sighting, whether it hides text in tiny outputs, and the kind that ingest then gives it."""
+    return sightings.detected_bulletins(read_table(spark, data_dir, TX_OBSERVATIONS))
+
+
+def bulletin_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sighted transaction, whether its outputs alone show it to be a bulletin, and the text it carries."""
     return in_hex(outputs.bulletins(read_table(spark, data_dir, TX_OBSERVATIONS)))
 

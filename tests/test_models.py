@@ -107,11 +107,21 @@ def test_detected_bulletins_agree_with_the_upstream_labels(spark, large_sample_d
         for row in table_records(large_sample_dir, "tx_observations")
         if row["raw"] and row["outputs"] and row["kind"] in ("bulletin", "pubkeyhash")
     }
-    detected = {row[0] for row in tuples(inputs.detect_bulletins(spark, large_sample_dir)) if row[1]} & labels.keys()
+    detected = {row[0] for row in tuples(inputs.bulletin_messages(spark, large_sample_dir)) if row[1]} & labels.keys()
     labelled = {txid for txid, is_bulletin in labels.items() if is_bulletin}
     assert len(detected & labelled) > 0.98 * len(detected | labelled)
 
 
+def test_each_sighting_is_flagged_by_its_outputs_and_keeps_its_label(spark, large_sample_dir):
+    rows = tuples(inputs.detect_bulletins(spark, large_sample_dir))
+    derived = dict(tuples(inputs.assign_kind(spark, large_sample_dir).select("seq", "derived_kind")))
+    assert [row[0] for row in rows] == list(derived)
+    assert all(kind == (label or ("bulletin" if flag else derived[seq])) for seq, label, flag, kind in rows)
+    flagged = {seq for seq, label, flag, _ in rows if label and flag}
+    labelled = {seq for seq, label, _, _ in rows if label == "bulletin"}
+    assert len(flagged & labelled) >= 0.95 * max(len(flagged), len(labelled)) > 100
+
+
 def test_scripts_that_differ_only_in_data_share_a_family(spark, tmp_path):
     longer, prose = b"\x00\x20" + bytes(32), (b"some_prose_in_a_script", b"other_prose_of_a_sort")
     rows = [
