@@ -9,6 +9,7 @@ from blocklag.functions.arithmetic import wide
 from blocklag.functions.clock import elapsed_us
 from blocklag.functions.hashes import double_sha256
 from blocklag.operators.keyed import stacked
+from blocklag.operators.lifecycle import counted_links
 from blocklag.operators.sightings import has_unknown_kind
 from blocklag.rules import SCRIPT_CLASSES
 from blocklag.runtime import materialize
@@ -67,6 +68,31 @@ def inventory(txs: DataFrame, txouts: DataFrame, relations: DataFrame) -> DataFr
     return txs.drop("raw").join(counts, "txid", "left").fillna({"outputs": 0, "links": 0})
 
 
+def output_totals(txouts: DataFrame) -> DataFrame:
+    """Per txid, its number of stored `outputs` and their `output_value`."""
+    return txouts.groupBy("txid").agg(F.count("*").alias("outputs"), F.sum(wide("val")).alias("output_value"))
+
+
+def tx_digests(history: History, tx_features: DataFrame, txouts: DataFrame) -> DataFrame:
+    """A short row per transaction that draws on all five tables, for comparing two copies of a store."""
+    all_classes = sum(F.zeroifnull(name).cast("long") for name in SCRIPT_CLASSES)
+    claimed = tx_features.select("txid", all_classes.alias("claims"))
+    links = counted_links(history).groupBy("txid").agg(F.sum("copies").alias("links"), F.min("block_seen").alias("at"))
+    return (
+        history.txs.withColumn("raw_sha256", F.sha2("raw", 256))
+        .join(claimed, "txid", "left")
+        .join(output_totals(txouts), "txid", "left")
+        .join(links, "txid", "left")
+        .select(
+            *history.txs.drop("raw").columns,
+            "raw_sha256",
+            F.zeroifnull("claims").alias("counted_outputs"),
+            *(F.zeroifnull(name).alias(name) for name in ("output_value", "links")),
+            F.col("at").alias("block_time"),
+        )
+    )
+
+
 def orphans(history: History, txouts: DataFrame) -> DataFrame:
     """Per foreign key and value without a parent, the number of rows that refer to it."""
 

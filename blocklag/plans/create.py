@@ -1,4 +1,4 @@
-"""Creates the store from recorded history."""
+"""Creates the store from recorded history, given as Parquet tables or as the text dumps of a database."""
 
 from functools import partial
 
@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.operators import audits
+from blocklag.runtime import concurrently, materialize
+from blocklag.sources.dumps import read_dump, write_dump
 from blocklag.sources.landing import read_table
 from blocklag.sources.schemas import STORED, Table, quarantine_of
+from blocklag.sources.store import open_store, read_stored
 from blocklag.sources.tableset import TableSet, Write
 
+REJECTED_LINES = Table("rejected_dump_lines", {"source": "string", "line": "string", "reason": "string"})
+
 
 def create_store(spark: SparkSession, location: str, history_folder: str | None = None) -> TableSet:
     """Replace any store at `location` by a new one, empty or loaded from the tables in `history_folder`.
@@ -21,6 +26,23 @@ def create_store(spark: SparkSession, location: str, history_folder: str | None
     return TableSet.open(spark, location).emptied().commit(*loads)
 
 
+def import_dumps(spark: SparkSession, dump_folder: str, location: str) -> TableSet:
+    """Like `create_store`, from a dump of each table. Lines that are no row go to `REJECTED_LINES`, with the reason."""
+
+    def load_dump(table: Table) -> list[Write]:
+        parsed = materialize(read_dump(spark, dump_folder, table), "parsed")
+        rejected = parsed.where("reason IS NOT NULL").withColumn("source", F.lit(table.name))
+        return [*_load(table.conform(parsed.where("reason IS NULL")), table), Write(REJECTED_LINES, rejected)]
+
+    return TableSet.open(spark, location).emptied().commit(*(partial(load_dump, table) for table in STORED))
+
+
+def export_dumps(spark: SparkSession, location: str, dump_folder: str) -> None:
+    """Write one version of the store's five tables as dumps that a database, or `import_dumps`, can load."""
+    store = open_store(spark, location)
+    concurrently(spark, [partial(write_dump, read_stored(store, table), dump_folder, table) for table in STORED])
+
+
 def _load(rows: DataFrame, table: Table) -> list[Write]:
     """Check the narrow columns first. A sound table, the usual case, is then copied without a shuffle."""
     if not table.key or audits.is_sound(rows, table):

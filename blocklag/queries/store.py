@@ -3,10 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blocklag.operators import audits, lifecycle
 from blocklag.operators.keyed import counted, stacked
-from blocklag.plans import catalog, create, ingest, maintain, publish
+from blocklag.plans import catalog, create, ingest, maintain, publish, repair
 from blocklag.queries.common import HISTORY_END, INPUT_END, in_hex, working_store
 from blocklag.runtime import scratch_folder
 from blocklag.sources.landing import Landing, read_table, read_tables
@@ -31,6 +32,14 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(*(audits.column_profile(spark.table(table.name), table) for table in STORED))
 
 
+def import_database_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the five tables as text, load a new store from the dumps alone, and digest each transaction in it."""
+    dumps = scratch_folder(spark, "dumps")
+    create.export_dumps(spark, working_store(spark, data_dir, *STORED).location, dumps)
+    store = create.import_dumps(spark, dumps, scratch_folder(spark, "store"))
+    return in_hex(audits.tx_digests(History.of_store(store), store.read(TX_FEATURES), store.read(TXOUTS)))
+
+
 def ingest_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all raw inputs into the five tables, and list each transaction with its outputs and links counted."""
     store = ingest.ingest_sightings(spark, Landing(data_dir), working_store(spark, data_dir, *STORED).location)
@@ -48,14 +57,16 @@ def ingest_tx_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the class counts of each newly sighted transaction to `tx_features`."""
     store = working_store(spark, data_dir, TX_FEATURES)
     merge = ingest.Merge(store, read_table(spark, data_dir, TX_OBSERVATIONS))
-    return in_hex(store.commit(*merge.tx_features()).read(TX_FEATURES))
+    with merge.sharing_work():
+        return in_hex(store.commit(*merge.tx_features()).read(TX_FEATURES))
 
 
 def ingest_txouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add every sighted output that `txouts` lacks."""
     store = working_store(spark, data_dir, TXOUTS)
     merge = ingest.Merge(store, read_table(spark, data_dir, TX_OBSERVATIONS))
-    return in_hex(store.commit(*merge.txouts()).read(TXOUTS))
+    with merge.sharing_work():
+        return in_hex(store.commit(*merge.txouts()).read(TXOUTS))
 
 
 def ingest_relations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +118,19 @@ def store_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_hex(audits.inconsistencies(*read_tables(spark, data_dir, TXS, TX_FEATURES, TXOUTS)))
 
 
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild damaged transactions from their true bytes, and list each with its outcome and what is stored now."""
+    location = working_store(spark, data_dir, TXS, TX_FEATURES, TXOUTS).location
+    outcomes = repair.repair_store(spark, location, read_table(spark, data_dir, TX_OBSERVATIONS))
+    store = open_store(spark, location)
+    return in_hex(
+        outcomes.join(store.read(TXS).select("txid", "size"), "txid")
+        .join(store.read(TX_FEATURES), "txid", "left")
+        .join(audits.output_totals(store.read(TXOUTS)), "txid", "left")
+        .withColumns({name: F.zeroifnull(name) for name in ("outputs", "output_value")})
+    )
+
+
 def repeated_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the reports count more than once, and why."""
     return in_hex(audits.repeated_links(*read_tables(spark, data_dir, RELATIONS, BLOCKS)))
