@@ -107,7 +107,7 @@ def lookup_coverage(txs: DataFrame) -> DataFrame:
 
 def hourly_backlog(history: History, until: datetime) -> DataFrame:
     """Per kind and whole hour up to `until`, the transactions, bytes and offered fees that were pending."""
-    spans = _pending_spans(history).select(
+    spans = pending_spans(history).select(
         "kind",
         ceil_div(F.col("start_us"), HOUR_US).alias("start"),
         F.least(ceil_div(F.col("stop_us"), HOUR_US), F.lit(micros(until) // HOUR_US + 1)).alias("stop"),
@@ -126,7 +126,7 @@ def backlog_at_arrival(history: History) -> DataFrame:
     Arrivals add to the queue and departures take from it, so the queue is a running total over time. A
     transaction reads that total on arrival and joins a microsecond later, so that ties do not count each other.
     """
-    spans = materialize(_pending_spans(history).select("txid", "start_us", "stop_us", "size", "wait_us"), "spans")
+    spans = materialize(pending_spans(history).select("txid", "start_us", "stop_us", "size", "wait_us"), "spans")
     start, stop = F.col("start_us"), F.col("stop_us")
     arrivals = spans.select("txid", "wait_us", start.alias("at"), salt())
 
@@ -141,7 +141,7 @@ def backlog_at_arrival(history: History) -> DataFrame:
     )
 
 
-def _pending_spans(history: History) -> DataFrame:
+def pending_spans(history: History) -> DataFrame:
     """Each dated transaction, pending from `start_us` until before `stop_us`: its block, or else the horizon."""
     start_us = F.unix_micros("firstseen")
     stop_us = F.least(F.unix_micros("block_seen"), start_us + micros(PENDING_HORIZON))

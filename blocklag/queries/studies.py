@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocklag.operators import chain, lifecycle, outputs, pricing, timelines, waits
+from blocklag.operators import chain, lifecycle, miners, outputs, pricing, timelines, waits
 from blocklag.plans import rollups
 from blocklag.queries.common import HISTORY_END, in_hex
 from blocklag.runtime import scratch_folder
@@ -94,6 +94,11 @@ def block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_hex(chain.summaries(History.of_folder(spark, data_dir), read_table(spark, data_dir, TXOUTS)))
 
 
+def passed_over_by_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block by block, the kinds that were left waiting although they paid more per byte than most of what it took."""
+    return in_hex(miners.passed_over(History.of_folder(spark, data_dir)))
+
+
 def output_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much value each kind moves through each script class, by order of magnitude."""
     return outputs.value_profile(*read_tables(spark, data_dir, TXS, TXOUTS))
