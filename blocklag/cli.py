@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
@@ -10,22 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.functions.clock import in_utc, midnight, utc_now
-from blocklag.plans import catalog, create, ingest, learning, maintain, publish, rollups
+from blocklag.plans import catalog, create, ingest, learning, maintain, publish, repair, rollups, spends
 from blocklag.queries.common import in_hex
 from blocklag.queries.index import QUERIES
 from blocklag.rules import PENDING_HORIZON, REFRESH_PERIOD, REPORT_WINDOW
 from blocklag.runtime import build_session
-from blocklag.sources.landing import FORMATS, JSON_WRITE_OPTIONS, Landing
-from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS, TX_OBSERVATIONS
+from blocklag.sources.landing import FORMATS, JSON_WRITE_OPTIONS, Landing, read_table
+from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS, TX_OBSERVATIONS, TXS
 from blocklag.sources.store import History, open_store
 from blocklag.streaming.alerts import start_overdue_alerts
 from blocklag.streaming.confirmations import start_confirmation_waits
-from blocklag.streaming.enrichment import start_enrichment
+from blocklag.streaming.enrichment import finish_enrichment, start_enrichment
 from blocklag.streaming.first_seen import start_first_seen
 from blocklag.streaming.ingest import start_ingest
 from blocklag.streaming.late_links import start_late_links, watch_unlinked
 from blocklag.streaming.refresh import start_refresh
 from blocklag.streaming.relay import start_activity, start_live_pane
+from blocklag.streaming.results import RESULTS, read_result
 from blocklag.streaming.spells import start_spells
 
 STREAMS = {
@@ -49,6 +51,16 @@ def create_command(spark: SparkSession, args: Arguments) -> None:
     create.create_store(spark, args.store, args.history)
 
 
+def import_command(spark: SparkSession, args: Arguments) -> None:
+    """Create a store from the text dumps of a database, replacing any that is there."""
+    create.import_dumps(spark, args.dumps, args.store)
+
+
+def export_command(spark: SparkSession, args: Arguments) -> None:
+    """Write the store's five tables as text dumps."""
+    create.export_dumps(spark, args.store, args.dumps)
+
+
 def ingest_command(spark: SparkSession, args: Arguments) -> None:
     """Merge landed sightings and polls into the store."""
     ingest.ingest_sightings(spark, Landing(args.landing, args.format), args.store, args.detect_bulletins)
@@ -61,7 +73,7 @@ def publish_command(spark: SparkSession, args: Arguments) -> None:
 
 def update_command(spark: SparkSession, args: Arguments) -> None:
     """Ingest, then publish."""
-    publish.ingest_and_publish(spark, Landing(args.landing, args.format), args.store, args.as_of)
+    publish.ingest_and_publish(spark, Landing(args.landing, args.format), args.store, args.as_of, args.detect_bulletins)
 
 
 def report_command(spark: SparkSession, args: Arguments) -> None:
@@ -87,8 +99,19 @@ def backfill_command(spark: SparkSession, args: Arguments) -> None:
     maintain.backfill_missed_fees(spark, args.store, Landing(args.landing, args.format).read(spark, MEMPOOL_SNAPSHOTS))
 
 
+def repair_command(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild damaged transactions from their own or sighted bytes, and print how many had each outcome."""
+    observations = Landing(args.landing, args.format).read(spark, TX_OBSERVATIONS)
+    _emit(repair.repair_store(spark, args.store, observations).groupBy("outcome").count(), None)
+
+
+def spends_command(spark: SparkSession, args: Arguments) -> None:
+    """Decode what each transaction spends, once for all queries that take --spends."""
+    spends.write_spends(read_table(spark, args.tables, TXS), args.spends)
+
+
 def compact_command(spark: SparkSession, args: Arguments) -> None:
-    """Merge the store's small folders and file its links by week, which speeds up reports."""
+    """Fold in late fees, merge the store's small folders and file its links by week, which speeds up reports."""
     maintain.compact_store(spark, args.store)
 
 
@@ -128,14 +151,20 @@ def sql_command(spark: SparkSession, args: Arguments) -> None:
 def query_command(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     query = QUERIES[args.name]
-    if args.as_of and "as_of" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} does not take --as-of")
-    _emit(query(spark, args.tables, **({"as_of": args.as_of} if args.as_of else {})), args.out)
+    given = {name: value for name in ("as_of", "spends") if (value := getattr(args, name))}
+    if unknown := sorted(given.keys() - inspect.signature(query).parameters):
+        raise SystemExit(f"{args.name} does not take --{unknown[0].replace('_', '-')}")
+    _emit(query(spark, args.tables, **given), args.out)
 
 
 def stream_command(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job until it is stopped."""
     landing = Landing(args.landing, args.format, args.bytes_per_batch)
+    if args.end_of_input:
+        if args.job != "fees":
+            raise SystemExit("only fees holds rows back; use --once for the other jobs")
+        finish_enrichment(spark, landing, args.location, args.checkpoint)
+        return
     every = None if args.once else timedelta(seconds=args.every)
     options = {"detect_bulletins": args.detect_bulletins} if args.job == "ingest" else {}
     if args.job in ("first-seen", "late-links"):
@@ -149,6 +178,19 @@ def stream_command(spark: SparkSession, args: Arguments) -> None:
     STREAMS[args.job](spark, landing, args.location, args.checkpoint, every, **options).awaitTermination()
 
 
+def show_command(spark: SparkSession, args: Arguments) -> None:
+    """Print the current rows of a streaming job's result. With --follow, print them again as the clock advances."""
+    started = utc_now()
+    first = as_of = args.as_of or started
+    while True:
+        _emit(read_result(spark, args.result, args.location, as_of), None)
+        if not args.follow:
+            return
+        print(flush=True)
+        time.sleep(args.every)
+        as_of = first + (utc_now() - started)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each sets `run` to its function."""
     parser = argparse.ArgumentParser(prog="blocklag", description=__doc__)
@@ -164,6 +206,9 @@ def build_parser() -> argparse.ArgumentParser:
         "statement": {"help": "one SQL statement"},
         "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
         "job": {"choices": list(STREAMS)},
+        "result": {"choices": RESULTS, "type": lambda name: name.replace("-", "_")},
+        "dumps": {"help": "a folder with a text file, or a folder of them, named after each table"},
+        "spends": {"help": "where the table of spends goes"},
         "rollups": {"help": "where the tables kept by day go"},
         "first_day": {"type": date.fromisoformat},
         "last_day": {"type": date.fromisoformat},
@@ -178,8 +223,11 @@ def build_parser() -> argparse.ArgumentParser:
         "--cascade": {"action": "store_true", "help": "delete the transactions too"},
         "--since-version": {"type": int, "default": 1, "help": "the version printed by the last clean-up"},
         "--out": {"help": "a new folder to write the rows to"},
-        "--every": {"type": float, "default": REFRESH_PERIOD.total_seconds(), "help": "seconds between batches"},
+        "--every": {"type": float, "default": REFRESH_PERIOD.total_seconds(), "help": "seconds between updates"},
         "--once": {"action": "store_true", "help": "handle what has landed, then stop"},
+        "--end-of-input": {"action": "store_true", "help": "like --once, then emit the sightings that still wait"},
+        "--follow": {"action": "store_true", "help": "keep showing the result until interrupted"},
+        "--spends": {"help": "a table that the spends command made from the same transactions"},
         "--bytes-per-batch": {"type": int, "help": "the most to take from each input in one batch"},
     }
 
@@ -192,22 +240,27 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command(create_command, "store", "--history")
+    command(import_command, "dumps", "store")
+    command(export_command, "store", "dumps")
     command(ingest_command, "landing", "store", "--format", "--detect-bulletins")
     command(publish_command, "store", "--as-of")
-    command(update_command, "landing", "store", "--format", "--as-of")
+    command(update_command, "landing", "store", "--format", "--as-of", "--detect-bulletins")
     command(report_command, "store", "key")
     command(dashboard_command, "store", "dashboard")
     command(purge_command, "store", "--as-of", "--cascade")
     command(backfill_command, "landing", "store", "--format")
+    command(repair_command, "landing", "store", "--format")
+    command(spends_command, "tables", "spends")
     command(compact_command, "store")
     command(retired_command, "store", "--since-version")
     command(rollup_command, "store", "rollups", "first_day", "last_day", "--landing", "--format")
     command(train_command, "model", "store", "model_path", "--as-of")
     command(score_command, "model", "store", "model_path", "--as-of", "--out")
     command(sql_command, "store", "statement", "--as-of", "--out")
-    command(query_command, "name", "tables", "--as-of", "--out").set_defaults(as_of=None)
+    command(query_command, "name", "tables", "--as-of", "--spends", "--out").set_defaults(as_of=None)
     stream_options = ("--format", "--every", "--once", "--bytes-per-batch", "--store", "--detect-bulletins")
-    command(stream_command, "job", "landing", "location", "checkpoint", *stream_options)
+    command(stream_command, "job", "landing", "location", "checkpoint", *stream_options, "--end-of-input")
+    command(show_command, "result", "location", "--as-of", "--follow", "--every").set_defaults(as_of=None)
     return parser
 
 

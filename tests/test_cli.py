@@ -1,19 +1,20 @@
 """A day's work from the command line."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
-from blocklag.cli import main
+from blocklag import cli
 from blocklag.plans import rollups
 from blocklag.queries.index import QUERIES
 from blocklag.sources.landing import Landing
-from blocklag.sources.schemas import MEMPOOL_SNAPSHOTS, TX_OBSERVATIONS
+from blocklag.sources.schemas import LIVE_FEED, MEMPOOL_SNAPSHOTS, TX_OBSERVATIONS, TXS
 from blocklag.sources.store import adopt_store
 from blocklag.sources.tableset import TableSet
 from blocklag.streaming.first_seen import FIRST_SIGHTINGS
 from blocklag.streaming.late_links import UNLINKED
-from tests.support.build import DAY, HOUR, T, digest, frame, poll, sighting
+from tests.support.build import DAY, HOUR, T, digest, frame, paying, poll, sighting, write_tables
 from tests.support.compare import tuples
 
 AS_OF = ("--as-of", "2024-01-31T00:00:00")
@@ -22,7 +23,7 @@ AS_OF = ("--as-of", "2024-01-31T00:00:00")
 @pytest.fixture
 def run(spark, capsys):
     def command(*arguments):
-        main([str(argument) for argument in arguments])
+        cli.main([str(argument) for argument in arguments])
         return capsys.readouterr().out.splitlines()
 
     return command
@@ -61,6 +62,53 @@ def test_streams_that_compare_with_a_store_need_one(spark, run, edge_dir, tmp_pa
     assert [TableSet.open(spark, output).read(table).count() for table in (FIRST_SIGHTINGS, UNLINKED)] == [1, 7]
 
 
+def test_the_last_sightings_are_emitted_at_the_end_of_the_input(spark, run, tmp_path, location):
+    landing = Landing(str(tmp_path / "landing"))
+    landing.write(TX_OBSERVATIONS, frame(spark, TX_OBSERVATIONS, [sighting(1, b"last")]))
+    landing.write(MEMPOOL_SNAPSHOTS, frame(spark, MEMPOOL_SNAPSHOTS, [poll(T, {b"last": 0.0003})]))
+    run("stream", "fees", landing.folder, location, tmp_path / "checkpoint", "--end-of-input")
+    assert [json.loads(line)["fee"] for line in run("show", "fees", location)] == [30_000]
+
+
+def test_a_linked_transaction_is_still_shown_after_an_ingest_and_a_restart(spark, run, tmp_path, location):
+    link = [sighting(1, b"old", block_hash=b"block")]
+    tables = write_tables(tmp_path / "history", {TXS: [(digest(b"old"), None, T - 4 * DAY)], TX_OBSERVATIONS: link})
+    adopt_store(spark, tables, location)
+    landing, output = Landing(str(tmp_path / "landing")), tmp_path / "output"
+    landing.write(TX_OBSERVATIONS, frame(spark, TX_OBSERVATIONS, link))
+
+    def statuses():
+        run("stream", "late-links", landing.folder, output, tmp_path / "checkpoint", "--once", "--store", location)
+        return [json.loads(line)["status_after"] for line in run("show", "late-links", output, *AS_OF)]
+
+    assert statuses() == ["linked"]
+    run("ingest", tables, location)
+    assert statuses() == ["linked"]
+
+
+def test_the_pane_is_shown_again_as_the_clock_advances(spark, run, tmp_path, location, monkeypatch, capsys):
+    landing = Landing(str(tmp_path / "landing"))
+    messages = [(seq, T + seq * HOUR, '{"type":"tx"}') for seq in range(2)]
+    landing.write(LIVE_FEED, frame(spark, LIVE_FEED, messages))
+    with pytest.raises(FileNotFoundError):
+        run("show", "pane", location)
+    run("stream", "pane", landing.folder, location, tmp_path / "checkpoint", "--once")
+
+    arguments = cli.build_parser().parse_args(["show", "pane", location, "--follow", "--every", "0"])
+    monkeypatch.setattr(cli, "utc_now", Mock(side_effect=[T, T + HOUR, KeyboardInterrupt]))
+    with pytest.raises(KeyboardInterrupt):
+        arguments.run(spark, arguments)
+    assert [json.loads(line)["seq"] for line in capsys.readouterr().out.split()] == [0, 1]
+
+
+def test_detected_bulletins_reach_the_reports(run, tmp_path, location):
+    text = paying(b"\x76\xa9\x14twenty bytes of text\x88\xac", value=600)
+    landing = write_tables(tmp_path / "landing", {TX_OBSERVATIONS: [sighting(1, b"a", outputs=text)]})
+    run("create", location)
+    run("update", landing, location, "--detect-bulletins", *AS_OF)
+    assert [row["kind"] for row in json.loads(*run("report", location, "conf_rates"))] == ["bulletin"]
+
+
 @pytest.mark.parametrize(
     ("model", "answer"), [("wait", "predicted_wait"), ("forgotten", "risk"), ("bulletin", "score")]
 )
