@@ -135,7 +135,7 @@ def _sample(labelled: DataFrame, rows: int, chars: int, seed: int) -> list[tuple
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     if not sizes:
         return []
-    # About the text's place in a shuffled list of its language. Tasks drop nearly all texts by it, ahead of any shuffle.
+    # Roughly the text's place in a random order of its language. Nearly all texts fall out by it before any shuffle.
     size_of = F.create_map(*(F.lit(value) for size in sizes for value in size))
     place = uniform(seed, "text") * size_of[F.col("lang")]
     start = F.floor(uniform(seed + 1, "text") * F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1

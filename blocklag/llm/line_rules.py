@@ -99,7 +99,8 @@ def clean_lines(docs: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
       `word_chars`, the code points in its `n_words` words.
     - `n_symbols` counts characters of `SYMBOLS`, `n_dup_lines` the lines with a word that equal an earlier line, and
       `n_repeat_words` the words in five-word windows that occur more than once.
-    - `base_failed` is true with too few words or too many repeated ones. `kept` is false then, and if too much was lost.
+    - `base_failed` is true with too few words or too many repeated ones.
+    - `kept` is false if so, and also if too much was lost.
 
     A null text counts as empty, and fails with all measures zero. Texts of any length count whole, and a share exactly
     at a limit passes. Rows are independent, so repeats stay repeats and an empty table stays empty. Columns with the

@@ -188,7 +188,7 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Count each bit in runs of up to 255 hashes, eight bits at a time in the bytes of one sum, then add up the runs."""
+    """Count bits in runs of up to 255 hashes, eight at a time in the bytes of one sum, then add up the runs."""
     sizes = np.diff(bounds)
     runs = np.union1d(bounds, np.arange(0, len(hashes), 255))
     fingerprints = np.zeros((len(sizes), _BYTES), np.uint8)

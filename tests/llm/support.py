@@ -55,7 +55,8 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
 def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows in three partitions."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).repartition(3)
+    columns = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(columns).repartition(3)
 
 
 def with_clashes(rows: DataFrame, names: str) -> DataFrame:

@@ -16,8 +16,8 @@ def estimates(spark, pairs: list[tuple], k: int) -> list[tuple]:
     rows = table(spark, [(number, *pair) for number, pair in enumerate(pairs)], "number int, one string, other string")
     sketches = rows.select("number", *(bottom_k.sketch(name, k).alias(name) for name in ("one", "other")))
     one, other = F.col("one"), F.col("other")
-    figures = bottom_k.distinct_shingles(one, k), bottom_k.resemblance(one, other, k), bottom_k.containment(one, other, k)
-    return [row[1:] for row in tuples(sketches.select("number", *figures))]
+    likeness = bottom_k.resemblance(one, other, k), bottom_k.containment(one, other, k)
+    return [row[1:] for row in tuples(sketches.select("number", bottom_k.distinct_shingles(one, k), *likeness))]
 
 
 def test_small_sets_are_exact(spark):
@@ -42,7 +42,8 @@ def test_large_sets_are_estimated_within_the_expected_error(spark):
 
 
 def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
-    parts = [("long", numbered(at, at + 104)) for at in range(0, 30_000, 100)] + [(None, numbered(0, 9)), ("blank", None)]
+    parts = [("long", numbered(at, at + 104)) for at in range(0, 30_000, 100)]
+    parts += [(None, numbered(0, 9)), ("blank", None)]
     sketches = table(spark, parts, "rank string, text string").withColumn("sketch", bottom_k.sketch("text"))
     wholes = table(spark, [("long", numbered(0, 30_004)), *parts[-2:]], "rank string, text string")
     merged = bottom_k.merge_groups(with_clashes(sketches, "row"), ["rank"])

@@ -50,7 +50,8 @@ def test_learned_weights_find_the_content_of_unseen_pages_without_any_mark(weigh
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        ("<article><p>un<b>bro</b>ken<br>a\n\t b&nbsp;&lt;i&gt; &amp;amp; &#233;&#x1F642;", "unbroken a b <i> &amp; é🙂"),
+        ("<article><p>un<b>bro</b>ken<br>a\n\t b", "unbroken a b"),
+        ("<article>a&nbsp;&lt;i&gt; &amp;amp; &#233;&#x1F642;", "a <i> &amp; é🙂"),
         ("<title>no</title><ARTICLE>a<script>x='</p></article>'</script><!-- <p>no -->b<style>p{}</style> c", "ab c"),
         ("<article><p title='a > b' data-x=\"<p>\">1 < 2 and 3 > 2</article>", "1 < 2 and 3 > 2"),
         (f"<article><p>one<aside>{MENU * 9}</aside><div class='ad-slot'>buy</div><p>two</article>", "one two"),

@@ -50,8 +50,8 @@ def test_scores_say_how_often_a_prediction_is_right(spark):
         return " ".join(random.Random(seed).choices(["kala", "meri", "tuli", "vesi"], weights, k=words))
 
     langs = ["north", "south"] * 1000
-    labelled = table(spark, [(dialect(seed, 100, lang), lang) for seed, lang in enumerate(langs)], "text string, lang string")
-    fitted = fit_language_model(labelled)
+    labelled = [(dialect(seed, 100, lang), lang) for seed, lang in enumerate(langs)]
+    fitted = fit_language_model(table(spark, labelled, "text string, lang string"))
     for words in (3, 40):
         texts = pa.array([dialect(5000 + seed, words, lang) for seed, lang in enumerate(langs)])
         probabilities = fitted.probabilities(*fitted.averages(texts))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blocklag.llm import queries, resampling
 from tests.llm.support import odd_documents, prose, table, with_clashes
-from tests.support.compare import records, tuples
+from tests.support.compare import records, table_records, tuples
 
 WEIGHTED = "doc_id long, log_weight double"
 LABELS = "doc_id long, quality int"
@@ -73,5 +73,5 @@ def test_labels_that_the_models_never_saw_are_matched(spark, sample_dir):
 
 def test_the_query_gives_every_document_one_verdict(spark, sample_dir):
     rows = tuples(queries.resample_by_quality(spark, sample_dir).select("doc_id", "kept"))
-    assert [(doc_id,) for doc_id, _ in rows] == tuples(queries.read_table(spark, sample_dir, "documents").select("doc_id"))
+    assert [doc_id for doc_id, _ in rows] == sorted(doc["doc_id"] for doc in table_records(sample_dir, "documents"))
     assert {kept for _, kept in rows} == {True, False}

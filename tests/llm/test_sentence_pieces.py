@@ -35,7 +35,10 @@ def test_the_longest_match_is_taken_back_when_its_neighbour_would_have_merged_fi
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0), max_size=25), st.text("abc", max_size=40))
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(-4, 0), max_size=25),
+    st.text("abc", max_size=40),
+)
 def test_any_vocabulary_with_tied_and_unreachable_pieces_splits_as_it_merges(scores, text):
     splitter = BacktrackingSplitter({"ab": -2, **scores})
     assert splitter.split(text) == splitter.merged(text)

@@ -103,7 +103,8 @@ def test_odd_pages_come_back_with_large_copies_as_revisits(spark, tmp_path, eith
     for page_id, url, html, original in rows:
         payload = (html or "").encode()
         kind, stored = ("revisit", b"") if original else ("response", payload)
-        wanted.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), kind, original, urls.get(url, url), stored))
+        digest = hashlib.sha1(payload).hexdigest()
+        wanted.append((page_id, len(payload), digest, kind, original, urls.get(url, url), stored))
     assert tuples(round_trip(pages, tmp_path)) == in_order(wanted)
 
 
