@@ -5,13 +5,15 @@ return the rows that they keep, with the columns unchanged. A document with a nu
 stage, of repeated rows one leaves the third, and an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.llm import language, packing, resampling, simhash
 from blocklag.llm.queries import BYTE_VOCABULARY, is_held_out, read_table
 from blocklag.llm.tokens import vocabulary_path
-from blocklag.runtime import materialize
+from blocklag.runtime import build_session, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +54,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line and write its padded sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.sequences(run(build_session(), args.tables)).write.parquet(args.out)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """What an operator reads, beside the whole row as `doc`, where no added column can replace one of the caller's."""
     return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    main()
