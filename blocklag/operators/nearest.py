@@ -47,11 +47,12 @@ def nearest_sources(nodes: DataFrame) -> DataFrame:
         if not in_bands and moved < _SLOW_SHARE * count:
             state, in_bands = _with_depths(state), True
 
+        ids_held = 2 * count + way_count
         # Settled nodes are taken in first, so that no way to one of them is handed on.
         still_open = state.where("size(ways) > 0").withColumn("moved", F.lit(False))
-        folded = _advance(still_open, state, count + way_count, F.lit(False))
+        folded = _advance(still_open, state, ids_held, F.lit(False))
         may_pass = _is_in_next_band() if in_bands else F.size("upper.ways") == 1
-        state = _advance(folded, folded, count + way_count, may_pass).drop("band_bits")
+        state = _advance(folded, folded, ids_held, may_pass).drop("band_bits")
 
 
 def _way(top: Column, steps: Column) -> Column:
@@ -75,7 +76,7 @@ def _is_in_next_band() -> Column:
     return (F.call_function("shiftright", apart, bits) == 0) & (F.col("upper.band_bits") >= bits)
 
 
-def _advance(nodes: DataFrame, above: DataFrame, above_size: int, may_pass: Column) -> DataFrame:
+def _advance(nodes: DataFrame, above: DataFrame, ids_held: int, may_pass: Column) -> DataFrame:
     """Drop each way whose top is settled, and replace by their tops' own ways those for which `may_pass` holds."""
     way, upper, own, passed = F.col("way"), F.col("upper"), F.col("own"), F.col("passed")
     each_way = nodes.withColumn("way", F.explode_outer("ways")).withColumn("top", way["top"]).drop("ways")
@@ -85,7 +86,7 @@ def _advance(nodes: DataFrame, above: DataFrame, above_size: int, may_pass: Colu
     onward = F.transform(upper["ways"], lambda then: _way(then["top"], way["steps"] + then["steps"]))
     inherited = _found(way["steps"] + upper["found"]["steps"], upper["found"]["source"])
     gathered = (
-        looked_up(each_way, uppers, ["top"], above_size, "node")
+        looked_up(each_way, uppers, ["top"], ids_held, "node")
         .groupBy("node", "depth")
         .agg(
             F.min(F.least("found", F.when(upper["found"].isNotNull(), inherited))).alias("found"),

@@ -90,7 +90,8 @@ def _extend(pointers: DataFrame, above: DataFrame, above_rows: int) -> DataFrame
     onward = {name: upper[name] for name in above.columns if name != "node"}
     uppers = above.select(F.col("node").alias("top"), F.struct(*onward).alias("upper"))
     onward["steps"] += F.col("steps")
-    return looked_up(pointers, uppers, ["top"], above_rows, "node").select(
+    # A pointer holds two ids, so it counts twice towards the limit on broadcasts.
+    return looked_up(pointers, uppers, ["top"], 2 * above_rows, "node").select(
         *(
             F.when(upper.isNotNull(), onward[name]).otherwise(F.col(name)).alias(name) if name in onward else name
             for name in pointers.columns

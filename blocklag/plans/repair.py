@@ -71,7 +71,7 @@ def repair_store(spark: SparkSession, location: str, observations: DataFrame) ->
 
 
 def _contents(rows: DataFrame) -> DataFrame:
-    """Each `txid` and `raw` with its `size`, and the `amounts` and `classes` of its outputs. Amounts are null if cut."""
+    """Each `txid` and `raw` with its `size` and its outputs' `classes` and `amounts`, which are null if it is cut."""
     decoded = with_costly_column(rows.select("txid", "raw"), "outputs", paid_outputs(F.col("raw")))
     return decoded.select(
         "txid",

@@ -47,7 +47,7 @@ def open_store(spark: SparkSession, location: str) -> TableSet:
 
 
 def open_to_change_keys(spark: SparkSession, location: str) -> TableSet:
-    """Open a store for a batch job that adds or removes keys. Its commit tells an ingest stream to look them up anew."""
+    """Open a store for a batch job that adds or removes keys. Its commit makes an ingest stream reread them."""
     return open_store(spark, location).marked(INGEST_MEMORY, 0)
 
 

@@ -159,7 +159,8 @@ def test_each_midnight_knows_only_the_blocks_up_to_then(case):
     case.tx(5 * US, kind="multisig")
     case.tx(4 * US)
     waiting = [(T - days * DAY, KIND, 0, 0, 2, 0) for days in (1, 2, 3)]
-    case.expect("conf_rates_history", *waiting, (T, KIND, 0, 1, 0, 1), (T - DAY, None, 0, 0, 1, 0), (T, None, 2, 0, 0, 0))
+    mined_later = (T - DAY, None, 0, 0, 1, 0), (T, None, 2, 0, 0, 0)
+    case.expect("conf_rates_history", *waiting, (T, KIND, 0, 1, 0, 1), *mined_later)
 
 
 def test_a_rolling_week_is_the_day_and_the_six_before(case):
@@ -217,7 +218,8 @@ def test_a_block_passes_over_those_that_wait_at_a_rate_above_its_median(case):
 
 def test_values_are_grouped_by_their_number_of_digits(case):
     first, second = case.tx(kind=None), case.tx(kind=None)
-    values = [(first, 10), (first, 99), (second, 50), (first, 100), (first, 0), (first, -12), (second, None), (b"?", 10)]
+    values = [(first, 10), (first, 99), (second, 50), (first, 100), (first, 0), (first, -12), (second, None)]
+    values.append((b"orphan", 10))
     case.rows[TXOUTS] = [(txid, vout, val, KIND) for vout, (txid, val) in enumerate(values)]
     rows = (2, 3, 2, 159, 99), (3, 1, 1, 100, 100), (0, 2, 1, -12, 0), (None, 1, 1, None, None)
     case.expect("output_value_profile", *((None, KIND, *row) for row in rows))
@@ -236,7 +238,8 @@ def test_the_audit_lists_every_problem_of_a_transaction(case):
     case.rows[TX_FEATURES] = [(sound, 0, 1, 0, 0, 0, 0), (b"\x02", 0, 1, 0, 0, 0, None), (b"orphan",)]
     case.rows[TXOUTS] = [(sound, 0, 1, KIND), (b"\x02", 1, 1, KIND)]
     problems = {"01": "no_raw no_features no_outputs", "02": "hash_mismatch size_mismatch vout_gap count_mismatch"}
-    case.expect("store_consistency_audit", *((txid, name) for txid, names in problems.items() for name in names.split()))
+    rows = [(txid, name) for txid, names in problems.items() for name in names.split()]
+    case.expect("store_consistency_audit", *rows)
 
 
 def test_repeated_links_tell_forks_from_redeliveries(case):
@@ -311,6 +314,7 @@ def test_a_fork_takes_back_the_confirmations_of_its_later_block(case):
     won, lost = (header(digest(root), nonce) for nonce in range(2))
     case.rows[BLOCK_OBSERVATIONS] = [(seq, T, block) for seq, block in enumerate((root, won, lost))]
     links = [(b"both", won), (b"both", lost), (b"stale", lost), (b"stale", lost), (b"safe", won)]
-    case.rows[TX_OBSERVATIONS] = [sighting(seq, raw, block_hash=digest(block)) for seq, (raw, block) in enumerate(links)]
+    for seq, (raw, block) in enumerate(links):
+        case.rows[TX_OBSERVATIONS].append(sighting(seq, raw, block_hash=digest(block)))
     rows = (digest(b"both").hex(), 1, digest(won).hex()), (digest(b"stale").hex(), 1, None)
     case.expect("stale_confirmations", *rows)
