@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blocklag.functions.clock import shifted
 from blocklag.operators import feed
 from blocklag.operators.keyed import absent_from, extent_of, latest_versions, stacked
 from blocklag.plans.routing import ANNOUNCEMENTS
@@ -20,6 +21,8 @@ ACTIVITY = Table(
     "activity",
     {"window_start": "timestamp", "type": "string", "messages": "bigint", "max_size": "double", "version": "bigint"},
     ("window_start", "type"),
+    dated_by="window_start",
+    period_days=7,
 )
 COUNTED_MESSAGES = Table(
     "counted_messages", {"seq": "bigint", "received_at": "timestamp"}, ("seq", "received_at"), dated_by="received_at"
@@ -44,7 +47,7 @@ def start_activity(
 ) -> StreamingQuery:
     """Count each announcement once in each of its sliding windows, however late it is.
 
-    The messages counted so far are kept in a table by day, of which a batch reads only the span that it arrived in.
+    The counts and the messages counted are kept in dated tables, of which a batch reads only the span that it touches.
     """
     timed = _announcements(spark, landing).where("sent_at IS NOT NULL").drop("id", "kind")
     return start(timed, TableSink(location, _count_new, (ACTIVITY, COUNTED_MESSAGES)), checkpoint, every)
@@ -57,10 +60,10 @@ def read_activity(spark: SparkSession, location: str) -> DataFrame:
 
 def _count_new(tables: TableSet, batch: DataFrame) -> None:
     with cached(batch.distinct()) as messages:
-        arrived = extent_of(messages, "received_at")
+        arrived, sent = extent_of(messages, "received_at"), extent_of(messages, "sent_at")
         counted = tables.read(COUNTED_MESSAGES, arrived.first, arrived.last)
         new = absent_from(messages, counted, COUNTED_MESSAGES.key, arrived.rows)
-        so_far = latest_versions(tables.read(ACTIVITY), ACTIVITY.key)
+        so_far = latest_versions(tables.read(ACTIVITY, shifted(sent.first, -LIVE_WINDOW), sent.last), ACTIVITY.key)
         changed = (
             stacked(feed.activity(new).withColumn("grew", F.lit(True)), so_far)
             .groupBy(*ACTIVITY.key)
