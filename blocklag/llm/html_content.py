@@ -142,8 +142,8 @@ def fit_content_weights(pages: DataFrame, sample_pages: int = 3000, seed: int =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, total = Counter(), Counter()
         for html in (html for rows in sliced(batches, "html") for html in rows["html"].to_pylist()):
-            tokens = list(_tokens(html))
-            if (mark := _page_mark(tokens)) < _AS_MAIN:
+            tokens, mark = _parsed(html)
+            if mark < _AS_MAIN:
                 continue
             for token in tokens:
                 zone = _zone(token.element, mark)
@@ -180,8 +180,7 @@ def main_text(html: str, weights: ContentWeights) -> str:
     The region is widened to whole blocks. Furniture that it runs across, such as an advert between two paragraphs, is
     left out.
     """
-    tokens = list(_tokens(html))
-    mark = _page_mark(tokens)
+    tokens, mark = _parsed(html)
     start, stop = best_region(token.size * weights[token.setting(_zone(token.element, mark))] for token in tokens)
     while 0 < start < stop and tokens[start - 1].kind != _BLOCK_TAG:
         start -= 1
@@ -203,6 +202,16 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
+def _parsed(html: str) -> tuple[list[_Token], int]:
+    """A page's tokens and mark. Names that make furniture of a whole marked page, like "ads-on", are ignored."""
+    tokens = list(_tokens(html, trust_outer_names=True))
+    if not any(kind == _WORD and size and not element.furniture for kind, element, _, size in tokens):
+        unwrapped = list(_tokens(html, trust_outer_names=False))
+        if mark := _page_mark(unwrapped):
+            return unwrapped, mark
+    return tokens, _page_mark(tokens)
+
+
 def _page_mark(tokens: list[_Token]) -> int:
     """The most exact mark that covers a fair share of the running text; a teaser's own `<article>` does not."""
     words = [0] * (_AS_ARTICLE + 1)
@@ -224,7 +233,7 @@ def _is_content(kind: str, zone: str) -> bool:
     return zone == _CONTENT or (zone == _INSERT and kind != _WORD)
 
 
-def _tokens(html: str) -> Iterator[_Token]:
+def _tokens(html: str, trust_outer_names: bool) -> Iterator[_Token]:
     """The tags and the runs of words between them, each with its element. Comments, scripts and styles are skipped."""
     stack, open_names, position = [_Element()], Counter(), 0
 
@@ -254,7 +263,7 @@ def _tokens(html: str) -> Iterator[_Token]:
                 close("p")
             if name in _CLOSED_BY_SIBLING and stack[-1].name == name:
                 close(name)
-            element = _child(stack[-1], name, attributes)
+            element = _child(stack[-1], name, attributes, trust_outer_names)
             if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
                 stack.append(element)
                 open_names[name] += 1
@@ -263,12 +272,13 @@ def _tokens(html: str) -> Iterator[_Token]:
         yield words(html[position:])
 
 
-def _child(parent: _Element, name: str, attributes: str) -> _Element:
+def _child(parent: _Element, name: str, attributes: str, trust_outer_names: bool) -> _Element:
     mark, is_furniture = _hints(attributes) if attributes else (_NO_MARK, False)
+    is_furniture &= trust_outer_names or parent.mark > _NO_MARK
     mark = max(mark, {"article": _AS_ARTICLE, "main": _AS_MAIN}.get(name, _NO_MARK))
     furniture = parent.furniture
     # Some sites wrap the whole page in a form, and an article's own header holds its headline.
-    is_headline = furniture == "header" and parent.mark >= _AS_MAIN and name in _HEADINGS
+    is_headline = furniture == "header" and parent.mark > _NO_MARK and name in _HEADINGS
     if mark == _AS_MAIN or (furniture == "form" and mark == _AS_ARTICLE) or is_headline:
         furniture = None
     if not furniture and (is_furniture or name in _FURNITURE_ELEMENTS):

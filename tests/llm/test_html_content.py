@@ -60,6 +60,8 @@ def test_learned_weights_find_the_content_of_unseen_pages_without_any_mark(weigh
         (f"<form><nav>{MENU}</nav><article>text<form>Sign up</form><p hidden>no</article></form>", "text"),
         ("<div class=cookie-notice><p>We use them.</div><div class='post has-sidebar'><p>text</div><p>end", "text"),
         (f"<div>{MENU}</div><p><a href=x>Linked</a> words at <a href=y>both ends</a></p>", "Linked words at both ends"),
+        ("<div class=sidebar-left><aside>side</aside><article>text<p class=share>no</article></div>", "text"),
+        ("<div class=ad>buy</div><article><h1></h1></article>", ""),
         (f"<nav>{MENU}</nav><footer>only furniture</footer>", ""),
         ("no markup at all", "no markup at all"),
         (f"<p>a &#{'9' * 5000}; b <a href='never closed", "a � b"),
