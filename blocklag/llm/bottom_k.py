@@ -2,7 +2,9 @@
 
 A sketch is an ascending array of longs. One with fewer than k values is the whole set, and estimates from such sketches
 are exact. Otherwise their standard error is about 1 / sqrt(k). Sketches to be combined must be made with the same k.
-Everything here is a built-in expression.
+
+These are built-in column expressions. They leave all other columns and rows alone, so repeated rows get equal sketches
+and an empty table stays empty.
 """
 
 from collections.abc import Sequence

@@ -61,9 +61,9 @@ def write_pages(
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is a response and the others
     are revisits of it. Only digests are grouped to find them. `captured_at` is now by default.
 
-    Null html is an empty payload, and a page without a URL gets `about:blank`. Spaces and control characters in a URL
-    are percent-encoded. A null id counts as the smallest, and rows that tie for the largest are all responses. Other
-    columns are ignored, and an empty table gives archives without records.
+    Null html is an empty payload, html of any length is kept whole, and a page without a URL gets `about:blank`. Spaces
+    and control characters in a URL are percent-encoded. A null id counts as the smallest, and rows that tie for the
+    largest are all responses. Other columns are ignored, and an empty table gives archives without records.
     """
     captures = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("payload")).withColumns(
         {"size": F.octet_length("payload"), "digest": F.sha1("payload")}
@@ -89,7 +89,8 @@ def normalise(spark: SparkSession, source: str, target: str, level: int = 1, sal
     holds one compressed record at a time, whatever the size of the file.
 
     Returns a row per file: `source`, `archive`, `records` and `damage`. A damaged file fails the job, unless `salvage`
-    is set; then the whole records ahead of the damage are kept, and `damage` says what was wrong.
+    is set; then the whole records ahead of the damage are kept, and `damage` says what was wrong. Repeated records all
+    stay, and a source without archives gives no rows.
     """
     location = new_folder(spark, target)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -55,6 +56,13 @@ def test_runs_of_tied_spaces_and_long_unbroken_texts_get_the_librarys_ids():
     assert_encoded_like_the_library([*runs, "a" * 30_001, " " * 5000, "".join(filter(str.isalpha, prose(0, 8000)))])
 
 
+def test_a_model_of_another_type_is_refused():
+    # Appended to a model, this made-up field overrides its type with "unigram".
+    as_unigram = b"\x12\x02\x18\x01"
+    with pytest.raises(ValueError, match="merge type"):
+        PieceCodec(Path(vocabulary_path(queries.PIECE_MODEL)).read_bytes() + as_unigram)
+
+
 def test_odd_rows_are_encoded_and_decoded_one_for_one(spark):
     path, library, rows = vocabulary_path(queries.PIECE_MODEL), codecs()[1], odd_documents()
     encoded = sentence_pieces.encode(with_clashes(table(spark, rows), "ids decoded").coalesce(1), path)
