@@ -34,10 +34,12 @@ def listings(snapshots: DataFrame) -> DataFrame:
 
 
 def with_first_listing(
-    sightings: DataFrame, poll_listings: DataFrame, timeout: timedelta = FEE_LOOKUP_TIMEOUT
+    sightings: DataFrame, poll_listings: DataFrame, timeout: timedelta = FEE_LOOKUP_TIMEOUT, **subsets: Column
 ) -> DataFrame:
     """Add `listing`: the winner among those for the row's `txid` polled from `seen_at` to `timeout` later.
 
+    Each of `subsets` adds a further column: the winner among just the listings for which its condition holds.
+
     A range join would pair every sighting of a stuck transaction with every poll that lists it. Instead both
     sides are sorted together, latest first, and a running minimum carries the next listing back in time. The
     sort is per transaction and short cell of time; a listing near the start of a cell also serves the one before.
@@ -59,13 +61,20 @@ def with_first_listing(
     salts = asks.groupBy("txid", "cell", "salt").count().where("count > 0").drop("count")
     wanted_answers = join_matching_nulls(salts, answers, ["txid", "cell"])
     from_then_on = Window.partitionBy("txid", "cell", "salt").orderBy(F.coalesce("seen_at", "listing.polled_at").desc())
-    in_time = elapsed_us("seen_at", "listing.polled_at") <= timeout_us
-    return (
-        stacked(asks, wanted_answers)
-        .withColumn("listing", F.min("listing").over(from_then_on))
-        .where("seen_at IS NOT NULL")
-        .select(*sightings.columns, F.when(in_time, F.col("listing")).alias("listing"))
+    winners = {
+        name: F.min(F.when(condition, F.col("listing"))).over(from_then_on)
+        for name, condition in {"listing": F.lit(True), **subsets}.items()
+    }
+    in_time = (
+        F.when(elapsed_us("seen_at", f"{name}.polled_at") <= timeout_us, F.col(name)).alias(name) for name in winners
     )
+    matched = stacked(asks, wanted_answers).withColumns(winners)
+    return matched.where("seen_at IS NOT NULL").select(*sightings.columns, *in_time)
+
+
+def give_same_fee(one: Column, other: Column) -> Column:
+    """Whether two listings, of which either may be null, give a sighting the same fee columns."""
+    return satoshis(one["coins"]).eqNullSafe(satoshis(other["coins"])) & one["priority"].eqNullSafe(other["priority"])
 
 
 def with_fee(matched: DataFrame) -> DataFrame:

@@ -107,13 +107,14 @@ class Memory:
             seed.withColumn("batch", F.lit(_BEFORE_ALL_BATCHES)),
             stacked(*streamed_entries).withColumn("batch", F.when(F.col("rank").isNotNull(), this_batch)),
         )
-        state = met.groupBy(F.concat(F.lit(self.generation.to_bytes(8)), "memory_key").alias("state_key")).agg(
+        prefix = self.generation.to_bytes(8)
+        state = met.groupBy(F.concat(F.lit(prefix), "memory_key").alias("state_key")).agg(
             F.min_by("value", "rank").alias("value"), F.min("batch").alias("since"), F.max("batch").alias("until")
         )
         # Null for a key that has only ever been asked about.
         is_new = (F.col("since") == this_batch) & (F.col("until") == this_batch)
-        known = state.select(F.substr("state_key", F.lit(9)).alias("memory_key"), "value", is_new.alias("is_new"))
-        return stacked(stream, known)
+        key = F.substr("state_key", F.lit(len(prefix) + 1))
+        return stacked(stream, state.select(key.alias("memory_key"), "value", is_new.alias("is_new")))
 
     def recalling(
         self, step: Callable[[TableSet, DataFrame, Recalled], object]

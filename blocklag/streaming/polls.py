@@ -48,9 +48,10 @@ def look_up_fees(
     span = min(asked.first, exposed_from), shifted(max(asked.last, polled.last), FEE_LOOKUP_TIMEOUT)
     slots = stacked(asked_slots, polled_slots)
     remembered = _in_slots(tables.read(POLL_LISTINGS, *span), "polled_at", slots, asked.rows + polled.rows)
-    # On a tie the remembered listing sorts first, so a repeated poll corrects nothing.
     candidates = stacked(listings.withColumn("is_new", F.lit(True)), remembered.withColumn("is_new", F.lit(False)))
-    return fees.with_fee(fees.with_first_listing(sightings, candidates).where("NOT is_correction OR listing.is_new"))
+    matched = fees.with_first_listing(sightings, candidates, before=~F.col("listing.is_new"))
+    unchanged = F.col("is_correction") & fees.give_same_fee(F.col("listing"), F.col("before"))
+    return fees.with_fee(matched.where(~unchanged).drop("before"))
 
 
 def _slot(at_us: Column) -> Column:

@@ -331,6 +331,15 @@ def test_polls_dated_ahead_release_no_sighting_early(rig):
     assert rig.read(enrichment.CORRECTIONS).count() == 0
 
 
+def test_a_late_poll_corrects_only_the_sightings_whose_values_it_changes(spark, rig):
+    rig.land(TX_OBSERVATIONS, [sighting(1, b"same"), sighting(2, b"dearer"), sighting(3, b"free")])
+    rig.land(MEMPOOL_SNAPSHOTS, [poll(T + 210 * MS, {b"same": 1e-8, b"dearer": 1e-8}, 0.0), poll(T + 410 * MS, {})])
+    rig.run(enrichment.start_enrichment)
+    rig.land(MEMPOOL_SNAPSHOTS, [poll(T + 10 * MS, {b"same": 1e-8, b"dearer": 2e-8, b"free": 0.0}, 0.0)])
+    rig.run(enrichment.start_enrichment)
+    assert tuples(rig.read(enrichment.CORRECTIONS).select("seq", "extra", "fee")) == [(2, True, 2), (3, True, 0)]
+
+
 @pytest.mark.usefixtures("eager_merging")
 def test_enrichment_is_exact_with_both_streams_in_any_order(spark, rig, awkward_dir):
     for sightings, polls in zip(thirds(awkward_dir, TX_OBSERVATIONS), thirds(awkward_dir, MEMPOOL_SNAPSHOTS)):
