@@ -5,6 +5,7 @@ Rows of varying length are handled as one flat array and its *bounds*: row i is
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 SLICE_BYTES = 2**20
 
 
@@ -28,7 +31,7 @@ def byte_spans(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[in
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str, budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `budget` bytes of `column`."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         for start, stop in byte_spans(batch[column], budget):
             yield batch.slice(start, stop - start)
 
@@ -39,7 +42,7 @@ def sliced_udf(
     """A column function over strings or bytes whose working memory follows `budget`, not Spark's batch size."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in _releasing_memory(batches):
             for start, stop in byte_spans(values, budget):
                 yield compute(values[start:stop])
 
@@ -87,3 +90,10 @@ def byte_table(value_of: Callable[[int], int]) -> bytes:
 def translated(data: np.ndarray, table: bytes) -> np.ndarray:
     """Each byte's entry in `table`. Indexing would first widen every byte to eight."""
     return np.frombuffer(data.tobytes().translate(table), np.uint8)
+
+
+def _releasing_memory(batches: Iterator[T]) -> Iterator[T]:
+    """Hand back what Arrow has freed after each batch. Spark reuses its workers, which would each keep their peak."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()

@@ -123,7 +123,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_score: float =
             ["lang_pred", "score", "rejected"],
         )
 
-    prediction = sliced_udf(predict, "struct<lang_pred string, score double, rejected boolean>", 4 * 2**20)
+    prediction = sliced_udf(predict, "struct<lang_pred string, score double, rejected boolean>")
     return with_fields(docs, prediction(whole_text("text")))
 
 
