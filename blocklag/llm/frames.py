@@ -1,11 +1,23 @@
 """DataFrame steps that several operators share."""
 
 import uuid
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocklag.operators.keyed import with_costly_column
+from blocklag.runtime import session_settings
+
+_TEXT_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+
+def text_batches(spark: SparkSession) -> AbstractContextManager:
+    """Jobs run within this block send Python smaller batches than Spark's default, which both sides buffer twice."""
+    return session_settings(spark, _TEXT_BATCHES)
 
 
 def unused_name() -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocklag.llm.arrays import binary_rows, bounds_of, flat_bytes, places_within, sliced
-from blocklag.llm.frames import total_before
+from blocklag.llm.frames import text_batches, total_before
 from blocklag.llm.tokens import ENCODE_BYTES, ID_TYPE, PerWorker, tokenizer_encoder, with_end_id
 from blocklag.llm.words import whole_text
 from blocklag.operators.keyed import broadcast_if_few
@@ -37,7 +37,8 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_length: int = SEQUENCE_L
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
     # Written down, so that the totals and the second pass see the same partitions whichever executors are lost.
-    encoded = materialize(_encoded_blocks(docs, tokenizer_path, end_id), "encoded")
+    with text_batches(docs.sparkSession):
+        encoded = materialize(_encoded_blocks(docs, tokenizer_path, end_id), "encoded")
     totals = encoded.groupBy("block").agg(F.sum("doc_tokens").alias("tokens"))
     starts = materialize(totals.select("block", total_before("tokens", "block").alias("block_start")), "block-starts")
     placed = encoded.join(broadcast_if_few(starts, starts.count()), "block").select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklag.llm.arrays import byte_table, flat_bytes, places_within, row_sums, sliced, sliced_udf, translated
-from blocklag.llm.frames import uniform, unused_name
+from blocklag.llm.frames import text_batches, uniform, unused_name
 from blocklag.llm.words import whole_text
 from blocklag.operators.keyed import broadcast_if_few
 from blocklag.runtime import materialize
@@ -43,7 +43,8 @@ def resample_towards_good(docs: DataFrame, labels: DataFrame, columns: Sequence[
     weight = log_weight(docs.sparkSession, fit_log_ratios(target, docs))
     name = unused_name()
     weighted = docs.select(*columns, weight.alias(name)).drop("log_weight").withColumnRenamed(name, "log_weight")
-    weighted = materialize(weighted, "weighted")
+    with text_batches(docs.sparkSession):
+        weighted = materialize(weighted, "weighted")
     return gumbel_top_k(weighted, sample_size(weighted, labels))
 
 
@@ -69,7 +70,8 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, prior_count: float = 10.0)
         partial = docs.select(whole_text("text").alias("text")).mapInArrow(count, "bucket long, count long")
         return partial.withColumn("corpus", F.lit(corpus))
 
-    both = counted(target, 0).union(counted(raw, 1)).groupBy("corpus", "bucket").sum("count").toArrow()
+    with text_batches(raw.sparkSession):
+        both = counted(target, 0).union(counted(raw, 1)).groupBy("corpus", "bucket").sum("count").toArrow()
     corpus, bucket, total = (column.to_numpy() for column in both.columns)
     counts = np.zeros((2, 2**BUCKET_BITS))
     counts[corpus, bucket] = total

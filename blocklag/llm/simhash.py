@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from blocklag.llm.arrays import bounds_of, row_sums, sliced_udf, spans
 from blocklag.llm.components import connected_components, spanning_stars
-from blocklag.llm.frames import unused_name
+from blocklag.llm.frames import text_batches, unused_name
 from blocklag.llm.words import whole_text
 from blocklag.operators.keyed import broadcast_if_few, looked_up
 from blocklag.runtime import materialize
@@ -154,7 +154,8 @@ def _row_key() -> Column:
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     rows = docs.select(_row_key().alias("row"), simhash("text", shingle_words).alias("fingerprint"))
-    return materialize(rows, "fingerprints")
+    with text_batches(docs.sparkSession):
+        return materialize(rows, "fingerprints")
 
 
 def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
