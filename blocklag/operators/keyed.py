@@ -120,6 +120,20 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_KEYS else rows
 
 
+def once_each(rows: DataFrame, repeated_keys: DataFrame, key_count: int) -> DataFrame:
+    """Any one of `rows` for each key, given the `key_count` non-null keys that occur more than once.
+
+    If those are few enough to broadcast, only their rows are shuffled. Each task sends on one row per key.
+    """
+    keys = repeated_keys.columns
+    if not key_count:
+        return rows
+    if key_count > BROADCAST_KEYS:
+        return rows.dropDuplicates(keys)
+    single, repeated = (rows.join(F.broadcast(repeated_keys), keys, how) for how in ("left_anti", "left_semi"))
+    return single.union(repeated.dropDuplicates(keys))
+
+
 def narrowed_to(stored: DataFrame, probes: DataFrame, key: str, probe_count: int) -> DataFrame:
     """Thin out `stored` ahead of a join, keeping all rows whose `key` is among the at most `probe_count` in `probes`.
 

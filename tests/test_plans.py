@@ -152,6 +152,15 @@ def test_only_a_small_batch_is_broadcast_to_filter_the_history(spark, configure,
     assert "Broadcast" not in final_plan(keyed.absent_from(batch, stored, ["id"], keyed.BROADCAST_KEYS + 1))
 
 
+@pytest.mark.parametrize(("key_count", "spares_the_rest"), [(1, True), (keyed.BROADCAST_KEYS + 1, False)])
+def test_a_few_repeated_keys_do_not_make_the_other_rows_shuffle(spark, final_plan, key_count, spares_the_rest):
+    rows = spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS id", "'payload' AS payload")
+    distinct = keyed.once_each(rows, spark.range(1), key_count)
+    assert tuples(distinct) == sorted(set(tuples(rows)))
+    before_any_shuffle = final_plan(distinct).partition("Exchange hashpartitioning")[0]
+    assert bool(re.search("BroadcastHashJoin.*LeftAnti", before_any_shuffle)) == spares_the_rest
+
+
 def test_a_flood_of_one_transaction_is_matched_without_forming_pairs(spark):
     """A range join would form over ten billion pairs here."""
     txid, seen_us = F.lit(b"stuck"), F.col("id") * 2
