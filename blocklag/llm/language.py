@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocklag.llm.arrays import binary_rows, byte_table, flat_bytes, row_sums, sliced_udf, translated
+from blocklag.llm.arrays import binary_rows, byte_table, flat_bytes, places_within, row_sums, sliced_udf, translated
 from blocklag.llm.frames import uniform, with_fields
 from blocklag.llm.words import whole_text
 
@@ -33,6 +33,7 @@ _BATCH = 32
 _LONGEST_SNIPPET_WORDS = 64
 _CALIBRATION_SNIPPETS = 4000
 _CALIBRATION_EVERY = 5
+_PASSAGE_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -51,18 +52,32 @@ class LanguageModel:
 
     def averages(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's mean subword embedding and number of subwords. Each distinct word is summed only once."""
+        return self._averages(*_words(texts))
+
+    def probabilities(self, averages: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The calibrated probability of each language."""
+        return _softmax(averages @ self.output * (self.sharpness * counts / (counts + self.half_evidence))[:, None])
+
+    def passage_scores(self, texts: pa.Array) -> np.ndarray:
+        """Each text's mean top probability when every run of a few words is judged alone, weighted by their subwords.
+
+        It is high for a text that changes between known languages, and low for one in an unknown language.
+        """
         words, text_bounds = _words(texts)
+        starts = np.flatnonzero(places_within(np.diff(text_bounds)) % _PASSAGE_WORDS == 0)
+        averages, counts = self._averages(words, np.append(starts, len(words)))
+        recognised = self.probabilities(averages, counts).max(axis=1) * counts
+        bounds = np.searchsorted(starts, text_bounds)
+        return row_sums(recognised, bounds) / np.maximum(row_sums(counts, bounds), 1)
+
+    def _averages(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         words = words.dictionary_encode()
         buckets, word_bounds = _subwords(words.dictionary)
         occurrences = words.indices.to_numpy()
-        counts = row_sums(np.diff(word_bounds)[occurrences], text_bounds)
-        sums = [row_sums(row_sums(axis[buckets], word_bounds)[occurrences], text_bounds) for axis in self.embeddings.T]
+        counts = row_sums(np.diff(word_bounds)[occurrences], bounds)
+        sums = [row_sums(row_sums(axis[buckets], word_bounds)[occurrences], bounds) for axis in self.embeddings.T]
         return np.stack(sums, axis=1) / np.maximum(counts, 1)[:, None], counts
 
-    def probabilities(self, averages: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The calibrated probability of each language."""
-        return _softmax(averages @ self.output * (self.sharpness * counts / (counts + self.half_evidence))[:, None])
-
 
 def fit_language_model(
     labelled: DataFrame,
@@ -102,13 +117,18 @@ def fit_language_model(
     return _calibrated(model, *_snippets(held_back, _CALIBRATION_SNIPPETS, random))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_passage_score: float = 0.8
+) -> DataFrame:
     """Add `lang_pred`, its calibrated probability `score`, and `rejected`, judged from the whole `text` alone.
 
     A text that is null or has no letter is `und`, with score 0, and rejected. Any other gets the likeliest language,
     the first in alphabetical order on a tie, and is rejected if the score is below `min_score`: by default, if the
-    prediction is more likely wrong than right. Rows are independent, so repeats stay repeats and an empty table stays
-    empty. Columns with the added names are replaced.
+    prediction is more likely wrong than right. An even mixture of known languages has such a score too, so a text stays
+    if its `passage_scores` reach both `min_score` and `min_passage_score`.
+
+    Rows are independent, so repeats stay repeats and an empty table stays empty. Columns with the added names are
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -118,8 +138,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_score: float =
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         score = np.where(has_letter, probabilities.max(axis=1), 0.0)
         choice = np.where(has_letter, probabilities.argmax(axis=1), len(fitted.languages))
+        rejected, doubtful = ~has_letter, has_letter & (score < min_score)
+        if doubtful.any():
+            rejected[doubtful] = fitted.passage_scores(texts.filter(doubtful)) < max(min_score, min_passage_score)
         return pa.StructArray.from_arrays(
-            [pa.array([*fitted.languages, UNDETERMINED]).take(choice), score, ~has_letter | (score < min_score)],
+            [pa.array([*fitted.languages, UNDETERMINED]).take(choice), score, rejected],
             ["lang_pred", "score", "rejected"],
         )
 

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,22 @@ def test_unknown_scripts_are_rejected_but_still_get_a_learned_language(spark, mo
     assert all(lang in SYLLABLES and rejected for _, lang, rejected in verdicts(table(spark, rows), model))
 
 
+def test_an_even_mixture_of_known_languages_stays_although_no_language_is_likely(spark, model):
+    mixtures = [(seed, " ".join(prose(seed, 160, lang) for lang in SYLLABLES)) for seed in range(100, 110)]
+    unknown = (1, "Съешь же ещё этих мягких булок да выпей чаю " * 50)
+    docs = table(spark, [(0, None), unknown, *mixtures])
+    cautious = replace(model, sharpness=1.0, half_evidence=1.0)
+    rows = tuples(identify_language(docs, cautious, min_score=0.8).select("doc_id", "score", "rejected"))
+    assert all(score < 0.8 for _, score, _ in rows)
+    assert [doc_id for doc_id, _, rejected in rows if rejected] == [0, 1]
+
+
+def test_a_passage_score_does_not_depend_on_the_other_texts_of_the_batch(model):
+    texts = [prose(1, 21, "aa"), "", prose(2, 16, "bb"), "чаю", prose(3, 70, "cc"), ""]
+    alone = [model.passage_scores(pa.array([text]))[0] for text in texts]
+    assert model.passage_scores(pa.array(texts)) == pytest.approx(alone)
+
+
 def test_scores_say_how_often_a_prediction_is_right(spark):
     def dialect(seed: int, words: int, lang: str) -> str:
         weights = [3, 3, 2, 2] if lang == "north" else [2, 2, 3, 3]
