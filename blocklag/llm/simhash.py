@@ -24,7 +24,7 @@ from blocklag.llm.arrays import bounds_of, row_sums, sliced_udf, spans
 from blocklag.llm.components import connected_components, spanning_stars
 from blocklag.llm.frames import text_batches, unused_name
 from blocklag.llm.words import whole_text
-from blocklag.operators.keyed import broadcast_if_few, looked_up
+from blocklag.operators.keyed import broadcast_if_few, looked_up, once_each
 from blocklag.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -69,7 +69,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the `near_duplicate_groups`, with all its columns: that with the smallest id.
 
     A null id counts as the largest. Rows that share an id are told apart by their texts' hashes, and of rows that also
-    share the text any one stays.
+    share the text any one stays. The corpus is shuffled only if the rows to remove are too many to broadcast.
     """
     prints = _fingerprints(docs, shingle_words)
     groups = _groups(prints, max_distance)
@@ -82,12 +82,10 @@ def drop_near_duplicates(
         .where("NOT stays OR copies > 1"),
         "contested-rows",
     )
-    row, stays = unused_name(), unused_name()
-    verdicts = broadcast_if_few(contested.select("row", "stays").toDF(row, stays), contested.count())
-    keyed = docs.withColumn(row, _row_key())
-    if contested.where("copies > 1").isEmpty():
-        return keyed.join(verdicts, row, "left_anti").drop(row)
-    return keyed.dropDuplicates([row]).join(verdicts.where(~F.col(stays)), row, "left_anti").drop(row)
+    row = unused_name()
+    repeated, going = (contested.where(which).select("row").toDF(row) for which in ("copies > 1", "NOT stays"))
+    distinct = once_each(docs.withColumn(row, _row_key()), repeated, repeated.count())
+    return distinct.join(broadcast_if_few(going, going.count()), row, "left_anti").drop(row)
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = _BLOCK_ROWS) -> DataFrame:

@@ -92,7 +92,7 @@ def test_odd_rows_and_copies_are_grouped_as_by_brute_force(spark, either_join):
 
 
 @pytest.mark.parametrize("repeats", [0, 200])
-def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark, repeats):
+def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark, repeats, either_join):
     rows = list(dict.fromkeys(documents_with_copies())) + [(60, prose(60, 20))] * repeats
     docs = with_clashes(table(spark, rows), "fingerprint row stays copies")
     kept = simhash.drop_near_duplicates(docs)
