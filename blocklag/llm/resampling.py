@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from blocklag.llm.arrays import byte_table, flat_bytes, places_within, row_sums, sliced, sliced_udf, translated
 from blocklag.llm.frames import text_batches, uniform, unused_name
 from blocklag.llm.words import whole_text
-from blocklag.operators.keyed import broadcast_if_few
+from blocklag.operators.keyed import broadcast_if_few, stacked
 from blocklag.runtime import materialize
 
 BUCKET_BITS = 16
 PASSAGE_TOKENS = 64
+PRIOR_COUNT = 10.0
+TARGET_IDS = 1_000_000
 
 _BLANK, _WORD, _MARK = 0, 1, 2
 _BYTE_KINDS = byte_table(
@@ -31,16 +33,21 @@ _DITTO = np.uint64(1)
 _SELECTION_BINS = 4096
 _FEATURES_PER_TOKEN = 2
 _LABEL_NOISE = 0.05
+_CORPORA = ("in_target", "in_raw")
 
 
-def resample_towards_good(docs: DataFrame, labels: DataFrame, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
+def resample_towards_good(
+    docs: DataFrame, labels: DataFrame, columns: Sequence[Column | str] = ("*",), target_ids: int = TARGET_IDS
+) -> DataFrame:
     """The `columns` of all rows, `doc_id` among them, with `log_weight`, `sampling_key` and `kept` as defined below.
 
-    The target is the documents that some row of `labels` gives a `quality` of 1, and the raw corpus is all of `docs`.
+    The raw corpus is all of `docs`. The target is the documents that some row of `labels` gives a `quality` of 1, or a
+    random `target_ids` of them if there are more. By default those ids can be broadcast, so both models are counted in
+    one scan that shuffles no text.
     """
-    good = labels.where("quality = 1").select("doc_id")
-    target = docs.select("doc_id", "text").join(broadcast_if_few(good, good.count()), "doc_id", "left_semi")
-    weight = log_weight(docs.sparkSession, fit_log_ratios(target, docs))
+    good = broadcast_if_few(_good_ids(labels, target_ids).withColumn("in_target", F.lit(True)), target_ids)
+    marked = docs.select("doc_id", "text", F.lit(True).alias("in_raw")).join(good, "doc_id", "left")
+    weight = log_weight(docs.sparkSession, _log_ratios(marked, PRIOR_COUNT))
     name = unused_name()
     weighted = docs.select(*columns, weight.alias(name)).drop("log_weight").withColumnRenamed(name, "log_weight")
     with text_batches(docs.sparkSession):
@@ -48,7 +55,7 @@ def resample_towards_good(docs: DataFrame, labels: DataFrame, columns: Sequence[
     return gumbel_top_k(weighted, sample_size(weighted, labels))
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame, prior_count: float = 10.0) -> np.ndarray:
+def fit_log_ratios(target: DataFrame, raw: DataFrame, prior_count: float = PRIOR_COUNT) -> np.ndarray:
     """For each feature bucket, the log of its probability in the `text` of `target` over that in the `text` of `raw`.
 
     Features are tokens (runs of letters and digits, or of marks) and pairs of neighbouring tokens, with case kept. A
@@ -58,28 +65,8 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, prior_count: float = 10.0)
     The target model leans on the raw one by `prior_count` occurrences per bucket, so rare features say little. If
     either corpus has no tokens, all ratios are 1.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**BUCKET_BITS, np.int64)
-        for rows in sliced(batches, "text"):
-            counts += np.bincount(_features(rows["text"])[0], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": seen, "count": counts[seen]})
-
-    def counted(docs: DataFrame, corpus: int) -> DataFrame:
-        partial = docs.select(whole_text("text").alias("text")).mapInArrow(count, "bucket long, count long")
-        return partial.withColumn("corpus", F.lit(corpus))
-
-    with text_batches(raw.sparkSession):
-        both = counted(target, 0).union(counted(raw, 1)).groupBy("corpus", "bucket").sum("count").toArrow()
-    corpus, bucket, total = (column.to_numpy() for column in both.columns)
-    counts = np.zeros((2, 2**BUCKET_BITS))
-    counts[corpus, bucket] = total
-    in_target, in_raw = counts
-    if not in_raw.any():
-        return in_raw
-    expected = in_raw * in_target.sum() / in_raw.sum()
-    return np.log((in_target + prior_count) / (expected + prior_count))
+    marked = (docs.select("text", F.lit(True).alias(corpus)) for docs, corpus in zip((target, raw), _CORPORA))
+    return _log_ratios(stacked(*marked), prior_count)
 
 
 def log_weight(spark: SparkSession, log_ratios: np.ndarray, passage_tokens: int = PASSAGE_TOKENS) -> Column:
@@ -125,6 +112,43 @@ def gumbel_top_k(weighted: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return keyed.withColumn("kept", F.coalesce(_among_highest(keyed, "sampling_key", k), F.lit(False)))
 
 
+def _good_ids(labels: DataFrame, most: int, seed: int = 1) -> DataFrame:
+    """At most `most` distinct ids that are labelled as good. The draw follows from the ids alone."""
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    count = good.count()
+    if count <= most:
+        return good
+    draw = uniform(seed, "doc_id")
+    return good.where(draw <= 2 * most / count).orderBy(draw, "doc_id").limit(most)
+
+
+def _log_ratios(marked: DataFrame, prior_count: float) -> np.ndarray:
+    """`fit_log_ratios` for texts that are marked as `in_target`, `in_raw` or both."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(_CORPORA), 2**BUCKET_BITS), np.int64)
+        for rows in sliced(batches, "text"):
+            buckets, bounds = _features(rows["text"])
+            for of_corpus, name in zip(counts, _CORPORA):
+                belongs = np.repeat(rows[name].fill_null(False).to_numpy(zero_copy_only=False), np.diff(bounds))
+                of_corpus += np.bincount(buckets[belongs], minlength=len(of_corpus))
+        corpus, bucket = np.nonzero(counts)
+        yield pa.record_batch({"corpus": corpus, "bucket": bucket, "count": counts[corpus, bucket]})
+
+    texts = marked.select(whole_text("text").alias("text"), *_CORPORA)
+    with text_batches(marked.sparkSession):
+        partial = texts.mapInArrow(count, "corpus long, bucket long, count long")
+        totals = partial.groupBy("corpus", "bucket").sum("count").toArrow()
+    corpus, bucket, total = (column.to_numpy() for column in totals.columns)
+    counts = np.zeros((len(_CORPORA), 2**BUCKET_BITS))
+    counts[corpus, bucket] = total
+    in_target, in_raw = counts
+    if not in_raw.any():
+        return in_raw
+    expected = in_raw * in_target.sum() / in_raw.sum()
+    return np.log((in_target + prior_count) / (expected + prior_count))
+
+
 def _among_highest(rows: DataFrame, name: str, k: int) -> Column:
     """Whether a value is at least the k-th highest, which histograms of ever narrower ranges find without a sort."""
     value = F.col(name)

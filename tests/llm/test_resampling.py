@@ -25,6 +25,21 @@ def test_a_weight_is_the_ratio_of_the_two_models_likelihoods(spark):
     assert per_token == pytest.approx(math.log(2 / 1.5))
 
 
+def test_counting_both_corpora_in_one_scan_equals_counting_them_apart(spark, either_join):
+    raw = with_clashes(table(spark, [(seed, prose(seed, 60)) for seed in range(40)]), "in_target in_raw")
+    labels = table(spark, [(doc_id, int(doc_id < 15)) for doc_id in range(20)] + [(3, 1)] * 5, LABELS)
+    apart = resampling.log_weight(spark, resampling.fit_log_ratios(raw.where("doc_id < 15"), raw))
+    together = resampling.resample_towards_good(raw, labels).select("doc_id", "log_weight")
+    assert tuples(together) == tuples(raw.select("doc_id", apart))
+
+
+def test_the_target_is_bounded_and_the_same_whatever_the_copies(spark):
+    labels = [(doc_id, doc_id % 2) for doc_id in range(1000)]
+    drawn = tuples(resampling._good_ids(table(spark, labels, LABELS), 50))
+    assert len(set(drawn)) == 50 and all(doc_id % 2 for (doc_id,) in drawn)
+    assert tuples(resampling._good_ids(table(spark, labels[::-1] + [(1, 1), (None, 1)] * 500, LABELS), 50)) == drawn
+
+
 def test_junk_goes_and_unseen_prose_stays_among_odd_rows(spark):
     good = [(1000 + seed, prose(seed, 200)) for seed in range(300)]
     spoil = [str.upper, lambda text: text.replace(" ", "### "), lambda text: re.sub(r"(\w+ )", r"\1" * 8, text)]
