@@ -60,7 +60,7 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, prior_count: float = PRIOR
 
     Features are tokens (runs of letters and digits, or of marks) and pairs of neighbouring tokens, with case kept. A
     token that repeats the one before it counts as a ditto mark, so that stuttering looks alike whatever the word. All
-    of both corpora is counted, and each task sends on one table of 2**`BUCKET_BITS` counts at most.
+    of both corpora is counted, and each task sends on at most 2**`BUCKET_BITS` counts for either.
 
     The target model leans on the raw one by `prior_count` occurrences per bucket, so rare features say little. If
     either corpus has no tokens, all ratios are 1.
