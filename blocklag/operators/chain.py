@@ -7,6 +7,7 @@ from blocklag.functions.amounts import known_fee
 from blocklag.functions.arithmetic import exact_mean, wide
 from blocklag.functions.clock import elapsed_us, seconds
 from blocklag.operators import lifecycle, paths, sightings
+from blocklag.operators.keyed import looked_up
 from blocklag.operators.ordered import with_preceding
 from blocklag.runtime import materialize
 from blocklag.sources.store import History
@@ -15,10 +16,19 @@ from blocklag.sources.store import History
 _PARENT_HASH = (5, 32)
 
 
+def members(links: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each distinct link to one of `blocks`, as its `txid` beside the block's `hash` and other columns.
+
+    Repeats go first and the lookup is salted, so neither one link nor one huge block can overload a task. `blocks` is
+    counted, and should be a written table.
+    """
+    distinct = links.selectExpr("txid", "block AS hash").distinct()
+    return looked_up(distinct, blocks, ["hash"], blocks.count(), "txid", "inner")
+
+
 def summaries(history: History, txouts: DataFrame) -> DataFrame:
     """Per stored block: its transactions, bytes, fees and value, their waits, and the gap since the block before."""
     blocks = history.blocks.selectExpr("hash", "firstseen AS block_seen")
-    members = history.relations.withColumnRenamed("block", "hash").join(blocks, "hash").distinct()
     values = txouts.groupBy("txid").agg(F.sum(wide("val")).alias("output_value"))
     wait_us = elapsed_us("firstseen", "block_seen")
     sums = {
@@ -30,7 +40,7 @@ def summaries(history: History, txouts: DataFrame) -> DataFrame:
     }
     contents = (
         history.txs.join(values, "txid", "left")
-        .join(members, "txid")
+        .join(members(history.relations, blocks), "txid")
         .groupBy("hash")
         .agg(*(value.alias(name) for name, value in sums.items()), seconds(exact_mean(wait_us)).alias("avg_wait"))
     )
@@ -74,9 +84,7 @@ def stale_confirmations(links: DataFrame, placed_blocks: DataFrame) -> DataFrame
     """
     on_best_chain = F.col("on_best_chain")
     return (
-        links.selectExpr("txid", "block AS hash")
-        .distinct()
-        .join(placed_blocks, "hash")
+        members(links, placed_blocks)
         .groupBy("txid")
         .agg(
             F.count_if(~on_best_chain).alias("stale_blocks"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blocklag.functions.clock import instant
 from blocklag.functions.hashes import display_id
-from blocklag.operators import fees, keyed, lifecycle, paths, spending, weekly
+from blocklag.operators import chain, fees, keyed, lifecycle, paths, spending, weekly
 from blocklag.queries.index import QUERIES
 from blocklag.sources.store import History
 from blocklag.streaming import confirmations, memory
@@ -134,7 +134,13 @@ def first_seen_times(rows):
     return memory.Recalled(known, 60_000).with_value(links, confirmations.TX_TIMES, "firstseen", "inner")
 
 
-@pytest.mark.parametrize("match", [fee_matching, contested_inputs, pointers_to_parents, first_seen_times])
+def block_members(rows):
+    return chain.members(rows.selectExpr("own AS txid", "shared AS block"), rows.selectExpr("own AS hash"))
+
+
+@pytest.mark.parametrize(
+    "match", [fee_matching, contested_inputs, pointers_to_parents, first_seen_times, block_members]
+)
 def test_a_key_with_a_third_of_the_rows_is_shared_by_the_tasks(spark, configure, monkeypatch, match):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
     monkeypatch.setattr(keyed, "BROADCAST_KEYS", -1)
