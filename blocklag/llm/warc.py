@@ -8,6 +8,7 @@ ranged read, and any number of tasks can share a file.
 import gzip
 import hashlib
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -32,6 +33,8 @@ MIN_REVISIT_BYTES = 1000
 INDEX_SUFFIX = ".idx"
 
 _RECORD_END = "\r\n\r\n"
+_EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
+_MAX_HEAD_BYTES = 2**26
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
@@ -89,8 +92,8 @@ def normalise(spark: SparkSession, source: str, target: str, level: int = 1, sal
     holds one compressed record at a time, whatever the size of the file.
 
     Returns a row per file: `source`, `archive`, `records` and `damage`. A damaged file fails the job, unless `salvage`
-    is set; then the whole records ahead of the damage are kept, and `damage` says what was wrong. Repeated records all
-    stay, and a source without archives gives no rows.
+    is set; then the whole records ahead of the damage are kept, and `damage` says what was wrong. Headers that have not
+    ended after 64 MiB count as damage. Repeated records all stay, and a source without archives gives no rows.
     """
     location = new_folder(spark, target)
 
@@ -231,12 +234,14 @@ def _read_head(stream: BinaryIO) -> bytes:
         pass
     if line and not line.startswith(b"WARC/"):
         raise ValueError("no record begins where one should")
-    lines = [line]
+    head = bytearray(line)
     while line not in (b"", b"\r\n", b"\n"):
-        if not (line := stream.readline()):
+        if not (line := stream.readline(_MAX_HEAD_BYTES)):
             raise EOFError("the headers are cut short")
-        lines.append(line)
-    return b"".join(lines)
+        head += line
+        if len(head) > _MAX_HEAD_BYTES:
+            raise ValueError("the headers do not end")
+    return bytes(head)
 
 
 def _header_fields(head: bytes) -> dict[str, str]:
@@ -263,7 +268,8 @@ def _parsed(record: bytes) -> dict:
     stream = BytesIO(record)
     headers = _header_fields(_read_head(stream))
     block = stream.read(int(headers["content-length"]))
-    if not headers.get("content-type", "").startswith("application/http"):
+    if not headers.get("content-type", "").lower().startswith("application/http"):
         return {"headers": headers, "http_headers": None, "payload": block}
-    http_headers, _, payload = block.partition(_RECORD_END.encode())
-    return {"headers": headers, "http_headers": http_headers.decode(errors="replace"), "payload": payload}
+    # A crawler stores what the server sent, and some servers end their lines with a bare line feed.
+    http_headers, *payload = _EMPTY_LINE.split(block, maxsplit=1)
+    return {"headers": headers, "http_headers": http_headers.decode(errors="replace"), "payload": b"".join(payload)}

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+from io import BytesIO
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,29 @@ def test_damage_is_an_error_unless_the_records_ahead_of_it_are_to_be_salvaged(tm
         assert summary["damage"] and members_by_index(summary["archive"]) == [whole]
 
 
+@pytest.mark.parametrize("filler", [b"x", b"Field: value\r\n"])
+def test_headers_that_never_end_are_not_read_to_the_end_of_the_file(monkeypatch, filler):
+    # This record is corrupted on purpose.
+    stream = BytesIO(b"WARC/1.1\r\n" + filler * 100_000)
+    monkeypatch.setattr(warc, "_MAX_HEAD_BYTES", 1000)
+    with pytest.raises(ValueError, match="do not end"):
+        warc._read_head(stream)
+    assert stream.tell() <= 2000
+
+
+def test_the_payload_follows_the_first_empty_line_however_the_server_ends_its_lines(spark, tmp_path):
+    body = b"one\r\n\r\ntwo\n\nthree"
+    blocks = [end.join([b"HTTP/1.0 200 OK", b"Server: old", b"", body]) for end in (b"\r\n", b"\n")]
+    responses = (
+        record(number, block).replace(b"resource", b"response\r\nContent-Type: Application/HTTP")
+        for number, block in enumerate([*blocks, b"HTTP/1.0 204 No Content"])
+    )
+    (tmp_path / "crawl.warc").write_bytes(b"".join(responses))
+    warc.normalise(spark, str(tmp_path / "crawl.warc"), str(tmp_path / "out"))
+    read = warc.read_records(warc.read_index(spark, str(tmp_path / "out")))
+    assert tuples(read.select("payload")) == [(b"",), (body,), (body,)]
+
+
 def test_a_retried_task_replaces_what_a_lost_one_left(tmp_path):
     target = tmp_path / "shard"
     with pytest.raises(ConnectionError), published(target.as_uri()) as file:
