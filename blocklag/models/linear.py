@@ -63,4 +63,5 @@ def _fit(
             return None
         model = estimator.setRegParam(max(_PRIOR_EXAMPLES / count, _LEAST_PENALTY)).fit(training)
     model.save(model_path)
-    return model
+    # A fresh model's summary holds the session, which cannot be sent to tasks once any job has observed metrics in it.
+    return type(model).load(model_path)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from blocklag.functions.clock import instant
@@ -61,6 +62,12 @@ def test_scores_rank_bulletins_first(spark, sample_dir):
     assert area_under_curve(row[1:] for row in scored if row[1] is not None) > 0.95
 
 
+@pytest.mark.parametrize("predict", [predictions.predict_wait, predictions.predict_forgotten])
+def test_models_score_in_a_session_that_has_observed_metrics(spark, awkward_dir, predict):
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    assert tuples(predict(spark, awkward_dir))
+
+
 def test_every_odd_transaction_gets_a_finite_answer(spark, awkward_dir):
     priced = tuples(sql_result(awkward_dir, PRICED_TXS))
     waits = tuples(predictions.predict_wait(spark, awkward_dir))
